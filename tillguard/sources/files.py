@@ -1,0 +1,33 @@
+"""The few questions that the library asks of a file system, on any that Hadoop can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop file system of a location, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.isFile(path)
+
+
+def children(spark: SparkSession, location: str) -> list[str]:
+    """The sorted names in a folder; none if it doesn't exist."""
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return []
+    statuses = file_system.listStatus(path)
+    return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = hadoop_path(spark, location)
+    file_system.mkdirs(path)

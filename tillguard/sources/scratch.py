@@ -1,0 +1,51 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillguard.sources.files import hadoop_path
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="tillguard-")
+    if in_use is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_workspace(spark: SparkSession, label: str) -> str:
+    """A location in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage, so that all later readers see the same rows."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` as a Parquet table inside the block, for large results that are read many times.
+
+    The table's folder is made here and removed on leaving, so nothing lazy may outlive the block.
+    """
+    spark = rows.sparkSession
+    location = new_workspace(spark, "staged")
+    rows.write.mode("errorifexists").parquet(location)
+    try:
+        yield spark.read.schema(rows.schema).parquet(location)
+    finally:
+        file_system, path = hadoop_path(spark, location)
+        file_system.delete(path, True)
