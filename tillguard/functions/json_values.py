@@ -1,4 +1,4 @@
-"""Strict, field-by-field reading of JSON with Spark's own parser.
+"""Strict, field-by-field reading of JSON with Spark's own functions.
 
 A typed ``from_json`` accepts text after the object, keeps an earlier value when a repeated name has
 the wrong type, and cannot tell a bad field from a bad message. Reading every field as a string
@@ -7,98 +7,112 @@ put after every double quote. That never changes whether the text is valid JSON,
 names and string values, and nothing else, start with a space. A value read this way is a *token*.
 """
 
-from collections.abc import Iterable
+import math
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from tillguard.functions import utc
-from tillguard.functions.measures import is_finite
 from tillguard.schemas import record
 
 _MARK = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE})?\z"
+_TIME = rf"(?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE})?"
 
-
-def _token_schema(names: Iterable[str]) -> StructType:
-    return record(**{_MARK + name: StringType() for name in names})
+# The placeholders of a layout, and the text that each stands for.
+NUMBER_SLOT, TIME_SLOT = "#", "@"
+_SLOT_PATTERNS = {NUMBER_SLOT: f"({_NUMBER})", TIME_SLOT: r'"([-+:. TZ\d]++)"'}
 
 
-def parse(text: Column, names: Iterable[str]) -> Column:
-    """Run the parser once over bytes or text; ``parsed_object`` makes sense of the outcome.
+def object_tokens(text: Column, names: Sequence[str], arrange: Callable[..., Column] = F.array) -> Column:
+    """The tokens of the named members, as an array or as ``arrange`` makes of them.
 
-    The text is followed by a closing object with an unmarked name, which no input can imitate.
-    That object comes second exactly if the text was one JSON value and nothing more.
+    Null unless the bytes or text are exactly one JSON object in valid UTF-8. A token is null if its
+    member is absent or JSON null; of a repeated name the last counts.
     """
     marked = F.replace(F.try_validate_utf8(text.cast("string")), F.lit('"'), F.lit('"' + _MARK))
+    # No input can imitate the unmarked name "end", so it comes second exactly if the text was one value and no more.
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
     schema = record(items=ArrayType(record(*_token_schema(names), end=StringType())), error=StringType())
-    return F.from_json(F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}')), schema, _STRICT)
 
+    def unwrap(parsed: Column) -> Column:
+        members, closing = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        whole = members.isNotNull() & closing["end"].isNotNull() & parsed["error"].isNull()
+        return F.when(whole, arrange(*(members[_MARK + name] for name in names)))
 
-def parsed_object(parsed: Column) -> Column:
-    """The tokens of the object that ``parse`` read; null unless it was one object in valid UTF-8."""
-    closed = F.get(parsed["items"], 1)["end"].isNotNull()
-    return F.when(closed & parsed["error"].isNull(), F.get(parsed["items"], 0))
+    # As a lambda's argument the parse runs once, however often its outcome is used.
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), unwrap)[0]
 
 
-def member(tokens: Column, name: str) -> Column:
-    """An object's last token of exactly that name; null if absent or JSON null."""
-    return tokens[_MARK + name]
+def layout_tokens(text: Column, layout: str) -> Column:
+    """The tokens in the slots of a JSON ``layout`` that the text follows to the letter; null if it doesn't.
 
-
-def nested_member(token: Column, name: str) -> Column:
-    """A member of a token that is an object itself."""
-    return F.when(token.startswith("{"), member(F.from_json(token, _token_schema([name])), name))
+    One regular expression does this in a third of the parser's time, so try the sender's usual layout first.
+    """
+    slots = [character for character in layout if character in _SLOT_PATTERNS]
+    pattern = "".join(_SLOT_PATTERNS.get(character) or re.escape(character) for character in layout)
+    marks = [_MARK if slot == TIME_SLOT else "" for slot in slots]
+    groups = ",".join(f"{mark}${number}" for number, mark in enumerate(marks, start=1))
+    listed = F.regexp_replace(text.cast("string"), rf"(?s)\A(?:{pattern}|.*)\z", groups)
+    return F.split(F.nullif(listed, F.lit(",".join(marks))), ",")
 
 
-def as_text(token: Column) -> Column:
-    """The content of a JSON string. Quotes inside it stay marked."""
-    return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
+def nested_elements(token: Column, name: str) -> Column:
+    """The tokens in the array that an object's token has under ``name``; null if it has no such array."""
+    member = F.when(token.startswith("{"), F.from_json(token, _token_schema([name]))[_MARK + name])
+    return F.from_json(F.when(member.startswith("["), member), ArrayType(StringType()))
 
 
 def as_integer(token: Column, kind: DataType) -> Column:
     """A JSON integer that fits ``kind``."""
-    return F.when(~token.startswith(_MARK), token).try_cast(kind)
+    return _unless_string(token).try_cast(kind)
 
 
 def as_number(token: Column) -> Column:
     """A finite JSON number."""
-    number = F.when(~token.startswith(_MARK), token).try_cast("double")
-    return F.when(is_finite(number), number)
+    return _finite(_unless_string(token).try_cast("double"))
 
 
 def as_lenient_integer(token: Column, kind: DataType) -> Column:
     """A JSON number with a whole value or a string of digits with optional sign, if it fits ``kind``."""
-    number = as_number(token)
+    number = token.try_cast("double")
     # At 2^63 itself the cast would round down instead of failing.
-    whole = F.when((number == F.rint(number)) & (number < 2.0**63), number)
-    return F.when(token.rlike(rf"\A{_MARK}?[+-]?\d+\z"), token.try_cast(kind)).otherwise(whole.try_cast(kind))
+    whole = ~token.startswith(_MARK) & (number % 1 == 0) & (number < 2.0**63)
+    return F.when(token.rlike(rf"\A{_MARK}?[+-]?\d+\z"), token.try_cast(kind)).when(whole, number.try_cast(kind))
 
 
 def as_lenient_number(token: Column) -> Column:
     """A finite JSON number, or a string that is exactly one."""
-    return as_number(F.when(token.rlike(rf"\A{_MARK}?{_NUMBER}\z"), F.ltrim(token)))
+    return F.when(token.rlike(rf"\A{_MARK}?{_NUMBER}\z"), _finite(token.try_cast("double")))
 
 
-def second_of_two_numbers(token: Column) -> Column:
-    """The second element of an array of exactly two JSON numbers."""
-    return F.regexp_extract(token, rf"\A\[{_NUMBER},({_NUMBER})\]\z", 1).try_cast("double")
+def as_time(token: Column) -> Column:
+    """The instant of a string ``YYYY-MM-DD[T ]hh:mm:ss[.ffffff][Z|+hh:mm|-hh:mm]``, UTC without a zone.
 
+    Null for any other form, for dates that don't exist and for offsets beyond 18 hours.
+    """
+    return parse_time(token, prefix=_MARK)
 
-def parse_time(text: Column) -> Column:
-    """The instant of ``YYYY-MM-DD[T ]hh:mm:ss[.ffffff][Z|+hh:mm|-hh:mm]``, UTC without a zone.
 
-    Null for any other form and for dates that don't exist.
-    """
-    sign = F.substring(text, -6, 1)
-    has_offset = sign.isin("+", "-")
-    clock = F.when(has_offset, F.left(text, F.length(text) - 6)).otherwise(F.rtrim(text, F.lit("Z")))
-    minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
-    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0) * utc.MINUTE * utc.MICROS
-    micros = F.unix_micros(F.concat(clock, F.lit("Z")).try_cast("timestamp"))
-    return F.when(text.rlike(_TIME), F.timestamp_micros(micros - offset))
+def parse_time(text: Column, prefix: str = "") -> Column:
+    """The same for plain text."""
+    zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    instant = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    return F.when(text.rlike(rf"\A{prefix}{_TIME}\z"), instant)
+
+
+def _token_schema(names: Sequence[str]) -> StructType:
+    return record(**{_MARK + name: StringType() for name in names})
+
+
+def _unless_string(token: Column) -> Column:
+    return F.when(~token.startswith(_MARK), token)
+
+
+def _finite(number: Column) -> Column:
+    return F.when(F.abs(number) < math.inf, number)

@@ -37,14 +37,13 @@ class Cells:
     def __len__(self) -> int:
         return (len(self.amount_cuts) + 1) * (len(self.terminal_cuts) + 1) * HOURS
 
-    def with_number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of each row's cell; null if the row isn't scorable."""
+    def with_square(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's combination of amount bin and terminal bin; null if it isn't scorable."""
         square = F.col("amount_bin").cast("long") * (len(self.terminal_cuts) + 1) + F.col("terminal_bin")
-        number = F.when(is_scorable(), square * HOURS + utc.hour("tx_datetime"))
-        return self._with_bins(rows).select(*rows.columns, number.alias(name))
+        return self._with_bins(rows).select(*rows.columns, F.when(is_scorable(), square).alias(name))
 
     def scaled_points(self) -> np.ndarray:
-        """A features-by-cells matrix with one point of each cell, in the order of their numbers."""
+        """A features-by-cells matrix with one point of each cell, ordered by square and then by hour."""
         axes = [*self.amount_cuts, np.inf], [*self.terminal_cuts, np.inf], np.arange(HOURS)
         amount, terminal, hour = (axis.ravel() for axis in np.meshgrid(*axes, indexing="ij"))
         clock = [hour, *(hour // HOURS_PER_PART == part for part in range(len(DAY_PARTS)))]

@@ -12,17 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillguard.functions import utc
 from tillguard.functions.features import scaled_features
 from tillguard.functions.validity import MODEL_INPUTS, is_scorable
-from tillguard.model.cells import Cells
+from tillguard.model.cells import HOURS, Cells
 from tillguard.model.trees import FraudModel
 from tillguard.operators.frames import stacked
 from tillguard.operators.ranking import roc_auc, score_counts
 from tillguard.operators.versions import sum_per_key
 from tillguard.policy import DEFAULT_CUTOFF
 
-# The largest lookup table, in rows and in margins: about 16 MB.
-MAX_TABLE_CELLS = 250_000
+# The most margins in a lookup table: 16 MB. A model with the default 32 bins has 24,576 at most.
 MAX_TABLE_VALUES = 2_000_000
 
 
@@ -74,22 +74,31 @@ def _margin_name(size: int) -> str:
 
 def _with_margins(rows: DataFrame, model: FraudModel, sizes: Sequence[int]) -> DataFrame:
     """Add one margin column for each number of trees in ``sizes``."""
+    cells = Cells.of(model)
     names = {size: _margin_name(size) for size in sorted(sizes)}
+    if len(cells) * len(names) <= MAX_TABLE_VALUES:
+        return _look_up(rows, model, cells, names)
+    return _walk_trees(rows, model, names)
 
-    def evaluate(scaled: np.ndarray) -> dict[str, np.ndarray]:
-        return {names[size]: margin for size, margin in enumerate(model.margins(scaled)) if size in names}
 
-    cells = Cells.of(model)
-    if len(cells) <= MAX_TABLE_CELLS and len(cells) * len(names) <= MAX_TABLE_VALUES:
-        table = pa.table({"_cell": np.arange(len(cells)), **evaluate(cells.scaled_points())})
-        lookup = F.broadcast(rows.sparkSession.createDataFrame(table))
-        return cells.with_number(rows, "_cell").join(lookup, "_cell", "left").drop("_cell")
+def _look_up(rows: DataFrame, model: FraudModel, cells: Cells, names: dict[int, str]) -> DataFrame:
+    starts = np.arange(0, len(cells) + 1, HOURS)
+    margins = model.margins(cells.scaled_points(), names)
+    hourly = {name: pa.ListArray.from_arrays(starts, margin) for name, margin in zip(names.values(), margins)}
+    table = rows.sparkSession.createDataFrame(pa.table({"_square": np.arange(len(starts) - 1), **hourly}))
+    return (
+        cells.with_square(rows, "_square")
+        .join(F.broadcast(table), "_square", "left")
+        .select(*rows.columns, *(F.get(name, utc.hour("tx_datetime")).alias(name) for name in hourly))
+    )
+
 
+def _walk_trees(rows: DataFrame, model: FraudModel, names: dict[int, str]) -> DataFrame:
     @F.arrow_udf(", ".join(f"{name} double" for name in names.values()))
-    def walk_trees(*scaled: pa.Array) -> pa.Array:
+    def margins_of(*scaled: pa.Array) -> pa.Array:
         matrix = np.stack([feature.to_numpy(zero_copy_only=False) for feature in scaled])
-        return pa.record_batch(evaluate(matrix)).to_struct_array()
+        return pa.StructArray.from_arrays(model.margins(matrix, names), list(names.values()))
 
-    walked = rows.withColumn("_margins", walk_trees(*scaled_features(model.feature_std).values()))
+    walked = rows.withColumn("_margins", margins_of(*scaled_features(model.feature_std).values()))
     margins = (F.when(is_scorable(), F.col("_margins")[name]).alias(name) for name in names.values())
     return walked.select(*rows.columns, *margins)

@@ -1,8 +1,9 @@
 """A fitted model as plain values, which can be stored as one table row and read by any engine."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -63,13 +64,11 @@ class FraudModel:
     threshold: float | None = None
     path: str | None = None
 
-    def margins(self, scaled: np.ndarray) -> Iterator[np.ndarray]:
-        """The weighted sum of leaf values over the first 0, 1, 2, ... trees."""
-        margin = np.zeros(scaled.shape[1])
-        yield margin
-        for tree in self.trees:
-            margin = margin + tree.weight * tree.leaf_values(scaled)
-            yield margin
+    def margins(self, scaled: np.ndarray, sizes: Container[int]) -> list[np.ndarray]:
+        """The weighted sum of leaf values over the first n trees, for each n in ``sizes`` in ascending order."""
+        steps = (tree.weight * tree.leaf_values(scaled) for tree in self.trees)
+        sums = accumulate(steps, initial=np.zeros(scaled.shape[1]))
+        return [margin for size, margin in enumerate(sums) if size in sizes]
 
     def cuts(self, feature: int) -> tuple[float, ...]:
         """The distinct finite thresholds at which any tree splits on a feature, ascending."""

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tillguard.functions.measures import positive_amount, total
 from tillguard.functions.validity import has_known_customer, is_complete, is_fraud, is_labelled, is_scorable
-from tillguard.operators.quantiles import exact_quantiles, value_counts
+from tillguard.operators.quantiles import QUARTILES, exact_quantiles
 from tillguard.policy import FENCE_WIDTH
 from tillguard.schemas import TRANSACTION_COLUMNS
+from tillguard.sources.scratch import checkpoint
 
 RULES = ("repeat", "missing", "outlier", "unknown_customer")
 
@@ -49,9 +50,14 @@ def upper_fence(q1: float | Column, q3: float | Column, width: float = FENCE_WID
 
 
 def amount_fence(rows: DataFrame, width: float = FENCE_WIDTH) -> float | None:
-    """The outlier fence from the exact quartiles of the rows' amounts; None without rows."""
-    quartiles = exact_quantiles(value_counts(rows, {"tx_amount": F.col("tx_amount")}), 4).get("tx_amount")
-    return upper_fence(quartiles[0], quartiles[2], width) if quartiles else None
+    """The outlier fence from the exact quartiles of the amounts in stored rows; None without rows."""
+    quartiles = exact_quantiles(rows, "tx_amount", QUARTILES)
+    return upper_fence(*quartiles, width) if quartiles else None
+
+
+def history_fence(transactions: DataFrame, width: float = FENCE_WIDTH) -> float | None:
+    """The fence that cleaning the raw ``transactions`` would use."""
+    return amount_fence(checkpoint(distinct_complete(transactions).select("tx_amount")), width)
 
 
 def within_fence(fence: float | None) -> Column:

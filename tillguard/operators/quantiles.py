@@ -1,30 +1,55 @@
 """Exact quantiles, and bins between them.
 
-Spark's exact ``percentile`` gathers every distinct value in one task. Here equal values are counted
-first and ranked in slices, and only the quantiles themselves are collected.
+Spark's exact ``percentile`` gathers every distinct value in one task. Here a sketch first brackets each
+quantile, and a second pass counts the values inside the brackets and, as one number each, the stretches
+between them. Nothing is sorted but those counts.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Sequence
+from fractions import Fraction
+from itertools import accumulate, batched
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillguard.operators.frames import stacked
 from tillguard.operators.ordered import running_sums
 
+QUARTILES = (Fraction(1, 4), Fraction(3, 4))
 
-def value_counts(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """One row per ``feature`` (a key of ``values``) and distinct ``value``, with its count ``n``."""
-    return rows.select(stacked(values, "feature", "value")).groupBy("feature", "value").agg(F.count("*").alias("n"))
+# The sketch misses a rank by at most rows / accuracy. A bracket reaches four times as far to each side.
+_SKETCH_ACCURACY = 10_000
+_BRACKET = 4 / _SKETCH_ACCURACY
 
+# More distinct values than this inside the brackets are ranked on the cluster instead of being collected.
+MOST_COLLECTED = 100_000
 
-def exact_quantiles(counts: DataFrame, parts: int) -> dict[str, list[float]]:
-    """Per feature of ``value_counts``: its n ascending values at ranks ceil(j * n / parts), 0 < j < parts."""
-    ranked = running_sums(counts, ["feature"], ["value"], {"rank": "n"}, {"size": "n"})
-    cuts = (F.min(F.when(F.col("rank") * parts >= F.col("size") * j, F.col("value"))) for j in range(1, parts))
-    return dict(ranked.groupBy("feature").agg(F.array(*cuts)).collect())
+
+def exact_quantiles(
+    rows: DataFrame, column: str, shares: Sequence[Fraction], most_collected: int = MOST_COLLECTED
+) -> list[float] | None:
+    """Of a column's n ascending finite values, those at the ranks ceil(share * n); None without rows.
+
+    ``shares`` ascend. ``rows`` are read twice, so they should be stored.
+    """
+    value = F.col(column)
+    ends = [min(max(share + side * _BRACKET, 0.0), 1.0) for share in shares for side in (-1, 1)]
+    size, edges = rows.agg(F.count(value), F.percentile_approx(value, ends, _SKETCH_ACCURACY)).first()
+    if not size:
+        return None
+    ranks = [math.ceil(share * size) for share in shares]
+
+    # A value outside the brackets moves up to the next one, or down to the last. No quantile changes by that.
+    raised = (F.when(value <= high, F.greatest(value, F.lit(low))) for low, high in batched(edges, 2))
+    counts = rows.groupBy(F.coalesce(*raised, F.lit(edges[-1])).alias("value")).agg(F.count("*").alias("n"))
+    found = sorted(counts.take(most_collected + 1))
+    if len(found) <= most_collected:
+        last_ranks = list(accumulate(count.n for count in found))
+        return [found[bisect_left(last_ranks, rank)].value for rank in ranks]
+    ranked = running_sums(counts, [], ["value"], {"rank": "n"})
+    return list(ranked.agg(*(F.min(F.when(F.col("rank") >= rank, F.col("value"))) for rank in ranks)).first())
 
 
 def with_bin(rows: DataFrame, value: Column, cuts: Sequence[float], name: str) -> DataFrame:
@@ -39,7 +64,8 @@ def with_bin(rows: DataFrame, value: Column, cuts: Sequence[float], name: str) -
 
 def cuts_below(value: Column, cuts: Column, most_cuts: int) -> Column:
     """The same count for an ascending array column that differs from row to row."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(most_cuts.bit_length()))))
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: F.when(F.get(cuts, found + step - 1) < value, found + step).otherwise(found)
-    )
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, found + step - 1) < value, found + step).otherwise(found)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(most_cuts.bit_length()))]), F.lit(0), advance)

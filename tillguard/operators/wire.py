@@ -4,12 +4,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, TimestampType
+from pyspark.sql.types import DataType, DoubleType, LongType, StructType, TimestampType
 
 from tillguard.functions import json_values
 from tillguard.functions.validity import MODEL_INPUTS, is_complete
 from tillguard.operators.frames import with_columns_once
-from tillguard.schemas import REQUEST_FIELDS, TRANSACTION_COLUMNS, TRANSACTIONS
+from tillguard.schemas import REQUEST_FIELDS, TRANSACTION_COLUMNS, TRANSACTIONS, record
 
 MALFORMED = "malformed"
 
@@ -18,6 +18,10 @@ _ENCODING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "
 
 # Consumers of the result topic expect the probabilities in the JSON shape of a dense MLlib vector.
 _DENSE_VECTOR = 1
+_RESULT_LAYOUT = '{"transaction_id":#,"probability":{"type":1,"values":[#,#]},"prediction":#}'
+_RESULT_FIELDS = record(
+    transaction_id=LongType(), good_probability=DoubleType(), fraud_probability=DoubleType(), prediction=DoubleType()
+)
 
 
 def json_payload(*columns: Column | str) -> Column:
@@ -42,8 +46,8 @@ def decode_transactions(messages: DataFrame) -> DataFrame:
     A field of the wrong form is null and leaves the others intact. The reason is null if the model
     can score the row, else 'malformed' or the first model input that is missing.
     """
-    decoded = _decode(messages, "payload", TRANSACTIONS, lenient=False)
-    return decoded.withColumn("reject_reason", _first_problem(MODEL_INPUTS)).drop("_malformed")
+    decoded = _with_fields(messages, _flat_tokens("payload", TRANSACTIONS), TRANSACTIONS)
+    return decoded.withColumn("reject_reason", _first_problem(MODEL_INPUTS)).drop("_tokens")
 
 
 def message_status() -> Column:
@@ -63,16 +67,18 @@ def scorable_transactions(messages: DataFrame) -> DataFrame:
 
 
 def readable_results(messages: DataFrame) -> DataFrame:
-    """The result messages that hold an id, two probabilities and a prediction, with those as columns."""
-    tokens = F.col("_tokens")
-    values = json_values.nested_member(json_values.member(tokens, "probability"), "values")
-    fields = {
-        "transaction_id": json_values.as_integer(json_values.member(tokens, "transaction_id"), LongType()),
-        "fraud_probability": json_values.second_of_two_numbers(values),
-        "prediction": json_values.as_number(json_values.member(tokens, "prediction")),
-    }
-    parsed = _with_tokens(messages, "payload", ["transaction_id", "probability", "prediction"])
-    return with_columns_once(parsed, fields).drop("_tokens").dropna(subset=list(fields))
+    """The result messages that hold an id, exactly two probabilities and a prediction, with those as columns."""
+
+    def flatten(transaction_id: Column, probability: Column, prediction: Column) -> Column:
+        values = json_values.nested_elements(probability, "values")
+        return F.concat(F.array(transaction_id), values, F.array(prediction))
+
+    tokens = F.coalesce(
+        json_values.layout_tokens(F.col("payload"), _RESULT_LAYOUT),
+        json_values.object_tokens(F.col("payload"), ["transaction_id", "probability", "prediction"], flatten),
+    )
+    decoded = _with_fields(messages, tokens, _RESULT_FIELDS)
+    return decoded.where(F.size("_tokens") == len(_RESULT_FIELDS)).dropna(subset=_RESULT_FIELDS.names).drop("_tokens")
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -81,8 +87,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     Callers may send numbers as strings and integers as ``7.0``. The reason is null for an accepted
     request, else 'malformed' or the first field that is absent or not acceptable.
     """
-    decoded = _decode(requests, "body", REQUEST_FIELDS, lenient=True)
-    return decoded.withColumn("reject_reason", _first_problem(REQUEST_FIELDS.names)).drop("_malformed")
+    return _read_requests(requests).withColumn("reject_reason", _first_problem(REQUEST_FIELDS.names)).drop("_tokens")
 
 
 def request_errors(requests: DataFrame) -> DataFrame:
@@ -90,45 +95,50 @@ def request_errors(requests: DataFrame) -> DataFrame:
 
     A body that is no JSON object gives the single row 'body', 'malformed'.
     """
-
-    def error(field: str, problem: Column) -> Column:
-        return F.struct(F.lit(field).alias("field"), problem.alias("problem"))
-
-    def field_error(name: str) -> Column:
-        problem = (
-            F.when(json_values.member(F.col("_tokens"), name).isNotNull(), "invalid")
-            .when(F.array_contains(F.json_object_keys("body"), name), "null")
-            .otherwise("missing")
-        )
-        return F.when(F.isnull(name), error(name, problem))
-
-    parsed = _with_tokens(requests, "body", REQUEST_FIELDS.names)
-    decoded = with_columns_once(parsed, {field.name: _value(field, lenient=True) for field in REQUEST_FIELDS})
-    errors = F.when(F.isnull("_tokens"), F.array(error("body", F.lit(MALFORMED)))).otherwise(
-        F.array(*map(field_error, REQUEST_FIELDS.names))
+    failed = F.array(*(F.when(F.isnull(name), name) for name in REQUEST_FIELDS.names))
+    fields = F.when(F.isnull("_tokens"), F.array(F.lit("body"))).otherwise(failed)
+    problem = (
+        F.when(F.isnull("_tokens"), MALFORMED)
+        .when(F.get("_tokens", "position").isNotNull(), "invalid")
+        .when(F.array_contains(F.json_object_keys("body"), F.col("field")), "null")
+        .otherwise("missing")
+    )
+    return (
+        _read_requests(requests)
+        .select("*", F.posexplode(fields).alias("position", "field"))
+        .where(F.isnotnull("field"))
+        .select("request_id", "field", problem.alias("problem"))
     )
-    return decoded.select("request_id", F.inline(errors)).where(F.isnotnull("field"))
 
 
-def _with_tokens(rows: DataFrame, source: str, names: Iterable[str]) -> DataFrame:
-    parsed = with_columns_once(rows, {"_tokens": json_values.parse(F.col(source), names)})
-    return parsed.withColumn("_tokens", json_values.parsed_object(F.col("_tokens")))
+def _read_requests(requests: DataFrame) -> DataFrame:
+    return _with_fields(requests, _flat_tokens("body", REQUEST_FIELDS), REQUEST_FIELDS, lenient=True)
 
 
-def _value(field: StructField, lenient: bool) -> Column:
-    token = json_values.member(F.col("_tokens"), field.name)
-    if isinstance(field.dataType, TimestampType):
-        return json_values.parse_time(json_values.as_text(token))
-    if isinstance(field.dataType, DoubleType):
-        return json_values.as_lenient_number(token) if lenient else json_values.as_number(token)
-    return (json_values.as_lenient_integer if lenient else json_values.as_integer)(token, field.dataType)
+def _flat_tokens(source: str, fields: StructType) -> Column:
+    """One token per field. Senders usually write all of them, in order and without white space."""
+    slots = (json_values.TIME_SLOT if f.dataType == TimestampType() else json_values.NUMBER_SLOT for f in fields)
+    layout = "{" + ",".join(f'"{name}":{slot}' for name, slot in zip(fields.names, slots)) + "}"
+    text = F.col(source)
+    return F.coalesce(json_values.layout_tokens(text, layout), json_values.object_tokens(text, fields.names))
+
 
+def _with_fields(rows: DataFrame, tokens: Column, fields: StructType, lenient: bool = False) -> DataFrame:
+    """Add ``_tokens``, null for a malformed text, and each field's value from the token at its position."""
+    # A column per token keeps the generated method below the size up to which the JVM compiles it.
+    apart = {f"_read_{name}": F.get("_read", position) for position, name in enumerate(fields.names)}
+    values = {field.name: _value(F.col(token), field.dataType, lenient) for field, token in zip(fields, apart)}
+    read = rows.withColumn("_read", tokens).withColumns(apart)
+    return with_columns_once(read, {**values, "_tokens": F.col("_read")}).drop("_read", *apart)
 
-def _decode(rows: DataFrame, source: str, fields: Iterable[StructField], lenient: bool) -> DataFrame:
-    values = {field.name: _value(field, lenient) for field in fields}
-    parsed = _with_tokens(rows, source, values)
-    return with_columns_once(parsed, {**values, "_malformed": F.isnull("_tokens")}).drop("_tokens")
+
+def _value(token: Column, kind: DataType, lenient: bool) -> Column:
+    if kind == TimestampType():
+        return json_values.as_time(token)
+    if kind == DoubleType():
+        return json_values.as_lenient_number(token) if lenient else json_values.as_number(token)
+    return json_values.as_lenient_integer(token, kind) if lenient else json_values.as_integer(token, kind)
 
 
 def _first_problem(required: Iterable[str]) -> Column:
-    return F.coalesce(F.when(F.col("_malformed"), MALFORMED), *(F.when(F.isnull(name), name) for name in required))
+    return F.coalesce(F.when(F.isnull("_tokens"), MALFORMED), *(F.when(F.isnull(name), name) for name in required))

@@ -1,6 +1,8 @@
 """The model's inputs: deriving, scaling and splitting them, and watching them change."""
 
 from collections.abc import Sequence
+from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tillguard.model.trees import FraudModel
 from tillguard.operators.cleaning import distinct_scorable, labelled_examples
 from tillguard.operators.frames import from_values, stacked
 from tillguard.operators.joins import salted_lookup
-from tillguard.operators.quantiles import exact_quantiles, value_counts
+from tillguard.operators.quantiles import exact_quantiles
 from tillguard.operators.ranking import roc_auc, score_counts
 from tillguard.operators.versions import least_per_key
 from tillguard.operators.wire import validate_requests
@@ -32,8 +34,7 @@ SCALED_COLUMNS = (
 )
 
 # Drift is measured over the history's deciles, and over the hours themselves.
-DECILES = 10
-DRIFT_BINS = {"tx_amount": DECILES, "terminal_id": DECILES, "hour": 24}
+DECILES = tuple(Fraction(step, 10) for step in range(1, 10))
 
 
 def feature_vectors(transactions: DataFrame) -> DataFrame:
@@ -123,35 +124,27 @@ def feature_drift(history: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     Half a row is added to every bin, so that empty bins give a finite index.
     """
-    watched = {name: value for name, value in features().items() if name in DRIFT_BINS}
-    counts = checkpoint(value_counts(distinct_scorable(history), watched))
-    deciles = exact_quantiles(counts.where(F.col("feature") != "hour"), DECILES)
-
-    def bin_of(name: str, value: Column) -> Column:
-        if name == "hour":
-            return value.cast("int")
-        return sum(((value > cut).cast("int") for cut in deciles.get(name, [])), F.lit(0))
-
-    history_bin = F.coalesce(*(F.when(F.col("feature") == name, bin_of(name, F.col("value"))) for name in watched))
-    in_history = {(name, index): n for name, index, n in counts.groupBy("feature", history_bin).sum("n").collect()}
-    days = (
+    watched = ["tx_amount", "terminal_id", utc.hour("tx_datetime").alias("hour")]
+    past = checkpoint(distinct_scorable(history).select(*watched))
+    cuts = {name: exact_quantiles(past, name, DECILES) or [] for name in ("tx_amount", "terminal_id")}
+    cuts["hour"] = range(23)
+
+    def bin_counts(name: str) -> Column:
+        up_to = [F.lit(0), *(F.count_if(F.col(name) <= cut) for cut in cuts[name]), F.count("*")]
+        return F.array(*(upper - lower for lower, upper in pairwise(up_to))).alias(name)
+
+    histograms = [F.count("*").alias("n_rows"), *map(bin_counts, cuts)]
+    expected = past.agg(*histograms).first()
+    indexes = {name: _stability_index(F.col(name), F.lit(expected[name])) for name in cuts}
+    return (
         distinct_scorable(deliveries)
-        .where(F.lit(bool(in_history)))
-        .select("batch_time", *(bin_of(name, value).alias(name) for name, value in watched.items()))
-        .groupBy(utc.date("batch_time").alias("batch_date"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(
-                F.array(*(F.count_if(F.col(name) == index) for index in range(bins))).alias(name)
-                for name, bins in DRIFT_BINS.items()
-            ),
-        )
+        .where(F.lit(expected.n_rows > 0))
+        .select(utc.date("batch_time").alias("batch_date"), *watched)
+        .groupBy("batch_date")
+        .agg(*histograms)
+        .select("*", stacked(indexes, "feature", "psi"))
+        .select("batch_date", "feature", "n_rows", "psi")
     )
-    indexes = {
-        name: _stability_index(F.col(name), F.lit([in_history.get((name, index), 0) for index in range(bins)]))
-        for name, bins in DRIFT_BINS.items()
-    }
-    return days.select("*", stacked(indexes, "feature", "psi")).select("batch_date", "feature", "n_rows", "psi")
 
 
 def request_skew(requests: DataFrame, deliveries: DataFrame, model: FraudModel) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.functions import utc
@@ -12,7 +12,7 @@ from tillguard.operators.cleaning import distinct_complete, upper_fence
 from tillguard.operators.frames import from_records, stacked
 from tillguard.operators.joins import broadcast_if_small
 from tillguard.operators.ordered import running_sums
-from tillguard.operators.quantiles import exact_quantiles
+from tillguard.operators.quantiles import QUARTILES, exact_quantiles
 from tillguard.policy import FENCE_WIDTH
 from tillguard.sources.scratch import checkpoint
 
@@ -23,12 +23,16 @@ _TRIM_SCHEMA = "round_no int, rows_in long, q1 double, q3 double, fence double,
 
 def fence_sweep(transactions: DataFrame, widths: Sequence[float] = FENCE_WIDTHS) -> DataFrame:
     """Per fence width ``k``: the fence, and the rows, frauds and shares of fraud above it."""
-    counts = checkpoint(_amount_counts(transactions))
+    rows = checkpoint(distinct_complete(transactions).select("tx_amount", "tx_fraud"))
     # Without rows there are no quartiles, and no lines whatever the fences.
-    q1, _, q3 = exact_quantiles(counts, 4).get("tx_amount", [0.0] * 3)
-    above = F.col("value") > F.col("fence")
+    q1, q3 = exact_quantiles(rows, "tx_amount", QUARTILES) or (0.0, 0.0)
+    fences = {float(k): F.lit(upper_fence(q1, q3, k)) for k in widths}
+    highest_passed = F.array_max(F.array(*(F.when(F.col("tx_amount") > fence, fence) for fence in fences.values())))
+    above = F.col("highest_passed") >= F.col("fence")
     return (
-        counts.select("*", stacked({float(k): F.lit(upper_fence(q1, q3, k)) for k in widths}, "k", "fence"))
+        rows.groupBy(highest_passed.alias("highest_passed"))
+        .agg(*_row_counts(), total(positive_amount(), is_fraud()).alias("fraud_amount"))
+        .select("*", stacked(fences, "k", "fence"))
         .groupBy("k", "fence")
         .agg(
             total("n", above).alias("rows_removed"),
@@ -44,8 +48,9 @@ def trim_until_stable(transactions: DataFrame, width: float = FENCE_WIDTH) -> Da
 
     What remains is always the lowest amounts, so they are ranked once and each step only looks ranks up.
     """
-    ranked = checkpoint(running_sums(_amount_counts(transactions), ["feature"], ["value"], {"rank": "n"}))
-    rank, amount = F.col("rank"), F.col("value")
+    counts = distinct_complete(transactions).groupBy("tx_amount").agg(*_row_counts())
+    ranked = checkpoint(running_sums(counts, [], ["tx_amount"], {"rank": "n"}))
+    rank, amount = F.col("rank"), F.col("tx_amount")
     steps = []
     (remaining,) = ranked.agg(total("n")).first()
     while remaining:
@@ -90,15 +95,5 @@ def estimated_fences(transactions: DataFrame, width: float = FENCE_WIDTH) -> Dat
     )
 
 
-def _amount_counts(transactions: DataFrame) -> DataFrame:
-    """The value counts of the amounts that reach the outlier rule, with their frauds and fraud money."""
-    return (
-        distinct_complete(transactions)
-        .groupBy(F.col("tx_amount").alias("value"))
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(is_fraud()).alias("fraud"),
-            total(positive_amount(), is_fraud()).alias("fraud_amount"),
-        )
-        .withColumn("feature", F.lit("tx_amount"))
-    )
+def _row_counts() -> list[Column]:
+    return [F.count("*").alias("n"), F.count_if(is_fraud()).alias("fraud")]
