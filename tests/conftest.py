@@ -15,13 +15,16 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        # Small inputs finish before the optimising compiler pays for itself.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -50,3 +53,12 @@ def empty_dir(tmp_path_factory) -> str:
 
     tables = {name: rows[:1] if name == "saved_models" else [] for name, rows in awkward.tables().items()}
     return awkward.write(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(scope="session")
+def learnable_history(tmp_path_factory) -> str:
+    """The location of ``learnable.history()``."""
+    from tests import learnable, support
+
+    path = tmp_path_factory.mktemp("learnable") / "transactions.parquet"
+    return support.write_parquet(path, learnable.history(), support.TABLE_SCHEMAS["transactions"])

@@ -54,6 +54,10 @@ def records(frame: DataFrame) -> list[dict]:
     return [{name: v.astimezone(UTC) if isinstance(v, datetime) else v for name, v in row.items()} for row in rows]
 
 
+def plan_of(frame: DataFrame, stage: str = "executedPlan") -> str:
+    return getattr(frame._jdf.queryExecution(), stage)().toString()
+
+
 def sql_table(data_dir: str, query: str) -> pa.Table:
     """The result of DuckDB SQL over the folder's tables."""
     with duckdb.connect() as connection:

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import assert_same_rows, at, payment, records
+from tests.support import assert_same_rows, at, payment, plan_of, records
 from tillguard.operators import wire
 from tillguard.operators.frames import from_records
 from tillguard.schemas import REQUEST_FIELDS, TRANSACTION_COLUMNS, TRANSACTIONS
@@ -197,5 +197,5 @@ def test_long_unknown_fields_are_read_to_their_end(spark):
 
 def test_filters_do_not_parse_a_payload_again(spark, tiny_dir):
     scorable = wire.scorable_transactions(spark.read.parquet(f"{tiny_dir}/tx_messages.parquet")).where("tx_fraud = 1")
-    plan = scorable._jdf.queryExecution().optimizedPlan().toString()
+    plan = plan_of(scorable, "optimizedPlan")
     assert (plan.count("from_json("), plan.count("regexp_replace(")) == (1, 1)

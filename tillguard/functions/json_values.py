@@ -25,8 +25,8 @@ _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _TIME = rf"(?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE})?"
 
 # The placeholders of a layout, and the text that each stands for.
-NUMBER_SLOT, TIME_SLOT = "#", "@"
-_SLOT_PATTERNS = {NUMBER_SLOT: f"({_NUMBER})", TIME_SLOT: r'"([-+:. TZ\d]++)"'}
+INTEGER_SLOT, NUMBER_SLOT, TIME_SLOT = "%", "#", "@"
+_SLOT_PATTERNS = {INTEGER_SLOT: r"(-?+[1-9]\d*+|0)", NUMBER_SLOT: f"({_NUMBER})", TIME_SLOT: r'"([-+:. TZ\d]++)"'}
 
 
 def object_tokens(text: Column, names: Sequence[str], arrange: Callable[..., Column] = F.array) -> Column:

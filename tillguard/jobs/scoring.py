@@ -4,13 +4,11 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillguard.functions.validity import MODEL_INPUTS, is_scorable
-from tillguard.model.scoring import with_decision, with_probability
-from tillguard.model.trees import FraudModel
+from tillguard.model.scoring import with_decision
 from tillguard.operators.frames import cached
-from tillguard.operators.wire import validate_requests
+from tillguard.plans.requests import answers, refusals
 from tillguard.schemas import REQUESTS
 from tillguard.sources.registry import ModelStore
 from tillguard.sources.stored import StoredTable
@@ -38,17 +36,6 @@ def score_table(
     return ScoredTable(scored, n_unscorable)
 
 
-def answers(requests: DataFrame, model: FraudModel) -> DataFrame:
-    """Per request of a table or stream: its payment's id and probability, or its ``reject_reason`` and ``body``."""
-    accepted = F.isnull("reject_reason")
-    return with_probability(validate_requests(requests), model).select(
-        "request_id",
-        *(F.when(accepted, F.col(name)).alias(name) for name in ("transaction_id", "fraud_probability")),
-        "reject_reason",
-        F.when(~accepted, F.col("body")).alias("body"),
-    )
-
-
 def answer_requests(
     spark: SparkSession, requests: str, model_store: str, target: str, model_path: str | None = None
 ) -> DataFrame:
@@ -56,6 +43,6 @@ def answer_requests(
     model = ModelStore(spark, model_store).load(model_path)
     answered, rejected = (StoredTable(spark, f"{target}/{name}") for name in ("answers", "rejected"))
     with cached(answers(read_table(spark, requests, REQUESTS), model)) as rows:
-        rejected.replace(rows.where(F.isnotnull("reject_reason")).select("request_id", "body", "reject_reason"))
+        rejected.replace(refusals(rows))
         answered.replace(rows.drop("body"))
     return answered.read()

@@ -13,11 +13,12 @@ from tillguard.functions.features import DAY_PARTS, FEATURES
 from tillguard.functions.measures import positive_amount, total
 from tillguard.functions.validity import is_fraud
 from tillguard.model.scoring import model_auc, with_decision
-from tillguard.model.training import TrainingSet, side_by_side
-from tillguard.model.trees import BoostingParams, FraudModel
+from tillguard.model.training import TrainingSet
+from tillguard.model.trees import UNTUNED, BoostingParams, FraudModel
 from tillguard.operators.cleaning import amount_fence, labelled_examples, within_fence
 from tillguard.operators.frames import from_records
 from tillguard.operators.ranking import class_counts
+from tillguard.session import side_by_side
 from tillguard.sources.registry import ModelStore, Run, RunLog
 from tillguard.sources.scratch import staged
 from tillguard.sources.tables import read_transactions
@@ -29,7 +30,7 @@ LEARNING_SHARES = (0.05, 0.2, 0.5, 1.0)
 
 
 def outlier_rule_effect(
-    spark: SparkSession, data: str, test_start: datetime, params: BoostingParams = BoostingParams()
+    spark: SparkSession, data: str, test_start: datetime, params: BoostingParams = UNTUNED
 ) -> DataFrame:
     """Train with the amount outliers 'kept' and 'removed', and judge both on test rows that include outliers."""
     with staged(labelled_examples(read_transactions(spark, data))) as examples:
@@ -58,7 +59,7 @@ def outlier_rule_effect(
 
 
 def feature_ablation(
-    spark: SparkSession, data: str, test_start: datetime, params: BoostingParams = BoostingParams()
+    spark: SparkSession, data: str, test_start: datetime, params: BoostingParams = UNTUNED
 ) -> DataFrame:
     """Refit without each group of features, and give the test AUC that is lost against using all of them."""
     with staged(labelled_examples(read_transactions(spark, data))) as examples:
@@ -85,7 +86,7 @@ def learning_curve(
     spark: SparkSession,
     data: str,
     test_start: datetime,
-    params: BoostingParams = BoostingParams(),
+    params: BoostingParams = UNTUNED,
     shares: Sequence[float] = LEARNING_SHARES,
 ) -> DataFrame:
     """Train on growing random shares of the earlier rows, each containing the smaller ones; give train and test AUC."""
@@ -113,7 +114,7 @@ def walk_forward(
     model_store: str,
     run_log: str,
     experiment: str = "walk-forward",
-    params: BoostingParams = BoostingParams(),
+    params: BoostingParams = UNTUNED,
 ) -> DataFrame:
     """Replay monthly refits: a challenger learns from all earlier rows and takes over if it wins its month.
 

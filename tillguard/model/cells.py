@@ -50,14 +50,14 @@ class Cells:
         scaled = (value / std if std else np.zeros(len(self)) for value, std in zip(clock, self.feature_std[2:]))
         return np.stack([amount, terminal, *scaled])
 
-    def pool(self, examples: DataFrame) -> DataFrame:
-        """One row per occupied cell, with its bins and its numbers of ``fraud`` and ``good`` examples.
+    def pool(self, examples: DataFrame, *by: str) -> DataFrame:
+        """One row per occupied cell and group, with its bins and its numbers of ``fraud`` and ``good`` examples.
 
         The row also has a time, terminal and amount from the cell, so it scores as all of them do.
         """
         return (
             self._with_bins(examples)
-            .groupBy("amount_bin", "terminal_bin", utc.hour("tx_datetime").alias("hour"))
+            .groupBy(*by, "amount_bin", "terminal_bin", utc.hour("tx_datetime").alias("hour"))
             .agg(*(F.min(name).alias(name) for name in MODEL_INPUTS), *class_counts())
         )
 

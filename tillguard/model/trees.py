@@ -14,10 +14,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class BoostingParams(NamedTuple):
-    """The tunable parameters; the defaults are those of a fit without tuning."""
+    """The tunable parameters: tree depth, boosting rounds, and the share of the rows that each tree sees."""
 
-    max_depth: int = 5
-    max_iter: int = 20
+    max_depth: int
+    max_iter: int
     subsampling_rate: float = 1.0
 
     def for_mllib(self) -> dict[str, float]:
@@ -25,6 +25,10 @@ class BoostingParams(NamedTuple):
         return {"maxDepth": self.max_depth, "maxIter": self.max_iter, "subsamplingRate": self.subsampling_rate}
 
 
+# The parameters of a fit without a search.
+UNTUNED = BoostingParams(max_depth=5, max_iter=20)
+
+
 class Node(NamedTuple):
     """A split that sends rows left if the scaled feature is at most the threshold, or a leaf without a feature."""
 

@@ -18,7 +18,7 @@ _ENCODING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "
 
 # Consumers of the result topic expect the probabilities in the JSON shape of a dense MLlib vector.
 _DENSE_VECTOR = 1
-_RESULT_LAYOUT = '{"transaction_id":#,"probability":{"type":1,"values":[#,#]},"prediction":#}'
+_RESULT_LAYOUT = '{"transaction_id":%,"probability":{"type":1,"values":[#,#]},"prediction":#}'
 _RESULT_FIELDS = record(
     transaction_id=LongType(), good_probability=DoubleType(), fraud_probability=DoubleType(), prediction=DoubleType()
 )
@@ -117,8 +117,8 @@ def _read_requests(requests: DataFrame) -> DataFrame:
 
 def _flat_tokens(source: str, fields: StructType) -> Column:
     """One token per field. Senders usually write all of them, in order and without white space."""
-    slots = (json_values.TIME_SLOT if f.dataType == TimestampType() else json_values.NUMBER_SLOT for f in fields)
-    layout = "{" + ",".join(f'"{name}":{slot}' for name, slot in zip(fields.names, slots)) + "}"
+    slots = {TimestampType(): json_values.TIME_SLOT, DoubleType(): json_values.NUMBER_SLOT}
+    layout = "{" + ",".join(f'"{f.name}":{slots.get(f.dataType, json_values.INTEGER_SLOT)}' for f in fields) + "}"
     text = F.col(source)
     return F.coalesce(json_values.layout_tokens(text, layout), json_values.object_tokens(text, fields.names))
 

@@ -11,16 +11,11 @@ from tillguard.functions import utc
 from tillguard.functions.draws import in_test, in_validation
 from tillguard.functions.features import FEATURES, feature_deviations, features, scaled_features, time_of_day
 from tillguard.functions.measures import ratio
-from tillguard.functions.validity import MODEL_INPUTS, is_fraud, is_scorable
-from tillguard.model.scoring import with_probability
-from tillguard.model.trees import FraudModel
+from tillguard.functions.validity import is_fraud, is_scorable
 from tillguard.operators.cleaning import distinct_scorable, labelled_examples
 from tillguard.operators.frames import from_values, stacked
-from tillguard.operators.joins import salted_lookup
 from tillguard.operators.quantiles import exact_quantiles
 from tillguard.operators.ranking import roc_auc, score_counts
-from tillguard.operators.versions import least_per_key
-from tillguard.operators.wire import validate_requests
 from tillguard.policy import SEED
 from tillguard.sources.scratch import checkpoint
 
@@ -147,30 +142,6 @@ def feature_drift(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def request_skew(requests: DataFrame, deliveries: DataFrame, model: FraudModel) -> DataFrame:
-    """Accepted requests whose hour, amount or terminal differs from the payment's first delivery, with both scores."""
-    accepted = validate_requests(requests).where(F.isnull("reject_reason"))
-    first_delivered = least_per_key(
-        deliveries.where(is_scorable()), ["transaction_id"], ["batch_time", "tx_datetime", "tx_amount", "terminal_id"]
-    )
-    matched = salted_lookup(
-        checkpoint(accepted.select("request_id", "transaction_id", *MODEL_INPUTS)),
-        first_delivered.select("transaction_id", F.struct(*MODEL_INPUTS).alias("delivered")),
-        ["transaction_id"],
-        spread_by=["request_id"],
-    )
-    differences = {
-        "hour_differs": utc.hour("tx_datetime") != utc.hour("delivered.tx_datetime"),
-        "amount_differs": F.col("tx_amount") != F.col("delivered.tx_amount"),
-        "terminal_differs": F.col("terminal_id") != F.col("delivered.terminal_id"),
-    }
-    skewed = matched.withColumns(differences).where(F.greatest(*differences))
-    as_delivered = with_probability(skewed, model, "request_probability").select(
-        "request_id", "transaction_id", *differences, "request_probability", "delivered.*"
-    )
-    return with_probability(as_delivered, model, "delivered_probability").drop(*MODEL_INPUTS)
-
-
 def _stability_index(observed: Column, expected: Column) -> Column:
     """From two arrays of bin counts."""
 

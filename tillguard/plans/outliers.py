@@ -1,8 +1,9 @@
 """What the outlier rule costs. Large amounts are where fraud is, so the reports count the frauds that go."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillguard.functions import utc
@@ -49,28 +50,25 @@ def trim_until_stable(transactions: DataFrame, width: float = FENCE_WIDTH) -> Da
     What remains is always the lowest amounts, so they are ranked once and each step only looks ranks up.
     """
     counts = distinct_complete(transactions).groupBy("tx_amount").agg(*_row_counts())
-    ranked = checkpoint(running_sums(counts, [], ["tx_amount"], {"rank": "n"}))
-    rank, amount = F.col("rank"), F.col("tx_amount")
-    steps = []
-    (remaining,) = ranked.agg(total("n")).first()
-    while remaining:
-        q1, q3 = ranked.agg(*(F.min(F.when(rank * 4 >= remaining * j, amount)) for j in (1, 3))).first()
+    ranked = checkpoint(running_sums(counts, [], ["tx_amount"], {"rank": "n", "frauds": "fraud"}))
+
+    def last_up_to(fence: float) -> Row | None:
+        return ranked.where(F.col("tx_amount") <= fence).orderBy(F.desc("tx_amount")).first()
+
+    def quartiles(size: int) -> tuple[float, float]:
+        targets = (math.ceil(share * size) for share in QUARTILES)
+        holds = (F.lit(target).between(F.col("rank") - F.col("n") + 1, F.col("rank")) for target in targets)
+        amounts = [row.tx_amount for row in ranked.where(F.greatest(*holds)).collect()]
+        return min(amounts), max(amounts)
+
+    steps, before = [], last_up_to(math.inf)
+    while before:
+        q1, q3 = quartiles(before.rank)
         fence = upper_fence(q1, q3, width)
-        removed, fraud = ranked.where((amount > fence) & (rank <= remaining)).agg(total("n"), total("fraud")).first()
-        steps.append(
-            {
-                "round_no": len(steps) + 1,
-                "rows_in": remaining,
-                "q1": q1,
-                "q3": q3,
-                "fence": fence,
-                "rows_removed": removed,
-                "fraud_removed": fraud,
-            }
-        )
-        if not removed:
-            break
-        remaining -= removed
+        after = last_up_to(fence) if fence < before.tx_amount else before
+        removed = {"rows_removed": before.rank - after.rank, "fraud_removed": before.frauds - after.frauds}
+        steps.append({"round_no": len(steps) + 1, "rows_in": before.rank, "q1": q1, "q3": q3, "fence": fence} | removed)
+        before = after if removed["rows_removed"] else None
     return from_records(transactions.sparkSession, steps, _TRIM_SCHEMA)
 
 

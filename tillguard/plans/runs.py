@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.functions.measures import finite_or_null, is_finite
-from tillguard.model.trees import BoostingParams
+from tillguard.model.trees import UNTUNED, BoostingParams
 from tillguard.model.tuning import GRID
 from tillguard.policy import SIGNIFICANCE
 from tillguard.sources.registry import RANKING_METRIC
@@ -74,7 +74,7 @@ def grid_point_wins(runs: DataFrame, grid: Sequence[BoostingParams] = GRID) -> D
     won = F.col("chosen") == F.array(*(F.col(name).cast("double") for name in BoostingParams._fields))
     validation_auc = F.coalesce(finite_or_null("val_roc_auc"), finite_or_null("roc_auc"))
     return (
-        runs.withColumn("chosen", F.array(*map(logged, BoostingParams().for_mllib())))
+        runs.withColumn("chosen", F.array(*map(logged, UNTUNED.for_mllib())))
         .select("*", F.inline(F.array(*map(as_struct, grid))))
         .groupBy("experiment", *BoostingParams._fields)
         .agg(

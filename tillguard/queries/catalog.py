@@ -8,7 +8,6 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,11 +30,13 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def sql_definitions() -> dict[str, str]:
     """The SQL of every query whose result is exact, by the query's name."""
     entries = sorted((entry for entry in _SQL.iterdir() if entry.is_file()), key=lambda entry: entry.name)
-    return {entry.name.removesuffix(".sql"): _expanded(entry) for entry in entries}
+    return {entry.name.removesuffix(".sql"): expand(entry.read_text(encoding="utf-8")) for entry in entries}
 
 
-def _expanded(entry: Traversable) -> str:
+def expand(sql: str) -> str:
+    """Put the shared subqueries in place of their names."""
+
     def subquery(mention: re.Match) -> str:
-        return "(\n" + _expanded(_SQL / "shared" / f"{mention[1]}.sql") + ")"
+        return "(\n" + expand((_SQL / "shared" / f"{mention[1]}.sql").read_text(encoding="utf-8")) + ")"
 
-    return re.sub(r"\$([a-z_]+)", subquery, entry.read_text(encoding="utf-8"))
+    return re.sub(r"\$([a-z_]+)", subquery, sql)

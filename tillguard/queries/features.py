@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillguard.plans import features
+from tillguard.plans import features, requests
 from tillguard.sources.tables import DataFolder
 
 
@@ -47,4 +47,4 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that were scored on other features than the delivered payment has."""
     data = DataFolder(spark, data_dir)
-    return features.request_skew(data.read("api_requests"), data.read("tx_batches"), data.models.load())
+    return requests.feature_skew(data.read("api_requests"), data.read("tx_batches"), data.models.load())

@@ -86,4 +86,5 @@ MODELS = record(
     feature_std=ArrayType(DoubleType()),
     trees=ArrayType(record(weight=DoubleType(), nodes=ArrayType(_NODE))),
     threshold=DoubleType(),
+    features=ArrayType(StringType()),
 )

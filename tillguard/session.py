@@ -1,7 +1,10 @@
 """A Spark session set up for the jobs. The library gives the same results in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -11,8 +14,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The live scorer's batches must not queue behind a refit.
+    "spark.scheduler.mode": "FAIR",
 }
 
+CONCURRENT_CHAINS = 8
+
 
 def object_store_settings(endpoint: str) -> dict[str, str]:
     """Settings for ``s3a://`` locations on an S3-compatible store.
@@ -26,3 +33,22 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
 def build_session(name: str = "tillguard", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one with the default settings overridden by ``settings``."""
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Give the jobs and streams that start inside the block their own fair share of the cluster."""
+    context, setting = spark.sparkContext, "spark.scheduler.pool"
+    previous = context.getLocalProperty(setting)
+    context.setLocalProperty(setting, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(setting, previous)
+
+
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run ``work`` on each item concurrently, for chains of small jobs, like a fit, that cannot fill a cluster."""
+    with ThreadPoolExecutor(CONCURRENT_CHAINS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]

@@ -1,6 +1,7 @@
-"""The few questions that the library asks of a file system, on any that Hadoop can reach."""
+"""The few things that the library asks of a file system, on any that Hadoop can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -14,11 +15,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def is_file(spark: SparkSession, location: str) -> bool:
-    file_system, path = hadoop_path(spark, location)
-    return file_system.isFile(path)
-
-
 def children(spark: SparkSession, location: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     file_system, path = hadoop_path(spark, location)
@@ -31,3 +27,19 @@ def children(spark: SparkSession, location: str) -> list[str]:
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = hadoop_path(spark, location)
     file_system.mkdirs(path)
+
+
+def stream_parquet(
+    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files in a folder and of those that land there later, or of one recorded file."""
+    # By default a file that is a week older than the newest would be skipped.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.isFile(path):
+        return reader.parquet(location)
+    # A file stream takes a folder or a pattern, so one file is given as a pattern that only it matches.
+    folder, slash, name = location.rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")

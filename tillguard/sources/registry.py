@@ -7,10 +7,11 @@ from datetime import UTC, datetime
 from itertools import batched
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillguard.functions.features import FEATURES
 from tillguard.functions.measures import is_finite
 from tillguard.model.trees import BoostingParams, FraudModel
 from tillguard.operators.frames import from_records
@@ -35,7 +36,7 @@ class Run:
 
 @dataclass(frozen=True)
 class ModelStore:
-    """Saved models. A row holds scaler, trees and threshold, so a model is saved whole or not at all."""
+    """Saved models. A row holds features, scaler, trees and threshold, so a model is saved whole or not at all."""
 
     spark: SparkSession
     location: str
@@ -46,7 +47,8 @@ class ModelStore:
     def save(self, model: FraudModel, run: Run) -> FraudModel:
         """Store the model under the run's id and return it with its path."""
         saved = replace(model, path=f"models/{run.run_id}.parquet")
-        _append(self.spark, self.location, MODELS, {**saved.to_record(), "saved_at": datetime.now(UTC)})
+        entry = {**saved.to_record(), "features": FEATURES, "saved_at": datetime.now(UTC)}
+        _append(self.spark, self.location, MODELS, entry)
         return saved
 
     def load(self, path: str | None = None) -> FraudModel:
@@ -56,21 +58,21 @@ class ModelStore:
         row = self.table().where(F.col("model_path") == path).first()
         if row is None:
             raise ModelNotFoundError(f"{self.location} holds no model {path}.")
-        return FraudModel.from_record(row)
+        return _as_model(row)
 
     def newest(self, count: int) -> list[FraudModel]:
         """Up to ``count`` models and at least one, the newest first."""
         rows = self.table().orderBy(F.desc("saved_at"), F.desc("model_path")).take(count)
         if not rows:
             raise ModelNotFoundError(f"{self.location} holds no model.")
-        return [FraudModel.from_record(row) for row in rows]
+        return [_as_model(row) for row in rows]
 
     def in_groups(self, size: int, skip: str | None = None) -> Iterator[list[FraudModel]]:
         """Every model but the one saved under ``skip``, loaded ``size`` at a time."""
         table = self.table().where(~F.col("model_path").eqNullSafe(skip))
         for rows in batched(table.select("model_path").toLocalIterator(), size):
             group = table.where(F.col("model_path").isin([row.model_path for row in rows]))
-            yield [FraudModel.from_record(row) for row in group.collect()]
+            yield [_as_model(row) for row in group.collect()]
 
 
 @dataclass(frozen=True)
@@ -104,6 +106,13 @@ class RunLog:
         return None if best is None else (best.run_id, models.load(best.model_path))
 
 
+def _as_model(row: Row) -> FraudModel:
+    """A row that doesn't name its features is taken to have the standard six."""
+    if row.features is not None and tuple(row.features) != FEATURES:
+        raise ValueError(f"{row.model_path} reads the features {', '.join(row.features)}, which aren't supported.")
+    return FraudModel.from_record(row)
+
+
 def _read_log(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     if not files.exists(spark, location):
         return from_records(spark, [], schema)

@@ -1,9 +1,11 @@
 """Parquet tables that jobs can replace, extend or upsert into without exposing a half-done write.
 
-Every write goes to a fresh folder, ``commits/<number>/<first>-<attempt>``, and counts once Spark has
-put its success marker there. The folder holds the data of commits ``first`` to ``number``: 0 for a
-replacement, ``number`` itself for an addition, in between when small commits were combined. Nothing is
-renamed or overwritten, so this also holds on object stores, and a reader is never cut off mid-query.
+Spark's ``overwrite`` deletes a table before it writes the new one, and a retried ``append`` doubles
+rows. So every write goes to a fresh folder, ``commits/<number>/<first>-<attempt>``, and counts once
+Spark has put its success marker there. The folder holds the data of commits ``first`` to ``number``:
+``first`` is 0 for a replacement, ``number`` itself for an addition, and in between when small additions
+were combined. Nothing is renamed or deleted, so this also holds on object stores, and a reader is
+never cut off mid-query.
 
 A table has one writer at a time. Folders that are no longer read are listed by ``superseded`` and
 left to the storage's retention policy.
@@ -19,9 +21,11 @@ from tillguard.operators.frames import from_records
 from tillguard.operators.joins import restrict
 from tillguard.sources import files
 
-# Every 16th addition takes in the 15 before it, every 256th the 255 before it, and so on. After n
-# additions a row has been rewritten, and a reader opens folders, on the order of log(n) times.
-FAN_IN = 16
+# Every 16th addition takes in the 15 before it, every 256th the 255 before it, and so on, so that a
+# stream which has run for months is still read from a few dozen folders.
+COMBINE_EVERY = 16
+
+type Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 class StoredTable:
@@ -37,14 +41,15 @@ class StoredTable:
         return self.last_commit() is not None
 
     def has(self, number: int) -> bool:
+        """Whether the commit of that number has finished."""
         return self._finished_attempt(number) is not None
 
     def last_commit(self) -> int | None:
         return next(filter(self.has, reversed(self._numbers())), None)
 
-    def read(self) -> DataFrame:
-        """The current rows. A table that was never written is empty if its schema was given."""
-        return self._read(self.folders())
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those that commit ``as_of`` left. An unwritten table with a schema is empty."""
+        return self._read(self.folders(as_of))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -56,27 +61,32 @@ class StoredTable:
         if self.has(number):
             return
         span = 1
-        while number and number % (span * FAN_IN) == 0:
-            span *= FAN_IN
-        absorbed = self._live(first=number - span + 1, last=number - 1) if span > 1 else {}
+        while number and number % (span * COMBINE_EVERY) == 0:
+            span *= COMBINE_EVERY
+        absorbed = self._live(number - span + 1, number - 1)
         if absorbed:
             rows = self._read(list(absorbed.values())).unionByName(rows)
         self._write(rows, min(absorbed, default=number), number)
 
     def compact(self) -> None:
         """Rewrite the table as one folder. This takes no commit number, so a stream can go on afterwards."""
-        folders = self.folders()
+        last = self._next_number() - 1
+        folders = self.folders(last)
         if len(folders) > 1:
-            self._write(self._read(folders), 0, self.last_commit())
+            self._write(self._read(folders), 0, last)
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that make up the table, oldest first."""
-        return list(self._live().values())
+    def folders(self, as_of: int | None = None) -> list[str]:
+        """The plain Parquet folders that make up the table, oldest first."""
+        return list(self._live(0, self._next_number() - 1 if as_of is None else as_of).values())
 
     def superseded(self) -> list[str]:
-        """The folders of replaced, combined and abandoned writes."""
-        live, last = set(self.folders()), self.last_commit()
-        commits = [self._commit(number) for number in self._numbers() if last is not None and number < last]
+        """The folders of replaced, combined and abandoned writes.
+
+        A stream that replays its last batch reads the commit before, so that one still counts as live.
+        """
+        last = self._next_number() - 1
+        live = {*self.folders(last), *self.folders(last - 1)}
+        commits = (self._commit(number) for number in self._numbers() if number < last)
         attempts = (f"{commit}/{name}" for commit in commits for name in files.children(self.spark, commit))
         return [folder for folder in attempts if folder not in live]
 
@@ -96,10 +106,9 @@ class StoredTable:
         names = files.children(self.spark, commit)
         return next((name for name in names if files.exists(self.spark, f"{commit}/{name}/_SUCCESS")), None)
 
-    def _live(self, first: int = 0, last: int | None = None) -> dict[int, str]:
+    def _live(self, first: int, last: int) -> dict[int, str]:
         """The folders, by their first commit, that lie wholly within the commits ``first`` to ``last``."""
-        number = self._next_number() - 1 if last is None else last
-        found = {}
+        found, number = {}, last
         while number >= first:
             name = self._finished_attempt(number)
             start = int(name.partition("-")[0]) if name else number
@@ -125,16 +134,10 @@ class KeyedTable(StoredTable):
     """A table with one row per key, merged on read: an upsert costs its own size, not the table's.
 
     ``merge`` reduces any rows to one per key. It must give the same result however they are grouped.
+    Keys must not be null.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame, Sequence[str]], DataFrame],
-    ):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | str, keys: Sequence[str], merge: Merge):
         super().__init__(spark, location, schema)
         self.keys = list(keys)
         self.merge = merge
@@ -143,20 +146,24 @@ class KeyedTable(StoredTable):
         """Merge ``rows`` into the table; ``number`` works as in ``append``."""
         self.append(rows, number)
 
-    def read(self) -> DataFrame:
+    def read(self, as_of: int | None = None) -> DataFrame:
         """One row per key. Of the oldest folder, usually most of the table, only changed keys are merged."""
-        folders = self.folders()
+        folders = self.folders(as_of)
         base = self._read(folders[:1])
         if len(folders) <= 1:
             return base
         changes = self._read(folders[1:])
-        changed = changes.select(*self.keys)
+        changed = changes.select(*self.keys).distinct()
         merged = self._merged(base.join(changed, self.keys, "semi").unionByName(changes))
         return base.join(changed, self.keys, "anti").unionByName(merged).select(*base.columns)
 
     def lookup(self, wanted: DataFrame, as_of: int) -> DataFrame:
         """The rows, as commit ``as_of`` left them, that match ``wanted``: a frame of one key column."""
-        return self._merged(restrict(self._read(list(self._live(last=as_of).values())), wanted))
+        folders = self.folders(as_of)
+        rows = self._read(folders)
+        if folders:
+            rows = restrict(rows, wanted)
+        return self._merged(rows) if len(folders) > 1 else rows
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows, self.keys).select(*rows.columns)

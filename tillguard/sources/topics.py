@@ -36,14 +36,7 @@ class FolderTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest, then each file as it lands."""
-        reader = spark.readStream.schema(MESSAGES).option("maxFileAge", "36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if not files.is_file(spark, self.location):
-            return reader.parquet(self.location)
-        # A file stream takes a folder or a pattern, so one file is given as a pattern that only it matches.
-        folder, slash, name = self.location.rpartition("/")
-        return reader.parquet(f"{folder}{slash}{{{name}}}")
+        return files.stream_parquet(spark, self.location, MESSAGES, self.files_per_batch)
 
     def publish(self, payloads: DataFrame) -> None:
         """Each writing task opens a partition of its own, so positions are unique without coordination."""

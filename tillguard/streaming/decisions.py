@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillguard.operators.wire import readable_results
 from tillguard.schemas import TOPIC_ORDER
-from tillguard.sources.stored import KeyedTable
 from tillguard.sources.topics import Topic
 from tillguard.streaming.job import StreamJob
 
@@ -27,7 +26,7 @@ class FirstResults(StreamJob):
     def __init__(self, spark: SparkSession, results: Topic, output: str, checkpoint: str | None = None):
         super().__init__(spark, output, checkpoint)
         self.results = results
-        self.decisions = KeyedTable(spark, f"{self.output}/decisions", _SCHEMA, ["transaction_id"], _merge)
+        self.decisions = self.keyed_table("decisions", _SCHEMA, ["transaction_id"], _merge)
 
     def stream(self) -> DataFrame:
         return readable_results(self.results.read_stream(self.spark)).select(

@@ -15,7 +15,6 @@ from tillguard.operators.versions import least_per_key, sum_per_key
 from tillguard.operators.wire import json_payload, scorable_transactions
 from tillguard.policy import MONTHLY_LOSS_LIMIT
 from tillguard.schemas import TOPIC_ORDER
-from tillguard.sources.stored import KeyedTable, StoredTable
 from tillguard.sources.topics import Topic
 from tillguard.streaming.job import StreamJob
 
@@ -45,9 +44,9 @@ class LossAlerts(StreamJob):
         self.alerts = alerts
         self.model = model
         self.limit = limit
-        self.frauds = KeyedTable(spark, f"{self.output}/frauds", _FRAUDS, ["transaction_id"], _first_messages)
-        self.months = KeyedTable(spark, f"{self.output}/months", _MONTHS, ["month"], sum_per_key)
-        self.alerted = StoredTable(spark, f"{self.output}/alerted", _MONTHS)
+        self.frauds = self.keyed_table("frauds", _FRAUDS, ["transaction_id"], _first_messages)
+        self.months = self.keyed_table("months", _MONTHS, ["month"], sum_per_key)
+        self.alerted = self.table("alerted", _MONTHS)
 
     def stream(self) -> DataFrame:
         messages = scorable_transactions(self.source.read_stream(self.spark))
@@ -65,7 +64,7 @@ class LossAlerts(StreamJob):
             self.months.upsert(change, batch_id)
             self.frauds.upsert(batch, batch_id)
 
-        totals = self.months.read().withColumn("loss", F.round("loss", 2))
+        totals = self.months.read(as_of=batch_id).withColumn("loss", F.round("loss", 2))
         with cached(totals.where(F.col("loss") > self.limit).join(self.alerted.read(), "month", "anti")) as due:
             if not due.isEmpty():
                 self.alerts.publish(due.select(json_payload("month", "loss", F.lit(self.limit).alias("limit"))))

@@ -15,7 +15,6 @@ from tillguard.model.trees import FraudModel
 from tillguard.operators.versions import latest_per_key
 from tillguard.operators.wire import MALFORMED, decode_transactions
 from tillguard.policy import NORMAL_RATE, PEAK_RATE
-from tillguard.sources.stored import KeyedTable
 from tillguard.sources.topics import Topic
 from tillguard.streaming.job import StreamJob
 
@@ -27,11 +26,14 @@ class WindowMonitor(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.source = source
         schema = f"window_start timestamp, {figures}, batch_id long"
-        self.windows = KeyedTable(spark, f"{self.output}/windows", schema, ["window_start"], latest_per_key)
+        self.windows = self.keyed_table("windows", schema, ["window_start"], latest_per_key)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch must be evaluated for its state to be saved; writing its totals again changes nothing.
-        self.windows.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        if self.windows.has(batch_id):
+            # The totals are stored already, but Spark saves a batch's state only when the batch is evaluated.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.windows.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
 
 class Throughput(WindowMonitor):

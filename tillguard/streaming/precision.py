@@ -19,7 +19,6 @@ from tillguard.operators.frames import cached
 from tillguard.operators.joins import salted_lookup
 from tillguard.operators.versions import latest_per_key, sum_per_key
 from tillguard.operators.wire import readable_results, scorable_transactions
-from tillguard.sources.stored import KeyedTable
 from tillguard.sources.topics import Topic
 from tillguard.streaming.job import StreamJob
 
@@ -30,6 +29,11 @@ LATE_SECONDS = 10 * utc.MINUTE
 _SLOT_MICROS = (EARLY_SECONDS + LATE_SECONDS) * utc.MICROS
 _ANSWER_KEY = ["slot", "transaction_id"]
 
+# Per slot: the messages whose window starts in it, the results that can answer them, and the outcome.
+_QUESTIONS = "slot long, transaction_id long, msg_time timestamp, tx_fraud int, n long"
+_ANSWERS = "slot long, transaction_id long, last_result long, last_flag long, next_result long, next_flag long"
+_TALLIES = "slot long, msg_date date, n_unanswered long, tp long, fp long, fn long, tn long, batch_id long"
+
 
 class LivePrecision(StreamJob):
     """Follows, day by day, how labelled messages were answered: flagged if any timely result says so."""
@@ -38,27 +42,9 @@ class LivePrecision(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.source = source
         self.results = results
-        self.questions = KeyedTable(
-            spark,
-            f"{self.output}/questions",
-            "slot long, transaction_id long, msg_time timestamp, tx_fraud int, n long",
-            [*_ANSWER_KEY, "msg_time", "tx_fraud"],
-            sum_per_key,
-        )
-        self.answers = KeyedTable(
-            spark,
-            f"{self.output}/answers",
-            "slot long, transaction_id long, last_result long, last_flag long, next_result long, next_flag long",
-            _ANSWER_KEY,
-            _merge_answers,
-        )
-        self.tallies = KeyedTable(
-            spark,
-            f"{self.output}/tallies",
-            "slot long, msg_date date, n_unanswered long, tp long, fp long, fn long, tn long, batch_id long",
-            ["slot", "msg_date"],
-            latest_per_key,
-        )
+        self.questions = self.keyed_table("questions", _QUESTIONS, [*_ANSWER_KEY, "msg_time", "tx_fraud"], sum_per_key)
+        self.answers = self.keyed_table("answers", _ANSWERS, _ANSWER_KEY, _merge_answers)
+        self.tallies = self.keyed_table("tallies", _TALLIES, ["slot", "msg_date"], latest_per_key)
 
     def stream(self) -> DataFrame:
         messages = scorable_transactions(self.source.read_stream(self.spark))
