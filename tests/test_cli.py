@@ -1,12 +1,14 @@
 """The command line, from raw data to a scored topic."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import at, sql
 from tillguard import cli
 from tillguard.model.trees import BoostingParams
 from tillguard.model.tuning import GRID
-from tillguard.queries.catalog import sql_definitions
+from tillguard.queries.catalog import all_queries, sql_definitions
 from tillguard.sources.stored import StoredTable
 from tillguard.sources.topics import FolderTopic, KafkaTopic
 
@@ -62,3 +64,8 @@ def test_a_query_is_stored_or_shown(spark, run, awkward_dir, tmp_path):
     for line, complaint in [(query, "--output"), (query.replace("best", "worst"), "Choose from")]:
         with pytest.raises(SystemExit, match=complaint):
             run(line)
+
+
+def test_the_readme_lists_every_command_and_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in [*cli.COMMANDS, *all_queries()] if f"`{name}`" not in readme] == []

@@ -68,9 +68,10 @@ def test_weights_are_independent_poisson_draws():
 @pytest.mark.parametrize("batch_size", [10_000, 7])
 def test_every_replicate_is_the_auc_of_its_resample(spark, batch_size):
     rng = random.Random(2)
+    runs = [("fine", 300, rng.random), ("tied", 400, lambda: rng.choice([0.0, 0.5])), ("tiny", 2, rng.random)]
     rows = [
         {"run_id": run_id, "transaction_id": number, "tx_fraud": int(rng.random() < 0.3), "score": score()}
-        for run_id, size, score in [("fine", 300, rng.random), ("tied", 400, lambda: rng.choice([0.0, 0.5])), ("tiny", 2, rng.random)]
+        for run_id, size, score in runs
         for number in range(size)
     ]
     frame = from_records(spark, rows, SCORES)
@@ -90,7 +91,8 @@ def test_every_replicate_is_the_auc_of_its_resample(spark, batch_size):
 
 
 def test_replicates_scatter_like_the_sampling_error(spark, data_dir):
-    exact, found = scores_by_run(data_dir), grouped(records(evaluation.bootstrap_auc_replicates(spark, data_dir)), "run_id")
+    exact = scores_by_run(data_dir)
+    found = grouped(records(evaluation.bootstrap_auc_replicates(spark, data_dir)), "run_id")
     assert found.keys() == exact.keys()
     for run_id, rows in exact.items():
         assert sorted(row["replicate"] for row in found[run_id]) == list(range(1, 101))
@@ -129,7 +131,8 @@ def test_paired_gains_are_judged_on_shared_payments(spark, data_dir):
         for run_id, rows in scores_by_run(data_dir).items()
     }
     shared = {(a, b): sorted(by_payment[a].keys() & by_payment[b].keys()) for a, b in permutations(by_payment, 2)}
-    lines = {(r["champion"], r["challenger"]): r for r in records(evaluation.paired_promotion_decision(spark, data_dir))}
+    found = records(evaluation.paired_promotion_decision(spark, data_dir))
+    lines = {(line["champion"], line["challenger"]): line for line in found}
     assert lines.keys() == {pair for pair, payments in shared.items() if payments}
     for pair, line in lines.items():
         old, new = ([by_payment[run_id][key] for key in shared[pair]] for run_id in pair)
@@ -199,7 +202,8 @@ def test_sketched_customers_are_close_to_the_true_counts(spark, data_dir):
 def test_sketched_latencies_are_near_their_ranks(spark, data_dir):
     delay = "(epoch_us(first_result_at) - epoch_us(first_message_at)) / 1000"
     query = f"SELECT first_message_at::DATE AS day, {delay} AS ms FROM $exchanges WHERE ms IS NOT NULL"
-    days, found = grouped(sql(data_dir, expand(query)), "day"), records(messages.approx_scoring_latency(spark, data_dir))
+    days = grouped(sql(data_dir, expand(query)), "day")
+    found = records(messages.approx_scoring_latency(spark, data_dir))
     assert sorted(line["msg_date"] for line in found) == sorted(days)
     for line in found:
         delays = sorted(row["ms"] for row in days[line["msg_date"]])
@@ -211,9 +215,9 @@ def test_sketched_latencies_are_near_their_ranks(spark, data_dir):
 
 
 def test_the_split_has_its_shares_among_all_fraudulent_and_low_ids(spark, data_dir):
-    exact = "SELECT transaction_id, count(*) AS n_rows, count(*) FILTER (tx_fraud = 1) > 0 AS any_fraud FROM transactions"
+    exact = "SELECT transaction_id, count(*) AS n_rows, count(*) FILTER (tx_fraud = 1) > 0 AS any_fraud"
     found = records(feature_queries.split_train_validation_test(spark, data_dir).orderBy("transaction_id"))
-    expected = sql(data_dir, f"{exact} WHERE transaction_id IS NOT NULL GROUP BY ALL ORDER BY ALL")
+    expected = sql(data_dir, f"{exact} FROM transactions WHERE transaction_id IS NOT NULL GROUP BY ALL ORDER BY ALL")
     assert [{name: row[name] for name in row if name != "split"} for row in found] == expected
     for rows in (found, [row for row in found if row["any_fraud"]], found[: len(found) // 2]):
         sizes = Counter(row["split"] for row in rows)

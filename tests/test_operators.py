@@ -59,7 +59,8 @@ def test_greatest_before_crosses_slices(spark, series):
         for rows in in_time_order(series).values()
         for index, row in enumerate(rows)
     ]
-    lagged = ordered.greatest_before(from_records(spark, series, SERIES), ["group"], ["time"], F.col("time"), "previous")
+    frame = from_records(spark, series, SERIES)
+    lagged = ordered.greatest_before(frame, ["group"], ["time"], F.col("time"), "previous")
     assert_same_rows(records(lagged), expected)
 
 
@@ -100,7 +101,7 @@ def test_only_a_checked_size_is_broadcast(spark, most_rows, hinted):
 
 def test_a_salted_lookup_equals_the_plain_join(spark, series):
     rows = from_records(spark, series, SERIES)
-    table = from_records(spark, [{"group": g, "label": g.upper()} for g in ("hot", "one", "absent")], "group string, label string")
+    table = from_values(spark, "group string", ["hot", "one", "absent"]).withColumn("label", F.upper("group"))
     for how in ("inner", "left"):
         salted = joins.salted_lookup(rows, table, ["group"], ["time"], how)
         assert_same_rows(records(salted), records(rows.join(table, "group", how)))

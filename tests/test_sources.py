@@ -10,12 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, payment, records, write_parquet
+from tillguard import scratch
 from tillguard.model.trees import UNTUNED, FraudModel, Node, Tree
 from tillguard.operators.frames import from_records, from_values
 from tillguard.operators.versions import sum_per_key
 from tillguard.schemas import MESSAGES, MODELS, TRANSACTIONS
 from tillguard.session import object_store_settings, scheduler_pool
-from tillguard.sources import scratch, stored
+from tillguard.sources import stored
 from tillguard.sources.registry import ModelNotFoundError, ModelStore, Run, RunLog
 from tillguard.sources.stored import KeyedTable, StoredTable
 from tillguard.sources.tables import SchemaError, conform, read_table
@@ -54,7 +55,8 @@ class TestDeclaredSchema:
             conform(from_records(spark, [], TRANSACTIONS).drop("tx_fraud"), TRANSACTIONS)
 
     @pytest.mark.parametrize(
-        ("name", "value"), [("tx_time_days", 2**31), ("terminal_id", 1.5), ("tx_amount", "much"), ("tx_datetime", "soon")]
+        ("name", "value"),
+        [("tx_time_days", 2**31), ("terminal_id", 1.5), ("tx_amount", "much"), ("tx_datetime", "soon")],
     )
     def test_a_value_that_does_not_fit_fails(self, spark, name, value):
         loose = from_records(spark, [payment()], TRANSACTIONS).withColumn(name, F.lit(value))
@@ -157,6 +159,7 @@ class TestTopics:
             "subscribe": "payments",
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": "100000000",
         }
         with pytest.raises(ValueError, match="servers/topic"):
             open_topic("kafka://a:9092")

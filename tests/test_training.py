@@ -106,17 +106,20 @@ def test_the_threshold_is_the_best_on_the_validation_month_alone(spark, learnabl
         return records(training.fit_with_threshold(spark, history, store.location, VALIDATION_START, TEST_START, SMALL))
 
     rows = decide(learnable_history)
-    assert len(rows) == len(LATER) and all((row["split"] == "test") == (row["tx_datetime"] >= TEST_START) for row in rows)
+    assert len(rows) == len(LATER)
+    assert all((row["split"] == "test") == (row["tx_datetime"] >= TEST_START) for row in rows)
     validation = [row for row in rows if row["split"] == "validation"]
     flagged_at = {
         score: [row["tx_fraud"] for row in validation if row["fraud_probability"] >= score]
         for score in {row["fraud_probability"] for row in validation}
     }
-    _, threshold = max((sum(labels), score) for score, labels in flagged_at.items() if sum(labels) >= 0.95 * len(labels))
+    precise = {score: sum(labels) for score, labels in flagged_at.items() if sum(labels) >= 0.95 * len(labels)}
+    threshold = max(precise, key=lambda score: (precise[score], score))
     assert {row["threshold"] for row in rows} == {threshold} == {store.load().threshold}
     assert all(row["flagged"] == (row["fraud_probability"] >= threshold) for row in rows)
 
-    other_june = [row | {"tx_fraud": 0, "tx_amount": 1e6} if row["tx_datetime"] >= TEST_START else row for row in EXAMPLES]
+    changed = {"tx_fraud": 0, "tx_amount": 1e6}
+    other_june = [row | changed if row["tx_datetime"] >= TEST_START else row for row in EXAMPLES]
     (unchanged,) = {row["threshold"] for row in decide(write_parquet(tmp_path / "other", other_june, TRANSACTIONS))}
     assert unchanged == pytest.approx(threshold)
 
@@ -147,8 +150,10 @@ def test_removing_outliers_removes_frauds_from_training(spark, learnable_history
 
 
 def test_every_group_of_features_that_matters_is_missed(spark, learnable_history):
-    lines = {r["variant"]: r for r in records(studies.feature_ablation(spark, learnable_history, VALIDATION_START, SMALL))}
-    assert {name: line["n_features"] for name, line in lines.items()} == {"all": 6, "no_amount": 5, "no_terminal": 5, "no_time": 2}
+    found = records(studies.feature_ablation(spark, learnable_history, VALIDATION_START, SMALL))
+    lines = {line["variant"]: line for line in found}
+    sizes = {"all": 6, "no_amount": 5, "no_terminal": 5, "no_time": 2}
+    assert {name: line["n_features"] for name, line in lines.items()} == sizes
     assert {(line["n_train"], line["n_test"]) for line in lines.values()} == {(len(EARLIER), len(LATER))}
     full = lines.pop("all")
     assert full["auc_lost"] == 0 and beats_the_amount(full["roc_auc"], LATER)
@@ -175,7 +180,8 @@ def test_walking_forward_promotes_only_winners(spark, store, log, tmp_path):
     champion_month = champion = None
     for line, run in zip(lines, log.table().orderBy("started_at").collect(), strict=True):
         months = [row["tx_datetime"].date().replace(day=1) for row in rows]
-        test, challenger = [row for row, month in zip(rows, months) if month == line["month"]], store.load(run.model_path)
+        test = [row for row, month in zip(rows, months) if month == line["month"]]
+        challenger = store.load(run.model_path)
         assert (line["n_train"], line["n_test"]) == (sum(month < line["month"] for month in months), len(test))
         assert line["challenger_auc"] == run.val_roc_auc == pytest.approx(auc_of(challenger, test))
         assert line["champion_month"] == champion_month

@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, payment, plan_of, records
 from tillguard.operators import wire
-from tillguard.operators.frames import from_records
+from tillguard.operators.frames import from_records, from_values
 from tillguard.schemas import REQUEST_FIELDS, TRANSACTION_COLUMNS, TRANSACTIONS
 
 NUMBERS = ["7", "-0", "0.5", "7.0", "7e0", "1E+3", "-1.5e-3", "1e999", "07", "+7", "7.", ".5", "NaN", "-Infinity"]
@@ -133,7 +133,8 @@ def test_every_error_of_a_request_is_listed(spark, requests):
         problems = {"body": "malformed"}
         if members is not None:
             failed = (name for name in REQUEST_FIELDS.names if values[name] is None)
-            problems = {n: "missing" if n not in members else "null" if members[n] is None else "invalid" for n in failed}
+            given = {name: "null" if value is None else "invalid" for name, value in members.items()}
+            problems = {name: given.get(name, "missing") for name in failed}
         expected += [{"request_id": request["request_id"], "field": f, "problem": p} for f, p in problems.items()]
     errors = wire.request_errors(from_records(spark, requests, "request_id long, body string"))
     assert_same_rows(records(errors), expected)
@@ -185,13 +186,13 @@ def test_published_results_are_readable(spark):
     scored = {"transaction_id": 7, "fraud_probability": 0.25, "prediction": 0.0}
     schema = "transaction_id long, fraud_probability double, prediction double"
     (result,) = records(wire.readable_results(from_records(spark, [scored], schema).select(wire.result_payload())))
-    assert result.pop("payload") == '{"transaction_id":7,"probability":{"type":1,"values":[0.75,0.25]},"prediction":0.0}'
-    assert result == scored | {"good_probability": 0.75}
+    payload = '{"transaction_id":7,"probability":{"type":1,"values":[0.75,0.25]},"prediction":0.0}'
+    assert result == scored | {"good_probability": 0.75, "payload": payload}
 
 
 def test_long_unknown_fields_are_read_to_their_end(spark):
     body = json.dumps({"trace": 'a"b' * 200_000, "tx_amount": 5})
-    decoded = wire.decode_transactions(from_records(spark, [{"payload": body}, {"payload": body[:-1]}], "payload string"))
+    decoded = wire.decode_transactions(from_values(spark, "payload string", [body, body[:-1]]))
     assert decoded.select("tx_amount", "reject_reason").collect() == [(5.0, "tx_datetime"), (None, "malformed")]
 
 

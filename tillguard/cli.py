@@ -119,8 +119,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--s3-endpoint", help="address of an S3-compatible store for s3a:// locations")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job).replace("``", "").replace("%", "%%")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description % ())
+        description = inspect.getdoc(job).replace("``", "")
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in _parameters(job):
             _add_option(command, parameter)
         if name in STREAMS:

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A backlog is worked off in steps of this size, so that a failure repeats one step and not all of it.
+BATCH_BYTES = 64 * 2**30
+
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system of a location, and its path there."""
@@ -29,14 +32,10 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def stream_parquet(
-    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, location: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of the Parquet files in a folder and of those that land there later, or of one recorded file."""
     # By default a file that is a week older than the newest would be skipped.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     file_system, path = hadoop_path(spark, location)
     if not file_system.isFile(path):
         return reader.parquet(location)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillguard.operators.wire import transaction_payload
 from tillguard.policy import PEAK_RATE
-from tillguard.sources.scratch import checkpoint
+from tillguard.scratch import checkpoint
 from tillguard.sources.tables import read_transactions
 from tillguard.sources.topics import Topic
 

@@ -18,9 +18,9 @@ from tillguard.model.trees import UNTUNED, BoostingParams, FraudModel
 from tillguard.operators.cleaning import amount_fence, labelled_examples, within_fence
 from tillguard.operators.frames import from_records
 from tillguard.operators.ranking import class_counts
+from tillguard.scratch import staged
 from tillguard.session import side_by_side
 from tillguard.sources.registry import ModelStore, Run, RunLog
-from tillguard.sources.scratch import staged
 from tillguard.sources.tables import read_transactions
 
 # The features that each variant of the ablation does without.

@@ -14,11 +14,11 @@ from tillguard.functions.validity import has_known_customer, is_complete, is_fra
 from tillguard.operators.quantiles import QUARTILES, exact_quantiles
 from tillguard.policy import FENCE_WIDTH
 from tillguard.schemas import TRANSACTION_COLUMNS
-from tillguard.sources.scratch import checkpoint
+from tillguard.scratch import checkpoint
 
 RULES = ("repeat", "missing", "outlier", "unknown_customer")
 
-_COPIES_PER_TASK = 1_000_000
+_COPIES_PER_TASK = 100_000
 
 
 def distinct_complete(transactions: DataFrame) -> DataFrame:

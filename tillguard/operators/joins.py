@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.operators.ordered import running_sums
-from tillguard.sources.scratch import checkpoint
+from tillguard.scratch import checkpoint
 
 # A few tens of megabytes at the width of the key and threshold tables that are joined here.
 BROADCAST_ROWS = 1_000_000
@@ -53,5 +53,6 @@ def comparisons(summaries: DataFrame, key: str) -> DataFrame:
     numbered = checkpoint(running_sums(summaries.withColumn("_one", F.lit(1)), [], [key], {"_number": "_one"}))
     summary = F.struct(*summaries.columns)
     number = F.col("_number")
-    later = numbered.where(number > 1).select(summary.alias("b"), F.explode(F.sequence(F.lit(1), number - 1)).alias("_number"))
+    lower_numbers = F.explode(F.sequence(F.lit(1), number - 1)).alias("_number")
+    later = numbered.where(number > 1).select(summary.alias("b"), lower_numbers)
     return numbered.select(summary.alias("a"), number).join(later, "_number").select("a", "b")

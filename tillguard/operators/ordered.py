@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillguard.sources.scratch import checkpoint
+from tillguard.scratch import checkpoint
 
 SLICE = "_slice"
 

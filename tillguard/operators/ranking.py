@@ -15,7 +15,7 @@ from tillguard.functions.validity import is_fraud, is_labelled
 from tillguard.operators.joins import broadcast_if_small
 from tillguard.operators.ordered import SLICE, in_slices, running_sums, sum_of_earlier_slices, within_slice
 from tillguard.policy import MIN_PRECISION
-from tillguard.sources.scratch import checkpoint
+from tillguard.scratch import checkpoint
 
 
 def judged_scores(past_scores: DataFrame, *columns: Column | str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillguard.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from tillguard.operators.quantiles import cuts_below
 from tillguard.operators.ranking import judged_scores, score_counts
 from tillguard.policy import DEFAULT_CUTOFF, MIN_PRECISION
-from tillguard.sources.scratch import checkpoint
+from tillguard.scratch import checkpoint
 
 RUN = ["run_id"]
 

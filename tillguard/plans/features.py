@@ -17,7 +17,7 @@ from tillguard.operators.frames import from_values, stacked
 from tillguard.operators.quantiles import exact_quantiles
 from tillguard.operators.ranking import roc_auc, score_counts
 from tillguard.policy import SEED
-from tillguard.sources.scratch import checkpoint
+from tillguard.scratch import checkpoint
 
 SCALED_COLUMNS = (
     "scaled_amount",

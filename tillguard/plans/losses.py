@@ -13,7 +13,7 @@ from tillguard.operators.joins import broadcast_if_small
 from tillguard.operators.ordered import longest_streaks, running_sums
 from tillguard.operators.ranking import judged_scores
 from tillguard.policy import DEFAULT_CUTOFF, MIN_PRECISION, MONTHLY_LOSS_LIMIT
-from tillguard.sources.scratch import checkpoint
+from tillguard.scratch import checkpoint
 
 # Sketches of 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _SKETCH_BITS = 14

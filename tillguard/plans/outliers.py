@@ -15,7 +15,7 @@ from tillguard.operators.joins import broadcast_if_small
 from tillguard.operators.ordered import running_sums
 from tillguard.operators.quantiles import QUARTILES, exact_quantiles
 from tillguard.policy import FENCE_WIDTH
-from tillguard.sources.scratch import checkpoint
+from tillguard.scratch import checkpoint
 
 FENCE_WIDTHS = (1.5, 3.0, 6.0, 12.0, 24.0)
 

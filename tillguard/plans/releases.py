@@ -17,8 +17,8 @@ from tillguard.operators.ordered import running_sums
 from tillguard.operators.versions import greatest_per_key
 from tillguard.plans import losses
 from tillguard.policy import DEFAULT_CUTOFF, MIN_PRECISION, MONTHLY_LOSS_LIMIT
+from tillguard.scratch import checkpoint
 from tillguard.sources.registry import RANKING_METRIC, ModelStore
-from tillguard.sources.scratch import checkpoint
 
 MODEL = ["model_path"]
 

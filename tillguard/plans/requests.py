@@ -10,7 +10,7 @@ from tillguard.model.trees import FraudModel
 from tillguard.operators.joins import salted_lookup
 from tillguard.operators.versions import least_per_key
 from tillguard.operators.wire import validate_requests
-from tillguard.sources.scratch import checkpoint
+from tillguard.scratch import checkpoint
 
 ANSWERS = "request_id long, transaction_id long, fraud_probability double, reject_reason string"
 REFUSALS = "request_id long, body string, reject_reason string"

@@ -10,8 +10,8 @@ from tillguard.operators.frames import stacked, union_all
 from tillguard.operators.ordered import running_sums
 from tillguard.operators.wire import readable_results, scorable_transactions
 
-# A partition's offsets are sorted in blocks of 2^20; offsets are unique, so that bounds a block's rows.
-OFFSET_BLOCK_BITS = 20
+# A partition's offsets are sorted in blocks of 2^16; offsets are unique, so that bounds a block's rows.
+OFFSET_BLOCK_BITS = 16
 
 
 def offset_gaps(topics: Mapping[str, DataFrame], block_bits: int = OFFSET_BLOCK_BITS) -> DataFrame:

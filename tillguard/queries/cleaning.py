@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillguard.jobs import ingestion
 from tillguard.operators.versions import best_versions
 from tillguard.plans import outliers, quality
-from tillguard.sources.scratch import new_workspace
+from tillguard.scratch import new_workspace
 from tillguard.sources.tables import DataFolder
 
 

@@ -7,7 +7,7 @@ from tillguard.jobs import publishing, scoring
 from tillguard.operators import wire
 from tillguard.plans import topics
 from tillguard.schemas import MESSAGE_POSITION, TRANSACTION_COLUMNS
-from tillguard.sources.scratch import new_workspace
+from tillguard.scratch import new_workspace
 from tillguard.sources.tables import DataFolder
 from tillguard.sources.topics import FolderTopic
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.jobs import scoring
 from tillguard.plans import releases, runs
-from tillguard.sources.scratch import new_workspace
+from tillguard.scratch import new_workspace
 from tillguard.sources.tables import DataFolder
 
 

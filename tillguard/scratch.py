@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillguard.sources.files import hadoop_path
+from tillguard.files import hadoop_path
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column expression slows each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The live scorer's batches must not queue behind a refit.
     "spark.scheduler.mode": "FAIR",
 }

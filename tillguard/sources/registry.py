@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillguard import files
 from tillguard.functions.features import FEATURES
 from tillguard.functions.measures import is_finite
 from tillguard.model.trees import BoostingParams, FraudModel
 from tillguard.operators.frames import from_records
 from tillguard.schemas import MODELS, RUNS
-from tillguard.sources import files
 
 RANKING_METRIC = "test_bootstrap_roc_auc"
 

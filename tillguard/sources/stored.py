@@ -17,9 +17,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillguard import files
 from tillguard.operators.frames import from_records
 from tillguard.operators.joins import restrict
-from tillguard.sources import files
 
 # Every 16th addition takes in the 15 before it, every 256th the 255 before it, and so on, so that a
 # stream which has run for months is still read from a few dozen folders.

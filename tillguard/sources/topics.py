@@ -11,10 +11,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillguard import files
 from tillguard.schemas import MESSAGES
-from tillguard.sources import files
 
 _KAFKA_SCHEME = "kafka://"
+_KAFKA_DEFAULTS = {"startingOffsets": "earliest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "100000000"}
 
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 2**33
@@ -25,7 +26,7 @@ class FolderTopic:
     """A topic in a folder. A single Parquet file can be read as a recording of one."""
 
     location: str
-    files_per_batch: int | None = None
+    batch_bytes: int = files.BATCH_BYTES
 
     def create(self, spark: SparkSession) -> None:
         """Make the empty topic, so that a stream can start before the first message."""
@@ -36,7 +37,7 @@ class FolderTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest, then each file as it lands."""
-        return files.stream_parquet(spark, self.location, MESSAGES, self.files_per_batch)
+        return files.stream_parquet(spark, self.location, MESSAGES, self.batch_bytes)
 
     def publish(self, payloads: DataFrame) -> None:
         """Each writing task opens a partition of its own, so positions are unique without coordination."""
@@ -68,8 +69,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def source_options(self) -> dict[str, str]:
-        defaults = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false"}
-        return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **_KAFKA_DEFAULTS, **self.options}
 
     def sink_options(self) -> dict[str, str]:
         client = {key: value for key, value in self.options.items() if key.startswith("kafka.")}

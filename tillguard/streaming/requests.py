@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillguard import files
 from tillguard.model.trees import FraudModel
 from tillguard.operators.frames import cached
 from tillguard.plans.requests import ANSWERS, REFUSALS, answers, refusals
 from tillguard.schemas import REQUESTS
-from tillguard.sources import files
 from tillguard.streaming.job import StreamJob
 
 
