@@ -86,8 +86,8 @@ def test_quantiles_are_exact(spark, size, most_collected):
 def test_a_value_on_a_cut_stays_in_the_bin_below(spark):
     cuts, values = [-1.0, 0.0, 2.5], [-9.0, -1.0, -0.0, 0.0, 5e-324, 2.5, 2.6]
     binned = quantiles.with_bin(from_values(spark, "x double", values), F.col("x"), cuts, "bin")
-    both = binned.select("bin", quantiles.cuts_below(F.col("x"), F.lit(cuts), len(cuts)))
-    assert both.collect() == [(sum(cut < value for cut in cuts),) * 2 for value in values]
+    both = quantiles.with_cuts_below(binned.withColumn("cuts", F.lit(cuts)), "x", "cuts", len(cuts), "below")
+    assert both.select("bin", "below").collect() == [(sum(cut < value for cut in cuts),) * 2 for value in values]
 
 
 @pytest.mark.parametrize(("most_rows", "hinted"), [(3, True), (2, False)])
@@ -99,6 +99,14 @@ def test_only_a_checked_size_is_broadcast(spark, most_rows, hinted):
     assert [("strategy=broadcast" in plan_of(frame, "optimizedPlan")) for frame in (restricted, joined)] == [hinted] * 2
 
 
+def test_pruning_keeps_every_match_without_a_shuffle(spark):
+    table, wanted = spark.range(100), from_values(spark, "id long", [6, None, 3])
+    for most_rows, left in [(3, [3, 6]), (2, [3, 4, 5, 6])]:
+        pruned = joins.prune(table, wanted, most_rows)
+        assert [row.id for row in pruned.collect()] == left and "hashpartitioning" not in plan_of(pruned)
+    assert joins.prune(table, wanted.limit(0)).isEmpty()
+
+
 def test_a_salted_lookup_equals_the_plain_join(spark, series):
     rows = from_records(spark, series, SERIES)
     table = from_values(spark, "group string", ["hot", "one", "absent"]).withColumn("label", F.upper("group"))

@@ -119,15 +119,17 @@ def walk_forward(
     """Replay monthly refits: a challenger learns from all earlier rows and takes over if it wins its month.
 
     Challengers don't depend on each other and are fitted side by side; only the contests run in order.
+    The examples are stored by month, so that each step reads only the months it needs.
     """
-    store, runs, month_of = ModelStore(spark, model_store), RunLog(spark, run_log), utc.month("tx_datetime")
-    with staged(labelled_examples(read_transactions(spark, data))) as examples:
+    store, runs, month_of = ModelStore(spark, model_store), RunLog(spark, run_log), F.col("month")
+    monthly = labelled_examples(read_transactions(spark, data)).withColumn("month", utc.month("tx_datetime"))
+    with staged(monthly, partition_by=["month"]) as examples:
 
         def challenge(month: date) -> tuple[FraudModel, float | None]:
             model = TrainingSet.of(examples.where(month_of < month)).fit(params)
             return model, model_auc(examples.where(month_of == month), model)
 
-        lines = _months_to_contest(examples.groupBy(month_of.alias("month")).agg(*class_counts()))
+        lines = _months_to_contest(examples.groupBy("month").agg(*class_counts()))
         champion_month = champion_path = None
         for line, (model, auc) in zip(lines, side_by_side(spark, challenge, [line["month"] for line in lines])):
             run = Run(experiment)

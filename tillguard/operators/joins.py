@@ -18,16 +18,20 @@ def broadcast_if_small(rows: DataFrame, most_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(rows) if rows.count() <= most_rows else rows
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """The rows of a large table whose value in the one column of ``wanted`` occurs there.
+def prune(rows: DataFrame, wanted: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Thin out a large table, without a shuffle, before it is aggregated and joined to the one column of ``wanted``.
 
-    The range of wanted values is pushed into the scan, and the table is not shuffled unless they
-    are many. ``wanted`` is evaluated twice, so it should come from cached or stored rows.
+    The range of wanted values is pushed into the scan, and if they are few, only matching rows are left.
+    ``wanted`` is evaluated twice, so it should come from cached or stored rows.
     """
-    (key,) = wanted.columns
-    size, lowest, highest = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
-    keys = F.broadcast(wanted) if size <= most_rows else wanted.distinct()
-    return rows.where(F.col(key).between(lowest, highest)).join(keys, key, "semi").select(*rows.columns)
+    in_range, few = _in_range(rows, wanted, most_rows)
+    return _matching(in_range, F.broadcast(wanted)) if few else in_range
+
+
+def restrict(rows: DataFrame, wanted: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Like ``prune``, but leaves only matching rows even if that takes a shuffle."""
+    in_range, few = _in_range(rows, wanted, most_rows)
+    return _matching(in_range, F.broadcast(wanted) if few else wanted.distinct())
 
 
 def salted_lookup(
@@ -56,3 +60,14 @@ def comparisons(summaries: DataFrame, key: str) -> DataFrame:
     lower_numbers = F.explode(F.sequence(F.lit(1), number - 1)).alias("_number")
     later = numbered.where(number > 1).select(summary.alias("b"), lower_numbers)
     return numbered.select(summary.alias("a"), number).join(later, "_number").select("a", "b")
+
+
+def _in_range(rows: DataFrame, wanted: DataFrame, most_rows: int) -> tuple[DataFrame, bool]:
+    """The rows within the range of the wanted values, and whether those are few enough to broadcast."""
+    (key,) = wanted.columns
+    size, lowest, highest = wanted.agg(F.count("*"), F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(lowest, highest)), size <= most_rows
+
+
+def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return rows.join(wanted, wanted.columns, "semi").select(*rows.columns)

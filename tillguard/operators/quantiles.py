@@ -62,10 +62,13 @@ def with_bin(rows: DataFrame, value: Column, cuts: Sequence[float], name: str) -
     return binning.transform(rows.withColumn("_unbinned", value)).select(*rows.columns, F.col(name).cast("int"))
 
 
-def cuts_below(value: Column, cuts: Column, most_cuts: int) -> Column:
-    """The same count for an ascending array column that differs from row to row."""
+def with_cuts_below(rows: DataFrame, value: str, cuts: str, most_cuts: int, name: str) -> DataFrame:
+    """The same count for an ascending array column that differs from row to row.
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, found + step - 1) < value, found + step).otherwise(found)
-
-    return F.aggregate(F.lit([1 << bit for bit in reversed(range(most_cuts.bit_length()))]), F.lit(0), advance)
+    The search is unrolled into one projection per bit, since a loop over an array would not be compiled.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col(name) + 2**bit
+        rows = rows.withColumn(name, F.when(F.get(cuts, further - 1) < F.col(value), further).otherwise(F.col(name)))
+    return rows

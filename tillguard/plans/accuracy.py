@@ -1,6 +1,5 @@
 """How well archived predictions rank, decide and are calibrated. Each function takes the score archive."""
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +8,7 @@ from tillguard.functions.measures import confusion_counts, precision, ratio, rec
 from tillguard.functions.validity import is_fraud
 from tillguard.operators import ranking
 from tillguard.operators.joins import BROADCAST_ROWS, broadcast_if_small
-from tillguard.operators.quantiles import cuts_below
+from tillguard.operators.quantiles import with_cuts_below
 from tillguard.operators.ranking import judged_scores, score_counts
 from tillguard.policy import DEFAULT_CUTOFF, MIN_PRECISION
 from tillguard.scratch import checkpoint
@@ -51,15 +50,13 @@ def curves(past_scores: DataFrame) -> DataFrame:
 def binned_auc(past_scores: DataFrame, bins: int = 1000) -> DataFrame:
     """Each model's AUC through at most ``bins`` bins of about equal size; off by about ``1 / bins`` at most."""
     scores = checkpoint(judged_scores(past_scores).drop("transaction_id"))
-    shares = F.lit(np.arange(1, bins) / bins)
+    shares = F.expr(f"array({', '.join(f'{step / bins}D' for step in range(1, bins))})")
     edges = scores.groupBy("run_id").agg(F.percentile_approx("score", shares, 10 * bins).alias("cuts"))
     # A score that fills several quantiles gets a bin to itself, or it would tie with all the scores just below it.
     frequent = F.get("cuts", F.col("below") + 1).eqNullSafe(F.col("score"))
-    binned = (
-        scores.join(broadcast_if_small(edges, BROADCAST_ROWS // bins), "run_id")
-        .withColumn("below", cuts_below(F.col("score"), F.col("cuts"), bins))
-        .withColumn("score", F.col("below") + frequent.cast("int"))
-    )
+    with_edges = scores.join(broadcast_if_small(edges, BROADCAST_ROWS // bins), "run_id")
+    searched = with_cuts_below(with_edges, "score", "cuts", bins, "below")
+    binned = searched.withColumn("score", F.col("below") + frequent.cast("int"))
     judged = ranking.roc_auc(score_counts(binned, RUN).withColumn("n_bins", F.lit(1)), RUN, sums=["n_bins"])
     return judged.select("run_id", "n_rows", F.col("n_bins").cast("int"), "roc_auc")
 

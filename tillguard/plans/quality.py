@@ -9,6 +9,7 @@ from tillguard.functions import utc
 from tillguard.functions.measures import finite_or_null, is_finite, total
 from tillguard.functions.validity import has_known_customer, is_complete, is_fraud, is_labelled
 from tillguard.operators.frames import from_values, stacked
+from tillguard.operators.joins import prune
 from tillguard.operators.ordered import greatest_before
 from tillguard.schemas import TRANSACTION_COLUMNS
 
@@ -109,7 +110,7 @@ def delivery_quality(deliveries: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .groupBy("transaction_id")
         .agg(F.min_by("n", "batch_time").alias("n"), F.min("batch_time").alias("batch_time"))
-        .join(history.select("transaction_id").distinct(), "transaction_id", "anti")
+        .join(_delivered_again(history, deliveries).select("transaction_id").distinct(), "transaction_id", "anti")
         .groupBy("batch_time")
         .agg(F.sum("n").alias("n_new"))
     )
@@ -135,7 +136,7 @@ def label_changes(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     over_time = Window.partitionBy("transaction_id").orderBy("batch_time")
     return (
         labels(deliveries, "new_label", "batch_time")
-        .join(labels(history, "first_label"), "transaction_id", "left")
+        .join(labels(_delivered_again(history, deliveries), "first_label"), "transaction_id", "left")
         .select(
             "transaction_id",
             "batch_time",
@@ -146,3 +147,8 @@ def label_changes(history: DataFrame, deliveries: DataFrame) -> DataFrame:
         .where(F.col("old_label") != F.col("new_label"))
         .withColumn("change_no", F.row_number().over(over_time))
     )
+
+
+def _delivered_again(history: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """At least the history rows whose id was also delivered. A few deliveries don't make the history shuffle."""
+    return prune(history, deliveries.select("transaction_id"))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +36,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Hold ``rows`` as a Parquet table inside the block, for large results that are read many times.
 
     The table's folder is made here and removed on leaving, so nothing lazy may outlive the block.
     """
     spark = rows.sparkSession
     location = new_workspace(spark, "staged")
-    rows.write.mode("errorifexists").parquet(location)
+    rows.write.parquet(location, mode="errorifexists", partitionBy=list(partition_by) or None)
     try:
         yield spark.read.schema(rows.schema).parquet(location)
     finally:

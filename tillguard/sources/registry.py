@@ -1,5 +1,6 @@
 """The model store and the run log: append-only Parquet tables with one row per model and per run."""
 
+import logging
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
@@ -18,6 +19,8 @@ from tillguard.model.trees import BoostingParams, FraudModel
 from tillguard.operators.frames import from_records
 from tillguard.schemas import MODELS, RUNS
 
+log = logging.getLogger(__name__)
+
 RANKING_METRIC = "test_bootstrap_roc_auc"
 
 
@@ -49,6 +52,7 @@ class ModelStore:
         saved = replace(model, path=f"models/{run.run_id}.parquet")
         entry = {**saved.to_record(), "features": FEATURES, "saved_at": datetime.now(UTC)}
         _append(self.spark, self.location, MODELS, entry)
+        log.info("Saved %s, with %d trees, in %s.", saved.path, len(saved.trees), self.location)
         return saved
 
     def load(self, path: str | None = None) -> FraudModel:
@@ -92,6 +96,7 @@ class RunLog:
             raise ValueError(f"The run log has no column {', '.join(sorted(unknown))}.")
         logged = [(name, str(value)) for name, value in params.for_mllib().items()]
         _append(self.spark, self.location, RUNS, {**vars(run), "params": logged, "model_path": model.path, **metrics})
+        log.info("Logged run %s of %r: %s, %s.", run.run_id, run.experiment, params, metrics)
 
     def champion(self, experiment: str, models: ModelStore) -> tuple[str, FraudModel] | None:
         """The id and model of the experiment's best run that can still be loaded; None if there is none."""

@@ -65,10 +65,10 @@ class LossAlerts(StreamJob):
             self.frauds.upsert(batch, batch_id)
 
         totals = self.months.read(as_of=batch_id).withColumn("loss", F.round("loss", 2))
-        with cached(totals.where(F.col("loss") > self.limit).join(self.alerted.read(), "month", "anti")) as due:
-            if not due.isEmpty():
-                self.alerts.publish(due.select(json_payload("month", "loss", F.lit(self.limit).alias("limit"))))
-                self.alerted.append(due)
+        due = totals.where(F.col("loss") > self.limit).join(self.alerted.read(), "month", "anti")
+        if not due.isEmpty():
+            self.alerts.publish(due.select(json_payload("month", "loss", F.lit(self.limit).alias("limit"))))
+            self.alerted.append(due)
 
     def result(self) -> DataFrame:
         """Per month with a miss: their number, their loss, and the message time at which it passed the limit."""

@@ -1,8 +1,4 @@
-"""Windowed monitors of the input topic that need no labels.
-
-They set no watermark, because late messages must count. Their state is one row per window, so it grows
-with the calendar and not with the traffic.
-"""
+"""Monitors of the input topic that need no labels. They set no watermark, because late messages must count."""
 
 from collections.abc import Sequence
 
@@ -12,64 +8,64 @@ from pyspark.sql import functions as F
 from tillguard.functions import utc
 from tillguard.model.scoring import with_decision
 from tillguard.model.trees import FraudModel
-from tillguard.operators.versions import latest_per_key
+from tillguard.operators.versions import latest_per_key, sum_per_key
 from tillguard.operators.wire import MALFORMED, decode_transactions
 from tillguard.policy import NORMAL_RATE, PEAK_RATE
 from tillguard.sources.topics import Topic
 from tillguard.streaming.job import StreamJob
 
+_WINDOWS = (
+    "window_start timestamp, n_messages long, n_malformed long, n_unscorable long, n_flagged long, "
+    "mean_probability double, batch_id long"
+)
 
-class WindowMonitor(StreamJob):
-    """A streaming aggregation by ``window_start`` whose latest ``figures`` are mirrored in the table ``windows``."""
 
-    def __init__(self, spark: SparkSession, source: Topic, figures: str, output: str, checkpoint: str | None):
-        super().__init__(spark, output, checkpoint)
-        self.source = source
-        schema = f"window_start timestamp, {figures}, batch_id long"
-        self.windows = self.keyed_table("windows", schema, ["window_start"], latest_per_key)
+class Throughput(StreamJob):
+    """Counts all messages per second, without reading their payloads.
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.windows.has(batch_id):
-            # The totals are stored already, but Spark saves a batch's state only when the batch is evaluated.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.windows.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-
-
-class Throughput(WindowMonitor):
-    """Counts all messages per second, without reading their payloads."""
+    Seconds are too many to hold in memory for ever, so each batch adds its counts to the table ``seconds``.
+    """
 
     def __init__(self, spark: SparkSession, source: Topic, output: str, checkpoint: str | None = None):
-        super().__init__(spark, source, "n long", output, checkpoint)
+        super().__init__(spark, output, checkpoint)
+        self.source = source
+        self.seconds = self.keyed_table("seconds", "second timestamp, n long", ["second"], sum_per_key)
 
     def stream(self) -> DataFrame:
-        second = utc.truncate("msg_time", 1).alias("window_start")
-        return self.source.read_stream(self.spark).groupBy(second).agg(F.count("*").alias("n"))
+        second = utc.truncate("msg_time", 1).alias("second")
+        return self.source.read_stream(self.spark).select(second, F.lit(1).cast("long").alias("n"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.seconds.upsert(batch, batch_id)
 
     def result(self, rates: Sequence[int] = (NORMAL_RATE, PEAK_RATE)) -> DataFrame:
         """Per hour: its messages, its busiest second (the earliest of equals) and its seconds above each rate."""
         n = F.col("n")
         return (
-            self.windows.read()
-            .groupBy(utc.truncate("window_start", utc.HOUR).alias("hour_start"))
+            self.seconds.read()
+            .groupBy(utc.truncate("second", utc.HOUR).alias("hour_start"))
             .agg(
                 F.sum(n).alias("n_messages"),
                 F.max(n).alias("peak_per_second"),
-                F.min(F.struct(-n, "window_start"))["window_start"].alias("peak_at"),
+                F.min(F.struct(-n, "second"))["second"].alias("peak_at"),
                 *(F.count_if(n > rate).cast("int").alias(f"seconds_over_{rate}") for rate in rates),
             )
         )
 
 
-class RejectRates(WindowMonitor):
-    """Counts rejected and flagged messages over the last hour, every 15 minutes."""
+class RejectRates(StreamJob):
+    """Counts rejected and flagged messages over the last hour, every 15 minutes.
+
+    The state is 96 windows a day, whatever the traffic. Their latest figures are mirrored in the table ``windows``.
+    """
 
     def __init__(
         self, spark: SparkSession, source: Topic, model: FraudModel, output: str, checkpoint: str | None = None
     ):
-        figures = "n_messages long, n_malformed long, n_unscorable long, n_flagged long, mean_probability double"
-        super().__init__(spark, source, figures, output, checkpoint)
+        super().__init__(spark, output, checkpoint)
+        self.source = source
         self.model = model
+        self.windows = self.keyed_table("windows", _WINDOWS, ["window_start"], latest_per_key)
 
     def stream(self) -> DataFrame:
         reason = F.col("reject_reason")
@@ -85,6 +81,14 @@ class RejectRates(WindowMonitor):
             )
         )
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.windows.has(batch_id):
+            # The figures are stored already, but Spark saves a batch's state only when the batch is evaluated.
+            batch.write.format("noop").mode("append").save()
+        else:
+            # A few windows change per batch; they would otherwise be spread over a file per state partition.
+            self.windows.upsert(batch.repartition(1).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
     def result(self) -> DataFrame:
         """One row per window with a message."""
         rejected = F.col("n_malformed") + F.col("n_unscorable")

@@ -19,6 +19,7 @@ from tillguard.operators.frames import cached
 from tillguard.operators.joins import salted_lookup
 from tillguard.operators.versions import latest_per_key, sum_per_key
 from tillguard.operators.wire import readable_results, scorable_transactions
+from tillguard.scratch import checkpoint
 from tillguard.sources.topics import Topic
 from tillguard.streaming.job import StreamJob
 
@@ -61,9 +62,9 @@ class LivePrecision(StreamJob):
             answers = _answers(batch.where(F.isnotnull("prediction")))
             self.questions.upsert(questions, batch_id)
             self.answers.upsert(answers, batch_id)
-            with cached(questions.select("slot").union(answers.select("slot")).distinct()) as touched:
-                tallies = _tally(self.questions.lookup(touched, batch_id), self.answers.lookup(touched, batch_id))
-                self.tallies.upsert(tallies.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+            touched = checkpoint(questions.select("slot").union(answers.select("slot")).distinct())
+        tallies = _tally(self.questions.lookup(touched, batch_id), self.answers.lookup(touched, batch_id))
+        self.tallies.upsert(tallies.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def result(self) -> DataFrame:
         """Per UTC date of the messages: the unanswered, and the confusion counts of the others."""
