@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, groupby
@@ -9,7 +10,7 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, payment, plan_of, records
+from tests.support import assert_same_rows, at, payment, plan_of, records
 from tillguard.operators import cleaning, joins, ordered, quantiles
 from tillguard.operators.frames import from_records, from_values
 from tillguard.schemas import TRANSACTIONS
@@ -23,9 +24,9 @@ def series() -> list[dict]:
     rng = random.Random(1)
     sizes = {"hot": 900, "one": 1, "small": 40, "unbroken": 300}
     return [
-        {"group": group, "time": time, "amount": 1 if group == "unbroken" or rng.random() < 0.99 else -3}
+        {"group": group, "time": moment, "amount": 1 if group == "unbroken" or rng.random() < 0.99 else -3}
         for group, size in sizes.items()
-        for time in rng.sample(range(10_000), size)
+        for moment in rng.sample(range(10_000), size)
     ]
 
 
@@ -107,6 +108,22 @@ def test_pruning_keeps_every_match_without_a_shuffle(spark):
     assert joins.prune(table, wanted.limit(0)).isEmpty()
 
 
+def test_a_second_column_prunes_the_rows_of_a_hot_key(spark):
+    table = spark.range(100).withColumn("key", F.lit(7))
+    assert joins.prune(table, table.where("id IN (3, 90)").select("key", "id")).collect() == [(3, 7), (90, 7)]
+
+
+def test_times_match_in_the_hour_when_local_clocks_go_back(spark):
+    times = from_values(spark, "landed timestamp", [at("2024-10-27 00:30"), at("2024-10-27 01:30")])
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setenv("TZ", "CET-1CEST,M3.5.0,M10.5.0/3")
+            time.tzset()
+            assert joins.restrict(times, times).count() == 2
+    finally:
+        time.tzset()
+
+
 def test_a_salted_lookup_equals_the_plain_join(spark, series):
     rows = from_records(spark, series, SERIES)
     table = from_values(spark, "group string", ["hot", "one", "absent"]).withColumn("label", F.upper("group"))

@@ -19,9 +19,9 @@ def broadcast_if_small(rows: DataFrame, most_rows: int = BROADCAST_ROWS) -> Data
 
 
 def prune(rows: DataFrame, wanted: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Thin out a large table, without a shuffle, before it is aggregated and joined to the one column of ``wanted``.
+    """Thin out a large table, without a shuffle, before it is aggregated and joined to the columns of ``wanted``.
 
-    The range of wanted values is pushed into the scan, and if they are few, only matching rows are left.
+    The ranges of the wanted values are pushed into the scan, and if they are few, only matching rows are left.
     ``wanted`` is evaluated twice, so it should come from cached or stored rows.
     """
     in_range, few = _in_range(rows, wanted, most_rows)
@@ -63,10 +63,13 @@ def comparisons(summaries: DataFrame, key: str) -> DataFrame:
 
 
 def _in_range(rows: DataFrame, wanted: DataFrame, most_rows: int) -> tuple[DataFrame, bool]:
-    """The rows within the range of the wanted values, and whether those are few enough to broadcast."""
-    (key,) = wanted.columns
-    size, lowest, highest = wanted.agg(F.count("*"), F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(lowest, highest)), size <= most_rows
+    """The rows within the ranges of the wanted values, and whether those are few enough to broadcast."""
+    ranges = (F.array(F.min(key), F.max(key)).alias(key) for key in wanted.columns)
+    # Through Arrow a time keeps its zone. As a local time it would be ambiguous in the hour when clocks go back.
+    (summary,) = wanted.agg(F.count("*").alias("_size"), *ranges).toArrow().to_pylist()
+    for key in wanted.columns:
+        rows = rows.where(F.col(key).between(*summary[key]))
+    return rows, summary["_size"] <= most_rows
 
 
 def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
