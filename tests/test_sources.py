@@ -104,6 +104,7 @@ class TestStoredTable:
         assert len(table.folders()) == 3
         assert stored_numbers(table, as_of=7) == list(range(8))
         assert not set(table.superseded()) & {*table.folders(), *table.folders(as_of=9)}
+        assert [int(Path(folder).name) for folder in table.superseded()] == list(range(1, 9))
 
         table.compact()
         assert len(table.folders()) == 1
@@ -160,6 +161,7 @@ class TestTopics:
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "maxOffsetsPerTrigger": "100000000",
+            "maxRecordsPerPartition": "500000",
         }
         with pytest.raises(ValueError, match="servers/topic"):
             open_topic("kafka://a:9092")

@@ -19,12 +19,20 @@ def replay(
 ) -> DataFrame:
     """Draw a tenth of the history and publish at most ``batch_size`` of those rows; return what was sent.
 
-    Each call draws afresh unless ``seed`` is given. The batch is taken by a random key, so it comes
-    from the whole history and not from its first files, and only its rows are encoded.
+    Each call draws afresh unless ``seed`` is given. The batch is taken by a random key, so it comes from
+    the whole history and not from its first files. The draw needs only the rows' places, so columns are
+    read from no more files than the batch has rows.
     """
-    draw = F.rand(secrets.randbits(62) if seed is None else seed)
-    drawn = read_transactions(spark, source).withColumn("draw", draw).where(F.col("draw") < REPLAY_FRACTION)
-    batch = checkpoint(drawn.orderBy("draw").limit(batch_size)).select("transaction_id", transaction_payload())
+    history = read_transactions(spark, source).select("*", "_metadata.file_path", "_metadata.row_index")
+    places = checkpoint(
+        history.select("file_path", "row_index", F.rand(secrets.randbits(62) if seed is None else seed).alias("draw"))
+        .where(F.col("draw") < REPLAY_FRACTION)
+        .orderBy("draw")
+        .limit(batch_size)
+    )
+    in_drawn_file = F.col("file_path").isin({place.file_path for place in places.collect()})
+    drawn = history.where(in_drawn_file).join(F.broadcast(places), ["file_path", "row_index"], "semi")
+    batch = checkpoint(drawn.select("transaction_id", transaction_payload()))
     target.publish(batch)
     return batch
 

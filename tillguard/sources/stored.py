@@ -86,9 +86,13 @@ class StoredTable:
         """
         last = self._next_number() - 1
         live = {*self.folders(last), *self.folders(last - 1)}
-        commits = (self._commit(number) for number in self._numbers() if number < last)
-        attempts = (f"{commit}/{name}" for commit in commits for name in files.children(self.spark, commit))
-        return [folder for folder in attempts if folder not in live]
+        in_use, dead = {folder.rpartition("/")[0] for folder in live}, []
+        for commit in (self._commit(number) for number in self._numbers() if number < last):
+            if commit in in_use:
+                dead += sorted({f"{commit}/{name}" for name in files.children(self.spark, commit)} - live)
+            else:
+                dead.append(commit)
+        return dead
 
     def _commit(self, number: int) -> str:
         return f"{self.location}/commits/{number:012d}"
@@ -169,4 +173,5 @@ class KeyedTable(StoredTable):
         return self.merge(rows, self.keys).select(*rows.columns)
 
     def _write(self, rows: DataFrame, first: int, number: int) -> None:
-        super()._write(self._merged(rows), first, number)
+        # In sorted files, a lookup skips the row groups and pages outside its range of keys.
+        super()._write(self._merged(rows).sortWithinPartitions(*self.keys), first, number)

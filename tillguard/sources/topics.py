@@ -15,7 +15,13 @@ from tillguard import files
 from tillguard.schemas import MESSAGES
 
 _KAFKA_SCHEME = "kafka://"
-_KAFKA_DEFAULTS = {"startingOffsets": "earliest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "100000000"}
+_KAFKA_DEFAULTS = {
+    "startingOffsets": "earliest",
+    "failOnDataLoss": "false",
+    "maxOffsetsPerTrigger": "100000000",
+    # Without this, a busy partition of the topic is read by a single task.
+    "maxRecordsPerPartition": "500000",
+}
 
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 2**33
