@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         # Small inputs finish before the optimising compiler pays for itself.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import delong_error, pairwise_auc, payment, placements, read_parquet, records, sql, student_p
 from tillguard.functions import student
-from tillguard.operators.bootstrap import poisson_weights
+from tillguard.operators.bootstrap import alike, poisson_weights
 from tillguard.operators.frames import from_records
 from tillguard.plans import accuracy, comparison, features
 from tillguard.policy import SEED
@@ -57,14 +57,27 @@ def assert_like_sampling_error(rows: list[dict], centre: float, spread: float) -
     assert 0.6 * error - 1e-12 <= spread <= 1.5 * error + 1e-12
 
 
-def test_weights_are_independent_poisson_draws():
-    weights = poisson_weights(np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 20_000), 100)
-    assert (weights[:, 0] == 1).all()
-    for count in range(5):
-        assert (weights[:, 1:] == count).mean() == pytest.approx(math.exp(-1) / math.factorial(count), abs=0.002)
+@pytest.mark.parametrize("size", [1, 2, 16, 17, 90])
+def test_weights_are_independent_poisson_draws(size):
+    draws = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 20_000)
+    weights = poisson_weights(draws, np.full(len(draws), size), 100)
+    assert (weights[:, 0] == size).all()
+    for count in range(size + 5):
+        share = math.exp(-size) * (size**count / math.factorial(count))
+        assert (weights[:, 1:] == count).mean() == pytest.approx(share, abs=0.002)
     assert np.abs(np.corrcoef(weights[:, 1:].T) - np.eye(100)).max() < 0.04
 
 
+def test_a_weight_can_stand_for_a_trillion_payments():
+    (weights,) = poisson_weights(np.array([-5]), np.array([10**12]), 1000)
+    assert weights.mean() == pytest.approx(1e12, abs=2e5) and weights.std() == pytest.approx(1e6, rel=0.1)
+
+
+def test_payments_that_score_alike_are_resampled_as_one_row(spark):
+    scores = spark.range(90_000).selectExpr("'a' AS run_id", "id % 3 / 2 AS score", "int(id % 10 = 0) AS tx_fraud")
+    assert sorted(row.n for row in alike(scores, ["run_id", "score"]).collect()) == [3000] * 3 + [27_000] * 3
+
+
 @pytest.mark.parametrize("batch_size", [10_000, 7])
 def test_every_replicate_is_the_auc_of_its_resample(spark, batch_size):
     rng = random.Random(2)
@@ -75,7 +88,8 @@ def test_every_replicate_is_the_auc_of_its_resample(spark, batch_size):
         for number in range(size)
     ]
     frame = from_records(spark, rows, SCORES)
-    drawn = records(frame.withColumn("draw", F.xxhash64(F.lit(SEED), "run_id", "transaction_id")))
+    keyed = records(frame.withColumn("draw", F.xxhash64(F.lit(SEED), "run_id", "score", "tx_fraud")))
+    drawn = [rows[0] | {"n": len(rows)} for rows in grouped(keyed, "draw").values()]
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     spark.conf.set(setting, batch_size)
     try:
@@ -85,7 +99,8 @@ def test_every_replicate_is_the_auc_of_its_resample(spark, batch_size):
     assert len(replicates) == 30
     for found in replicates:
         own = [row for row in drawn if row["run_id"] == found["run_id"]]
-        weights = poisson_weights(np.array([row["draw"] for row in own]), 10)[:, found["replicate"]]
+        draws, sizes = (np.array([row[name] for row in own]) for name in ("draw", "n"))
+        weights = poisson_weights(draws, sizes, 10)[:, found["replicate"]].astype(int)
         resample = [row for row, weight in zip(own, weights) for _ in range(weight)]
         assert (found["n_drawn"], found["roc_auc"]) == (len(resample), pytest.approx(pairwise_auc(resample)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import learnable
 from tests.learnable import TEST_START, VALIDATION_START
-from tests.support import at, pairwise_auc, payment, records, student_p, walk_trees, write_parquet
+from tests.support import at, pairwise_auc, payment, plan_of, records, student_p, walk_trees, write_parquet
 from tillguard.functions.draws import in_test
 from tillguard.jobs import studies, training
 from tillguard.jobs.deployment import Deployment
@@ -92,6 +92,16 @@ def test_nothing_is_saved_without_labels(spark, tmp_path, store, log, job):
     assert store.table().isEmpty() and log.table().isEmpty()
 
 
+def test_a_prepared_table_is_read_in_place(spark, learnable_history, tmp_path):
+    prepared = write_parquet(tmp_path / "prepared", EXAMPLES, TRANSACTIONS)
+    with (
+        training.stored_examples(spark, prepared, prepared=True) as in_place,
+        training.stored_examples(spark, learnable_history) as from_raw,
+    ):
+        assert "Exchange" not in plan_of(in_place)
+        assert set(in_place.collect()) == set(from_raw.collect()) and from_raw.count() == len(EXAMPLES)
+
+
 def test_the_holdout_is_scored_by_the_saved_model(spark, learnable_history, store):
     rows = records(training.fit_with_holdout(spark, learnable_history, store.location, SMALL))
     saved, test = store.load().to_record(), [row for row in rows if row["split"] == "test"]
@@ -195,10 +205,10 @@ def test_only_a_clearly_better_model_goes_into_service(spark, learnable_history,
     def deployment() -> Deployment:
         return Deployment(spark, store.location, log.location, str(tmp_path / "contests"), "daily")
 
-    history, scorer = read_transactions(spark, learnable_history), deployment()
+    history, scorer = labelled_examples(read_transactions(spark, learnable_history)), deployment()
     with pytest.raises(ModelNotFoundError):
         scorer.serving()
-    weak = store.save(TrainingSet.of(labelled_examples(history)).fit(STUMP), Run("daily"))
+    weak = store.save(TrainingSet.of(history).fit(STUMP), Run("daily"))
     log.record(Run("daily"), STUMP, weak, test_bootstrap_roc_auc=0.999)
     assert scorer.serving() == weak
 

@@ -76,6 +76,7 @@ SUMMARISING_JOBS = {
     "retrain": training.retrain,
     "export-pipeline": exchange.export_pipeline,
     "import-pipeline": exchange.import_pipeline,
+    "import-runs": exchange.import_runs,
     "study-outliers": studies.outlier_rule_effect,
     "study-features": studies.feature_ablation,
     "study-size": studies.learning_curve,
@@ -145,14 +146,57 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-# Per type of parameter: how its option is read, and what the help says about it.
+# Per type of parameter: how its option is read, and what the help says about its form.
 _READERS = {
-    str: (str, None),
-    int: (int, "a whole number"),
-    float: (float, "a number"),
-    datetime: (_moment, "an ISO date or time, UTC unless it has a zone"),
-    Topic: (open_topic, "a folder, or kafka://host:port/topic"),
-    BoostingParams: (_grid_point, "depth,trees,subsampling rate, like 5,20,1"),
+    str: (str, ""),
+    int: (int, ""),
+    float: (float, ""),
+    datetime: (_moment, ": an ISO date or time, UTC unless it has a zone"),
+    Topic: (open_topic, ": a folder, or kafka://host:port/topic"),
+    BoostingParams: (_grid_point, ": depth,trees,subsampling rate, like 5,20,1"),
+}
+
+# A parameter's name means the same in every job.
+_MEANINGS = {
+    "alerts": "where alerts are published",
+    "batch_size": "the most messages to send",
+    "checkpoint": "the stream's checkpoint; inside the output by default",
+    "current": "the table that merge keeps",
+    "cycles": "the number of refits; one per recorded day by default",
+    "data": "the transactions to learn from",
+    "data_dir": "the folder of input tables",
+    "deliveries": "the delivered transactions, with their batch_time",
+    "experiment": "the name under which runs are logged and compared",
+    "export": "the exported CSV file",
+    "fence_width": "how many interquartile ranges above the third quartile an amount may be",
+    "grid": "the points to search",
+    "history": "the raw transactions",
+    "limit": "the loss that a month may have",
+    "min_precision": "the least share of fraud among declined payments",
+    "model_path": "the model to use; the newest by default",
+    "model_store": "the table of saved models",
+    "name": "the query to run",
+    "output": "where the job keeps its tables",
+    "params": "the point to fit",
+    "pipeline": "the folder of the MLlib pipeline",
+    "prepared": "the data has no repeats, as after prepare or snapshot, so it needs no shuffle",
+    "quarantine": "where removed rows are kept",
+    "rates": "the required messages per second",
+    "recording": "the recorded input topic",
+    "requests": "the scoring requests",
+    "results": "the result topic",
+    "run_log": "the table of training runs",
+    "seed": "makes the draw repeatable",
+    "shares": "the shares of the history to train on",
+    "show": "the number of rows to print",
+    "sink": "where results are published",
+    "source": "what to read",
+    "superseded": "list the folders that may be removed instead",
+    "table": "the stored table",
+    "target": "where to write",
+    "test_start": "payments from then on are for testing",
+    "until": "leave out later deliveries",
+    "validation_start": "payments from then until the test start set the threshold",
 }
 
 
@@ -164,16 +208,21 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.name == "model":
-        command.add_argument("--model-store", required=True)
-        command.add_argument("--model-path", help="the model to use; the newest by default")
+        command.add_argument("--model-store", required=True, help=_MEANINGS["model_store"])
+        command.add_argument("--model-path", help=_MEANINGS["model_path"])
     elif parameter.annotation is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=_MEANINGS[parameter.name])
     else:
         kind = next(kind for kind in _READERS if parameter.annotation in (kind, kind | None, Sequence[kind]))
-        reader, hint = _READERS[kind]
-        nargs = "+" if parameter.annotation == Sequence[kind] else None
-        required = parameter.default is parameter.empty
-        command.add_argument(flag, type=reader, nargs=nargs, required=required, default=parameter.default, help=hint)
+        reader, form = _READERS[kind]
+        command.add_argument(
+            flag,
+            type=reader,
+            nargs="+" if parameter.annotation == Sequence[kind] else None,
+            required=parameter.default is parameter.empty,
+            default=parameter.default,
+            help=_MEANINGS[parameter.name] + form,
+        )
 
 
 def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspect.Parameter) -> Any:
@@ -182,8 +231,8 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspe
     return getattr(options, parameter.name)
 
 
-def _print(summary: DataFrame | str) -> None:
+def _print(summary: DataFrame | str | None) -> None:
     if isinstance(summary, DataFrame):
         summary.show(_SUMMARY_LINES, truncate=False)
-    else:
+    elif summary:
         print(summary)

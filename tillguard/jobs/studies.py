@@ -1,4 +1,8 @@
-"""Experiments that fit several models to answer a question about training. Each tests on later rows than it fits."""
+"""Experiments that fit several models to answer a question about training. Each tests on later rows than it fits.
+
+Where the variants share their training period, they are fitted and judged on one set of counts per cell,
+so a further variant costs no further pass over the history.
+"""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -10,9 +14,10 @@ from pyspark.sql import functions as F
 from tillguard.functions import utc
 from tillguard.functions.draws import uniform
 from tillguard.functions.features import DAY_PARTS, FEATURES
-from tillguard.functions.measures import positive_amount, total
-from tillguard.functions.validity import is_fraud
-from tillguard.model.scoring import model_auc, with_decision
+from tillguard.functions.measures import ratio, total
+from tillguard.functions.validity import MODEL_INPUTS
+from tillguard.jobs.training import stored_examples
+from tillguard.model.scoring import model_auc, pooled_auc, with_decision
 from tillguard.model.training import TrainingSet
 from tillguard.model.trees import UNTUNED, BoostingParams, FraudModel
 from tillguard.operators.cleaning import amount_fence, labelled_examples, within_fence
@@ -33,27 +38,28 @@ def outlier_rule_effect(
     spark: SparkSession, data: str, test_start: datetime, params: BoostingParams = UNTUNED
 ) -> DataFrame:
     """Train with the amount outliers 'kept' and 'removed', and judge both on test rows that include outliers."""
-    with staged(labelled_examples(read_transactions(spark, data))) as examples:
-        earlier, test = _split_at(examples, test_start)
-        n_test = test.count()
-
-        def study(variant: str) -> dict[str, Any]:
-            fence = amount_fence(earlier) if variant == "removed" else None
-            training = TrainingSet.of(earlier.where(within_fence(fence)))
-            model = training.fit(params)
-            frauds = with_decision(test.where(is_fraud()), model)
-            recall, missed = frauds.agg(F.avg("prediction"), total(positive_amount(), F.col("prediction") == 0)).first()
-            return {
-                "variant": variant,
-                "n_train": training.n_rows,
-                "n_train_fraud": training.n_fraud,
-                "n_test": n_test,
-                "roc_auc": model_auc(test, model),
-                "recall": recall,
-                "missed_amount": missed,
-            }
-
-        lines = side_by_side(spark, study, ["kept", "removed"])
+    later = F.col("tx_datetime") >= test_start
+    with stored_examples(spark, data) as examples:
+        ordinary = within_fence(amount_fence(examples.where(~later)))
+        everything = TrainingSet.of(examples.withColumn("ordinary", ordinary), held_out=later, tags=["ordinary"])
+
+    def study(variant: str) -> dict[str, Any]:
+        training = everything if variant == "kept" else everything.narrowed(F.col("ordinary"))
+        model, declined = training.fit(params), F.col("prediction") == 1
+        outcome = with_decision(training.held_out(), model).agg(
+            ratio(total("fraud", declined), F.sum("fraud")).alias("recall"),
+            total("at_stake", ~declined).alias("missed_amount"),
+        )
+        return {
+            "variant": variant,
+            "n_train": training.n_rows,
+            "n_train_fraud": training.n_fraud,
+            "n_test": training.n_held_out,
+            "roc_auc": pooled_auc(training.held_out(), model),
+            **outcome.first().asDict(),
+        }
+
+    lines = side_by_side(spark, study, ["kept", "removed"])
     sizes = "n_train long, n_train_fraud long, n_test long"
     return from_records(spark, lines, f"variant string, {sizes}, roc_auc double, recall double, missed_amount double")
 
@@ -62,21 +68,20 @@ def feature_ablation(
     spark: SparkSession, data: str, test_start: datetime, params: BoostingParams = UNTUNED
 ) -> DataFrame:
     """Refit without each group of features, and give the test AUC that is lost against using all of them."""
-    with staged(labelled_examples(read_transactions(spark, data))) as examples:
-        earlier, test = _split_at(examples, test_start)
-        training, n_test = TrainingSet.of(earlier), test.count()
-
-        def study(variant: str) -> dict[str, Any]:
-            used = [name for name in FEATURES if name not in ABLATIONS[variant]]
-            return {
-                "variant": variant,
-                "n_features": len(used),
-                "n_train": training.n_rows,
-                "n_test": n_test,
-                "roc_auc": model_auc(test, training.fit(params, used)),
-            }
-
-        lines = dict(zip(ABLATIONS, side_by_side(spark, study, ABLATIONS)))
+    with stored_examples(spark, data) as examples:
+        training = TrainingSet.of(examples, held_out=F.col("tx_datetime") >= test_start)
+
+    def study(variant: str) -> dict[str, Any]:
+        used = [name for name in FEATURES if name not in ABLATIONS[variant]]
+        return {
+            "variant": variant,
+            "n_features": len(used),
+            "n_train": training.n_rows,
+            "n_test": training.n_held_out,
+            "roc_auc": pooled_auc(training.held_out(), training.fit(params, used)),
+        }
+
+    lines = dict(zip(ABLATIONS, side_by_side(spark, study, ABLATIONS)))
     schema = "variant string, n_features int, n_train long, n_test long, roc_auc double"
     full_auc = F.lit(lines["all"]["roc_auc"]).cast("double")
     return from_records(spark, list(lines.values()), schema).withColumn("auc_lost", full_auc - F.col("roc_auc"))
@@ -90,20 +95,21 @@ def learning_curve(
     shares: Sequence[float] = LEARNING_SHARES,
 ) -> DataFrame:
     """Train on growing random shares of the earlier rows, each containing the smaller ones; give train and test AUC."""
-    with staged(labelled_examples(read_transactions(spark, data))) as examples:
-        pool, test = _split_at(examples, test_start)
-        sizes = {"n_pool": pool.count(), "n_test": test.count()}
-
-        def study(share: float) -> dict[str, Any]:
-            sample = pool.where(uniform("row_key", "learning_curve") < share)
-            training = TrainingSet.of(sample)
-            line = {"share": share, "n_train": training.n_rows, **sizes}
-            if training.has_both_classes:
-                model = training.fit(params)
-                line |= {"train_auc": model_auc(sample, model), "test_auc": model_auc(test, model)}
-            return line
-
-        lines = side_by_side(spark, study, shares)
+    draw = uniform("row_key", "learning_curve")
+    smallest_share = F.coalesce(*(F.when(draw < share, share) for share in sorted(shares)))
+    with stored_examples(spark, data) as examples:
+        tagged = examples.withColumn("smallest_share", smallest_share)
+        pool = TrainingSet.of(tagged, held_out=F.col("tx_datetime") >= test_start, tags=["smallest_share"])
+
+    def study(share: float) -> dict[str, Any]:
+        sample = pool.narrowed(F.col("smallest_share") <= share)
+        line = {"share": share, "n_pool": pool.n_rows, "n_train": sample.n_rows, "n_test": pool.n_held_out}
+        if sample.has_both_classes:
+            model = sample.fit(params)
+            line |= {"train_auc": pooled_auc(sample.learnt(), model), "test_auc": pooled_auc(sample.held_out(), model)}
+        return line
+
+    lines = side_by_side(spark, study, shares)
     schema = "share double, n_pool long, n_train long, n_test long, train_auc double, test_auc double"
     return from_records(spark, lines, schema)
 
@@ -122,7 +128,8 @@ def walk_forward(
     The examples are stored by month, so that each step reads only the months it needs.
     """
     store, runs, month_of = ModelStore(spark, model_store), RunLog(spark, run_log), F.col("month")
-    monthly = labelled_examples(read_transactions(spark, data)).withColumn("month", utc.month("tx_datetime"))
+    labelled = labelled_examples(read_transactions(spark, data))
+    monthly = labelled.select(*MODEL_INPUTS, "tx_fraud", utc.month("tx_datetime").alias("month"))
     with staged(monthly, partition_by=["month"]) as examples:
 
         def challenge(month: date) -> tuple[FraudModel, float | None]:
@@ -145,10 +152,6 @@ def walk_forward(
     return from_records(spark, lines, f"month date, n_train long, n_test long, {contest}")
 
 
-def _split_at(examples: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    return examples.where(F.col("tx_datetime") < moment), examples.where(F.col("tx_datetime") >= moment)
-
-
 def _months_to_contest(monthly_counts: DataFrame) -> list[dict[str, Any]]:
     """The months whose past holds both classes, with the sizes of that past and of the month."""
     months, fraud_so_far, good_so_far = [], 0, 0

@@ -16,7 +16,7 @@ from tillguard.functions.features import DAY_PARTS, HOURS_PER_PART, scale
 from tillguard.functions.validity import MODEL_INPUTS, is_scorable
 from tillguard.model.trees import FraudModel
 from tillguard.operators.quantiles import with_bin
-from tillguard.operators.ranking import class_counts
+from tillguard.operators.ranking import at_stake, class_counts
 
 AMOUNT, TERMINAL = 0, 1
 HOURS = 24
@@ -39,7 +39,7 @@ class Cells:
 
     def with_square(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of each row's combination of amount bin and terminal bin; null if it isn't scorable."""
-        square = F.col("amount_bin").cast("long") * (len(self.terminal_cuts) + 1) + F.col("terminal_bin")
+        square = F.col("_amount_bin").cast("long") * (len(self.terminal_cuts) + 1) + F.col("_terminal_bin")
         return self._with_bins(rows).select(*rows.columns, F.when(is_scorable(), square).alias(name))
 
     def scaled_points(self) -> np.ndarray:
@@ -51,18 +51,19 @@ class Cells:
         return np.stack([amount, terminal, *scaled])
 
     def pool(self, examples: DataFrame, *by: str) -> DataFrame:
-        """One row per occupied cell and group, with its bins and its numbers of ``fraud`` and ``good`` examples.
+        """One row per occupied cell and group: its bins, its ``fraud`` and ``good`` examples, the money ``at_stake``.
 
         The row also has a time, terminal and amount from the cell, so it scores as all of them do.
         """
         return (
             self._with_bins(examples)
+            .withColumnsRenamed({"_amount_bin": "amount_bin", "_terminal_bin": "terminal_bin"})
             .groupBy(*by, "amount_bin", "terminal_bin", utc.hour("tx_datetime").alias("hour"))
-            .agg(*(F.min(name).alias(name) for name in MODEL_INPUTS), *class_counts())
+            .agg(*(F.min(name).alias(name) for name in MODEL_INPUTS), *class_counts(), at_stake())
         )
 
     def _with_bins(self, rows: DataFrame) -> DataFrame:
         amount = scale(F.col("tx_amount"), self.feature_std[AMOUNT])
         terminal = scale(F.col("terminal_id"), self.feature_std[TERMINAL])
-        rows = with_bin(rows, amount, self.amount_cuts, "amount_bin")
-        return with_bin(rows, terminal, self.terminal_cuts, "terminal_bin")
+        rows = with_bin(rows, amount, self.amount_cuts, "_amount_bin")
+        return with_bin(rows, terminal, self.terminal_cuts, "_terminal_bin")

@@ -17,7 +17,7 @@ from tillguard.functions.features import scaled_features
 from tillguard.functions.validity import MODEL_INPUTS, is_scorable
 from tillguard.model.cells import HOURS, Cells
 from tillguard.model.trees import FraudModel
-from tillguard.operators.frames import stacked
+from tillguard.operators.frames import entries, stacked
 from tillguard.operators.ranking import roc_auc, score_counts
 from tillguard.operators.versions import sum_per_key
 from tillguard.policy import DEFAULT_CUTOFF
@@ -39,13 +39,18 @@ def with_decision(rows: DataFrame, model: FraudModel) -> DataFrame:
     return with_probability(rows, model).withColumn("prediction", declined.cast("double"))
 
 
-def score_with_each(rows: DataFrame, models: dict[str, FraudModel], name: str) -> DataFrame:
-    """Each row once per model, in one pass, with the model's key as ``name`` and its probability as ``score``."""
+def with_scores(rows: DataFrame, models: dict[str, FraudModel], name: str) -> DataFrame:
+    """Add the array ``scores``, with each model's key as ``name`` and its probability as ``score``."""
     scored, scores = rows, {}
     for index, (key, model) in enumerate(models.items()):
         scored = with_probability(scored, model, f"_score_{index}")
         scores[key] = F.col(f"_score_{index}")
-    return scored.select(*rows.columns, stacked(scores, name, "score"))
+    return scored.select(*rows.columns, entries(scores, name, "score").alias("scores"))
+
+
+def score_with_each(rows: DataFrame, models: dict[str, FraudModel], name: str) -> DataFrame:
+    """Each row once per model, in one pass, with the model's key as ``name`` and its probability as ``score``."""
+    return with_scores(rows, models, name).select(*rows.columns, F.inline("scores"))
 
 
 def margin_counts(pooled: DataFrame, model: FraudModel, sizes: Sequence[int]) -> DataFrame:
@@ -58,6 +63,17 @@ def margin_counts(pooled: DataFrame, model: FraudModel, sizes: Sequence[int]) ->
     return sum_per_key(scored.select(margins, "fraud", "good"), ["n_trees", "margin"])
 
 
+def pooled_aucs(pooled: DataFrame, model: FraudModel, sizes: Sequence[int]) -> dict[int, float | None]:
+    """The exact ROC AUC on pooled rows for each number of first trees in ``sizes``; None unless both classes occur."""
+    counts = margin_counts(pooled, model, sizes).withColumnRenamed("margin", "score")
+    return dict.fromkeys(sizes) | dict(roc_auc(counts, ["n_trees"]).select("n_trees", "roc_auc").collect())
+
+
+def pooled_auc(pooled: DataFrame, model: FraudModel) -> float | None:
+    """The same for the whole model."""
+    return pooled_aucs(pooled, model, [len(model.trees)])[len(model.trees)]
+
+
 def model_auc(examples: DataFrame, model: FraudModel) -> float | None:
     """The model's exact ROC AUC on labelled rows; None unless both classes occur."""
     found = roc_auc(score_counts(score_with_each(examples, {"": model}, "model"), ["model"]), ["model"]).first()

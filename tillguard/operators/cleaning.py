@@ -30,12 +30,13 @@ def distinct_scorable(transactions: DataFrame) -> DataFrame:
     return transactions.where(is_scorable()).distinct()
 
 
-def labelled_examples(transactions: DataFrame) -> DataFrame:
-    """The distinct rows that a model can learn from or be judged on.
+def labelled_examples(transactions: DataFrame, has_repeats: bool = True) -> DataFrame:
+    """The distinct rows that a model can learn from or be judged on. Without repeats this takes no shuffle.
 
     ``row_key`` hashes the whole row and keys its random draws once the unused columns are gone.
     """
-    return distinct_scorable(transactions.where(is_labelled())).select(
+    usable = transactions.where(is_labelled() & is_scorable())
+    return (usable.distinct() if has_repeats else usable).select(
         "transaction_id",
         "tx_datetime",
         "terminal_id",

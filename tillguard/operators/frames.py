@@ -30,10 +30,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def entries(values: Mapping[Any, Column], name: str, value: str) -> Column:
+    """An array of one (``name``, ``value``) struct per entry of ``values``."""
+    return F.array(*(F.struct(F.lit(key).alias(name), column.alias(value)) for key, column in values.items()))
+
+
 def stacked(values: Mapping[Any, Column], name: str, value: str) -> Column:
     """A generator of one (``name``, ``value``) row per entry of ``values``."""
-    entries = (F.struct(F.lit(key).alias(name), column.alias(value)) for key, column in values.items())
-    return F.inline(F.array(*entries))
+    return F.inline(entries(values, name, value))
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillguard.functions.measures import precision, ratio, total
+from tillguard.functions.measures import positive_amount, precision, ratio, total
 from tillguard.functions.validity import is_fraud, is_labelled
 from tillguard.operators.joins import broadcast_if_small
 from tillguard.operators.ordered import SLICE, in_slices, running_sums, sum_of_earlier_slices, within_slice
@@ -18,12 +18,17 @@ from tillguard.policy import MIN_PRECISION
 from tillguard.scratch import checkpoint
 
 
+def can_be_judged() -> Column:
+    """An archived prediction has a probability and a label."""
+    return is_labelled() & F.col("score").between(0.0, 1.0)
+
+
 def judged_scores(past_scores: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each archived prediction that has a probability and a label, once, with the extra ``columns``.
+    """Each archived prediction that can be judged, once, with the extra ``columns``.
 
     A model scores a payment at most once, so copies can be removed after the unused columns.
     """
-    usable = past_scores.where(is_labelled() & F.col("score").between(0.0, 1.0))
+    usable = past_scores.where(can_be_judged())
     return usable.select("run_id", "transaction_id", "score", "tx_fraud", *columns).distinct()
 
 
@@ -31,6 +36,11 @@ def class_counts() -> list[Column]:
     return [F.count_if(is_fraud()).alias("fraud"), F.count_if(~is_fraud()).alias("good")]
 
 
+def at_stake() -> Column:
+    """The aggregate of the money that is lost if a group's frauds get through."""
+    return total(positive_amount(), is_fraud()).alias("at_stake")
+
+
 def score_counts(rows: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
     """Score counts of labelled rows, with any ``extra`` aggregates."""
     return rows.groupBy(*by, "score").agg(*class_counts(), *extra)

@@ -22,7 +22,7 @@ _SKETCH_BITS = 14
 def loss_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Score counts per ``month``, with the money ``at_stake`` in their frauds."""
     monthly = scores.withColumn("month", utc.month("tx_datetime"))
-    return ranking.score_counts(monthly, [*by, "month"], total(positive_amount(), is_fraud()).alias("at_stake"))
+    return ranking.score_counts(monthly, [*by, "month"], ranking.at_stake())
 
 
 def monthly_outcomes(counts: DataFrame, thresholds: DataFrame, by: Sequence[str]) -> DataFrame:

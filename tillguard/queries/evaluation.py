@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillguard.operators.ranking import judged_scores
+from tillguard.operators.ranking import can_be_judged, judged_scores
 from tillguard.plans import accuracy, comparison
 from tillguard.sources.tables import DataFolder
 
@@ -69,4 +69,5 @@ def daily_auc_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paired_promotion_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a challenger beats a champion when both are resampled on the same payments."""
-    return comparison.paired_gains(judged_scores(DataFolder(spark, data_dir).read("past_scores")))
+    scores = DataFolder(spark, data_dir).read("past_scores").where(can_be_judged())
+    return comparison.paired_gains(comparison.scores_per_payment(scores))

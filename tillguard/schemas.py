@@ -72,6 +72,7 @@ RUNS = record(
     p_value=DoubleType(),
     model_path=StringType(),
 )
+RUN_METRICS = tuple(field.name for field in RUNS if field.dataType == DoubleType())
 
 _NODE = record(
     feature=IntegerType(),

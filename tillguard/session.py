@@ -16,6 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression slows each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and refits run the same plans again and again. These let them keep and share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The live scorer's batches must not queue behind a refit.
     "spark.scheduler.mode": "FAIR",
 }

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from itertools import batched
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from tillguard.functions.features import FEATURES
 from tillguard.functions.measures import is_finite
 from tillguard.model.trees import BoostingParams, FraudModel
 from tillguard.operators.frames import from_records
-from tillguard.schemas import MODELS, RUNS
+from tillguard.schemas import MODELS, RUN_METRICS, RUNS
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +49,19 @@ class ModelStore:
 
     def save(self, model: FraudModel, run: Run) -> FraudModel:
         """Store the model under the run's id and return it with its path."""
-        saved = replace(model, path=f"models/{run.run_id}.parquet")
+        return self.save_as(model, f"models/{run.run_id}.parquet")
+
+    def save_as(self, model: FraudModel, path: str) -> FraudModel:
+        """Store the model under a path that no other has."""
+        saved = replace(model, path=path)
         entry = {**saved.to_record(), "features": FEATURES, "saved_at": datetime.now(UTC)}
         _append(self.spark, self.location, MODELS, entry)
         log.info("Saved %s, with %d trees, in %s.", saved.path, len(saved.trees), self.location)
         return saved
 
+    def holds(self, path: str) -> bool:
+        return not self.table().where(F.col("model_path") == path).isEmpty()
+
     def load(self, path: str | None = None) -> FraudModel:
         """The model saved under ``path``, or else the newest."""
         if path is None:
@@ -91,26 +98,34 @@ class RunLog:
 
     def record(self, run: Run, params: BoostingParams, model: FraudModel, **metrics: float | None) -> None:
         """Log a run whose model is saved. Metrics are named as the log's columns."""
-        unknown = set(metrics) - set(RUNS.names)
+        unknown = set(metrics) - set(RUN_METRICS)
         if unknown:
             raise ValueError(f"The run log has no column {', '.join(sorted(unknown))}.")
         logged = [(name, str(value)) for name, value in params.for_mllib().items()]
         _append(self.spark, self.location, RUNS, {**vars(run), "params": logged, "model_path": model.path, **metrics})
         log.info("Logged run %s of %r: %s, %s.", run.run_id, run.experiment, params, metrics)
 
+    def extend(self, runs: DataFrame) -> None:
+        """Add the runs, in the log's own columns, that it doesn't have yet."""
+        runs.join(self.table(), "run_id", "anti").write.mode("append").parquet(self.location)
+
+    def contenders(self, experiment: str) -> DataFrame:
+        """The experiment's runs that have a test AUC and named a model."""
+        own = self.table().where(F.col("experiment") == experiment)
+        return own.where(is_finite(RANKING_METRIC) & F.isnotnull("model_path"))
+
     def champion(self, experiment: str, models: ModelStore) -> tuple[str, FraudModel] | None:
         """The id and model of the experiment's best run that can still be loaded; None if there is none."""
-        best = (
-            self.table()
-            .where((F.col("experiment") == experiment) & is_finite(RANKING_METRIC))
-            .join(models.table(), "model_path", "semi")
-            .orderBy(F.desc(RANKING_METRIC), "run_id")
-            .select("run_id", "model_path")
-            .first()
-        )
+        loadable = self.contenders(experiment).join(models.table(), "model_path", "semi")
+        best = loadable.orderBy(*best_first()).select("run_id", "model_path").first()
         return None if best is None else (best.run_id, models.load(best.model_path))
 
 
+def best_first() -> list[Column]:
+    """The order of runs by their test AUC, ties going to the lowest id."""
+    return [F.desc(RANKING_METRIC), F.asc("run_id")]
+
+
 def _as_model(row: Row) -> FraudModel:
     """A row that doesn't name its features is taken to have the standard six."""
     if row.features is not None and tuple(row.features) != FEATURES:
