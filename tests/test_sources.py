@@ -15,7 +15,7 @@ from tillguard.model.trees import UNTUNED, FraudModel, Node, Tree
 from tillguard.operators.frames import from_records, from_values
 from tillguard.operators.versions import sum_per_key
 from tillguard.schemas import MESSAGES, MODELS, TRANSACTIONS
-from tillguard.session import object_store_settings, scheduler_pool
+from tillguard.session import object_store_settings, scheduler_pool, side_by_side
 from tillguard.sources import stored
 from tillguard.sources.registry import ModelNotFoundError, ModelStore, Run, RunLog
 from tillguard.sources.stored import KeyedTable, StoredTable
@@ -187,6 +187,12 @@ class TestRegistry:
         with pytest.raises(ModelNotFoundError):
             store.load("models/purged")
 
+    def test_runs_can_save_at_the_same_time(self, spark, tmp_path):
+        store = ModelStore(spark, str(tmp_path))
+        saved = side_by_side(spark, lambda run: store.save(STUMP, run).path, [Run("a") for _ in range(16)])
+        for table in (store.table(), spark.read.parquet(store.location)):
+            assert sorted(row.model_path for row in table.collect()) == sorted(saved)
+
     def test_a_model_of_other_features_is_refused(self, spark, tmp_path):
         entry = replace(STUMP, path="models/other").to_record() | {"features": ["customer_id"]}
         with pytest.raises(ValueError, match="customer_id"):

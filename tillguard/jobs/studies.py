@@ -19,7 +19,7 @@ from tillguard.functions.validity import MODEL_INPUTS
 from tillguard.jobs.training import stored_examples
 from tillguard.model.scoring import model_auc, pooled_auc, with_decision
 from tillguard.model.training import TrainingSet
-from tillguard.model.trees import UNTUNED, BoostingParams, FraudModel
+from tillguard.model.trees import UNTUNED, BoostingParams
 from tillguard.operators.cleaning import amount_fence, labelled_examples, within_fence
 from tillguard.operators.frames import from_records
 from tillguard.operators.ranking import class_counts
@@ -132,22 +132,22 @@ def walk_forward(
     monthly = labelled.select(*MODEL_INPUTS, "tx_fraud", utc.month("tx_datetime").alias("month"))
     with staged(monthly, partition_by=["month"]) as examples:
 
-        def challenge(month: date) -> tuple[FraudModel, float | None]:
-            model = TrainingSet.of(examples.where(month_of < month)).fit(params)
-            return model, model_auc(examples.where(month_of == month), model)
+        def challenge(month: date) -> tuple[str, float | None]:
+            model = store.save(TrainingSet.of(examples.where(month_of < month)).fit(params), run_of[month])
+            auc = model_auc(examples.where(month_of == month), model)
+            runs.record(run_of[month], params, model, val_roc_auc=auc)
+            return model.path, auc
 
         lines = _months_to_contest(examples.groupBy("month").agg(*class_counts()))
+        run_of = {line["month"]: Run(experiment) for line in lines}
         champion_month = champion_path = None
-        for line, (model, auc) in zip(lines, side_by_side(spark, challenge, [line["month"] for line in lines])):
-            run = Run(experiment)
-            challenger = store.save(model, run)
-            runs.record(run, params, challenger, val_roc_auc=auc)
+        for line, (challenger_path, auc) in zip(lines, side_by_side(spark, challenge, run_of)):
             line |= {"challenger_auc": auc, "champion_month": champion_month, "promoted": True}
             if champion_path:
                 defended = model_auc(examples.where(month_of == line["month"]), store.load(champion_path))
                 line |= {"champion_auc": defended, "promoted": auc is not None and auc > defended}
             if line["promoted"]:
-                champion_month, champion_path = line["month"], challenger.path
+                champion_month, champion_path = line["month"], challenger_path
     contest = "challenger_auc double, champion_month date, champion_auc double, promoted boolean"
     return from_records(spark, lines, f"month date, n_train long, n_test long, {contest}")
 

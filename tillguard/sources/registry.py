@@ -1,4 +1,7 @@
-"""The model store and the run log: append-only Parquet tables with one row per model and per run."""
+"""The model store and the run log: append-only Parquet tables with one row per model and per run.
+
+Any number of training runs may add to them at the same time.
+"""
 
 import logging
 import uuid
@@ -55,10 +58,14 @@ class ModelStore:
         """Store the model under a path that no other has."""
         saved = replace(model, path=path)
         entry = {**saved.to_record(), "features": FEATURES, "saved_at": datetime.now(UTC)}
-        _append(self.spark, self.location, MODELS, entry)
+        _append(from_records(self.spark, [entry], MODELS), self.location)
         log.info("Saved %s, with %d trees, in %s.", saved.path, len(saved.trees), self.location)
         return saved
 
+    def extend(self, models: DataFrame) -> None:
+        """Add the models of another store's table that this one doesn't have yet."""
+        _append(models.join(self.table(), "model_path", "anti"), self.location)
+
     def holds(self, path: str) -> bool:
         return not self.table().where(F.col("model_path") == path).isEmpty()
 
@@ -102,12 +109,13 @@ class RunLog:
         if unknown:
             raise ValueError(f"The run log has no column {', '.join(sorted(unknown))}.")
         logged = [(name, str(value)) for name, value in params.for_mllib().items()]
-        _append(self.spark, self.location, RUNS, {**vars(run), "params": logged, "model_path": model.path, **metrics})
+        entry = {**vars(run), "params": logged, "model_path": model.path, **metrics}
+        _append(from_records(self.spark, [entry], RUNS), self.location)
         log.info("Logged run %s of %r: %s, %s.", run.run_id, run.experiment, params, metrics)
 
     def extend(self, runs: DataFrame) -> None:
         """Add the runs, in the log's own columns, that it doesn't have yet."""
-        runs.join(self.table(), "run_id", "anti").write.mode("append").parquet(self.location)
+        _append(runs.join(self.table(), "run_id", "anti"), self.location)
 
     def contenders(self, experiment: str) -> DataFrame:
         """The experiment's runs that have a test AUC and named a model."""
@@ -136,8 +144,9 @@ def _as_model(row: Row) -> FraudModel:
 def _read_log(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     if not files.exists(spark, location):
         return from_records(spark, [], schema)
-    return spark.read.schema(schema).parquet(location)
+    return spark.read.schema(schema).parquet(location, recursiveFileLookup=True)
 
 
-def _append(spark: SparkSession, location: str, schema: StructType, entry: dict[str, Any]) -> None:
-    from_records(spark, [entry], schema).write.mode("append").parquet(location)
+def _append(rows: DataFrame, location: str) -> None:
+    """Writers that append to one folder share its staging area and remove each other's files, so each gets its own."""
+    rows.write.parquet(f"{location}/entry={uuid.uuid4().hex}")

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, IntegralType, NumericType, StructField,
 
 from tillguard import schemas
 from tillguard.functions.json_values import parse_time
-from tillguard.sources.registry import ModelStore
+from tillguard.sources.registry import ModelStore, RunLog
 from tillguard.sources.stored import StoredTable
 from tillguard.sources.topics import FolderTopic
 
@@ -74,8 +74,8 @@ class DataFolder:
     def copy_registry(self, target: str) -> tuple[str, str]:
         """Copy the model store and the run log for a job that adds to them, and return the two locations."""
         model_store, run_log = f"{target}/models", f"{target}/runs"
-        self.models.table().write.parquet(model_store)
-        self.read("model_runs").write.parquet(run_log)
+        ModelStore(self.spark, model_store).extend(self.models.table())
+        RunLog(self.spark, run_log).extend(self.read("model_runs"))
         return model_store, run_log
 
 
