@@ -12,6 +12,7 @@ from tests.support import at, pairwise_auc, payment, plan_of, records, student_p
 from tillguard.functions.draws import in_test
 from tillguard.jobs import studies, training
 from tillguard.jobs.deployment import Deployment
+from tillguard.model.scoring import with_decision
 from tillguard.model.training import NoExamplesError, TrainingSet
 from tillguard.model.trees import BoostingParams
 from tillguard.operators.cleaning import labelled_examples
@@ -215,6 +216,9 @@ def test_only_a_clearly_better_model_goes_into_service(spark, learnable_history,
     assert deployment().challenge(history, [SMALL])
     strong = store.load()
     assert scorer.serving() == strong != weak
+    held_out = history.where(in_test(F.coalesce("transaction_id", "row_key")))
+    declined = with_decision(held_out, strong).where("prediction = 1")
+    assert strong.threshold and declined.agg(F.avg("tx_fraud")).first()[0] >= 0.95
     assert not deployment().challenge(history, [SMALL])
     assert scorer.serving() == strong != store.load()
     assert sorted(scorer.contests.read().select("contest_no", "promoted").collect()) == [(1, True), (2, False)]
