@@ -71,6 +71,7 @@ SILENT_JOBS = {
 }
 SUMMARISING_JOBS = {
     "audit": ingestion.audit_cleaning,
+    "answer-one": scoring.answer_one,
     "fit": training.fit,
     "refit": training.refit,
     "retrain": training.retrain,
@@ -160,6 +161,7 @@ _READERS = {
 _MEANINGS = {
     "alerts": "where alerts are published",
     "batch_size": "the most messages to send",
+    "body": "a JSON object with a transaction's first seven fields",
     "checkpoint": "the stream's checkpoint; inside the output by default",
     "current": "the table that merge keeps",
     "cycles": "the number of refits; one per recorded day by default",
@@ -231,8 +233,8 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspe
     return getattr(options, parameter.name)
 
 
-def _print(summary: DataFrame | str | None) -> None:
+def _print(summary: DataFrame | str | float | None) -> None:
     if isinstance(summary, DataFrame):
         summary.show(_SUMMARY_LINES, truncate=False)
-    elif summary:
+    elif summary is not None:
         print(summary)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.functions.validity import MODEL_INPUTS, is_scorable
 from tillguard.model.scoring import with_decision
-from tillguard.operators.frames import cached
+from tillguard.model.trees import FraudModel
+from tillguard.operators.frames import cached, from_records
 from tillguard.plans.requests import answers, refusals
 from tillguard.schemas import REQUESTS
 from tillguard.sources.registry import ModelStore
@@ -17,7 +18,13 @@ from tillguard.sources.tables import read_table, read_transactions
 log = logging.getLogger(__name__)
 
 
+class RefusedRequestError(ValueError):
+    """A request is malformed, or one of its fields isn't acceptable."""
+
+
 class ScoredTable(NamedTuple):
+    """The stored predictions, and the number of rows that were left out."""
+
     rows: DataFrame
     n_unscorable: int
 
@@ -46,3 +53,14 @@ def answer_requests(
         rejected.replace(refusals(rows))
         answered.replace(rows.drop("body"))
     return answered.read()
+
+
+def answer_one(spark: SparkSession, body: str, model: FraudModel) -> float:
+    """The fraud probability for a single request body, validated as the others are.
+
+    This takes a Spark job, so it suits spot checks; traffic belongs in a table or a stream.
+    """
+    answer = answers(from_records(spark, [{"body": body}], REQUESTS), model).first()
+    if answer.reject_reason:
+        raise RefusedRequestError(f"The request was refused: {answer.reject_reason}.")
+    return answer.fraud_probability

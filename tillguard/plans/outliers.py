@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.functions import utc
@@ -15,7 +15,7 @@ from tillguard.operators.joins import broadcast_if_small
 from tillguard.operators.ordered import running_sums
 from tillguard.operators.quantiles import QUARTILES, exact_quantiles
 from tillguard.policy import FENCE_WIDTH
-from tillguard.scratch import checkpoint
+from tillguard.scratch import checkpoint, staged
 
 FENCE_WIDTHS = (1.5, 3.0, 6.0, 12.0, 24.0)
 
@@ -47,28 +47,26 @@ def fence_sweep(transactions: DataFrame, widths: Sequence[float] = FENCE_WIDTHS)
 def trim_until_stable(transactions: DataFrame, width: float = FENCE_WIDTH) -> DataFrame:
     """Apply the outlier rule to its own output until it removes nothing; one row per application.
 
-    What remains is always the lowest amounts, so they are ranked once and each step only looks ranks up.
+    What remains is always the lowest amounts, so they are ranked and stored once. A step then reads only
+    the parts of the files that hold its quartiles and the amounts above its fence.
     """
     counts = distinct_complete(transactions).groupBy("tx_amount").agg(*_row_counts())
-    ranked = checkpoint(running_sums(counts, [], ["tx_amount"], {"rank": "n", "frauds": "fraud"}))
-
-    def last_up_to(fence: float) -> Row | None:
-        return ranked.where(F.col("tx_amount") <= fence).orderBy(F.desc("tx_amount")).first()
-
-    def quartiles(size: int) -> tuple[float, float]:
-        targets = (math.ceil(share * size) for share in QUARTILES)
-        holds = (F.lit(target).between(F.col("rank") - F.col("n") + 1, F.col("rank")) for target in targets)
-        amounts = [row.tx_amount for row in ranked.where(F.greatest(*holds)).collect()]
-        return min(amounts), max(amounts)
-
-    steps, before = [], last_up_to(math.inf)
-    while before:
-        q1, q3 = quartiles(before.rank)
-        fence = upper_fence(q1, q3, width)
-        after = last_up_to(fence) if fence < before.tx_amount else before
-        removed = {"rows_removed": before.rank - after.rank, "fraud_removed": before.frauds - after.frauds}
-        steps.append({"round_no": len(steps) + 1, "rows_in": before.rank, "q1": q1, "q3": q3, "fence": fence} | removed)
-        before = after if removed["rows_removed"] else None
+    amount, first_rank, last_rank = F.col("tx_amount"), F.col("first_rank"), F.col("last_rank")
+    ranks = running_sums(counts, [], ["tx_amount"], {"last_rank": "n"})
+    steps = []
+    with staged(ranks.withColumn("first_rank", last_rank - F.col("n") + 1)) as ranked:
+        (rows_in,) = ranked.agg(total("n")).first()
+        while rows_in:
+            lower, upper = (F.lit(math.ceil(share * rows_in)).between(first_rank, last_rank) for share in QUARTILES)
+            q1, q3 = ranked.where(lower | upper).agg(F.min(amount), F.max(amount)).first()
+            fence = upper_fence(q1, q3, width)
+            above = ranked.where((amount > fence) & (last_rank <= rows_in))
+            removed = above.agg(total("n").alias("rows_removed"), total("fraud").alias("fraud_removed")).first()
+            step = {"round_no": len(steps) + 1, "rows_in": rows_in, "q1": q1, "q3": q3, "fence": fence}
+            steps.append(step | removed.asDict())
+            if not removed.rows_removed:
+                break
+            rows_in -= removed.rows_removed
     return from_records(transactions.sparkSession, steps, _TRIM_SCHEMA)
 
 
