@@ -21,7 +21,7 @@ from tillguard.sources.stored import StoredTable
 from tillguard.sources.topics import Topic, open_topic
 from tillguard.streaming import system
 from tillguard.streaming.capacity import measure_capacity
-from tillguard.streaming.cleaning import LiveCleaning
+from tillguard.streaming.cleaning import LiveCleaning, LiveMerge
 from tillguard.streaming.decisions import FirstResults
 from tillguard.streaming.losses import LossAlerts
 from tillguard.streaming.monitors import RejectRates, Throughput
@@ -90,6 +90,7 @@ STREAMS = {
     "stream-score": Scorer,
     "stream-answer": RequestScorer,
     "stream-clean": LiveCleaning,
+    "stream-merge": LiveMerge,
     "stream-decisions": FirstResults,
     "stream-throughput": Throughput,
     "stream-rejects": RejectRates,
