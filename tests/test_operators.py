@@ -124,6 +124,12 @@ def test_times_match_in_the_hour_when_local_clocks_go_back(spark):
         time.tzset()
 
 
+@pytest.mark.parametrize("text", ["0001-01-01T00:00:00+05:00", "1500-06-01T12:00:00Z", "9999-12-31T23:59:59-05:00"])
+def test_times_match_at_the_ends_of_the_calendar(spark, text):
+    times = from_values(spark, "text string", [text]).select(F.col("text").cast("timestamp"))
+    assert joins.restrict(times, times).count() == 1 and joins.restrict(times, times.limit(0)).isEmpty()
+
+
 def test_a_salted_lookup_equals_the_plain_join(spark, series):
     rows = from_records(spark, series, SERIES)
     table = from_values(spark, "group string", ["hot", "one", "absent"]).withColumn("label", F.upper("group"))

@@ -64,12 +64,14 @@ def comparisons(summaries: DataFrame, key: str) -> DataFrame:
 
 def _in_range(rows: DataFrame, wanted: DataFrame, most_rows: int) -> tuple[DataFrame, bool]:
     """The rows within the ranges of the wanted values, and whether those are few enough to broadcast."""
-    ranges = (F.array(F.min(key), F.max(key)).alias(key) for key in wanted.columns)
-    # Through Arrow a time keeps its zone. As a local time it would be ambiguous in the hour when clocks go back.
-    (summary,) = wanted.agg(F.count("*").alias("_size"), *ranges).toArrow().to_pylist()
-    for key in wanted.columns:
-        rows = rows.where(F.col(key).between(*summary[key]))
-    return rows, summary["_size"] <= most_rows
+    # Times travel as numbers: Python's own end with the year 9999 and are ambiguous when local clocks go back.
+    times = {name for name, kind in wanted.dtypes if kind == "timestamp"}
+    ranges = (F.array(F.min(key), F.max(key)) for key in wanted.columns)
+    size, *bounds = wanted.withColumns({key: F.unix_micros(key) for key in times}).agg(F.count("*"), *ranges).first()
+    for key, ends in zip(wanted.columns, bounds):
+        lowest, highest = (F.timestamp_micros(F.lit(end).cast("long")) if key in times else end for end in ends)
+        rows = rows.where(F.col(key).between(lowest, highest))
+    return rows, size <= most_rows
 
 
 def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
