@@ -101,6 +101,7 @@ COMMANDS = SILENT_JOBS | SUMMARISING_JOBS | STREAMS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own; a stream runs until it ends or is stopped."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillguard").setLevel(logging.INFO)
@@ -117,6 +118,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="tillguard", description="Card-payment fraud detection on Apache Spark.")
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     parser.add_argument("--s3-endpoint", help="address of an S3-compatible store for s3a:// locations")
@@ -164,6 +166,7 @@ _MEANINGS = {
     "batch_size": "the most messages to send",
     "body": "a JSON object with a transaction's first seven fields",
     "checkpoint": "the stream's checkpoint; inside the output by default",
+    "compact": "rewrite the table afterwards, so that readers have nothing to merge",
     "current": "the table that merge keeps",
     "cycles": "the number of refits; one per recorded day by default",
     "data": "the transactions to learn from",

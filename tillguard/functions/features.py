@@ -38,4 +38,5 @@ def scale(value: Column, deviation: float) -> Column:
 
 
 def scaled_features(deviations: Sequence[float]) -> dict[str, Column]:
+    """The features, by name, under a scaler's six deviations."""
     return {name: scale(value, deviation) for (name, value), deviation in zip(features().items(), deviations)}

@@ -10,6 +10,7 @@ MICROS = 1_000_000
 
 
 def hour(time: Column | str) -> Column:
+    """The hour of the day, 0 to 23."""
     return (F.pmod(F.unix_seconds(time), DAY) / HOUR).cast("int")
 
 

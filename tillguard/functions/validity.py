@@ -29,6 +29,7 @@ def is_complete() -> Column:
 
 
 def is_labelled() -> Column:
+    """The label is 0 or 1; any other value says nothing about the payment."""
     return F.col("tx_fraud").isin(0, 1)
 
 

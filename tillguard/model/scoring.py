@@ -81,6 +81,7 @@ def model_auc(examples: DataFrame, model: FraudModel) -> float | None:
 
 
 def probability(margin: Column) -> Column:
+    """The fraud probability for a weighted sum of leaf values."""
     return 1 / (1 + F.exp(-2 * margin))
 
 

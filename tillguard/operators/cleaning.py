@@ -27,6 +27,7 @@ def distinct_complete(transactions: DataFrame) -> DataFrame:
 
 
 def distinct_scorable(transactions: DataFrame) -> DataFrame:
+    """Each row that the model can score, once."""
     return transactions.where(is_scorable()).distinct()
 
 
@@ -47,6 +48,7 @@ def labelled_examples(transactions: DataFrame, has_repeats: bool = True) -> Data
 
 
 def upper_fence(q1: float | Column, q3: float | Column, width: float = FENCE_WIDTH) -> float | Column:
+    """Tukey's fence: ``width`` interquartile ranges above the third quartile."""
     return q3 + width * (q3 - q1)
 
 
@@ -62,6 +64,7 @@ def history_fence(transactions: DataFrame, width: float = FENCE_WIDTH) -> float
 
 
 def within_fence(fence: float | None) -> Column:
+    """The amount is no outlier; without a fence, none is."""
     return F.lit(True) if fence is None else F.col("tx_amount") <= fence
 
 

@@ -40,6 +40,7 @@ def earlier_slices(by: Sequence[str]) -> WindowSpec:
 
 
 def sum_of_earlier_slices(values: str, by: Sequence[str]) -> Column:
+    """Over slice summaries: the total of ``values`` before the current slice, 0 for the first."""
     return F.coalesce(F.sum(values).over(earlier_slices(by)), F.lit(0))
 
 

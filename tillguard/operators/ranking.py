@@ -33,6 +33,7 @@ def judged_scores(past_scores: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def class_counts() -> list[Column]:
+    """The aggregates ``fraud`` and ``good`` over labelled rows."""
     return [F.count_if(is_fraud()).alias("fraud"), F.count_if(~is_fraud()).alias("good")]
 
 

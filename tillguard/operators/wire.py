@@ -30,6 +30,7 @@ def json_payload(*columns: Column | str) -> Column:
 
 
 def transaction_payload() -> Column:
+    """A transaction's nine columns as a message for the input topic."""
     return json_payload(*TRANSACTION_COLUMNS)
 
 

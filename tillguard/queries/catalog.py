@@ -19,6 +19,7 @@ _SQL = files(__package__) / "sql"
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the query modules, by name."""
     return {
         name: function
         for area in AREAS

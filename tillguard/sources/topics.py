@@ -95,6 +95,7 @@ Topic = FolderTopic | KafkaTopic
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The connector's rows as ``schemas.MESSAGES``."""
     return records.select(
         F.col("partition").cast("long").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),

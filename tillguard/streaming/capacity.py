@@ -25,6 +25,8 @@ _SCHEMA = (
 
 
 class Batch(NamedTuple):
+    """A measured micro-batch. The quicker of two is the lesser."""
+
     seconds: float
     messages: int
 
@@ -56,6 +58,7 @@ def measure_capacity(
 
 
 def verdict(rate: int, batches: Sequence[Batch]) -> dict[str, Any]:
+    """The report's line for one required rate."""
     n_messages = sum(batch.messages for batch in batches)
     quickest = min((batch for batch in batches if batch.messages >= rate * batch.seconds), default=None)
     return {
