@@ -16,7 +16,7 @@ from tillguard.operators.frames import from_records, from_values
 from tillguard.operators.versions import sum_per_key
 from tillguard.schemas import MESSAGES, MODELS, TRANSACTIONS
 from tillguard.session import object_store_settings, scheduler_pool, side_by_side
-from tillguard.sources import stored
+from tillguard.sources import known, stored
 from tillguard.sources.registry import ModelNotFoundError, ModelStore, Run, RunLog
 from tillguard.sources.stored import KeyedTable, StoredTable
 from tillguard.sources.tables import SchemaError, conform, read_table
@@ -124,6 +124,21 @@ class TestStoredTable:
         assert sorted(table.read().collect()) == list(expected.items())
 
 
+def test_checking_a_row_reads_one_bucket_of_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(known, "ROWS_PER_BUCKET", 50)
+    rows = [payment(7, tx_amount=float(amount)) for amount in range(1000)] + [payment(7)] * 500
+    history = known.KnownRows(spark, str(tmp_path))
+    history.take_from(from_records(spark, rows, TRANSACTIONS))
+    assert (history.rows.count(), len(history.rows.inputFiles())) == (1000, 32)
+
+    def near(row: dict) -> list[dict]:
+        return records(history.near(from_records(spark, [row], TRANSACTIONS)))
+
+    for row in (rows[3], payment(7, tx_amount=-0.0)):
+        assert row in (bucket := near(row)) and len(bucket) < 60
+    assert near(payment(7, tx_datetime=at("2024-07-01 00:00"))) == []
+
+
 class TestSharedFolder:
     def test_staged_rows_live_in_the_configured_folder_until_the_block_ends(self, spark):
         with scratch.staged(numbers(spark, 1)) as rows:

@@ -51,9 +51,9 @@ class StoredTable:
         """The current rows, or those that commit ``as_of`` left. An unwritten table with a schema is empty."""
         return self._read(self.folders(as_of))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, 0, self._next_number())
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole table. A partitioned table can only be replaced, not added to."""
+        self._write(rows, 0, self._next_number(), partition_by)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows``. A stream passes its batch id as ``number``, so that a replayed batch adds nothing."""
@@ -128,10 +128,10 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been written at {self.location}.")
         return from_records(self.spark, [], self.schema)
 
-    def _write(self, rows: DataFrame, first: int, number: int) -> None:
+    def _write(self, rows: DataFrame, first: int, number: int, partition_by: Sequence[str] = ()) -> None:
         self.schema = self.schema or rows.schema
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._commit(number)}/{first:012d}-{uuid.uuid4().hex}")
+        writer.parquet(f"{self._commit(number)}/{first:012d}-{uuid.uuid4().hex}", partitionBy=partition_by or None)
 
 
 class KeyedTable(StoredTable):
@@ -172,6 +172,6 @@ class KeyedTable(StoredTable):
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows, self.keys).select(*rows.columns)
 
-    def _write(self, rows: DataFrame, first: int, number: int) -> None:
+    def _write(self, rows: DataFrame, first: int, number: int, partition_by: Sequence[str] = ()) -> None:
         # In sorted files, a lookup skips the row groups and pages outside its range of keys.
-        super()._write(self._merged(rows).sortWithinPartitions(*self.keys), first, number)
+        super()._write(self._merged(rows).sortWithinPartitions(*self.keys), first, number, partition_by)

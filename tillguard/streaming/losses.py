@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillguard import scratch
 from tillguard.functions import utc
 from tillguard.functions.validity import is_fraud
 from tillguard.model.scoring import with_decision
 from tillguard.model.trees import FraudModel
 from tillguard.operators.frames import cached
 from tillguard.operators.ordered import running_sums
-from tillguard.operators.versions import least_per_key, sum_per_key
+from tillguard.operators.versions import latest_per_key, least_per_key, sum_per_key
 from tillguard.operators.wire import json_payload, scorable_transactions
 from tillguard.policy import MONTHLY_LOSS_LIMIT
 from tillguard.schemas import TOPIC_ORDER
@@ -19,14 +20,15 @@ from tillguard.sources.topics import Topic
 from tillguard.streaming.job import StreamJob
 
 _FRAUDS = "transaction_id long, msg_time timestamp, msg_partition long, msg_offset long, month date, loss double"
-_MONTHS = "month date, loss double"
+_RECOUNTS = "month date, loss double, reported_then double, batch_id long"
 
 
 class LossAlerts(StreamJob):
     """Adds up missed fraud per month of payment, and publishes one alert per month that passes ``limit``.
 
-    A fraud counts by its first message in topic order. A late message can turn out to be the first, so a
-    batch books the difference between what its payments cost before it and after it.
+    A fraud counts by its first message in topic order, and a late message can turn out to be the first, so
+    the exact loss takes the whole table of frauds. But it can't have grown by more than the misses reported
+    since it was last counted, repeats included. A month is recounted only when that bound passes the limit.
     """
 
     def __init__(
@@ -45,8 +47,8 @@ class LossAlerts(StreamJob):
         self.model = model
         self.limit = limit
         self.frauds = self.keyed_table("frauds", _FRAUDS, ["transaction_id"], _first_messages)
-        self.months = self.keyed_table("months", _MONTHS, ["month"], sum_per_key)
-        self.alerted = self.table("alerted", _MONTHS)
+        self.reported = self.keyed_table("reported", "month date, reported double", ["month"], sum_per_key)
+        self.recounts = self.keyed_table("recounts", _RECOUNTS, ["month"], latest_per_key)
 
     def stream(self) -> DataFrame:
         messages = scorable_transactions(self.source.read_stream(self.spark))
@@ -58,17 +60,17 @@ class LossAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            before = self.frauds.lookup(batch.select("transaction_id"), as_of=batch_id - 1)
-            after = _first_messages(before.unionByName(batch), ["transaction_id"])
-            change = after.select("month", "loss").union(before.select("month", -F.col("loss")))
-            self.months.upsert(change, batch_id)
             self.frauds.upsert(batch, batch_id)
+            self.reported.upsert(batch.select("month", F.col("loss").alias("reported")), batch_id)
+        suspects = self._may_have_passed(batch_id)
+        if suspects.isEmpty():
+            return
 
-        totals = self.months.read(as_of=batch_id).withColumn("loss", F.round("loss", 2))
-        due = totals.where(F.col("loss") > self.limit).join(self.alerted.read(), "month", "anti")
-        if not due.isEmpty():
-            self.alerts.publish(due.select(json_payload("month", "loss", F.lit(self.limit).alias("limit"))))
-            self.alerted.append(due)
+        losses = self.frauds.read(as_of=batch_id).groupBy("month").agg(F.round(F.sum("loss"), 2).alias("loss"))
+        recounted = scratch.checkpoint(suspects.join(losses, "month", "left").fillna(0.0, ["loss"]))
+        due = recounted.where(F.col("loss") > self.limit)
+        self.alerts.publish(due.select(json_payload("month", "loss", F.lit(self.limit).alias("limit"))))
+        self.recounts.upsert(recounted.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def result(self) -> DataFrame:
         """Per month with a miss: their number, their loss, and the message time at which it passed the limit."""
@@ -88,6 +90,13 @@ class LossAlerts(StreamJob):
             )
         )
 
+    def _may_have_passed(self, batch_id: int) -> DataFrame:
+        """The months without an alert whose bound is above the limit, with what was ``reported_then``."""
+        months = self.reported.read(as_of=batch_id).join(self.recounts.read(), "month", "left").fillna(0.0)
+        bound = F.col("loss") + (F.col("reported") - F.col("reported_then"))
+        passed = months.where((F.col("loss") <= self.limit) & (bound > self.limit))
+        return passed.select("month", F.col("reported").alias("reported_then"))
+
 
 def _first_messages(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return least_per_key(rows, keys, [*TOPIC_ORDER, "month", "loss"])
