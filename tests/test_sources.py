@@ -117,11 +117,11 @@ class TestStoredTable:
         for number, keys in enumerate([[1, 1, 2, 3], [1, 4], [1, 4, 4]]):
             table.upsert(from_records(spark, [{"key": key, "n": 1} for key in keys], table.schema), number)
         expected = {1: 4, 2: 1, 3: 1, 4: 3}
-        assert sorted(table.read().collect()) == list(expected.items())
+        assert sorted(table.read().collect()) == sorted(table.read_patched().collect()) == list(expected.items())
         wanted = from_values(spark, "key long", [1, 4, 9])
         assert [dict(table.lookup(wanted, as_of).collect()) for as_of in (-1, 0, 1)] == [{}, {1: 2}, {1: 3, 4: 1}]
         table.compact()
-        assert sorted(table.read().collect()) == list(expected.items())
+        assert sorted(table.read().collect()) == sorted(table.read_patched().collect()) == list(expected.items())
 
 
 def test_checking_a_row_reads_one_bucket_of_the_history(spark, tmp_path, monkeypatch):

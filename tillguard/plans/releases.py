@@ -108,10 +108,13 @@ def _per_model(
     rows: DataFrame, store: ModelStore, summarise: Callable[[DataFrame], DataFrame], skip: str | None = None
 ) -> DataFrame:
     """Score ``rows`` with every saved model but ``skip``, a few per pass, and keep what ``summarise`` makes of it."""
-    summaries = [
-        checkpoint(summarise(score_with_each(rows, {model.path: model for model in group}, "model_path")))
-        for group in store.in_groups(MODELS_PER_PASS, skip)
-    ]
+    summaries = []
+    for group in store.in_groups(MODELS_PER_PASS, skip):
+        if not summaries and len(group) == MODELS_PER_PASS:
+            # More passes may follow, and they should not repeat the shuffle that made the rows.
+            rows = checkpoint(rows)
+        scores = score_with_each(rows, {model.path: model for model in group}, "model_path")
+        summaries.append(checkpoint(summarise(scores)))
     if not summaries:
         return summarise(rows.limit(0).withColumns({"model_path": F.lit(""), "score": F.lit(0.0)}))
     return union_all(summaries)

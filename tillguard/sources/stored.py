@@ -151,8 +151,13 @@ class KeyedTable(StoredTable):
         self.append(rows, number)
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """One row per key. Of the oldest folder, usually most of the table, only changed keys are merged."""
+        """One row per key."""
         folders = self.folders(as_of)
+        return self._merged(self._read(folders)) if len(folders) > 1 else self._read(folders)
+
+    def read_patched(self) -> DataFrame:
+        """The same rows, for a table whose oldest folder is most of it: of that, only changed keys are merged."""
+        folders = self.folders()
         base = self._read(folders[:1])
         if len(folders) <= 1:
             return base
