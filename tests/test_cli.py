@@ -66,6 +66,12 @@ def test_a_query_is_stored_or_shown(spark, run, awkward_dir, tmp_path):
             run(line)
 
 
+def test_bad_input_ends_a_command_with_its_reason(run, awkward_dir, tmp_path):
+    for store, reason in [(f"{awkward_dir}/saved_models.parquet", "refused: transaction_id"), (tmp_path, "no model")]:
+        with pytest.raises(SystemExit, match=reason):
+            run(f"answer-one --body {{}} --model-store {store}")
+
+
 def test_the_readme_lists_every_command_and_query():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in [*cli.COMMANDS, *all_queries()] if f"`{name}`" not in readme] == []

@@ -33,6 +33,7 @@ def test_no_query_pairs_all_rows_sorts_in_one_task_or_calls_python_per_row(spark
     for plan in plans:
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
         assert not unpartitioned_windows(plan)
+        assert "percentile_approx" not in plan or "Coalesce" in plan
 
 
 def test_an_unpartitioned_window_would_be_noticed(spark):

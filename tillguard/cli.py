@@ -13,11 +13,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.jobs import exchange, ingestion, publishing, scoring, studies, training
+from tillguard.model.training import NoExamplesError
 from tillguard.model.trees import BoostingParams
 from tillguard.queries.catalog import all_queries
 from tillguard.session import build_session, object_store_settings
-from tillguard.sources.registry import ModelStore
+from tillguard.sources.registry import ModelNotFoundError, ModelStore
 from tillguard.sources.stored import StoredTable
+from tillguard.sources.tables import SchemaError
 from tillguard.sources.topics import Topic, open_topic
 from tillguard.streaming import system
 from tillguard.streaming.capacity import measure_capacity
@@ -31,6 +33,9 @@ from tillguard.streaming.scorer import Scorer
 
 _SUMMARY_LINES = 1000
 
+# These say what is wrong with a job's input, so they end a command without a traceback.
+_BAD_INPUT = (SchemaError, ModelNotFoundError, NoExamplesError, scoring.RefusedRequestError)
+
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None, show: int = 0) -> None:
     """Run a named query on a folder of input tables; store its result at ``output`` or print ``show`` rows of it."""
@@ -107,14 +112,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillguard").setLevel(logging.INFO)
     settings = object_store_settings(options.s3_endpoint) if options.s3_endpoint else {}
     spark = build_session(f"tillguard {options.command}", settings | dict(options.conf))
-
-    job = COMMANDS[options.command]
-    outcome = job(spark, **{parameter.name: _argument(spark, options, parameter) for parameter in _parameters(job)})
-    if options.command in STREAMS:
-        query = outcome.catch_up() if options.catch_up else outcome.start(options.interval)
-        query.awaitTermination()
-    elif options.command in SUMMARISING_JOBS:
-        _print(outcome)
+    try:
+        _run(spark, options)
+    except _BAD_INPUT as error:
+        raise SystemExit(f"tillguard {options.command}: {error}") from None
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -135,6 +136,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = COMMANDS[options.command]
+    outcome = job(spark, **{parameter.name: _argument(spark, options, parameter) for parameter in _parameters(job)})
+    if options.command in STREAMS:
+        query = outcome.catch_up() if options.catch_up else outcome.start(options.interval)
+        query.awaitTermination()
+    elif options.command in SUMMARISING_JOBS:
+        _print(outcome)
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

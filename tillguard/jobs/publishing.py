@@ -5,6 +5,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillguard.operators.frames import for_summarising
 from tillguard.operators.wire import transaction_payload
 from tillguard.policy import PEAK_RATE
 from tillguard.scratch import checkpoint
@@ -24,12 +25,9 @@ def replay(
     read from no more files than the batch has rows.
     """
     history = read_transactions(spark, source).select("*", "_metadata.file_path", "_metadata.row_index")
-    places = checkpoint(
-        history.select("file_path", "row_index", F.rand(secrets.randbits(62) if seed is None else seed).alias("draw"))
-        .where(F.col("draw") < REPLAY_FRACTION)
-        .orderBy("draw")
-        .limit(batch_size)
-    )
+    draw = F.rand(secrets.randbits(62) if seed is None else seed).alias("draw")
+    tenth = history.select("file_path", "row_index", draw).where(F.col("draw") < REPLAY_FRACTION)
+    places = checkpoint(for_summarising(tenth).orderBy("draw").limit(batch_size))
     in_drawn_file = F.col("file_path").isin({place.file_path for place in places.collect()})
     drawn = history.where(in_drawn_file).join(F.broadcast(places), ["file_path", "row_index"], "semi")
     batch = checkpoint(drawn.select("transaction_id", transaction_payload()))

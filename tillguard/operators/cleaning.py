@@ -14,7 +14,7 @@ from tillguard.functions.validity import has_known_customer, is_complete, is_fra
 from tillguard.operators.quantiles import QUARTILES, exact_quantiles
 from tillguard.policy import FENCE_WIDTH
 from tillguard.schemas import TRANSACTION_COLUMNS
-from tillguard.scratch import checkpoint
+from tillguard.scratch import staged
 
 RULES = ("repeat", "missing", "outlier", "unknown_customer")
 
@@ -60,7 +60,8 @@ def amount_fence(rows: DataFrame, width: float = FENCE_WIDTH) -> float | None:
 
 def history_fence(transactions: DataFrame, width: float = FENCE_WIDTH) -> float | None:
     """The fence that cleaning the raw ``transactions`` would use."""
-    return amount_fence(checkpoint(distinct_complete(transactions).select("tx_amount")), width)
+    with staged(distinct_complete(transactions).select("tx_amount")) as amounts:
+        return amount_fence(amounts, width)
 
 
 def within_fence(fence: float | None) -> Column:

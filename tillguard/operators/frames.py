@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Enough tasks to keep a large cluster busy, and few enough for one task to merge a sketch from each.
+MOST_SUMMARIES = 8192
+
 
 def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few records, such as a run's summary. Absent fields are null.
@@ -49,6 +52,14 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def for_summarising(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks, without a shuffle, before each sends a sketch or its top rows to a single one.
+
+    With one task per input file, the work of that last task would grow with the data.
+    """
+    return rows.coalesce(MOST_SUMMARIES)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside the block. Lost partitions are recomputed."""

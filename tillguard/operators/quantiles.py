@@ -15,6 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillguard.operators.frames import for_summarising
 from tillguard.operators.ordered import running_sums
 
 QUARTILES = (Fraction(1, 4), Fraction(3, 4))
@@ -36,7 +37,7 @@ def exact_quantiles(
     """
     value = F.col(column)
     ends = [min(max(share + side * _BRACKET, 0.0), 1.0) for share in shares for side in (-1, 1)]
-    size, edges = rows.agg(F.count(value), F.percentile_approx(value, ends, _SKETCH_ACCURACY)).first()
+    size, edges = for_summarising(rows).agg(F.count(value), F.percentile_approx(value, ends, _SKETCH_ACCURACY)).first()
     if not size:
         return None
     ranks = [math.ceil(share * size) for share in shares]

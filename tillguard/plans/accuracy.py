@@ -7,6 +7,7 @@ from tillguard.functions import utc
 from tillguard.functions.measures import confusion_counts, precision, ratio, recall
 from tillguard.functions.validity import is_fraud
 from tillguard.operators import ranking
+from tillguard.operators.frames import for_summarising
 from tillguard.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from tillguard.operators.quantiles import with_cuts_below
 from tillguard.operators.ranking import judged_scores, score_counts
@@ -51,7 +52,7 @@ def binned_auc(past_scores: DataFrame, bins: int = 1000) -> DataFrame:
     """Each model's AUC through at most ``bins`` bins of about equal size; off by about ``1 / bins`` at most."""
     scores = checkpoint(judged_scores(past_scores).drop("transaction_id"))
     shares = F.expr(f"array({', '.join(f'{step / bins}D' for step in range(1, bins))})")
-    edges = scores.groupBy("run_id").agg(F.percentile_approx("score", shares, 10 * bins).alias("cuts"))
+    edges = for_summarising(scores).groupBy("run_id").agg(F.percentile_approx("score", shares, 10 * bins).alias("cuts"))
     # A score that fills several quantiles gets a bin to itself, or it would tie with all the scores just below it.
     frequent = F.get("cuts", F.col("below") + 1).eqNullSafe(F.col("score"))
     with_edges = scores.join(broadcast_if_small(edges, BROADCAST_ROWS // bins), "run_id")

@@ -17,7 +17,8 @@ from tillguard.operators.frames import from_values, stacked
 from tillguard.operators.quantiles import exact_quantiles
 from tillguard.operators.ranking import roc_auc, score_counts
 from tillguard.policy import SEED
-from tillguard.scratch import checkpoint
+from tillguard.scratch import staged
+from tillguard.session import side_by_side
 
 SCALED_COLUMNS = (
     "scaled_amount",
@@ -120,16 +121,12 @@ def feature_drift(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     Half a row is added to every bin, so that empty bins give a finite index.
     """
     watched = ["tx_amount", "terminal_id", utc.hour("tx_datetime").alias("hour")]
-    past = checkpoint(distinct_scorable(history).select(*watched))
-    cuts = {name: exact_quantiles(past, name, DECILES) or [] for name in ("tx_amount", "terminal_id")}
-    cuts["hour"] = range(23)
-
-    def bin_counts(name: str) -> Column:
-        up_to = [F.lit(0), *(F.count_if(F.col(name) <= cut) for cut in cuts[name]), F.count("*")]
-        return F.array(*(upper - lower for lower, upper in pairwise(up_to))).alias(name)
-
-    histograms = [F.count("*").alias("n_rows"), *map(bin_counts, cuts)]
-    expected = past.agg(*histograms).first()
+    measured = ("tx_amount", "terminal_id")
+    with staged(distinct_scorable(history).select(*watched)) as past:
+        deciles = side_by_side(history.sparkSession, lambda name: exact_quantiles(past, name, DECILES) or [], measured)
+        cuts = {**dict(zip(measured, deciles)), "hour": range(23)}
+        histograms = [F.count("*").alias("n_rows"), *(_bin_counts(name, cuts[name]) for name in cuts)]
+        expected = past.agg(*histograms).first()
     indexes = {name: _stability_index(F.col(name), F.lit(expected[name])) for name in cuts}
     return (
         distinct_scorable(deliveries)
@@ -142,6 +139,12 @@ def feature_drift(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _bin_counts(name: str, cuts: Sequence[float]) -> Column:
+    """An aggregate array of the rows per bin, a value's bin being the number of cuts below it."""
+    up_to = [F.lit(0), *(F.count_if(F.col(name) <= cut) for cut in cuts), F.count("*")]
+    return F.array(*(upper - lower for lower, upper in pairwise(up_to))).alias(name)
+
+
 def _stability_index(observed: Column, expected: Column) -> Column:
     """From two arrays of bin counts."""
 

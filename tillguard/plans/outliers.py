@@ -10,7 +10,7 @@ from tillguard.functions import utc
 from tillguard.functions.measures import positive_amount, ratio, total
 from tillguard.functions.validity import is_fraud
 from tillguard.operators.cleaning import distinct_complete, upper_fence
-from tillguard.operators.frames import from_records, stacked
+from tillguard.operators.frames import for_summarising, from_records, stacked
 from tillguard.operators.joins import broadcast_if_small
 from tillguard.operators.ordered import running_sums
 from tillguard.operators.quantiles import QUARTILES, exact_quantiles
@@ -80,7 +80,8 @@ def estimated_fences(transactions: DataFrame, width: float = FENCE_WIDTH) -> Dat
     by_period = amounts.select(periods.alias("period"), "tx_amount")
     quartiles = F.percentile_approx("tx_amount", [0.25, 0.75])
     fences = (
-        by_period.groupBy("period")
+        for_summarising(by_period)
+        .groupBy("period")
         .agg(F.count("*").alias("n_rows"), quartiles[0].alias("q1"), quartiles[1].alias("q3"))
         .withColumn("fence", upper_fence(F.col("q1"), F.col("q3"), width))
     )

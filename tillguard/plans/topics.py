@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.functions import utc
-from tillguard.operators.frames import stacked, union_all
+from tillguard.operators.frames import for_summarising, stacked, union_all
 from tillguard.operators.ordered import running_sums
 from tillguard.operators.wire import readable_results, scorable_transactions
 
@@ -113,7 +113,7 @@ def daily_latency(messages: DataFrame, results: DataFrame) -> DataFrame:
     latency = utc.micros_between("first_message_at", "first_result_at") / 1000
     percentiles = F.percentile_approx(latency, [0.5, 0.95, 0.99])
     return (
-        exchanges(messages, results)
+        for_summarising(exchanges(messages, results))
         .where(latency.isNotNull())
         .groupBy(utc.date("first_message_at").alias("msg_date"))
         .agg(

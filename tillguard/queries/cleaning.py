@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillguard.jobs import ingestion
+from tillguard.operators.frames import for_summarising
 from tillguard.operators.versions import best_versions
 from tillguard.plans import outliers, quality
 from tillguard.scratch import new_workspace
@@ -32,7 +33,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current transactions from the history, then upsert the deliveries over three runs."""
     data, target = DataFolder(spark, data_dir), new_workspace(spark, "current")
-    (thirds,) = data.read("tx_batches").agg(F.percentile_approx(F.unix_seconds("batch_time"), [1 / 3, 2 / 3])).first()
+    deliveries = for_summarising(data.read("tx_batches"))
+    (thirds,) = deliveries.agg(F.percentile_approx(F.unix_seconds("batch_time"), [1 / 3, 2 / 3])).first()
     locations = data.path("transactions"), data.path("tx_batches"), target
     for second in thirds or []:
         ingestion.merge_deliveries(spark, *locations, until=datetime.fromtimestamp(second, UTC))
