@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.llm.cluster import lookup, ship_package
+from tillguard.llm.texts import portions
 from tillguard.operators.frames import union_all
 from tillguard.scratch import checkpoint
 
@@ -39,11 +40,9 @@ def close_pairs(fingerprints: DataFrame, budget: int, most_leaves: int = MOST_LE
 
     def join_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tries = batch["leaves"]
-            firsts = np.flatnonzero(np.diff(tries.offsets.to_numpy()[:-1] // _FRONTIER, prepend=-1))
-            for first, end in zip(firsts, [*firsts[1:], len(tries)]):
-                forest = tries[first:end]
-                for a, b in trie_self_join(forest.flatten().to_numpy(), forest.value_lengths().to_numpy(), budget):
+            tries, sizes = batch["leaves"], batch["leaves"].value_lengths().to_numpy()
+            for forest in portions(sizes, _FRONTIER):
+                for a, b in trie_self_join(tries[forest].flatten().to_numpy(), sizes[forest], budget):
                     yield pa.record_batch({"a": a, "b": b})
 
     dealt = _dealt_into_subtries(fingerprints.select("fingerprint"), budget, most_leaves)

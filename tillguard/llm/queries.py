@@ -2,15 +2,28 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillguard.llm import search, sharding, simhash
 from tillguard.llm.cluster import lookup
+from tillguard.llm.domains import DomainClassifier
 from tillguard.llm.exact_dedup import ExactDeduplicator
+from tillguard.llm.language_model import LanguageModel
+from tillguard.llm.mixing import Mixture, fit_mixture, tempered
+from tillguard.llm.pieces import PieceTokenizer
+from tillguard.llm.quality import QualityClassifier
+from tillguard.llm.toxicity import ToxicityClassifier
 from tillguard.scratch import new_workspace
 
 SHARD_BYTES = 16 * 2**20
+# Languages and sources are weighted by this power of their tokens, which lifts the small ones and reins in the large.
+MIXING_POWER = 0.5
+
+# The number of folds, and the one that is held out.
+QUALITY_FOLD = (3, 1)
+LANGUAGE_MODEL_FOLD = (5, 1)
+TOXICITY_FOLD = (5, 0)
 
 QUANTISATION_STEPS = 256
 QUERY_EVERY = 50
@@ -54,6 +67,23 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that a model must not learn from. Without an id it is in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> ToxicityClassifier:
+    labels = read(spark, data_dir, "labels").where(~held_out(*TOXICITY_FOLD))
+    return ToxicityClassifier.fit(read(spark, data_dir, "documents"), labels)
+
+
+def balanced_mixture(spark: SparkSession, data_dir: str, documents: DataFrame) -> Mixture:
+    """A mixture of ``documents`` with as many tokens as they have. Its domains are the languages of their texts."""
+    labelled = read(spark, data_dir, "documents")
+    languages = DomainClassifier.fit(labelled, labelled, "lang")
+    return fit_mixture(documents, languages, tempered(MIXING_POWER), tempered(MIXING_POWER))
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one of its exact copies that stays, their number and the digest of their text."""
     deduplicator = ExactDeduplicator(spark, table_path(data_dir, "documents"), new_workspace(spark, "exact-dedup"))
@@ -87,3 +117,57 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     vectors = read(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", quantised).alias("embedding"))
     return search.top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    documents, is_held_out = read(spark, data_dir, "documents"), held_out(*QUALITY_FOLD)
+    classifier = QualityClassifier.fit(documents, read(spark, data_dir, "labels").where(~is_held_out))
+    return _predictions(documents, is_held_out, classifier.score("text"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    score = toxicity_classifier(spark, data_dir).score("text")
+    return _predictions(read(spark, data_dir, "documents"), held_out(*TOXICITY_FOLD), score)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of the corpus, and under its word counts alone."""
+    documents, is_held_out = read(spark, data_dir, "documents"), held_out(*LANGUAGE_MODEL_FOLD)
+    model = LanguageModel.fit(documents.where(~is_held_out))
+    train_tokens = F.lit(model.n_training_tokens).cast("long").alias("train_tokens")
+    columns = "doc_id", is_held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return model.score(documents).select(*columns)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, the digest of what they decode to, and whether that is its text."""
+    tokenizer = PieceTokenizer.load(spark)
+    documents = read(spark, data_dir, "documents").select("doc_id", "text", F.sha2("text", 256).alias("text_sha256"))
+    decoded = tokenizer.encode(documents).withColumn("decoded_sha256", F.sha2(tokenizer.decode("token_ids"), 256))
+    round_trip = F.col("decoded_sha256").eqNullSafe(F.col("text_sha256")).alias("round_trip")
+    n_tokens = F.array_size("token_ids").cast("long").alias("n_tokens")
+    return decoded.select("doc_id", n_tokens, "token_ids", "decoded_sha256", round_trip)
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language posteriors, its rate and its copies in the mixture, and the token targets that hold."""
+    mixture = balanced_mixture(spark, data_dir, read(spark, data_dir, "documents"))
+    domains, domain_targets = (F.lit(list(part)) for part in zip(*mixture.domains.target.items()))
+    source_targets = F.lit(list(mixture.sources.target.values())).cast("array<double>")
+    return mixture.plan.select(
+        "doc_id",
+        "source",
+        "n_tokens",
+        F.map_from_arrays(domains, "posterior").alias("posterior"),
+        "rate",
+        "copies",
+        F.map_from_arrays(domains, domain_targets).alias("domain_target_tokens"),
+        source_targets[F.col("source_number")].alias("source_target_tokens"),
+    )
+
+
+def _predictions(documents: DataFrame, is_held_out: Column, score: Column) -> DataFrame:
+    scored = documents.select("doc_id", is_held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -46,6 +46,16 @@ def positions_within(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def portions(sizes: np.ndarray, aim: int) -> list[slice]:
+    """Consecutive items in groups whose sizes add up to about ``aim``; only a group's last item takes it beyond."""
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // aim, prepend=-1)).tolist()
+    return [slice(first, end) for first, end in zip(firsts, [*firsts[1:], len(sizes)])]
+
+
+def text_portions(texts: pa.Array, aim: int) -> list[slice]:
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1, aim)
+
+
 @dataclass(frozen=True)
 class Spans:
     """Stretches of a block, such as words or lines, in order; ``counts`` says how many each text has."""
@@ -109,10 +119,8 @@ class TextBlock:
 
 def text_blocks(texts: pa.Array) -> Iterator[TextBlock]:
     """``texts`` in order, as blocks of about ``BLOCK_BYTES``. No text is cut, and null counts as empty."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
-    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // BLOCK_BYTES, prepend=-1))
-    for first, end in zip(firsts, [*firsts[1:], len(texts)]):
-        yield TextBlock.of([text or b"" for text in texts[first:end].cast(pa.large_binary()).to_pylist()])
+    for portion in text_portions(texts, BLOCK_BYTES):
+        yield TextBlock.of([text or b"" for text in texts[portion].cast(pa.large_binary()).to_pylist()])
 
 
 def per_text(measure: Callable[[TextBlock], pa.Array], result_type: str, text: Column | str) -> Column:
