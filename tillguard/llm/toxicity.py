@@ -35,8 +35,8 @@ from tillguard.scratch import checkpoint
 
 _WORD_BYTES = byte_set((string.ascii_lowercase + string.digits).encode() + bytes(range(0x80, 0x100)))
 _STEM_BYTES = 4
-# The G statistic that chance exceeds for one feature in a thousand.
-_LEAST_EVIDENCE = 10.83
+# The G statistic that chance exceeds for one feature in twenty.
+_LEAST_EVIDENCE = 3.84
 # The features are chosen from so many times as many of those that toxic documents have most often.
 _CANDIDATES_PER_FEATURE = 32
 _EXAMPLES = "indices array<int>, amounts array<double>, label double, weight double"
