@@ -102,6 +102,8 @@ def _dealt_into_subtries(fingerprints: DataFrame, budget: int, most_leaves: int)
         width = min(free_bits if settled else needed, free_bits // (budget + 1))
         free_bits -= width
         dealt = crowded.select("fingerprint", F.explode(_with_more_bits(F.col("fixed"), budget, width)).alias("fixed"))
+        # Two groups fixed in either order make the same subtrie, which must hold a fingerprint once.
+        dealt = dealt.distinct() if settled else dealt
         dealt = dealt.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("fixed")))
         oversized = checkpoint(dealt.groupBy("fixed", "value").count().where(F.col("count") > most_leaves))
         largest = oversized.agg(F.max("count")).first()[0]
