@@ -93,16 +93,24 @@ def _cells(bins: list[np.ndarray], term: tuple[int, ...], shape: tuple[int, ...]
 
 
 def _shallow_tree(slope: np.ndarray, curvature: np.ndarray, penalty: float, depth: int) -> np.ndarray:
-    """The leaf value for every cell of a histogram, under the greedy tree of Newton steps."""
+    """The leaf value for every cell of a histogram, under a tree of Newton steps."""
     total_slope, total_curvature = slope.sum(), curvature.sum()
     best_gain, best_cut = total_slope**2 / (total_curvature + penalty), None
     for axis in range(slope.ndim if depth else 0):
-        others = tuple(other for other in range(slope.ndim) if other != axis)
-        left, weight = np.cumsum(slope.sum(others))[:-1], np.cumsum(curvature.sum(others))[:-1]
-        gains = left**2 / (weight + penalty) + (total_slope - left) ** 2 / (total_curvature - weight + penalty)
+        sums = np.stack([slope, curvature]).swapaxes(1, axis + 1).reshape(2, slope.shape[axis], -1)
+        # No single cut shows a pure interaction, so a pair's first cut is judged with the best second ones.
+        gains = _cut_gains(sums if depth > 1 else sums.sum(axis=2, keepdims=True), penalty)
         if len(gains) and gains.max() > best_gain:
             best_gain, best_cut = gains.max(), ([gains.argmax() + 1], axis)
     if best_cut is None:
         return np.full(slope.shape, total_slope / (total_curvature + penalty))
     sides = zip(np.split(slope, *best_cut), np.split(curvature, *best_cut))
     return np.concatenate([_shallow_tree(*side, penalty, depth - 1) for side in sides], axis=best_cut[1])
+
+
+def _cut_gains(sums: np.ndarray, penalty: float) -> np.ndarray:
+    """What each cut between rows gains if both sides may be cut between columns. ``sums`` is slope and curvature."""
+    corners = sums.cumsum(axis=1).cumsum(axis=2)
+    sides = np.stack([corners[:, :-1], corners[:, -1:] - corners[:, :-1]], axis=1)
+    leaves = sides, sides[..., -1:] - sides
+    return sum(slope**2 / (curvature + penalty) for slope, curvature in leaves).max(axis=2).sum(axis=0)
