@@ -63,7 +63,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert gone["toxicity"] == set(range(400, 440))
     assert gone["exact_dedup"] == {0, 3, 100}
     assert gone["simhash_near_dedup"] == {2, 12, 501}
-    assert gone["mixing"] and not gone["sentencepiece"]
+    assert docs.where("lang = 'south'").count() > 2 * langs.count("south") and not gone["sentencepiece"]
     decoded = docs.select("doc_id", PieceTokenizer.load(spark).decode("token_ids")).collect()
     assert len(decoded) == before.count() and all(texts[doc_id] == text for doc_id, text in decoded)
 
