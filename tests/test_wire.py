@@ -5,6 +5,7 @@ import math
 import random
 import re
 from datetime import UTC, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -36,7 +37,17 @@ TIMES = [
     '" 2024-06-01 13:00:00"',
     '"2024-06-01 13:00:00\\n"',
 ]
-VALUES = NUMBERS + LIMITS + STRINGS + OTHERS + TIMES
+# Numbers that a double would change, and the id that each is.
+EXACT = {
+    "9007199254740993.0": 9007199254740993,
+    "5000000000.0000001": None,
+    "1e-400": None,
+    "-9223372036854775809.0": None,
+    "9223372036854775807.0": 2**63 - 1,
+    "-0.00120E4": -12,
+    "0.0e-999": 0,
+}
+VALUES = NUMBERS + list(EXACT) + LIMITS + STRINGS + OTHERS + TIMES
 SPLINTERS = [b"", b" ", b"\n", b",", b'"', b"\\", b"}", b"]", b"{}", b"\x00", b"\xff", b"\xef\xbb\xbf", b"x"]
 ENDINGS = [b',{"end":""}]}', b'],"x":[1', b',{"tx_amount":1}', b'],"items":[{}']
 WHOLE = [None, b"", b" ", b"null", b"17", b'"text"', b"[]", b"[{}]", b"{}", b" {} \r\n", b"{},{}", b"{}]}"]
@@ -72,7 +83,8 @@ def load_object(payload: bytes | str | None) -> dict | None:
         raise ValueError(constant)
 
     try:
-        value = json.loads(payload.decode() if isinstance(payload, bytes) else payload, parse_constant=refuse)
+        text = payload.decode() if isinstance(payload, bytes) else payload
+        value = json.loads(text, parse_constant=refuse, parse_float=Decimal)
     except (TypeError, ValueError):
         return None
     return value if isinstance(value, dict) else None
@@ -89,10 +101,10 @@ def read_value(value, kind: str, lenient: bool = False):
     if kind == "double":
         if lenient and isinstance(value, str) and re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?", value, re.A):
             value = float(value)
-        return float(value) if type(value) in (int, float) and abs(value) < 1.8e308 and abs(value) < 2**1024 else None
+        return float(value) if type(value) in (int, float, Decimal) and math.isfinite(Decimal(value)) else None
     if lenient and isinstance(value, str) and re.fullmatch(r"[+-]?[0-9]+", value):
         value = int(value)
-    if lenient and isinstance(value, float) and value.is_integer():
+    if lenient and isinstance(value, Decimal) and math.isfinite(value) and value == value.to_integral_value():
         value = int(value)
     limit = 2**63 if kind == "bigint" else 2**31
     return value if type(value) is int and -limit <= value < limit else None
@@ -125,6 +137,11 @@ def test_requests_accept_numbers_as_strings(spark, requests):
     assert records(wire.validate_requests(from_records(spark, requests, "request_id long, body string"))) == expected
 
 
+def test_request_ids_are_read_to_the_last_digit(spark):
+    bodies = from_values(spark, "body string", (f'{{"note": ": 1.5", "transaction_id": {text}}}' for text in EXACT))
+    assert [row.transaction_id for row in wire.validate_requests(bodies).collect()] == list(EXACT.values())
+
+
 def test_every_error_of_a_request_is_listed(spark, requests):
     expected = []
     for request in requests:
@@ -199,4 +216,5 @@ def test_long_unknown_fields_are_read_to_their_end(spark):
 def test_filters_do_not_parse_a_payload_again(spark, tiny_dir):
     scorable = wire.scorable_transactions(spark.read.parquet(f"{tiny_dir}/tx_messages.parquet")).where("tx_fraud = 1")
     plan = plan_of(scorable, "optimizedPlan")
-    assert (plan.count("from_json("), plan.count("regexp_replace(")) == (1, 1)
+    # One replacement tries the usual layout, and one shields decimal numbers from the parser.
+    assert (plan.count("from_json("), plan.count("regexp_replace(")) == (1, 2)

@@ -21,6 +21,9 @@ _MARK = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_FLOAT = rf"(?=-?\d++[.eE]){_NUMBER}"
+# From the end of the last match, over whole strings, to the next member whose number has a point or an exponent.
+_NEXT_FLOAT = rf'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{_FLOAT}))*+:\s*+)({_FLOAT})'
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _TIME = rf"(?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE})?"
 
@@ -36,6 +39,8 @@ def object_tokens(text: Column, names: Sequence[str], arrange: Callable[..., Col
     member is absent or JSON null; of a repeated name the last counts.
     """
     marked = F.replace(F.try_validate_utf8(text.cast("string")), F.lit('"'), F.lit('"' + _MARK))
+    # The parser would round such numbers to doubles. In quotes without a mark they keep every digit.
+    marked = F.regexp_replace(marked, _NEXT_FLOAT, '$1"$2"')
     # No input can imitate the unmarked name "end", so it comes second exactly if the text was one value and no more.
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
     schema = record(items=ArrayType(record(*_token_schema(names), end=StringType())), error=StringType())
@@ -80,10 +85,8 @@ def as_number(token: Column) -> Column:
 
 def as_lenient_integer(token: Column, kind: DataType) -> Column:
     """A JSON number with a whole value or a string of digits with optional sign, if it fits ``kind``."""
-    number = token.try_cast("double")
-    # At 2^63 itself the cast would round down instead of failing.
-    whole = ~token.startswith(_MARK) & (number % 1 == 0) & (number < 2.0**63)
-    return F.when(token.rlike(rf"\A{_MARK}?[+-]?\d+\z"), token.try_cast(kind)).when(whole, number.try_cast(kind))
+    digits = F.when(token.rlike(rf"\A{_MARK}?[+-]?\d+\z"), token)
+    return digits.when(token.rlike(rf"\A{_NUMBER}\z"), _written_out(token)).try_cast(kind)
 
 
 def as_lenient_number(token: Column) -> Column:
@@ -116,3 +119,13 @@ def _unless_string(token: Column) -> Column:
 
 def _finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
+
+
+def _written_out(number: Column) -> Column:
+    """A JSON number's text without point and exponent; null if it has a fraction or more zeros than any long."""
+    mantissa = F.substring_index(F.lower(number), "e", 1)
+    exponent = F.coalesce(F.substr(number, F.length(mantissa) + 2).try_cast("double"), F.lit(0))
+    significant = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    zeros = F.length(F.substring_index(mantissa, ".", 1)) + exponent - F.length(significant)
+    padding = F.repeat(F.lit("0"), F.when(zeros.between(0, 19), zeros).cast("int"))
+    return F.when(significant.isin("", "-"), "0").otherwise(F.concat(significant, padding))
