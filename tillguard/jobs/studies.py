@@ -1,7 +1,6 @@
 """Experiments that fit several models to answer a question about training. Each tests on later rows than it fits.
 
-Where the variants share their training period, they are fitted and judged on one set of counts per cell,
-so a further variant costs no further pass over the history.
+Every variant takes its scaler and split points from its own training rows, as a fit on them alone would.
 """
 
 from collections.abc import Sequence
@@ -41,10 +40,11 @@ def outlier_rule_effect(
     later = F.col("tx_datetime") >= test_start
     with stored_examples(spark, data) as examples:
         ordinary = within_fence(amount_fence(examples.where(~later)))
-        everything = TrainingSet.of(examples.withColumn("ordinary", ordinary), held_out=later, tags=["ordinary"])
+        rows = {"kept": examples, "removed": examples.where(later | ordinary)}
+        variants = dict(zip(rows, side_by_side(spark, lambda own: TrainingSet.of(own, held_out=later), rows.values())))
 
     def study(variant: str) -> dict[str, Any]:
-        training = everything if variant == "kept" else everything.narrowed(F.col("ordinary"))
+        training = variants[variant]
         model, declined = training.fit(params), F.col("prediction") == 1
         outcome = with_decision(training.held_out(), model).agg(
             ratio(total("fraud", declined), F.sum("fraud")).alias("recall"),
@@ -59,7 +59,7 @@ def outlier_rule_effect(
             **outcome.first().asDict(),
         }
 
-    lines = side_by_side(spark, study, ["kept", "removed"])
+    lines = side_by_side(spark, study, variants)
     sizes = "n_train long, n_train_fraud long, n_test long"
     return from_records(spark, lines, f"variant string, {sizes}, roc_auc double, recall double, missed_amount double")
 
@@ -95,15 +95,14 @@ def learning_curve(
     shares: Sequence[float] = LEARNING_SHARES,
 ) -> DataFrame:
     """Train on growing random shares of the earlier rows, each containing the smaller ones; give train and test AUC."""
-    draw = uniform("row_key", "learning_curve")
-    smallest_share = F.coalesce(*(F.when(draw < share, share) for share in sorted(shares)))
+    draw, later = uniform("row_key", "learning_curve"), F.col("tx_datetime") >= test_start
     with stored_examples(spark, data) as examples:
-        tagged = examples.withColumn("smallest_share", smallest_share)
-        pool = TrainingSet.of(tagged, held_out=F.col("tx_datetime") >= test_start, tags=["smallest_share"])
+        n_pool, rows = examples.where(~later).count(), [examples.where(later | (draw < share)) for share in shares]
+        samples = dict(zip(shares, side_by_side(spark, lambda own: TrainingSet.of(own, held_out=later), rows)))
 
     def study(share: float) -> dict[str, Any]:
-        sample = pool.narrowed(F.col("smallest_share") <= share)
-        line = {"share": share, "n_pool": pool.n_rows, "n_train": sample.n_rows, "n_test": pool.n_held_out}
+        sample = samples[share]
+        line = {"share": share, "n_pool": n_pool, "n_train": sample.n_rows, "n_test": sample.n_held_out}
         if sample.has_both_classes:
             model = sample.fit(params)
             line |= {"train_auc": pooled_auc(sample.learnt(), model), "test_auc": pooled_auc(sample.held_out(), model)}
