@@ -46,8 +46,8 @@ def test_options_are_read_as_the_types_of_the_parameters():
 
 def test_clean_fit_replay_and_score(spark, run, learnable_history, tmp_path):
     assert run(f"prepare --source {learnable_history} --target {tmp_path}/prepared") == ""
-    (folder,) = run(f"folders --table {tmp_path}/prepared").split()
-    assert spark.read.parquet(folder).count() == StoredTable(spark, f"{tmp_path}/prepared").read().count() > 0
+    run(f"compact --table {tmp_path}/prepared --target {tmp_path}/copy")
+    assert spark.read.parquet(f"{tmp_path}/prepared").count() == spark.read.parquet(f"{tmp_path}/copy").count() > 0
 
     store = f"--model-store {tmp_path}/models"
     assert "models/" in run(f"fit --data {tmp_path}/prepared {store} --run-log {tmp_path}/runs --params 2,2,1")

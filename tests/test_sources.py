@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, at, payment, records, write_parquet
 from tillguard import scratch
 from tillguard.model.trees import UNTUNED, FraudModel, Node, Tree
 from tillguard.operators.frames import from_records, from_values
+from tillguard.operators.joins import prune
 from tillguard.operators.versions import sum_per_key
 from tillguard.schemas import MESSAGES, MODELS, TRANSACTIONS
 from tillguard.session import object_store_settings, scheduler_pool, side_by_side
@@ -64,79 +65,72 @@ class TestDeclaredSchema:
             conform(loose, TRANSACTIONS).collect()
 
 
+def plain_numbers(table) -> list[int]:
+    return sorted(row.n for row in table.spark.read.parquet(table.location).collect())
+
+
 class TestStoredTable:
-    def test_a_replacement_leaves_running_readers_alone(self, spark, tmp_path):
+    def test_any_reader_sees_only_the_last_replacement(self, spark, tmp_path):
         table = StoredTable(spark, str(tmp_path))
-        table.replace(numbers(spark, 1, 2))
-        reader = table.read()
-        table.replace(numbers(spark, 3))
-        assert stored_numbers(table) == [3]
-        assert reader.count() == 2
-        assert records(read_table(spark, str(tmp_path), reader.schema)) == [{"n": 3}]
-
-    def test_an_unfinished_write_is_never_read(self, spark, tmp_path):
-        table = StoredTable(spark, str(tmp_path), "n long")
-        assert not table.exists() and stored_numbers(table) == []
-        table.append(numbers(spark, 1))
-        table.append(numbers(spark, 2))
-        # As if the writer had stopped with its files in place but before its success marker.
-        abandoned = table.folders()[-1]
-        Path(abandoned, "_SUCCESS").unlink()
-        assert stored_numbers(table) == [1]
-        table.append(numbers(spark, 2))
-        table.append(numbers(spark, 3))
-        assert stored_numbers(table) == [1, 2, 3]
-        assert table.superseded() == [abandoned]
+        for values in ([1, 2], [3], [], [4]):
+            table.replace(numbers(spark, *values))
+            assert stored_numbers(table) == plain_numbers(table) == values
+            assert len(list(tmp_path.rglob("*.parquet"))) == 1
+        assert records(read_table(spark, str(tmp_path), table.schema)) == [{"n": 4}]
 
     def test_a_failing_write_changes_nothing(self, spark, tmp_path):
-        table = StoredTable(spark, str(tmp_path))
-        table.replace(numbers(spark, 1))
-        with pytest.raises(PySparkException):
-            table.replace(spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost"))))
-        assert stored_numbers(table) == [1]
-
-    def test_numbered_additions_count_once_and_are_combined(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(stored, "COMBINE_EVERY", 3)
         table = StoredTable(spark, str(tmp_path), "n long")
-        for number in [*range(11), 9, 10]:
+        failing = spark.range(8).selectExpr("if(id < 7, id, raise_error('lost')) AS n")
+        with pytest.raises(Exception, match="lost"):
+            table.replace(failing)
+        assert not table.exists() and stored_numbers(table) == []
+        table.replace(numbers(spark, 1))
+        with pytest.raises(Exception, match="lost"):
+            table.replace(failing)
+        assert stored_numbers(table) == plain_numbers(table) == [1]
+
+    def test_numbered_additions_count_once_and_rewrite_no_others(self, spark, tmp_path):
+        table, copy = (StoredTable(spark, str(tmp_path / name), "n long") for name in ("table", "copy"))
+        for number in range(18):
+            before = set(table.read().inputFiles())
             table.append(numbers(spark, number), number)
-        assert stored_numbers(table) == list(range(11))
-        assert len(table.folders()) == 3
+            assert len(before ^ set(table.read().inputFiles())) == 1
+        table.append(numbers(spark, 17), 17)
+        assert stored_numbers(table) == plain_numbers(table) == list(range(18))
         assert stored_numbers(table, as_of=7) == list(range(8))
-        assert not set(table.superseded()) & {*table.folders(), *table.folders(as_of=9)}
-        assert [int(Path(folder).name) for folder in table.superseded()] == list(range(1, 9))
 
-        table.compact()
-        assert len(table.folders()) == 1
-        for number in (11, 12):
-            table.append(numbers(spark, number), number)
-        assert stored_numbers(table) == list(range(13))
+        stored.compact(spark, table.location, copy.location)
+        copy.append(numbers(spark, 18), 18)
+        assert stored_numbers(copy) == list(range(19)) and list(filter(copy.has, range(19))) == [17, 18]
 
-    def test_upserts_merge_by_key(self, spark, tmp_path):
-        table = KeyedTable(spark, str(tmp_path), "key long, n long", ["key"], sum_per_key)
+    def test_upserts_merge_by_key_and_a_lookup_opens_only_its_buckets(self, spark, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), "key long, n long", ["key"], sum_per_key, F.expr("key div 2"))
         for number, keys in enumerate([[1, 1, 2, 3], [1, 4], [1, 4, 4]]):
             table.upsert(from_records(spark, [{"key": key, "n": 1} for key in keys], table.schema), number)
-        expected = {1: 4, 2: 1, 3: 1, 4: 3}
-        assert sorted(table.read().collect()) == sorted(table.read_patched().collect()) == list(expected.items())
+        assert dict(table.read().collect()) == {1: 4, 2: 1, 3: 1, 4: 3}
         wanted = from_values(spark, "key long", [1, 4, 9])
         assert [dict(table.lookup(wanted, as_of).collect()) for as_of in (-1, 0, 1)] == [{}, {1: 2}, {1: 3, 4: 1}]
-        table.compact()
-        assert sorted(table.read().collect()) == sorted(table.read_patched().collect()) == list(expected.items())
-
+        assert {Path(name).parents[1].name for name in table.lookup(wanted, 2).inputFiles()} == {"bucket=0", "bucket=2"}
 
-def test_checking_a_row_reads_one_bucket_of_the_history(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(known, "ROWS_PER_BUCKET", 50)
-    rows = [payment(7, tx_amount=float(amount)) for amount in range(1000)] + [payment(7)] * 500
-    history = known.KnownRows(spark, str(tmp_path))
-    history.take_from(from_records(spark, rows, TRANSACTIONS))
-    assert (history.rows.count(), len(history.rows.inputFiles())) == (1000, 32)
 
-    def near(row: dict) -> list[dict]:
-        return records(history.near(from_records(spark, [row], TRANSACTIONS)))
+def test_a_burst_of_replays_reads_a_small_part_of_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "ROWS_PER_BUCKET", 100_000)
+    rows = spark.range(1_000_000).withColumns({name: F.lit(value) for name, value in payment().items()})
+    rows, history = rows.withColumn("transaction_id", F.col("id")).drop("id"), known.KnownRows(spark, str(tmp_path))
+    # Pages shrink with the history.
+    spark.conf.set("parquet.page.row.count.limit", "100")
+    try:
+        history.take_from(rows)
+    finally:
+        spark.conf.unset("parquet.page.row.count.limit")
 
-    for row in (rows[3], payment(7, tx_amount=-0.0)):
-        assert row in (bucket := near(row)) and len(bucket) < 60
-    assert near(payment(7, tx_datetime=at("2024-07-01 00:00"))) == []
+    burst = from_records(spark, [payment(number) for number in range(7, 1_000_000, 2500)], TRANSACTIONS)
+    matches = prune(history.near(burst), burst.select("transaction_id", "tx_datetime"))
+    assert len(matches.collect()) == 400
+    scan = matches._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert 400 <= scan.metrics().apply("numOutputRows").value() <= 100_000
+    assert history.near(burst.limit(1)).count() < 110_000
+    assert not history.near(burst.withColumn("tx_datetime", F.lit(at("2024-07-01 00:00")))).inputFiles()
 
 
 class TestSharedFolder:
@@ -163,18 +157,18 @@ class TestTopics:
 
     def test_addresses(self):
         assert open_topic("s3a://bucket/topic") == FolderTopic("s3a://bucket/topic")
-        topic = open_topic("kafka://a:9092,b:9092/payments?failOnDataLoss=true&kafka.security.protocol=SSL")
+        topic = open_topic("kafka://a:9092,b:9092/payments?failOnDataLoss=false&kafka.security.protocol=SSL")
         assert topic.sink_options() == {
             "kafka.bootstrap.servers": "a:9092,b:9092",
             "topic": "payments",
             "kafka.security.protocol": "SSL",
         }
-        assert topic.source_options()["failOnDataLoss"] == "true"
+        assert topic.source_options()["failOnDataLoss"] == "false"
         assert KafkaTopic("a:9092", "payments").source_options() == {
             "kafka.bootstrap.servers": "a:9092",
             "subscribe": "payments",
             "startingOffsets": "earliest",
-            "failOnDataLoss": "false",
+            "failOnDataLoss": "true",
             "maxOffsetsPerTrigger": "100000000",
             "maxRecordsPerPartition": "500000",
         }

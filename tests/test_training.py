@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tests import learnable
 from tests.learnable import TEST_START, VALIDATION_START
 from tests.support import at, pairwise_auc, payment, plan_of, records, student_p, walk_trees, write_parquet
-from tillguard.functions.draws import in_test
-from tillguard.jobs import studies, training
-from tillguard.jobs.deployment import Deployment
+from tillguard.functions.draws import in_test, uniform
+from tillguard.jobs import exchange, studies, training
+from tillguard.jobs.deployment import Deployment, judge
 from tillguard.model.scoring import with_decision
 from tillguard.model.training import NoExamplesError, TrainingSet
 from tillguard.model.trees import BoostingParams
@@ -63,6 +63,16 @@ def test_the_refit_saves_and_logs_its_best_point(spark, learnable_history, store
     assert beats_the_amount(auc_of(model, learnable.examples(learnable.history(seed=12))), EXAMPLES)
 
 
+@pytest.mark.parametrize("job", [training.refit, training.retrain])
+def test_a_published_winner_scores_like_its_stored_copy(spark, learnable_history, store, log, tmp_path, job):
+    job(spark, learnable_history, store.location, log.location, grid=[SMALL], pipelines=str(tmp_path / "public"))
+    path = log.table().first().model_path
+    unlabelled, stored = read_transactions(spark, learnable_history).drop("tx_fraud"), store.load(path).to_record()
+    scored = records(exchange.score_with_pipeline(unlabelled, path))
+    assert len(scored) == sum(map(learnable.is_scorable, learnable.history()))
+    assert all(abs(row["fraud_probability"] - walk_trees(stored, row)) < 1e-12 for row in scored)
+
+
 def test_retraining_compares_with_the_champion_and_saves_a_worse_model_too(spark, learnable_history, store, log):
     def retrain(point: BoostingParams):
         return training.retrain(spark, learnable_history, store.location, log.location, "daily", [point]).first()
@@ -153,11 +163,12 @@ def test_removing_outliers_removes_frauds_from_training(spark, learnable_history
     assert removed["missed_amount"] > kept["missed_amount"]
 
     examples = labelled_examples(read_transactions(spark, learnable_history))
-    model = TrainingSet.of(examples.where(F.col("tx_datetime") < VALIDATION_START)).fit(SMALL)
-    stored, frauds = model.to_record(), [row for row in LATER if row["tx_fraud"]]
-    missed = [row["tx_amount"] for row in frauds if walk_trees(stored, row) <= 0.5]
-    expected = auc_of(model, LATER), 1 - len(missed) / len(frauds), sum(amount for amount in missed if amount > 0)
-    assert (kept["roc_auc"], kept["recall"], kept["missed_amount"]) == pytest.approx(expected)
+    earlier, frauds = examples.where(F.col("tx_datetime") < VALIDATION_START), [row for row in LATER if row["tx_fraud"]]
+    for line, own in ((kept, earlier), (removed, earlier.where(F.col("tx_amount") <= fence))):
+        model = TrainingSet.of(own).fit(SMALL)
+        missed = [row["tx_amount"] for row in frauds if walk_trees(model.to_record(), row) <= 0.5]
+        expected = auc_of(model, LATER), 1 - len(missed) / len(frauds), sum(amount for amount in missed if amount > 0)
+        assert (line["roc_auc"], line["recall"], line["missed_amount"]) == pytest.approx(expected)
 
 
 def test_every_group_of_features_that_matters_is_missed(spark, learnable_history):
@@ -179,6 +190,11 @@ def test_the_learning_curve_trains_on_growing_samples(spark, learnable_history):
         assert abs(line["n_train"] - share * size) <= 5 * math.sqrt(size * share * (1 - share))
     assert lines[0]["train_auc"] is lines[0]["test_auc"] is None
     assert all(beats_the_amount(line[name], LATER) for line in lines[1:] for name in ("train_auc", "test_auc"))
+    examples = labelled_examples(read_transactions(spark, learnable_history))
+    pool = examples.where(F.col("tx_datetime") < VALIDATION_START)
+    for line in lines[1:]:
+        alone = TrainingSet.of(pool.where(uniform("row_key", "learning_curve") < line["share"])).fit(SMALL)
+        assert line["test_auc"] == pytest.approx(auc_of(alone, LATER))
 
 
 def test_walking_forward_promotes_only_winners(spark, store, log, tmp_path):
@@ -222,3 +238,19 @@ def test_only_a_clearly_better_model_goes_into_service(spark, learnable_history,
     assert not deployment().challenge(history, [SMALL])
     assert scorer.serving() == strong != store.load()
     assert sorted(scorer.contests.read().select("contest_no", "promoted").collect()) == [(1, True), (2, False)]
+
+
+def test_a_better_ranking_that_can_decline_only_single_frauds_does_not_win(spark):
+    """Below its four surest frauds the challenger scores frauds and good payments alike."""
+    score = "CASE WHEN id < 8 AND id % 2 = 0 THEN 0.99 WHEN id < 400 THEN 0.6 ELSE 0.1 END"
+    payments = spark.range(2000).selectExpr(
+        "id AS transaction_id",
+        "id AS row_key",
+        "timestamp_seconds(id) AS tx_datetime",
+        "30D AS tx_amount",
+        "int(id < 400 AND id % 2 = 0) AS tx_fraud",
+        f"array(struct('challenger' AS run_id, double({score}) AS score), struct('champion' AS run_id, 0D AS score)) AS scores",
+    )
+    verdict = judge(payments)
+    assert verdict.significant and verdict.threshold == 0.99 and not verdict.wins
+    assert verdict.worst_monthly_loss == pytest.approx(196 * 30 / 0.3)

@@ -18,7 +18,7 @@ from tillguard.model.trees import BoostingParams
 from tillguard.queries.catalog import all_queries
 from tillguard.session import build_session, object_store_settings
 from tillguard.sources.registry import ModelNotFoundError, ModelStore
-from tillguard.sources.stored import StoredTable
+from tillguard.sources.stored import StoredTable, compact
 from tillguard.sources.tables import SchemaError
 from tillguard.sources.topics import Topic, open_topic
 from tillguard.streaming import system
@@ -31,8 +31,6 @@ from tillguard.streaming.precision import LivePrecision
 from tillguard.streaming.requests import RequestScorer
 from tillguard.streaming.scorer import Scorer
 
-_SUMMARY_LINES = 1000
-
 # These say what is wrong with a job's input, so they end a command without a traceback.
 _BAD_INPUT = (SchemaError, ModelNotFoundError, NoExamplesError, scoring.RefusedRequestError)
 
@@ -53,17 +51,12 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
         result.show(show, truncate=False)
 
 
-def list_folders(spark: SparkSession, table: str, superseded: bool = False) -> str:
-    """List the Parquet folders that make up a stored table, or those that it no longer needs."""
-    stored = StoredTable(spark, table)
-    return "\n".join(stored.superseded() if superseded else stored.folders())
-
-
 SILENT_JOBS = {
     "load": ingestion.load,
     "prepare": ingestion.prepare,
     "merge": ingestion.merge_deliveries,
     "snapshot": ingestion.snapshot,
+    "compact": compact,
     "fit-holdout": training.fit_with_holdout,
     "fit-threshold": training.fit_with_threshold,
     "score": scoring.score_table,
@@ -89,7 +82,6 @@ SUMMARISING_JOBS = {
     "study-refits": studies.walk_forward,
     "capacity": measure_capacity,
     "rehearse": system.rehearse,
-    "folders": list_folders,
 }
 STREAMS = {
     "stream-score": Scorer,
@@ -175,11 +167,10 @@ _READERS = {
 _MEANINGS = {
     "alerts": "where alerts are published",
     "batch_size": "the most messages to send",
+    "batches": "the number of equal micro-batches to measure",
     "body": "a JSON object with a transaction's first seven fields",
     "checkpoint": "the stream's checkpoint; inside the output by default",
-    "compact": "rewrite the table afterwards, so that readers have nothing to merge",
     "current": "the table that merge keeps",
-    "cycles": "the number of refits; one per recorded day by default",
     "data": "the transactions to learn from",
     "data_dir": "the folder of input tables",
     "deliveries": "the delivered transactions, with their batch_time",
@@ -196,6 +187,7 @@ _MEANINGS = {
     "output": "where the job keeps its tables",
     "params": "the point to fit",
     "pipeline": "the folder of the MLlib pipeline",
+    "pipelines": "a folder in which the model is also published as an MLlib pipeline",
     "prepared": "the data has no repeats, as after prepare or snapshot, so it needs no shuffle",
     "quarantine": "where removed rows are kept",
     "rates": "the required messages per second",
@@ -208,7 +200,6 @@ _MEANINGS = {
     "show": "the number of rows to print",
     "sink": "where results are published",
     "source": "what to read",
-    "superseded": "list the folders that may be removed instead",
     "table": "the stored table",
     "target": "where to write",
     "test_start": "payments from then on are for testing",
@@ -250,6 +241,6 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspe
 
 def _print(summary: DataFrame | str | float | None) -> None:
     if isinstance(summary, DataFrame):
-        summary.show(_SUMMARY_LINES, truncate=False)
+        summary.show(summary.count(), truncate=False)
     elif summary is not None:
         print(summary)

@@ -1,5 +1,7 @@
 """The few things that the library asks of a file system, on any that Hadoop can reach."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,18 +29,46 @@ def children(spark: SparkSession, location: str) -> list[str]:
     return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
 
 
+def any_child(spark: SparkSession, location: str) -> str | None:
+    """One name in a folder that readers don't skip as hidden; None if it has none or doesn't exist."""
+    file_system, path = hadoop_path(spark, location)
+    if file_system.exists(path):
+        statuses = file_system.listStatus(path)
+        for index in range(len(statuses)):
+            if not (name := statuses[index].getPath().getName()).startswith((".", "_")):
+                return name
+    return None
+
+
+def land(rows: DataFrame, location: str, key: str | None = None) -> None:
+    """Add ``rows`` to a folder that streams read, all at once. Of several calls with one ``key`` the first counts."""
+    spark, attempt = rows.sparkSession, uuid.uuid4().hex
+    file_system, final = hadoop_path(spark, f"{location}/landing={key or attempt}")
+    if file_system.exists(final):
+        return
+    hidden = f"{location}/_landing-{attempt}"
+    rows.write.parquet(hidden)
+    if not file_system.rename(hadoop_path(spark, hidden)[1], final):
+        raise OSError(f"{hidden} could not be moved into place.")
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = hadoop_path(spark, location)
     file_system.mkdirs(path)
 
 
-def stream_parquet(spark: SparkSession, location: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """A stream of the Parquet files in a folder and of those that land there later, or of one recorded file."""
+def stream_parquet(
+    spark: SparkSession, location: str, schema: StructType, batch_bytes: int = BATCH_BYTES, nested: bool = False
+) -> DataFrame:
+    """A stream of the Parquet files in a folder and of those that land there later, or of one recorded file.
+
+    With ``nested``, subfolders such as those of ``land`` only hold files and add no partition columns.
+    """
     # By default a file that is a week older than the newest would be skipped.
     reader = spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     file_system, path = hadoop_path(spark, location)
     if not file_system.isFile(path):
-        return reader.parquet(location)
+        return reader.parquet(location, recursiveFileLookup=nested)
     # A file stream takes a folder or a pattern, so one file is given as a pattern that only it matches.
     folder, slash, name = location.rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillguard.operators.frames import for_summarising
+from tillguard.operators.joins import broadcast_if_small
 from tillguard.operators.wire import transaction_payload
 from tillguard.policy import PEAK_RATE
 from tillguard.scratch import checkpoint
@@ -28,8 +29,8 @@ def replay(
     draw = F.rand(secrets.randbits(62) if seed is None else seed).alias("draw")
     tenth = history.select("file_path", "row_index", draw).where(F.col("draw") < REPLAY_FRACTION)
     places = checkpoint(for_summarising(tenth).orderBy("draw").limit(batch_size))
-    in_drawn_file = F.col("file_path").isin({place.file_path for place in places.collect()})
-    drawn = history.where(in_drawn_file).join(F.broadcast(places), ["file_path", "row_index"], "semi")
+    in_drawn_file = F.col("file_path").isin([path for (path,) in places.select("file_path").distinct().collect()])
+    drawn = history.where(in_drawn_file).join(broadcast_if_small(places), ["file_path", "row_index"], "semi")
     batch = checkpoint(drawn.select("transaction_id", transaction_payload()))
     target.publish(batch)
     return batch

@@ -1,6 +1,7 @@
 """Joins that check a size before they broadcast, and that spread hot keys."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from tillguard.scratch import checkpoint
 # A few tens of megabytes at the width of the key and threshold tables that are joined here.
 BROADCAST_ROWS = 1_000_000
 
+# Up to this many keys are pushed into a scan one by one, so that it skips the pages between them.
+_MOST_PUSHED_KEYS = 512
+
 
 def broadcast_if_small(rows: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute ``rows`` now and mark them for broadcast if they are few; else a join shuffles them."""
@@ -22,16 +26,16 @@ def prune(rows: DataFrame, wanted: DataFrame, most_rows: int = BROADCAST_ROWS) -
     """Thin out a large table, without a shuffle, before it is aggregated and joined to the columns of ``wanted``.
 
     The ranges of the wanted values are pushed into the scan, and if they are few, only matching rows are left.
-    ``wanted`` is evaluated twice, so it should come from cached or stored rows.
+    ``wanted`` is evaluated several times, so it should come from cached or stored rows.
     """
     in_range, few = _in_range(rows, wanted, most_rows)
-    return _matching(in_range, F.broadcast(wanted)) if few else in_range
+    return _matching(_at_keys(in_range, wanted), F.broadcast(wanted)) if few else in_range
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Like ``prune``, but leaves only matching rows even if that takes a shuffle."""
     in_range, few = _in_range(rows, wanted, most_rows)
-    return _matching(in_range, F.broadcast(wanted) if few else wanted.distinct())
+    return _matching(_at_keys(in_range, wanted), F.broadcast(wanted)) if few else _matching(in_range, wanted.distinct())
 
 
 def salted_lookup(
@@ -74,5 +78,18 @@ def _in_range(rows: DataFrame, wanted: DataFrame, most_rows: int) -> tuple[DataF
     return rows, size <= most_rows
 
 
+def _at_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Filter on the values of the first wanted column, if they are few integers."""
+    key, kind = wanted.dtypes[0]
+    values = wanted.select(key).dropna().distinct().take(_MOST_PUSHED_KEYS + 1) if kind == "bigint" else []
+    if not 0 < len(values) <= _MOST_PUSHED_KEYS:
+        return rows
+    # Parquet would judge a long IN list by its ends alone. Pairing the tests keeps their tree shallow.
+    tests = [f"`{key}` = {value}L" for (value,) in values]
+    while len(tests) > 1:
+        tests = [f"({' OR '.join(pair)})" for pair in batched(tests, 2)]
+    return rows.where(tests[0])
+
+
 def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted, wanted.columns, "semi").select(*rows.columns)

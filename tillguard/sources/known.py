@@ -1,67 +1,34 @@
 """A copy of the history for asking whether it holds a given row."""
 
-import math
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
-
-from tillguard.functions.validity import is_complete
-from tillguard.operators.cleaning import count_copies
-from tillguard.operators.frames import from_records
-from tillguard.schemas import TRANSACTION_COLUMNS, TRANSACTIONS, record
-from tillguard.sources.stored import StoredTable
 
-# A bucket is about one 100 MB file, until there would be too many folders to list.
-ROWS_PER_BUCKET = 5_000_000
-MOST_BUCKETS = 100_000
+from tillguard.operators.cleaning import distinct_complete
+from tillguard.schemas import TRANSACTIONS
+from tillguard.sources.stored import IdRangeTable, KeptValue
 
 
 class KnownRows:
-    """The history's distinct complete rows, partitioned by their hash: checking n rows reads at most n buckets.
-
-    The whole row is hashed and stored once, so no id and no repeated row can crowd a bucket.
-    """
+    """The history's distinct complete rows in order of their ids: checking an id reads the pages that hold it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self._rows = StoredTable(spark, f"{location}/rows", record(*TRANSACTIONS, bucket=IntegerType()))
-        self._layouts = StoredTable(spark, f"{location}/layout", "buckets int, last_micros long")
+        self._rows = IdRangeTable(spark, location, TRANSACTIONS)
+        self._last_micros = KeptValue(spark, f"{location}/_settings/last_micros", "long")
 
     def take_from(self, history: DataFrame) -> None:
         """Does nothing if an earlier run has stored the rows."""
-        if self._rows.exists():
-            return
-        n_rows, last_micros = history.agg(F.count("*"), F.unix_micros(F.max("tx_datetime"))).first()
-        buckets = self._buckets_for(n_rows)
-        layout = {"buckets": buckets, "last_micros": last_micros}
-        self._layouts.replace(from_records(self.spark, [layout], self._layouts.schema))
-        # Unlike distinct(), grouping shuffles by the hash of the columns in their order, which is the bucket's hash.
-        rows = count_copies(history.where(is_complete())).drop("copies")
-        self._rows.replace(rows.withColumn("bucket", _bucket(buckets)), partition_by=["bucket"])
 
-    @cached_property
+        def copy_and_find_the_end() -> int | None:
+            self._rows.lay_out_for(history)
+            self._rows.rewrite(distinct_complete(history))
+            return history.agg(F.unix_micros(F.max("tx_datetime"))).first()[0]
+
+        self._last_micros.keep(copy_and_find_the_end)
+
+    @property
     def rows(self) -> DataFrame:
-        """All of them, with their ``bucket``. The folders are listed once."""
         return self._rows.read()
 
     def near(self, transactions: DataFrame) -> DataFrame:
         """The rows of the buckets that could hold any of ``transactions``. Newer payments can't be in any."""
-        old = transactions.where(F.unix_micros("tx_datetime") <= self._layout.last_micros)
-        (wanted,) = old.agg(F.collect_set(_bucket(self._layout.buckets))).first()
-        return self.rows.where(f"bucket IN ({', '.join(map(str, wanted)) or 'NULL'})").drop("bucket")
-
-    @cached_property
-    def _layout(self) -> Row:
-        return self._layouts.read().first()
-
-    def _buckets_for(self, n_rows: int) -> int:
-        """With a multiple of the shuffle partitions, removing the repeats leaves each bucket in a single task."""
-        needed = min(math.ceil(n_rows / ROWS_PER_BUCKET), MOST_BUCKETS)
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return 1 if needed <= 1 else math.ceil(needed / partitions) * partitions
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.hash(*TRANSACTION_COLUMNS), buckets)
+        return self._rows.near(transactions.where(F.unix_micros("tx_datetime") <= self._last_micros.value))

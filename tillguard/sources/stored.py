@@ -1,182 +1,212 @@
-"""Parquet tables that jobs can replace, extend or upsert into without exposing a half-done write.
+"""Plain Parquet tables that a rerun or a replayed micro-batch cannot double. Any Parquet reader can open them.
 
-Spark's ``overwrite`` deletes a table before it writes the new one, and a retried ``append`` doubles
-rows. So every write goes to a fresh folder, ``commits/<number>/<first>-<attempt>``, and counts once
-Spark has put its success marker there. The folder holds the data of commits ``first`` to ``number``:
-``first`` is 0 for a replacement, ``number`` itself for an addition, and in between when small additions
-were combined. Nothing is renamed or deleted, so this also holds on object stores, and a reader is
-never cut off mid-query.
-
-A table has one writer at a time. Folders that are no longer read are listed by ``superseded`` and
-left to the storage's retention policy.
+Every write is a dynamic partition overwrite: Spark stages the partitions that get rows and swaps them in once the job
+has succeeded, so a write that fails changes nothing. A table has one writer at a time, and a query that is reading a
+partition while it is swapped must be run again.
 """
 
-import uuid
+import math
 from collections.abc import Callable, Sequence
+from functools import cached_property
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillguard import files
-from tillguard.operators.frames import from_records
+from tillguard.operators.frames import for_summarising, from_records, from_values
 from tillguard.operators.joins import restrict
 
-# Every 16th addition takes in the 15 before it, every 256th the 255 before it, and so on, so that a
-# stream which has run for months is still read from a few dozen folders.
-COMBINE_EVERY = 16
+# The partition columns. A part is one micro-batch of a stream, or the whole of a table that is only ever replaced.
+PART, BUCKET = "part", "bucket"
+
+# A bucket of ids is about one 100 MB file, until there would be too many folders to list.
+ROWS_PER_BUCKET = 5_000_000
+MOST_BUCKETS = 100_000
 
 type Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 class StoredTable:
-    """A table at ``location`` whose writes are all or nothing."""
+    """A table at ``location`` that is either replaced as a whole or written in numbered parts.
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
+    With a ``bucket``, such as a row's day, the parts lie inside a folder per value, and ``near`` opens only some.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, schema: StructType | str | None = None, bucket: Column | None = None
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
+        self.bucket = bucket
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self.last_commit() is not None
+        """Whether a finished write has left a partition."""
+        return files.any_child(self.spark, self.location) is not None
 
     def has(self, number: int) -> bool:
-        """Whether the commit of that number has finished."""
-        return self._finished_attempt(number) is not None
-
-    def last_commit(self) -> int | None:
-        return next(filter(self.has, reversed(self._numbers())), None)
+        """Whether a table without buckets has that part."""
+        return files.exists(self.spark, f"{self.location}/{PART}={number}")
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those that commit ``as_of`` left. An unwritten table with a schema is empty."""
-        return self._read(self.folders(as_of))
+        """All rows, or those of the parts up to ``as_of``. An unwritten table with a schema is empty."""
+        return self._read([self.location] if self.exists() else [], as_of)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table. A partitioned table can only be replaced, not added to."""
-        self._write(rows, 0, self._next_number(), partition_by)
+    def near(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The same, of the buckets that ``rows`` would fall into. No other folder is listed."""
+        return self._read(_bucket_folders(self.location, rows, self.bucket), as_of)
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add ``rows``. A stream passes its batch id as ``number``, so that a replayed batch adds nothing."""
-        number = self._next_number() if number is None else number
-        if self.has(number):
-            return
-        span = 1
-        while number and number % (span * COMBINE_EVERY) == 0:
-            span *= COMBINE_EVERY
-        absorbed = self._live(number - span + 1, number - 1)
-        if absorbed:
-            rows = self._read(list(absorbed.values())).unionByName(rows)
-        self._write(rows, min(absorbed, default=number), number)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder. This takes no commit number, so a stream can go on afterwards."""
-        last = self._next_number() - 1
-        folders = self.folders(last)
-        if len(folders) > 1:
-            self._write(self._read(folders), 0, last)
-
-    def folders(self, as_of: int | None = None) -> list[str]:
-        """The plain Parquet folders that make up the table, oldest first."""
-        return list(self._live(0, self._next_number() - 1 if as_of is None else as_of).values())
-
-    def superseded(self) -> list[str]:
-        """The folders of replaced, combined and abandoned writes.
-
-        A stream that replays its last batch reads the commit before, so that one still counts as live.
-        """
-        last = self._next_number() - 1
-        live = {*self.folders(last), *self.folders(last - 1)}
-        in_use, dead = {folder.rpartition("/")[0] for folder in live}, []
-        for commit in (self._commit(number) for number in self._numbers() if number < last):
-            if commit in in_use:
-                dead += sorted({f"{commit}/{name}" for name in files.children(self.spark, commit)} - live)
-            else:
-                dead.append(commit)
-        return dead
-
-    def _commit(self, number: int) -> str:
-        return f"{self.location}/commits/{number:012d}"
-
-    def _numbers(self) -> list[int]:
-        return [int(name) for name in files.children(self.spark, f"{self.location}/commits") if name.isdigit()]
-
-    def _next_number(self) -> int:
-        last = self.last_commit()
-        return 0 if last is None else last + 1
-
-    def _finished_attempt(self, number: int) -> str | None:
-        """The name of the commit's finished folder that reaches furthest back."""
-        commit = self._commit(number)
-        names = files.children(self.spark, commit)
-        return next((name for name in names if files.exists(self.spark, f"{commit}/{name}/_SUCCESS")), None)
-
-    def _live(self, first: int, last: int) -> dict[int, str]:
-        """The folders, by their first commit, that lie wholly within the commits ``first`` to ``last``."""
-        found, number = {}, last
-        while number >= first:
-            name = self._finished_attempt(number)
-            start = int(name.partition("-")[0]) if name else number
-            if name and start >= first:
-                found[start] = f"{self._commit(number)}/{name}"
-            number = start - 1
-        return dict(sorted(found.items()))
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if folders:
-            return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*folders)
-        if self.schema is None:
-            raise FileNotFoundError(f"No table has been written at {self.location}.")
-        return from_records(self.spark, [], self.schema)
-
-    def _write(self, rows: DataFrame, first: int, number: int, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's only part."""
+        self.append(rows, 0)
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Make ``rows`` the part ``number``. A stream passes its batch id, so that a replayed batch adds nothing."""
         self.schema = self.schema or rows.schema
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._commit(number)}/{first:012d}-{uuid.uuid4().hex}", partitionBy=partition_by or None)
+        numbered, folder = rows.withColumn(PART, F.lit(number)), f"{self.location}/{PART}={number}"
+        if self.bucket is not None:
+            _swap_in(self._arranged(numbered.withColumn(BUCKET, self.bucket)), self.location, [BUCKET, PART])
+            return
+        before = files.any_child(self.spark, folder)
+        _swap_in(self._arranged(numbered), self.location, [PART])
+        if files.any_child(self.spark, folder) == before:
+            # Without rows Spark has no partition to swap in, so the part is written as an empty file.
+            rows.limit(0).write.parquet(folder, mode="overwrite")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _read(self, folders: Sequence[str], as_of: int | None) -> DataFrame:
+        rows = _scan(self.spark, self.location, folders, self.schema)
+        return (rows.where(F.col(PART) <= as_of) if folders and as_of is not None else rows).drop(PART)
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key, merged on read: an upsert costs its own size, not the table's.
+    """A stream's partial aggregates: each part has one row per key, and reading finishes the aggregation.
 
     ``merge`` reduces any rows to one per key. It must give the same result however they are grouped.
-    Keys must not be null.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str, keys: Sequence[str], merge: Merge):
-        super().__init__(spark, location, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        merge: Merge,
+        bucket: Column | None = None,
+    ):
+        super().__init__(spark, location, schema, bucket)
         self.keys = list(keys)
         self.merge = merge
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, number: int) -> None:
         """Merge ``rows`` into the table; ``number`` works as in ``append``."""
-        self.append(rows, number)
+        self.append(self._merged(rows), number)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """One row per key."""
-        folders = self.folders(as_of)
-        return self._merged(self._read(folders)) if len(folders) > 1 else self._read(folders)
-
-    def read_patched(self) -> DataFrame:
-        """The same rows, for a table whose oldest folder is most of it: of that, only changed keys are merged."""
-        folders = self.folders()
-        base = self._read(folders[:1])
-        if len(folders) <= 1:
-            return base
-        changes = self._read(folders[1:])
-        changed = changes.select(*self.keys).distinct()
-        merged = self._merged(base.join(changed, self.keys, "semi").unionByName(changes))
-        return base.join(changed, self.keys, "anti").unionByName(merged).select(*base.columns)
+        return self._merged(super().read(as_of))
 
     def lookup(self, wanted: DataFrame, as_of: int) -> DataFrame:
-        """The rows, as commit ``as_of`` left them, that match ``wanted``: a frame of one key column."""
-        folders = self.folders(as_of)
-        rows = self._read(folders)
-        if folders:
-            rows = restrict(rows, wanted)
-        return self._merged(rows) if len(folders) > 1 else rows
+        """The rows, as of that part, that match ``wanted``: a frame of the key column that decides the bucket."""
+        return self._merged(restrict(self.near(wanted, as_of), wanted))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows, self.keys).select(*rows.columns)
 
-    def _write(self, rows: DataFrame, first: int, number: int, partition_by: Sequence[str] = ()) -> None:
-        # In sorted files, a lookup skips the row groups and pages outside its range of keys.
-        super()._write(self._merged(rows).sortWithinPartitions(*self.keys), first, number, partition_by)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        # In sorted files, a lookup skips the row groups and pages that hold none of its keys.
+        return rows if self.bucket is None else rows.sortWithinPartitions(BUCKET, PART, *self.keys)
+
+
+class KeptValue:
+    """A value that is computed once and stored, so that later runs and new rows can't move it."""
+
+    def __init__(self, spark: SparkSession, location: str, kind: str):
+        self.table = StoredTable(spark, location, f"value {kind}")
+
+    def keep(self, compute: Callable[[], Any]) -> None:
+        """Compute the value and store it, unless an earlier run has done so."""
+        if not self.table.exists():
+            self.value = compute()
+            self.table.replace(from_values(self.table.spark, self.table.schema, [self.value]))
+
+    @cached_property
+    def value(self) -> Any:
+        return self.table.read().first().value
+
+
+class IdRangeTable:
+    """Transactions in buckets of neighbouring ids, sorted by id. A change costs the buckets that it touches.
+
+    Ids must not be null. Since they rise with time, new payments meet in a few buckets.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.schema = schema
+        self._width = KeptValue(spark, f"{self.location}/_settings/bucket_width", "long")
+
+    def lay_out_for(self, history: DataFrame) -> None:
+        """Fix the buckets, once, by how densely the middle half of the history's ids lie."""
+
+        def width() -> int:
+            quartiles = F.percentile_approx("transaction_id", [0.25, 0.75])
+            n_rows, middle = for_summarising(history).agg(F.count("transaction_id"), quartiles).first()
+            if not n_rows:
+                return ROWS_PER_BUCKET
+            n_buckets = min(n_rows / ROWS_PER_BUCKET, MOST_BUCKETS)
+            return min(math.ceil(2 * (middle[1] - middle[0] + 1) / n_buckets), 2**62)
+
+        self._width.keep(width)
+
+    def read(self) -> DataFrame:
+        written = files.any_child(self.spark, self.location)
+        return _scan(self.spark, self.location, [self.location] if written else [], self.schema)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The rows of the buckets that ``rows`` would fall into. No other folder is listed."""
+        return _scan(self.spark, self.location, _bucket_folders(self.location, rows, self._bucket()), self.schema)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of their buckets. A crowded bucket or id is spread over many files."""
+        order = BUCKET, *self.schema.names
+        placed = rows.select(*self.schema.names, self._bucket().alias(BUCKET))
+        _swap_in(placed.repartitionByRange(*order).sortWithinPartitions(*order), self.location, [BUCKET])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.expr(f"transaction_id div {self._width.value}"), F.lit(MOST_BUCKETS))
+
+
+def compact(spark: SparkSession, table: str, target: str) -> None:
+    """Copy a stream's table to a new location as one part of large files, numbered like its last.
+
+    Do this after the stream has caught up and stopped. With the copy put in the table's place it goes on as before.
+    """
+    rows = spark.read.parquet(table)
+    layout = [name for name in (BUCKET, PART) if name in rows.columns]
+    merged = rows.withColumn(PART, F.lit(rows.agg(F.max(PART)).first()[0]))
+    order = *layout, *rows.drop(*layout).columns
+    merged.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(target, partitionBy=layout)
+
+
+def _swap_in(rows: DataFrame, location: str, partition_by: list[str]) -> None:
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(location, mode="overwrite", partitionBy=partition_by)
+
+
+def _bucket_folders(location: str, rows: DataFrame, bucket: Column) -> list[str]:
+    folders = (f"{location}/{BUCKET}={value}" for (value,) in rows.select(bucket).distinct().collect())
+    return [folder for folder in folders if files.exists(rows.sparkSession, folder)]
+
+
+def _scan(spark: SparkSession, location: str, folders: Sequence[str], schema: StructType | str | None) -> DataFrame:
+    if folders:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.option("basePath", location).parquet(*folders).drop(BUCKET)
+    if schema is None:
+        raise FileNotFoundError(f"No table has been written at {location}.")
+    return from_records(spark, [], schema)

@@ -9,7 +9,6 @@ from pyspark.sql.types import DataType, IntegralType, NumericType, StructField,
 from tillguard import schemas
 from tillguard.functions.json_values import parse_time
 from tillguard.sources.registry import ModelStore, RunLog
-from tillguard.sources.stored import StoredTable
 from tillguard.sources.topics import FolderTopic
 
 INPUT_SCHEMAS = {
@@ -41,9 +40,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Plain Parquet, or a table that a job has replaced or appended to, under ``schema``."""
-    folders = StoredTable(spark, location).folders() or [location]
-    return conform(spark.read.parquet(*folders), schema)
+    """A Parquet table under ``schema``."""
+    return conform(spark.read.parquet(location), schema)
 
 
 def read_transactions(spark: SparkSession, location: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Message topics: Kafka, or a folder of Parquet files standing in for it.
 
 Either kind is read as ``schemas.MESSAGES`` and takes a ``payload`` column to publish, without keys.
-Publishing is at least once.
+A folder takes a batch of one name only once. Kafka cannot tell a repeated batch, so there it is at least once.
 """
 
 import uuid
@@ -17,7 +17,7 @@ from tillguard.schemas import MESSAGES
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_DEFAULTS = {
     "startingOffsets": "earliest",
-    "failOnDataLoss": "false",
+    "failOnDataLoss": "true",
     "maxOffsetsPerTrigger": "100000000",
     # Without this, a busy partition of the topic is read by a single task.
     "maxRecordsPerPartition": "500000",
@@ -39,27 +39,26 @@ class FolderTopic:
         files.make_folder(spark, self.location)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGES).parquet(self.location)
+        return spark.read.schema(MESSAGES).parquet(self.location, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest, then each file as it lands."""
-        return files.stream_parquet(spark, self.location, MESSAGES, self.batch_bytes)
+        return files.stream_parquet(spark, self.location, MESSAGES, self.batch_bytes, nested=True)
 
-    def publish(self, payloads: DataFrame) -> None:
+    def publish(self, payloads: DataFrame, batch_name: str | None = None) -> None:
         """Each writing task opens a partition of its own, so positions are unique without coordination."""
         partition = F.shiftrightunsigned(F.xxhash64(F.lit(uuid.uuid4().hex), F.spark_partition_id()), 1)
-        self.deliver(
-            payloads.select(
-                partition.alias("msg_partition"),
-                (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("msg_offset"),
-                F.current_timestamp().alias("msg_time"),
-                F.col("payload").cast("binary"),
-            )
+        messages = payloads.select(
+            partition.alias("msg_partition"),
+            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("msg_offset"),
+            F.current_timestamp().alias("msg_time"),
+            F.col("payload").cast("binary"),
         )
+        files.land(messages, self.location, batch_name)
 
     def deliver(self, messages: DataFrame) -> None:
         """Add recorded messages under their own positions and times."""
-        messages.select(*MESSAGES.names).write.mode("append").parquet(self.location)
+        files.land(messages.select(*MESSAGES.names), self.location)
 
 
 @dataclass(frozen=True)
@@ -67,7 +66,7 @@ class KafkaTopic:
     """A Kafka topic; Spark's Kafka connector must be on the class path.
 
     ``options`` go to the connector and override the defaults. By default a stream starts at the
-    earliest offsets and carries on past lost ones; the offset gap report shows what was skipped.
+    earliest offsets and fails if some were lost. With ``failOnDataLoss=false`` it carries on past them.
     """
 
     servers: str
@@ -87,7 +86,7 @@ class KafkaTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.source_options()).load())
 
-    def publish(self, payloads: DataFrame) -> None:
+    def publish(self, payloads: DataFrame, batch_name: str | None = None) -> None:
         payloads.select(F.col("payload").alias("value")).write.format("kafka").options(**self.sink_options()).save()
 
 

@@ -1,73 +1,106 @@
 """Measuring how many messages a second the scorer can take."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import pairwise
+from queue import SimpleQueue
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from tillguard.functions.draws import uniform
 from tillguard.model.trees import FraudModel
 from tillguard.operators.frames import from_records
 from tillguard.policy import NORMAL_RATE, PEAK_RATE
 from tillguard.schemas import MESSAGE_POSITION
 from tillguard.sources.topics import FolderTopic, Topic
+from tillguard.streaming.job import wait_until_drained
 from tillguard.streaming.scorer import Scorer
 
-# The recording is cut at these shares, so that the batches double in size after the first.
-BATCH_EDGES = (0.0, 0.125, 0.25, 0.5, 1.0)
+# The recording is fed in this many equal batches. The first warms the scorer up and isn't judged.
+BATCHES = 5
+
+_EVENT_WAIT_SECONDS = 120
 
 _SCHEMA = (
-    "target_rate int, n_messages long, n_batches int, overall_rate double, best_rate double, "
-    "sustained boolean, batch_messages long, batch_seconds double"
+    "target_rate int, n_messages long, n_batches int, overall_rate double, worst_rate double, "
+    "sustained boolean, longest_batch_seconds double"
 )
 
 
 class Batch(NamedTuple):
-    """A measured micro-batch. The quicker of two is the lesser."""
+    """A measured micro-batch."""
 
     seconds: float
     messages: int
 
 
+class _Stopwatch(StreamingQueryListener):
+    """Notes every batch of every run. A query itself remembers only its last hundred."""
+
+    def __init__(self) -> None:
+        self._batches: dict[str, list[Batch]] = defaultdict(list)
+        self._ended: SimpleQueue[str] = SimpleQueue()
+
+    def onQueryStarted(self, event) -> None:
+        """Nothing is measured before a batch."""
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if progress.numInputRows:
+            batch = Batch(progress.durationMs["triggerExecution"] / 1000, progress.numInputRows)
+            self._batches[str(progress.runId)].append(batch)
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended.put(str(event.runId))
+
+    def batches_of(self, stopped: StreamingQuery) -> list[Batch]:
+        """Events come late but in order, so this waits for the query's last."""
+        while self._ended.get(timeout=_EVENT_WAIT_SECONDS) != stopped.runId:
+            pass
+        return self._batches[stopped.runId]
+
+
 def measure_capacity(
     spark: SparkSession,
     recording: Topic,
     model: FraudModel,
     output: str,
     rates: Sequence[int] = (NORMAL_RATE, PEAK_RATE),
+    batches: int = BATCHES,
 ) -> DataFrame:
-    """Put a whole recorded topic through the real scorer in growing batches; one verdict per required rate.
+    """Put a whole recorded topic through one running scorer in equal batches; one verdict per required rate.
 
-    A batch of n messages that is read, scored, published and checkpointed in s seconds shows that the
-    scorer keeps up with n / s messages a second. A rate is ``sustained`` if some batch shows that, and the
-    quickest such batch is given: a message waits at most twice its duration.
+    A batch of n messages that is read, scored, published and checkpointed in s seconds has the rate n / s.
+    A rate is ``sustained`` if every batch after the first reaches it.
     """
-    feed = FolderTopic(f"{output}/input")
-    scorer = Scorer(spark, feed, FolderTopic(f"{output}/results"), model, f"{output}/scorer")
-    messages = recording.read(spark)
-    share = uniform(F.xxhash64(*MESSAGE_POSITION), "capacity")
-    batches = []
-    for low, high in pairwise(BATCH_EDGES):
-        feed.deliver(messages.where((share >= low) & (share < high)))
-        for progress in scorer.catch_up().recentProgress:
-            if progress.numInputRows:
-                batches.append(Batch(progress.durationMs["triggerExecution"] / 1000, progress.numInputRows))
-    return from_records(spark, [verdict(rate, batches) for rate in rates], _SCHEMA)
+    feed, messages, stopwatch = FolderTopic(f"{output}/input"), recording.read(spark), _Stopwatch()
+    feed.create(spark)
+    spark.streams.addListener(stopwatch)
+    try:
+        query = Scorer(spark, feed, FolderTopic(f"{output}/results"), model, f"{output}/scorer").start()
+        try:
+            for number in range(batches):
+                feed.deliver(messages.where(F.pmod(F.xxhash64(*MESSAGE_POSITION), F.lit(batches)) == number))
+                wait_until_drained(query)
+        finally:
+            query.stop()
+        measured = stopwatch.batches_of(query)
+    finally:
+        spark.streams.removeListener(stopwatch)
+    return from_records(spark, [verdict(rate, measured) for rate in rates], _SCHEMA)
 
 
 def verdict(rate: int, batches: Sequence[Batch]) -> dict[str, Any]:
-    """The report's line for one required rate."""
-    n_messages = sum(batch.messages for batch in batches)
-    quickest = min((batch for batch in batches if batch.messages >= rate * batch.seconds), default=None)
-    return {
-        "target_rate": rate,
-        "n_messages": n_messages,
-        "n_batches": len(batches),
-        "overall_rate": n_messages / sum(batch.seconds for batch in batches) if batches else None,
-        "best_rate": max((batch.messages / batch.seconds for batch in batches), default=None),
-        "sustained": quickest is not None,
-        "batch_messages": quickest.messages if quickest else None,
-        "batch_seconds": quickest.seconds if quickest else None,
+    """The report's line for one required rate. The sizes count all batches, the rates all but the first."""
+    line = {"target_rate": rate, "n_messages": sum(batch.messages for batch in batches), "n_batches": len(batches)}
+    judged = batches[1:]
+    if not judged:
+        return line | {"sustained": False}
+    worst_rate = min(batch.messages / batch.seconds for batch in judged)
+    return line | {
+        "overall_rate": sum(batch.messages for batch in judged) / sum(batch.seconds for batch in judged),
+        "worst_rate": worst_rate,
+        "sustained": worst_rate >= rate,
+        "longest_batch_seconds": max(batch.seconds for batch in judged),
     }

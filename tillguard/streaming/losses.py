@@ -69,8 +69,9 @@ class LossAlerts(StreamJob):
         losses = self.frauds.read(as_of=batch_id).groupBy("month").agg(F.round(F.sum("loss"), 2).alias("loss"))
         recounted = scratch.checkpoint(suspects.join(losses, "month", "left").fillna(0.0, ["loss"]))
         due = recounted.where(F.col("loss") > self.limit)
-        self.alerts.publish(due.select(json_payload("month", "loss", F.lit(self.limit).alias("limit"))))
-        self.recounts.upsert(recounted.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        payloads = due.select(json_payload("month", "loss", F.lit(self.limit).alias("limit")))
+        self.alerts.publish(payloads, self.batch_name(batch_id))
+        self.recounts.upsert(recounted.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def result(self) -> DataFrame:
         """Per month with a miss: their number, their loss, and the message time at which it passed the limit."""

@@ -4,7 +4,8 @@ A join on id and time range would pair every copy of a replayed payment with eve
 and could only free its state by dropping late messages. Instead, time is cut into slots as long as the
 answer window, so a message's window is the tail of one slot and the head of the next. It holds a result
 exactly if the first slot's latest result or the next slot's earliest lies in it. Those times are all that
-is kept of the results, and each micro-batch recounts only the slots that it touches.
+is kept of the results, and each micro-batch recounts only the slots that it touches. The tables
+have a folder per day, so a late message costs its own slot and nothing in between.
 """
 
 from collections.abc import Sequence
@@ -43,8 +44,9 @@ class LivePrecision(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.source = source
         self.results = results
-        self.questions = self.keyed_table("questions", _QUESTIONS, [*_ANSWER_KEY, "msg_time", "tx_fraud"], sum_per_key)
-        self.answers = self.keyed_table("answers", _ANSWERS, _ANSWER_KEY, _merge_answers)
+        day, question_key = F.expr(f"slot div {utc.DAY * utc.MICROS}"), [*_ANSWER_KEY, "msg_time", "tx_fraud"]
+        self.questions = self.keyed_table("questions", _QUESTIONS, question_key, sum_per_key, day)
+        self.answers = self.keyed_table("answers", _ANSWERS, _ANSWER_KEY, _merge_answers, day)
         self.tallies = self.keyed_table("tallies", _TALLIES, ["slot", "msg_date"], latest_per_key)
 
     def stream(self) -> DataFrame:
