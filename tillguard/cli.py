@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillguard.jobs import exchange, ingestion, publishing, scoring, studies, training
+from tillguard.jobs import exchange, ingestion, publishing, results, scoring, studies, training
 from tillguard.model.training import NoExamplesError
 from tillguard.model.trees import BoostingParams
 from tillguard.queries.catalog import all_queries
@@ -63,6 +63,8 @@ SILENT_JOBS = {
     "answer": scoring.answer_requests,
     "replay": publishing.replay,
     "backfill": publishing.backfill,
+    "repair": results.repair_results,
+    "archive": results.archive_scores,
     "launch": system.launch,
     "serve": system.serve,
     "query": run_query,
@@ -194,6 +196,7 @@ _MEANINGS = {
     "recording": "the recorded input topic",
     "requests": "the scoring requests",
     "results": "the result topic",
+    "run_id": "the name of the scoring model in the archive",
     "run_log": "the table of training runs",
     "seed": "makes the draw repeatable",
     "shares": "the shares of the history to train on",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillguard.jobs import publishing, scoring
+from tillguard.jobs import publishing, results, scoring
 from tillguard.operators import wire
 from tillguard.plans import topics
 from tillguard.schemas import MESSAGE_POSITION, TRANSACTION_COLUMNS
@@ -54,6 +54,21 @@ def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.mismatches(data.read("tx_messages"), data.read("result_messages"))
 
 
+def backfill_missing_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and publish every new payment that never got a readable result."""
+    data, sink = DataFolder(spark, data_dir), FolderTopic(new_workspace(spark, "late-results"))
+    recorded = data.topic("tx_messages"), data.topic("result_messages")
+    tables = data.path("transactions"), data.path("tx_batches")
+    return results.repair_results(spark, *recorded, *tables, data.models.load(), sink)
+
+
+def archive_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive each payment's first published score with the label that was delivered last."""
+    data, target = DataFolder(spark, data_dir), new_workspace(spark, "archive")
+    tables = data.path("transactions"), data.path("tx_batches")
+    return results.archive_scores(spark, data.topic("result_messages"), *tables, target)
+
+
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payments were waiting for a result, minute by minute."""
     data = DataFolder(spark, data_dir)
