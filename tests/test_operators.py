@@ -40,6 +40,23 @@ def test_a_hot_group_is_spread_over_the_slices(spark, series):
     assert max(Counter(row[ordered.SLICE] for row in sliced.collect()).values()) < len(series) / 4
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        "element_at(array(double('nan'), double('inf'), -double('inf'), 0D, -0D, null, id * 1e300), int(id % 7) + 1)",
+        "timestamp_micros(if(id % 5 = 0, (id - 300) * 1000000000000000, id))",
+        "concat(repeat('é\"', int(id % 3)), char(id % 128))",
+        "cast(id / 7 AS decimal(38, 9))",
+    ],
+    ids=["doubles", "times", "strings", "decimals"],
+)
+def test_slices_rise_with_values_of_any_kind(spark, value):
+    sliced = ordered.in_slices(spark.range(600).selectExpr(f"{value} AS value"), [], ["value"])
+    by_value = sliced.groupBy("value").agg(F.collect_set(ordered.SLICE)).orderBy("value")
+    numbers = [own for (own,) in by_value.drop("value").collect()]
+    assert all(len(own) == 1 for own in numbers) and numbers == sorted(numbers) and numbers[0] != numbers[-1]
+
+
 def test_running_sums_include_ties(spark, series):
     tied = [row | {"time": row["time"] // 50} for row in series]
     expected = [

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import plan_of
-from tillguard.operators.ordered import SLICE
+from tillguard.operators.ordered import SLICE, in_slices
 from tillguard.queries import cleaning, evaluation, features, losses, messages, registry
 from tillguard.queries.catalog import all_queries
 
@@ -36,6 +36,20 @@ def test_no_query_pairs_all_rows_sorts_in_one_task_or_calls_python_per_row(spark
         assert "percentile_approx" not in plan or "Coalesce" in plan
 
 
+@pytest.mark.parametrize(("query", "exchanges"), [(evaluation.weekly_auc, 5), (losses.false_declines_by_customer, 3)])
+def test_ordered_work_shuffles_its_rows_once(spark, tiny_dir, monkeypatch, query, exchanges):
+    frame_type, plans = type(spark.range(1)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(query(spark, tiny_dir)))
+    shuffles = re.findall(r"\bExchange (.*)", "\n".join(plans))
+    assert len(shuffles) == exchanges and sum(SLICE in shuffle for shuffle in shuffles) == 1
+
+
+def test_slices_are_looked_up_in_a_constant(spark):
+    assert not re.search("Exchange|from_json|sort_array", plan_of(in_slices(spark.range(1000), [], ["id"])))
+
+
 def test_an_unpartitioned_window_would_be_noticed(spark):
     assert unpartitioned_windows(plan_of(spark.range(3).selectExpr("sum(id) OVER (ORDER BY id)")))
     assert unpartitioned_windows(plan_of(spark.range(3).selectExpr("sum(id) OVER ()")))

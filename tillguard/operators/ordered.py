@@ -1,32 +1,47 @@
 """Running aggregates over groups of any size.
 
 A window sorts each group in a single task. Here the rows are first cut into *slices*: ranges of
-(group, order) that Spark balances by sampling, so a large group spreads over many slices. Windows
-run inside a slice, and over one summary row per slice to carry values across. Neither sees more
-than a partition's worth of rows, whatever the sizes of the groups.
+(group, order) between sampled cut points, so a large group spreads over many slices. Windows run
+inside a slice, and over one summary row per slice to carry values across. Neither sees more than a
+partition's worth of rows, whatever the sizes of the groups, and the rows are shuffled once.
 
-Group columns must not be null. Rows that tie in group and order share a slice, so aggregate heavy
-ties beforehand.
+Group columns must not be null. Orders are ascending; negate a number to go downwards. Rows that tie
+in group and order share a slice, so aggregate heavy ties beforehand.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tillguard.policy import SEED
 from tillguard.scratch import checkpoint
 
 SLICE = "_slice"
 
+# Slices are dealt to the partitions by hash, which evens out only if each gets several.
+_SLICES_PER_PARTITION = 4
+_SAMPLES_PER_SLICE = 16
+
 Order = Sequence[Column | str]
 
 
 def in_slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Add the slice number, which rises with ``order`` in each group.
+    """Compute ``rows`` now and add the slice number, which rises with ``order`` in each group.
 
-    The ranges are drawn anew for every evaluation: checkpoint the result before using it twice.
+    The number is found by bisection in fixed cut points, so it takes no shuffle and every evaluation agrees on it.
     """
-    return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+    rows = checkpoint(rows)
+    key = F.struct(*by, *order)
+    cuts, n_cuts = _cut_points(rows.select(key.alias("key")))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
+    strides = F.lit([2**power for power in reversed(range(max(n_cuts.bit_length(), 1)))])
+    # Never null, or a join would search a second time just to rule that out.
+    return rows.withColumn(SLICE, F.coalesce(F.aggregate(strides, F.lit(0), advance), F.lit(0)))
 
 
 def within_slice(by: Sequence[str], order: Order) -> WindowSpec:
@@ -56,7 +71,7 @@ def running_sums(
     Both map the name of a new column to the column that it adds up, which must not be null.
     """
     totals = totals or {}
-    sliced = checkpoint(in_slices(rows, by, order))
+    sliced = in_slices(rows, by, order)
     summed = sorted({*running.values(), *totals.values()})
     carried = (
         sliced.groupBy(*by, SLICE)
@@ -80,7 +95,7 @@ def greatest_before(rows: DataFrame, by: Sequence[str], order: Order, value: Col
 
     With a value that rises with the order, this is ``lag``.
     """
-    sliced = checkpoint(in_slices(rows, by, order))
+    sliced = in_slices(rows, by, order)
     carried = (
         sliced.groupBy(*by, SLICE)
         .agg(F.max(value).alias("_carried"))
@@ -132,3 +147,15 @@ def longest_streaks(
         .groupBy(*by)
         .agg(*rolled_up, F.max("longest").alias("longest_streak"))
     )
+
+
+def _cut_points(keys: DataFrame) -> tuple[Column, int]:
+    """A sorted constant array of values that part ``key`` evenly, and its length, which the partitions bound."""
+    n_slices = _SLICES_PER_PARTITION * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_rows = max(keys.count(), 1)
+    n_samples = min(n_slices * _SAMPLES_PER_SLICE, n_rows)
+    spacing = max(n_samples // n_slices, 1)
+    cuts = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % spacing == 0)
+    text, n_cuts = keys.sample(n_samples / n_rows, SEED).agg(F.to_json(cuts), F.size(cuts)).first()
+    # JSON rounds times, which is harmless as long as the cut points end up in order.
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))), n_cuts

@@ -85,7 +85,7 @@ def roc_auc(
 def curve(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``tp`` and ``fp`` with each score as the threshold, and the group's ``n_fraud`` and ``n_good``."""
     return running_sums(
-        counts, by, [F.desc("score")], {"tp": "fraud", "fp": "good"}, {"n_fraud": "fraud", "n_good": "good"}
+        counts, by, [-F.col("score")], {"tp": "fraud", "fp": "good"}, {"n_fraud": "fraud", "n_good": "good"}
     )
 
 
@@ -96,7 +96,7 @@ def best_thresholds(counts: DataFrame, by: Sequence[str], min_precision: float =
     Also gives its ``tp`` and ``fp`` and the group's ``n_fraud``. If no score qualifies, the threshold
     is null and flags nothing.
     """
-    sliced = checkpoint(in_slices(counts, by, [F.desc("score")]))
+    sliced = in_slices(counts, by, [-F.col("score")])
     slices = sliced.groupBy(*by, SLICE).agg(*_class_sums())
     candidates = sliced.join(_promising_slices(slices, by, min_precision), [*by, SLICE])
     return _pick_thresholds(candidates, by, min_precision)
@@ -110,7 +110,7 @@ def thresholds_from_earlier_periods(
     The scores are sliced once for all periods. Only slice totals are accumulated over time, so
     the history is not copied for every period that learns from it.
     """
-    sliced = checkpoint(in_slices(counts, by, [F.desc("score")]))
+    sliced = in_slices(counts, by, [-F.col("score")])
     totals = checkpoint(sliced.groupBy(*by, SLICE, period).agg(*_class_sums()))
     calendars = totals.groupBy(*by).agg(F.collect_set(period).alias("_periods"))
     slices = (

@@ -40,7 +40,7 @@ def model_ranking(transactions: DataFrame, store: ModelStore, runs: DataFrame) -
         .join(logged, "model_path", "left")
         .fillna(0, ["n_rows"])
     )
-    ranked = running_sums(judged, [], [F.desc_nulls_last("roc_auc"), "model_path"], {"position": "one"})
+    ranked = running_sums(judged, [], [F.isnull("roc_auc"), -F.col("roc_auc"), "model_path"], {"position": "one"})
     return ranked.select("model_path", "n_rows", "roc_auc", F.col("position").cast("int"), "logged_auc")
 
 
