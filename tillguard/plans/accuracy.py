@@ -12,7 +12,7 @@ from tillguard.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from tillguard.operators.quantiles import with_cuts_below
 from tillguard.operators.ranking import judged_scores, score_counts
 from tillguard.policy import DEFAULT_CUTOFF, MIN_PRECISION
-from tillguard.scratch import checkpoint
+from tillguard.scratch import checkpoint, materialised
 
 RUN = ["run_id"]
 
@@ -50,7 +50,7 @@ def curves(past_scores: DataFrame) -> DataFrame:
 
 def binned_auc(past_scores: DataFrame, bins: int = 1000) -> DataFrame:
     """Each model's AUC through at most ``bins`` bins of about equal size; off by about ``1 / bins`` at most."""
-    scores = checkpoint(judged_scores(past_scores).drop("transaction_id"))
+    scores = materialised(judged_scores(past_scores).drop("transaction_id"), "scores")
     shares = F.expr(f"array({', '.join(f'{step / bins}D' for step in range(1, bins))})")
     edges = for_summarising(scores).groupBy("run_id").agg(F.percentile_approx("score", shares, 10 * bins).alias("cuts"))
     # A score that fills several quantiles gets a bin to itself, or it would tie with all the scores just below it.

@@ -15,7 +15,7 @@ from tillguard.operators.joins import broadcast_if_small
 from tillguard.operators.ordered import running_sums
 from tillguard.operators.quantiles import QUARTILES, exact_quantiles
 from tillguard.policy import FENCE_WIDTH
-from tillguard.scratch import checkpoint, staged
+from tillguard.scratch import materialised, staged
 
 FENCE_WIDTHS = (1.5, 3.0, 6.0, 12.0, 24.0)
 
@@ -24,7 +24,7 @@ _TRIM_SCHEMA = "round_no int, rows_in long, q1 double, q3 double, fence double,
 
 def fence_sweep(transactions: DataFrame, widths: Sequence[float] = FENCE_WIDTHS) -> DataFrame:
     """Per fence width ``k``: the fence, and the rows, frauds and shares of fraud above it."""
-    rows = checkpoint(distinct_complete(transactions).select("tx_amount", "tx_fraud"))
+    rows = materialised(distinct_complete(transactions).select("tx_amount", "tx_fraud"), "amounts")
     # Without rows there are no quartiles, and no lines whatever the fences.
     q1, q3 = exact_quantiles(rows, "tx_amount", QUARTILES) or (0.0, 0.0)
     fences = {float(k): F.lit(upper_fence(q1, q3, k)) for k in widths}
@@ -75,9 +75,9 @@ def estimated_fences(transactions: DataFrame, width: float = FENCE_WIDTH) -> Dat
 
     A quartile's rank is off by about a ten-thousandth of the rows at most.
     """
-    amounts = checkpoint(distinct_complete(transactions).select(utc.month("tx_datetime").alias("month"), "tx_amount"))
+    amounts = distinct_complete(transactions).select(utc.month("tx_datetime").alias("month"), "tx_amount")
     periods = F.explode(F.array(F.substring_index(F.col("month").cast("string"), "-", 2), F.lit("all")))
-    by_period = amounts.select(periods.alias("period"), "tx_amount")
+    by_period = materialised(amounts, "amounts").select(periods.alias("period"), "tx_amount")
     quartiles = F.percentile_approx("tx_amount", [0.25, 0.75])
     fences = (
         for_summarising(by_period)

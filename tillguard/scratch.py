@@ -35,6 +35,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialised(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, for large results: a Parquet table lets readers skip columns and row groups.
+
+    The table's folder is made here and removed when the application ends.
+    """
+    spark = rows.sparkSession
+    location = new_workspace(spark, label)
+    rows.write.parquet(location, mode="errorifexists", compression="zstd")
+    file_system, path = hadoop_path(spark, location)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 @contextmanager
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Hold ``rows`` as a Parquet table inside the block, for large results that are read many times.
