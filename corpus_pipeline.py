@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillguard.llm import exact_dedup, queries, simhash
-from tillguard.llm.cluster import materialised
 from tillguard.llm.pieces import PieceTokenizer
+from tillguard.scratch import materialised
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

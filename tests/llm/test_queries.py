@@ -10,8 +10,8 @@ import corpus_pipeline
 from tests.llm.corpus import INSULTS, documents, odd_rows, prose, with_extras
 from tests.support import assert_same_rows, read_parquet, records
 from tillguard.llm import queries
-from tillguard.llm.cluster import materialised
 from tillguard.llm.pieces import PieceTokenizer
+from tillguard.scratch import materialised
 
 
 @pytest.mark.parametrize(

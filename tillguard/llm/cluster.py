@@ -1,4 +1,4 @@
-"""What the corpus operators ask of the cluster: their code on the executors, durable tables and even joins."""
+"""What the corpus operators ask of the cluster: their code on the executors, even joins and repeatable draws."""
 
 import io
 import zipfile
@@ -38,13 +38,6 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def materialised(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table in the shared folder, and read them from there."""
-    location = new_workspace(rows.sparkSession, label)
-    rows.write.parquet(location, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.llm.arrays import sum_over_tasks
-from tillguard.llm.cluster import materialised, ship_package
+from tillguard.llm.cluster import ship_package
 from tillguard.llm.maxent import OUTPUTS, SMOOTHING, FrequentWords, HashedSoftmax, Tokens
 from tillguard.llm.texts import TextBlock, per_text, text_blocks
+from tillguard.scratch import materialised
 
 _PARTIAL_SCORES = "struct<n_tokens: long, log_counts: double, log_lift: double, rare: array<long>>"
 # The table of weights gets a column for so many training tokens, and a task at least so many tokens per column.

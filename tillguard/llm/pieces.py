@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillguard.files import hadoop_path
-from tillguard.llm.cluster import materialised, ship_package
+from tillguard.llm.cluster import ship_package
 from tillguard.llm.lattice import SPACE_MARK, START, State, Transfer, lattice_of
 from tillguard.llm.texts import portions, text_portions
+from tillguard.scratch import materialised
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 2**15

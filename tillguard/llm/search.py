@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillguard.llm.arrays import sum_over_tasks
-from tillguard.llm.cluster import materialised, ship_package
+from tillguard.llm.cluster import ship_package
 from tillguard.llm.texts import positions_within
 from tillguard.operators.frames import from_records
+from tillguard.scratch import materialised
 
 # The numbers in a band, and in a block of queries, unless the caller gives their rows.
 _TILE_COMPONENTS = 2**22

@@ -16,10 +16,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillguard.llm.cluster import lookup, materialised, unused_name
+from tillguard.llm.cluster import lookup, unused_name
 from tillguard.operators.frames import union_all
 from tillguard.operators.joins import broadcast_if_small
-from tillguard.scratch import checkpoint
+from tillguard.scratch import checkpoint, materialised
 
 HASH_BITS = 63
 

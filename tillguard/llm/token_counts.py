@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillguard.files import hadoop_path
-from tillguard.llm.cluster import materialised, ship_package
+from tillguard.llm.cluster import ship_package
+from tillguard.scratch import materialised
 
 BLOCK_TOKENS = 2**22
 
