@@ -21,9 +21,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillguard.llm.additive import sigmoid
 from tillguard.llm.arrays import sum_over_tasks
@@ -39,7 +41,7 @@ _STEM_BYTES = 4
 _LEAST_EVIDENCE = 3.84
 # The features are chosen from so many times as many of those that toxic documents have most often.
 _CANDIDATES_PER_FEATURE = 32
-_EXAMPLES = "indices array<int>, amounts array<double>, label double, weight double"
+_EXAMPLES = StructType().add("features", VectorUDT()).add("label", "double").add("weight", "double")
 _EXAMPLES_PER_TASK = 25_000
 
 
@@ -99,10 +101,7 @@ class ToxicityClassifier:
         if n_toxic in (0, n_rows):
             return cls(_Lexicon(pd.Index([], "int64"), np.zeros(0)), np.zeros(0), math.inf if n_toxic else -math.inf)
         lexicon = _choose_features(sample, training.most_features)
-        size = len(lexicon.hashes) + 1
-        as_vector = F.udf(lambda indices, amounts: SparseVector(size, indices, amounts), VectorUDT(), useArrow=False)
-        examples = _examples(sample, lexicon, training).repartition(math.ceil(n_rows / _EXAMPLES_PER_TASK))
-        examples = checkpoint(examples.select(as_vector("indices", "amounts").alias("features"), "label", "weight"))
+        examples = checkpoint(_examples(sample, lexicon, training).repartition(math.ceil(n_rows / _EXAMPLES_PER_TASK)))
         # The bias is the last feature and not MLlib's intercept, because it must cancel in a difference.
         regression = LogisticRegression(
             weightCol="weight",
@@ -189,6 +188,11 @@ def _examples(sample: DataFrame, lexicon: _Lexicon, training: Training) -> DataF
                 if change := {i: d for i in own | other if (d := own.get(i, 0.0) - other.get(i, 0.0))}:
                     yield from ((change, 0.0, weight), (change, 1.0, weight))
 
+    def sparse(row: dict[int, float]) -> dict:
+        """The fields in which MLlib stores a sparse vector."""
+        indices = sorted(row)
+        return {"type": 0, "size": len(lexicon.hashes) + 1, "indices": indices, "values": [row[i] for i in indices]}
+
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = iter(batch["toxic"].to_pylist())
@@ -201,8 +205,6 @@ def _examples(sample: DataFrame, lexicon: _Lexicon, training: Training) -> DataF
                     for index in np.unique(owners[pd.Index(hashes).isin(terms)]):
                         rows += penalties(block.text(index))
                 vectors, targets, weights = zip(*rows)
-                indices = pa.array([sorted(vector) for vector in vectors], pa.list_(pa.int32()))
-                amounts = [[vector[index] for index in sorted(vector)] for vector in vectors]
-                yield pa.record_batch({"indices": indices, "amounts": amounts, "label": targets, "weight": weights})
+                yield pa.record_batch([list(map(sparse, vectors)), targets, weights], schema=to_arrow_schema(_EXAMPLES))
 
     return sample.mapInArrow(featurise, _EXAMPLES)
