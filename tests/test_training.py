@@ -90,10 +90,15 @@ def test_retraining_compares_with_the_champion_and_saves_a_worse_model_too(spark
     assert second.champion_run_id == earlier.run_id
     assert second.champion_mean == pytest.approx(champion_auc, abs=second.champion_sd / 2)
     t = (second.new_mean - second.champion_mean) / math.sqrt((second.new_sd**2 + second.champion_sd**2) / 100)
-    assert t < 0 and second.p_value == pytest.approx(student_p(t, 198), abs=1e-6)
+    assert second.new_mean == pytest.approx(auc_of(store.load(), held_out), abs=second.new_sd / 2)
+    assert second.p_value == pytest.approx(student_p(t, 198), abs=1e-6)
     logged = later.val_roc_auc, later.test_bootstrap_roc_auc, later.p_value, later.model_path
     assert logged == (second.val_roc_auc, second.new_mean, second.p_value, store.load().path)
 
+    worse = retrain(STUMP)
+    assert worse.new_mean < worse.champion_mean and worse.p_value < 1e-6
+    assert store.table().count() == 3 and len(store.load().trees) == STUMP.max_iter
+
 
 @pytest.mark.parametrize("job", [training.fit, training.refit, training.retrain])
 def test_nothing_is_saved_without_labels(spark, tmp_path, store, log, job):
