@@ -5,9 +5,11 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import documents, odd_rows, prose, with_extras
@@ -62,5 +64,11 @@ def test_special_broken_and_foreign_ids(spark, tokenizer):
     assert [text for (text,) in rows.select(tokenizer.decode("ids")).collect()] == expected
 
 
+def test_long_texts_reach_python_a_few_at_a_time(spark, tokenizer):
+    batch_rows = F.arrow_udf(lambda texts: pa.array([len(texts)] * len(texts)), "long")
+    texts = spark.range(0, 100, 1, 1).selectExpr("repeat(string(id % 10), 200000) AS text")
+    assert texts.select(F.max(batch_rows("text"))).first()[0] < 10
+
+
 def test_no_rows_in_gives_no_rows_out(spark, tokenizer):
     assert tokenizer.encode(documents(spark, [])).collect() == []

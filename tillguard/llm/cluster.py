@@ -14,6 +14,8 @@ from tillguard.files import hadoop_path
 from tillguard.operators.joins import BROADCAST_ROWS, salted_lookup
 from tillguard.scratch import checkpoint, new_workspace
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipping = Lock()
 _shipped_to: set[str] = set()
 
@@ -38,6 +40,12 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def limit_batches(spark: SparkSession, n_bytes: int) -> None:
+    """From now on hand Python about so many bytes at a time, unless the session sets a limit of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, n_bytes)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillguard.files import hadoop_path
-from tillguard.llm.cluster import ship_package
+from tillguard.llm.cluster import limit_batches, ship_package
 from tillguard.llm.lattice import SPACE_MARK, START, State, Transfer, lattice_of
 from tillguard.llm.texts import portions, text_portions
 from tillguard.scratch import materialised
@@ -36,8 +36,8 @@ from tillguard.scratch import materialised
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 2**15
 
-# Texts are encoded this many bytes at a time. The more there are, the more segments repeat.
-_PORTION_BYTES = 2**22
+# Texts are encoded this many bytes at a time. More would repeat more segments, but take tens of times their size.
+_PORTION_BYTES = 2**20
 # A chunk's parts are the few characters before it, its own text and the few after it.
 _CHUNKS = "key long, position int, parts array<string>"
 _ENTRY_FIELDS = "entry_back", "entry_ahead", "exit_back", "exit_ahead"
@@ -52,8 +52,13 @@ class PieceTokenizer:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str | None = None) -> "PieceTokenizer":
-        """From any location that Hadoop can reach; by default from the local folder named by ``TOKENIZER_DIR``."""
+        """From any location that Hadoop can reach; by default from the local folder named by ``TOKENIZER_DIR``.
+
+        Ids are several times larger than their text, and a task holds copies of a batch in both the JVM and Python,
+        so this also makes the session's Arrow batches smaller.
+        """
         ship_package(spark)
+        limit_batches(spark, _PORTION_BYTES)
         location = location or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
         file_system, path = hadoop_path(spark, location)
         stream = file_system.open(path)
