@@ -101,7 +101,8 @@ class ToxicityClassifier:
         if n_toxic in (0, n_rows):
             return cls(_Lexicon(pd.Index([], "int64"), np.zeros(0)), np.zeros(0), math.inf if n_toxic else -math.inf)
         lexicon = _choose_features(sample, training.most_features)
-        examples = checkpoint(_examples(sample, lexicon, training).repartition(math.ceil(n_rows / _EXAMPLES_PER_TASK)))
+        examples = materialised(_examples(sample, lexicon, training), "toxicity-examples")
+        examples = examples.coalesce(math.ceil(n_rows / _EXAMPLES_PER_TASK))
         # The bias is the last feature and not MLlib's intercept, because it must cancel in a difference.
         regression = LogisticRegression(
             weightCol="weight",
