@@ -63,6 +63,17 @@ def test_a_batch_that_is_replayed_counts_once(spark, tmp_path, monkeypatch):
     assert decided(deduplicator) == grouped(rows)
 
 
+def test_a_batch_hashes_its_texts_once_and_keeps_its_state_on_disk(spark, tmp_path, monkeypatch):
+    deduplicator = ExactDeduplicator(spark, str(tmp_path / "landed"), str(tmp_path / "store"))
+    running, record = [], ExactDeduplicator._record
+    monkeypatch.setattr(ExactDeduplicator, "_record", lambda *own: running.extend(spark.streams.active) or record(*own))
+    land(deduplicator, [(1, "a"), (2, "A"), (3, "b")])
+    deduplicator.catch_up()
+    (progress,) = running[0].recentProgress
+    (state,) = progress.stateOperators
+    assert (progress.numInputRows, state.numRowsTotal) == (3, 2) and "rocksdbPutCount" in state.customMetrics
+
+
 def test_dropping_keeps_one_row_per_text_with_all_columns(spark):
     rows = [(1, "Same"), (2, "same"), (2, "same"), (3, None), (4, ""), (None, "own")]
     given = with_extras(documents(spark, rows), "locator", "document", "kept", "_metadata")

@@ -69,8 +69,10 @@ class ExactDeduplicator:
         """Take in the files that have landed since the last run. A run that was stopped can be started again."""
         landed = stream_parquet(self.spark, self.source, _DOCUMENTS, self.batch_bytes)
         sha256 = F.unhex(F.sha2(normalised(F.col("text")), 256))
-        # Both branches below reuse this shuffle, so the texts are read and hashed once.
-        arrivals = landed.select("doc_id", _locator(landed), sha256.alias("sha256")).repartition("locator")
+        # Both branches below reuse this shuffle, so the texts are read and hashed once. The struct keeps the
+        # optimiser from naming its columns differently in each, which would make it two shuffles.
+        arrival = F.struct("doc_id", _locator(landed), sha256.alias("sha256"))
+        arrivals = landed.select(arrival.alias("arrival")).repartition("arrival").select("arrival.*")
         arrivals = arrivals.withColumn("digest", F.substring("sha256", 1, self.digest_bytes))
         # The batch's time comes first, so a holder is never replaced by a later arrival.
         claims = arrivals.withColumn("claim", F.struct(F.current_timestamp().alias("since"), "doc_id", "locator"))
