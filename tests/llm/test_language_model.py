@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import WORDS, documents, odd_rows, with_extras, words_of
 from tillguard.llm.language_model import LanguageModel, Training
+from tillguard.llm.maxent import OUTPUTS, HashedSoftmax, Vocabulary
 
 VOCABULARY = sorted(set(WORDS["north"]))[:30]
 
@@ -58,6 +60,35 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     assert sum(10**line.score for line in scored) == pytest.approx(1, abs=1e-3)
 
 
+@pytest.mark.parametrize("most_frequent_words", [2**20, 40])
+def test_the_successors_of_infrequent_words_are_learned(spark, most_frequent_words):
+    common = " ".join(f"common{n}" for n in range(400))
+    texts = [common] * 40 + [f"cue{n} answer{n}" for n in range(500)] * 30
+    training = Training(steps=4, most_frequent_words=most_frequent_words)
+    model = LanguageModel.fit(documents(spark, enumerate(texts)), training)
+    cues = range(0, 500, 50)
+    choices = [(500 * cue + n, f"cue{cue} answer{n}") for cue in cues for n in range(500)]
+    scores = {line.doc_id: line.score for line in model.score(documents(spark, choices)).collect()}
+    assert [max(range(500), key=lambda n: scores[500 * cue + n]) for cue in cues] == list(cues)
+
+
+def test_scores_are_the_same_however_few_words_are_broadcast(spark):
+    rows = [(seed, chained(seed)) for seed in range(50)]
+    models = (LanguageModel.fit(documents(spark, rows), Training(steps=2, most_frequent_words=n)) for n in (5, 100))
+    given = documents(spark, [*rows, (50, "never seen")])
+    joined, broadcast = ({line.doc_id: line.score for line in model.score(given).collect()} for model in models)
+    assert joined == pytest.approx(broadcast, rel=1e-5)
+
+
+def test_the_probabilities_of_all_words_of_a_large_vocabulary_add_up_to_one():
+    words = Vocabulary(np.array([], np.int64), np.array([90_000, 700, 3, 1, 0]), np.array([1, 20, 5000, 70_000, 1]))
+    features, ranks = np.full((words.size, 1), 7), np.arange(words.size)
+    weights = np.random.default_rng(0).normal(size=(1000, OUTPUTS)).astype(np.float32)
+    assert (10 ** HashedSoftmax(words, weights).log_probabilities(features, ranks)).sum() == pytest.approx(1, abs=1e-5)
+    unigram = np.repeat(words.counts + 0.5, words.n_words) / words.total
+    np.testing.assert_allclose(10 ** HashedSoftmax(words, 0 * weights).log_probabilities(features, ranks), unigram, 1e-5)
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), Training(steps=1))
     (line,) = model.score(documents(spark, [(1, "a b")])).collect()

@@ -1,9 +1,10 @@
 """Language-model scoring with a hashed maximum-entropy model that the cluster trains on all given texts.
 
 Tokens are the words of the whole text, with A-Z in lower case, and one end; they are known by a 64-bit hash. All
-tokens are counted into a table that grows with the corpus. Its most frequent part is broadcast, and the counts of the
-other words are joined in, so no count is cut. Each training step sums the gradient of its share of the documents over
-the executors and makes one AdaGrad update, so the weights don't depend on how the data is partitioned.
+tokens are counted into a table that grows with the corpus. Its most frequent part is broadcast, and the counts and ranks
+of the other words are joined in, so every word is learned and predicted in its context. Each training step sums the
+gradient of its share of the documents over the executors and makes one AdaGrad update, so the weights don't depend on
+how the data is partitioned.
 
 Null counts as empty, and an empty text is its end token alone. Repeated rows are learned from and scored one by one,
 whatever their id. Without training texts every token is the unknown word, with probability 1. Other columns are
@@ -17,16 +18,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillguard.llm.arrays import sum_over_tasks
 from tillguard.llm.cluster import ship_package
-from tillguard.llm.maxent import OUTPUTS, SMOOTHING, FrequentWords, HashedSoftmax, Tokens
+from tillguard.llm.maxent import OUTPUTS, SMOOTHING, HashedSoftmax, Tokens, Vocabulary
 from tillguard.llm.texts import TextBlock, per_text, text_blocks
-from tillguard.scratch import materialised
+from tillguard.scratch import materialised, staged
 
-_PARTIAL_SCORES = "struct<n_tokens: long, log_counts: double, log_lift: double, rare: array<long>>"
+_RARE_TOKENS = "array<struct<key: long, features: array<long>>>"
+_PARTIAL_SCORES = f"struct<n_tokens: long, log_counts: double, score: double, rare: {_RARE_TOKENS}>"
+# Words of one count are ranked in buckets, by so many leading bits of their keys.
+_BUCKET_BITS = 10
 # The table of weights gets a column for so many training tokens, and a task at least so many tokens per column.
 _TOKENS_PER_COLUMN = 1024
 _TASK_TOKENS_PER_COLUMN = 16
@@ -62,19 +66,11 @@ class LanguageModel:
         ship_package(documents.sparkSession)
         counted = documents.select("text").mapInArrow(_count_tokens, "key long, count long")
         counts = materialised(counted.groupBy("key").agg(F.sum("count").alias("count")), "token-counts")
-        n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        total = n_tokens + SMOOTHING * (n_distinct + 1)
-        words = context.broadcast(_frequent_words(counts, total, training.most_frequent_words))
+        counts, vocabulary = _ranked(counts, training.most_frequent_words)
+        n_tokens, words = int(vocabulary.counts @ vocabulary.n_words), context.broadcast(vocabulary)
 
         n_columns = min(max(n_tokens // _TOKENS_PER_COLUMN, _LEAST_COLUMNS), training.most_columns)
-        n_tasks = max(n_tokens // (training.steps * n_columns * _TASK_TOKENS_PER_COLUMN), 1)
-        weights = np.zeros((OUTPUTS, n_columns), np.float32)
-        squares = np.full_like(weights, _DAMPING)
-        for step in list(range(training.steps)) * training.epochs:
-            share = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(training.steps)) == step)
-            gradient = _gradient(share.select("text").coalesce(n_tasks), words, training.contexts, weights)
-            squares += gradient**2
-            weights -= training.learning_rate * gradient / np.sqrt(squares)
+        weights = _trained_weights(documents, counts, words, training, n_columns, training.steps)
         return cls(counts, n_tokens, training.contexts, words, context.broadcast(weights))
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -85,29 +81,38 @@ class LanguageModel:
         words, contexts, weights = self.words, self.contexts, self.weights
 
         def partial_scores(block: TextBlock) -> pa.Array:
-            tokens, frequent = Tokens.of(block), words.value
-            ranks = frequent.ranks(tokens.keys)
-            lift = HashedSoftmax(frequent, contexts, weights.value).log_lift(tokens, ranks)
-            rare_ends = np.cumsum(tokens.per_text(ranks < 0, np.int64))
-            rare = pa.ListArray.from_arrays(np.append(0, rare_ends), tokens.keys[ranks < 0])
-            fields = tokens.counts, tokens.per_text(frequent.log_counts[ranks], float), tokens.per_text(lift, float), rare
-            return pa.StructArray.from_arrays(fields, ["n_tokens", "log_counts", "log_lift", "rare"])
+            tokens, model = Tokens.of(block), HashedSoftmax(words.value, weights.value)
+            features, ranks = tokens.features(contexts), model.words.ranks(tokens.keys)
+            scores, frequent = np.zeros(len(ranks)), ranks >= 0
+            scores[frequent] = model.log_probabilities(features[frequent], ranks[frequent])
+            sums = (tokens.per_text(values, float) for values in (model.words.log_counts[ranks], scores))
+            fields = tokens.counts, *sums, _listed(tokens, features, ~frequent)
+            return pa.StructArray.from_arrays(fields, ["n_tokens", "log_counts", "score", "rare"])
+
+        @F.arrow_udf("double")
+        def rare_score(features: pa.Array, ranks: pa.Array) -> pa.Array:
+            model = HashedSoftmax(words.value, weights.value)
+            return pa.array(model.log_probabilities(_matrix(features, len(contexts)), ranks.to_numpy()))
 
         scored = documents.select("doc_id", per_text(partial_scores, _PARTIAL_SCORES, "text").alias("part"))
         scored = materialised(scored.select("doc_id", "part.*", F.monotonically_increasing_id().alias("row")), "lm-scores")
         # These keys were rare in training. One that is hot here all the same is split by Spark's skew handling.
-        known = scored.select("row", F.explode("rare").alias("key")).join(self.counts, "key")
-        known = known.groupBy("row").agg(
-            F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("found")
-        )
-        joined = scored.withColumn("n_rare", F.size("rare")).join(known, "row", "left").fillna(0, ["n_found", "found"])
-        base_score = F.col("log_counts") + F.col("found") - F.col("n_tokens") * math.log10(words.value.total)
+        rare = scored.select("row", F.inline("rare")).join(self.counts, "key", "left")
+        sums = {
+            "n_unknown": F.count_if(F.col("count") == 0),
+            "rare_log_counts": F.sum(F.log10(F.col("count") + SMOOTHING)),
+            "rare_score": F.sum(rare_score("features", "rank")),
+        }
+        rare = rare.fillna({"count": 0, "rank": words.value.size - 1})
+        rare = rare.groupBy("row").agg(*(column.alias(name) for name, column in sums.items()))
+        log_totals = F.col("n_tokens") * math.log10(words.value.total)
+        joined = scored.join(rare, "row", "left").fillna(0, list(sums))
         return joined.select(
             "doc_id",
             "n_tokens",
-            (F.col("n_tokens") - F.col("n_rare") + F.col("n_found")).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("log_lift")).alias("score"),
+            (F.col("n_tokens") - F.col("n_unknown")).alias("n_known"),
+            (F.col("log_counts") + F.col("rare_log_counts") - log_totals).alias("base_score"),
+            (F.col("score") + F.col("rare_score")).alias("score"),
         )
 
 
@@ -117,24 +122,83 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
 
 
-def _frequent_words(counts: DataFrame, total: float, most_words: int) -> FrequentWords:
-    """The words from the lowest count on that leaves at most ``most_words``, found without sorting them all."""
-    levels = counts.groupBy("count").agg(F.count("*").alias("n_words")).orderBy(F.desc("count")).limit(most_words).toArrow()
-    fitting = levels["count"].to_numpy()[np.cumsum(levels["n_words"].to_numpy()) <= most_words]
-    chosen = counts.where(F.col("count") >= int(fitting[-1]) if len(fitting) else F.lit(False))
-    chosen = chosen.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-    return FrequentWords(chosen["key"].to_numpy(), chosen["count"].to_numpy(), total)
+def _ranked(counts: DataFrame, most_words: int) -> tuple[DataFrame, Vocabulary]:
+    """Give every word its ``rank`` by descending count and then by key, without sorting them all in one task."""
+    buckets = counts.withColumn("bucket", F.shiftright("key", 64 - _BUCKET_BITS))
+    sizes = buckets.groupBy("count", "bucket").agg(F.count("*").alias("n_words"))
+    # Among n tokens there are fewer than sqrt(2 n) different counts.
+    levels = counts.groupBy("count").agg(F.count("*").alias("n_words"))
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum("n_words").over(window) - F.col("n_words")
+
+    starts = levels.select("count", before(Window.orderBy(F.desc("count"))).alias("start"))
+    offsets = sizes.select("count", "bucket", before(Window.partitionBy("count").orderBy("bucket")).alias("offset"))
+    place = F.row_number().over(Window.partitionBy("count", "bucket").orderBy("key")) - 1
+    ranked = buckets.join(offsets, ["count", "bucket"]).join(F.broadcast(starts), "count")
+    ranked = ranked.select("key", "count", (F.col("start") + F.col("offset") + place).alias("rank"))
+    ranked = materialised(ranked, "token-ranks")
+    frequent = ranked.where(F.col("rank") < most_words).select("key", "rank").toArrow().sort_by("rank")
+    found = levels.toArrow().sort_by([("count", "descending")])
+    return ranked, Vocabulary(frequent["key"].to_numpy(), np.append(found["count"], 0), np.append(found["n_words"], 1))
+
+
+def _listed(tokens: Tokens, features: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """Per text, the key and the features of each chosen token."""
+    rows = features[chosen]
+    lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+    entries = pa.StructArray.from_arrays([tokens.keys[chosen], lists], ["key", "features"])
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(tokens.per_text(chosen, np.int64))), entries)
+
+
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, width)
+
+
+def _trained_weights(
+    documents: DataFrame, counts: DataFrame, words: Broadcast, training: Training, n_columns: int, n_steps: int
+) -> np.ndarray:
+    """Frequent tokens are learned from the texts, and the others from rows to which their ranks are joined."""
+
+    def rare_tokens(block: TextBlock) -> pa.Array:
+        tokens = Tokens.of(block)
+        return _listed(tokens, tokens.features(training.contexts), words.value.ranks(tokens.keys) < 0)
+
+    def share(rows: DataFrame, n_tokens: int, step: int) -> DataFrame:
+        n_tasks = n_tokens // (n_steps * n_columns * _TASK_TOKENS_PER_COLUMN) + 1
+        return rows.where(F.col("step") == step).drop("step").coalesce(n_tasks)
+
+    totals = dict(counts.groupBy(F.col("rank") < training.most_frequent_words).agg(F.sum("count")).collect())
+    n_frequent, n_rare = totals.get(True, 0), totals.get(False, 0)
+    texts = documents.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(n_steps)).alias("step"))
+    rare = texts.where(F.lit(n_rare > 0)).select("step", F.inline(per_text(rare_tokens, _RARE_TOKENS, "text")))
+    rare = rare.join(counts, "key").select("features", "rank", "step")
+    weights = np.zeros((n_columns, OUTPUTS), np.float32)
+    squares = np.full_like(weights, _DAMPING)
+    with staged(rare, ["step"]) as rare, staged(texts, ["step"]) as texts:
+        for step in list(range(n_steps)) * training.epochs:
+            rows = share(texts, n_frequent, step).unionByName(share(rare, n_rare, step), allowMissingColumns=True)
+            gradient = _gradient(rows, words, training.contexts, weights)
+            squares += gradient**2
+            gradient /= np.sqrt(squares)
+            weights -= training.learning_rate * gradient
+    return weights
 
 
-def _gradient(texts: DataFrame, words: Broadcast, contexts: Sequence[Sequence[int]], weights: np.ndarray) -> np.ndarray:
-    current = texts.sparkSession.sparkContext.broadcast(weights)
+def _gradient(rows: DataFrame, words: Broadcast, contexts: Sequence[Sequence[int]], weights: np.ndarray) -> np.ndarray:
+    """A row has either a ``text``, of which the frequent tokens count, or a rare token's ``features`` and ``rank``."""
+    current = rows.sparkSession.sparkContext.broadcast(weights)
 
     def add(gradient: np.ndarray, batch: pa.RecordBatch) -> None:
-        model = HashedSoftmax(words.value, contexts, current.value)
-        for block in text_blocks(batch["text"]):
-            model.add_gradient(gradient, Tokens.of(block))
+        model = HashedSoftmax(words.value, current.value)
+        rare = batch.filter(batch["rank"].is_valid())
+        model.add_gradient(gradient, _matrix(rare["features"], len(contexts)), rare["rank"].to_numpy())
+        texts = batch["text"].filter(batch["rank"].is_null()) if len(rare) else batch["text"]
+        for tokens in map(Tokens.of, text_blocks(texts)):
+            ranks = model.words.ranks(tokens.keys)
+            model.add_gradient(gradient, tokens.features(contexts)[ranks >= 0], ranks[ranks >= 0])
 
     try:
-        return sum_over_tasks(texts, add, weights.shape, np.float32)
+        return sum_over_tasks(rows, add, weights.shape, np.float32)
     finally:
         current.destroy()

@@ -1,13 +1,12 @@
 """The arithmetic of a hashed maximum-entropy language model, on the tokens of one block of texts.
 
-Words are binned by frequency into 16 classes of 16 *slots* (Mikolov et al., "Strategies for Training Large Scale
-Neural Network Language Models", 2011), and
+Words are binned by frequency into 16 classes (Mikolov et al., "Strategies for Training Large Scale Neural Network
+Language Models", 2011), and so is every class in turn, until each word stands alone:
 
-    P(word | history) = P(class | history) P(slot | class, history) P(word | slot).
+    P(word | history) = P(class | history) P(subclass | class, history) ... P(word | last class, history).
 
-The first two factors are softmaxes over the weights of hashed n-gram and skip features. The most frequent words have
-a slot each; the others share theirs by their counts. The softmaxes start from those counts too, so with all weights
-zero this is exactly the smoothed unigram model.
+Every factor is a softmax over weights that are hashed by n-gram or skip feature and by class. The softmaxes start from
+the words' counts, so with all weights zero this is exactly the smoothed unigram model.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,8 +21,7 @@ from tillguard.llm.texts import TextBlock, chain, positions_within
 OUTPUTS = 16
 SMOOTHING = 0.5
 
-_SLOTS = OUTPUTS**2
-_OWN_SLOTS = 192
+_RUN_TOKENS = 2**12
 _BEGIN, _END = np.uint64(0), np.uint64(1)
 
 
@@ -43,96 +41,117 @@ class Tokens:
     def per_text(self, values: np.ndarray, dtype: type) -> np.ndarray:
         return np.add.reduceat(values, np.cumsum(self.counts) - self.counts, dtype=dtype)
 
+    def features(self, contexts: Sequence[Sequence[int]]) -> np.ndarray:
+        """A row per token with the hash of each context. A context names the earlier words that it reads."""
+        keys, position = self.keys.view(np.uint64), positions_within(self.counts)
+        distances = {distance for context in contexts for distance in context}
+        earlier = {back: np.where(position >= back, np.roll(keys, back), _BEGIN) for back in distances}
+        hashes = [
+            reduce(chain, (earlier[back] for back in context), np.uint64([number]))
+            for number, context in enumerate(contexts, 1)
+        ]
+        return np.stack(hashes, axis=1).view(np.int64)
+
 
 @dataclass(frozen=True)
-class FrequentWords:
-    """The most frequent tokens, in descending order. All rarer ones, and the unknown word, share the last slot."""
+class Vocabulary:
+    """All tokens, ranked by descending count, and the unknown word after them. A class is a range of ranks.
 
-    keys: np.ndarray
+    The classes follow from how many words have each count, so only the most frequent words need be listed by key.
+    """
+
+    frequent_keys: np.ndarray
+    # Every count that occurs, descending to the unknown word's 0, and the number of words that have it.
     counts: np.ndarray
-    # The smoothed count of all tokens and of the unknown word.
-    total: float
+    n_words: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return int(self.n_words.sum())
+
+    @property
+    def total(self) -> float:
+        """The smoothed count of all tokens and of the unknown word."""
+        return float(self._cumulative[1][-1])
 
     def ranks(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's position among the frequent words, or -1."""
+        """Each key's rank if it is a frequent word, or -1."""
         return self._index.get_indexer(keys)
 
-    @cached_property
-    def slots(self) -> np.ndarray:
-        """The slot for each rank, -1 included."""
-        shared = self.counts[_OWN_SLOTS:]
-        bands = (np.cumsum(shared) - shared) * (_SLOTS - _OWN_SLOTS - 1) // max(shared.sum(), 1)
-        return np.concatenate([np.arange(len(self.counts) - len(shared)), _OWN_SLOTS + bands, [_SLOTS - 1]])
-
     @cached_property
     def log_counts(self) -> np.ndarray:
-        """log10 of the smoothed count for each rank; at -1 that of a word never seen."""
-        return np.log10(np.append(self.counts, 0) + SMOOTHING)
+        """log10 of the smoothed count for each frequent word's rank, and 0 at -1."""
+        levels = np.searchsorted(np.cumsum(self.n_words), np.arange(len(self.frequent_keys)), "right")
+        return np.append(np.log10(self.counts + SMOOTHING)[levels], 0)
+
+    def split(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cut each class into parts of about equal smoothed count: a row of their edges, and one of those counts."""
+        ranks, masses = self._cumulative
+        parts, low, high = np.arange(OUTPUTS + 1), low[:, None], high[:, None]
+        before, through = np.interp(low, ranks, masses), np.interp(high, ranks, masses)
+        edges = np.rint(np.interp(before + (through - before) * (parts / OUTPUTS), masses, ranks)).astype(np.int64)
+        # A word that outweighs a part takes just one. Empty parts have no count, and so no probability.
+        edges = np.minimum(np.maximum(edges, low + parts), high)
+        return edges, np.diff(np.interp(edges, ranks, masses))
 
     @cached_property
-    def slot_shares(self) -> np.ndarray:
-        """The unigram probability of each slot, a row per class."""
-        mass = np.bincount(self.slots[:-1], self.counts + SMOOTHING, _SLOTS).astype(float)
-        mass[-1] = self.total - mass.sum()
-        return (mass / self.total).reshape(OUTPUTS, OUTPUTS)
+    def _cumulative(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ranks at which the count changes, and the smoothed count of all words before each."""
+        masses = self.n_words * (self.counts + SMOOTHING)
+        return np.append(0.0, np.cumsum(self.n_words)), np.append(0.0, np.cumsum(masses))
 
     @cached_property
     def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
+        return pd.Index(self.frequent_keys)
 
 
 @dataclass(frozen=True)
 class HashedSoftmax:
-    """``weights`` has a row per output and a column per hash value. A context names the earlier words that it reads."""
+    """``weights[column]`` has a weight per output, for the features and classes that hash to that column."""
 
-    words: FrequentWords
-    contexts: Sequence[Sequence[int]]
+    words: Vocabulary
     weights: np.ndarray
 
-    def log_lift(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
-        """For each token, log10 of its probability here over its unigram probability."""
-        slots = self.words.slots[ranks]
-        lift = 1 / self.words.slot_shares.ravel()[slots]
-        for at, _, probabilities, outputs in self._softmaxes(tokens, slots):
-            lift[at] *= probabilities[outputs, np.arange(len(outputs))]
-        return np.log10(lift)
+    def log_probabilities(self, features: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """log10 of each token's probability."""
+        result = np.ones(len(ranks))
+        for at, _, probabilities, outputs in self._softmaxes(features, ranks):
+            result[at] *= probabilities[np.arange(len(at)), outputs]
+        return np.log10(result)
 
-    def add_gradient(self, gradient: np.ndarray, tokens: Tokens) -> None:
+    def add_gradient(self, gradient: np.ndarray, features: np.ndarray, ranks: np.ndarray) -> None:
         """Add the gradient of the tokens' negative log-likelihood, touching only their features' columns."""
-        slots = self.words.slots[self.words.ranks(tokens.keys)]
-        for _, features, errors, outputs in self._softmaxes(tokens, slots):
-            errors[outputs, np.arange(len(outputs))] -= 1
-            for output in range(OUTPUTS):
-                for columns in features:
-                    np.add.at(gradient[output], columns, errors[output])
-
-    def _softmaxes(self, tokens: Tokens, slots: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Both factors, for a bounded run of tokens at a time: its features, the distributions and the true outputs."""
-        features = self._features(tokens)
-        shares = self.words.slot_shares.astype(np.float32)
-        for start in range(0, len(slots), 2**16):
-            at = slice(start, start + 2**16)
-            classes, places = np.divmod(slots[at], OUTPUTS)
-            # The weights of a feature for the slots of each class follow those for the classes.
-            within = features[:, at] + 1 + classes
-            yield at, features[:, at], self._softmax(features[:, at], shares.sum(axis=1, keepdims=True)), classes
-            yield at, within, self._softmax(within, shares.T.take(classes, axis=1)), places
-
-    def _softmax(self, features: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        odds = np.empty((OUTPUTS, features.shape[1]), np.float32)
-        for output in range(OUTPUTS):
-            np.exp(self.weights[output].take(features).sum(axis=0), out=odds[output])
+        # Seen as complex numbers, two outputs are added at a time.
+        pairs, width = gradient.view(np.complex64).ravel(), OUTPUTS // 2
+        places = np.tile(np.arange(width), _RUN_TOKENS)
+        for at, columns, errors, outputs in self._softmaxes(features, ranks):
+            errors[np.arange(len(at)), outputs] -= 1
+            for starts in columns * width:
+                np.add.at(pairs, starts.repeat(width) + places[: len(at) * width], errors.view(np.complex64).ravel())
+
+    def _softmaxes(self, features: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each factor of a bounded run of tokens: their places and columns, the distributions and the true outputs."""
+        # In the order of their ranks, the tokens of a class lie together, and it is split once for all of them.
+        order = np.argsort(ranks)
+        for start in range(0, len(order), _RUN_TOKENS):
+            at = order[start : start + _RUN_TOKENS]
+            low, high = np.zeros(len(at), np.int64), np.full(len(at), self.words.size)
+            while len(at):
+                first = np.diff(low, prepend=-1) > 0
+                classes, low, high = np.cumsum(first) - 1, low[first], high[first]
+                edges, prior = self.words.split(low, high)
+                starts, ends = edges[:, :-1].ravel(), edges[:, 1:].ravel()
+                parts = np.searchsorted(ends, ranks[at], "right")
+                salts = chain(low.view(np.uint64), high.view(np.uint64))[classes]
+                hashes = np.ascontiguousarray(features.take(at, axis=0).T).view(np.uint64) + salts
+                columns = ((hashes >> 32) * np.uint64(len(self.weights)) >> 32).view(np.int64)
+                prior = prior.astype(np.float32).take(classes, axis=0)
+                yield at, columns, self._softmax(columns, prior), parts % OUTPUTS
+                shared = ends[parts] - starts[parts] > 1
+                at, low, high = at[shared], starts[parts[shared]], ends[parts[shared]]
+
+    def _softmax(self, columns: np.ndarray, prior: np.ndarray) -> np.ndarray:
+        odds = np.exp(self.weights.take(columns, axis=0).sum(axis=0))
         odds *= prior
-        odds /= odds.sum(axis=0)
+        odds /= np.einsum("ij->i", odds)[:, None]
         return odds
-
-    def _features(self, tokens: Tokens) -> np.ndarray:
-        """The column of every context of every token."""
-        keys, position = tokens.keys.view(np.uint64), positions_within(tokens.counts)
-        distances = {distance for context in self.contexts for distance in context}
-        earlier = {back: np.where(position >= back, np.roll(keys, back), _BEGIN) for back in distances}
-        hashes = [
-            reduce(chain, (earlier[back] for back in context), np.uint64([number]))
-            for number, context in enumerate(self.contexts, 1)
-        ]
-        return ((np.stack(hashes) >> 32) * np.uint64(self.weights.shape[1] - OUTPUTS) >> 32).view(np.int64)
