@@ -89,6 +89,16 @@ def test_the_probabilities_of_all_words_of_a_large_vocabulary_add_up_to_one():
     np.testing.assert_allclose(10 ** HashedSoftmax(words, 0 * weights).log_probabilities(features, ranks), unigram, 1e-5)
 
 
+def test_the_table_has_a_column_for_each_distinct_feature(spark):
+    text = " ".join(f"word{n}" for n in range(20_000))
+    model = LanguageModel.fit(documents(spark, enumerate([text] * 3)), Training(steps=1))
+    assert model.weights.value.size / OUTPUTS == pytest.approx(20_000 * len(model.contexts), rel=0.2)
+
+
+def test_more_tokens_get_more_updates():
+    assert [Training().steps_for(n_tokens) for n_tokens in (0, 2**20, 2**26, 2**32)] == [8, 8, 16, 128]
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), Training(steps=1))
     (line,) = model.score(documents(spark, [(1, "a b")])).collect()

@@ -23,6 +23,16 @@ def sum_over_tasks(
 
     The arrays are cut into slices that executors add up, as a tree if the tasks are many. One array is collected.
     """
+    total = np.zeros(math.prod(shape), dtype)
+    for row in summed_slices(rows, add, shape, dtype).collect():
+        total[row.slice : row.slice + _SLICE_VALUES] += np.frombuffer(row.content, dtype)
+    return total.reshape(shape)
+
+
+def summed_slices(
+    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...], dtype: type
+) -> DataFrame:
+    """The sum of ``sum_over_tasks`` as a table: where each ``slice`` that was added to starts, and its ``content``."""
     ship_package(rows.sparkSession)
 
     def encoded(team: int, start: int, values: np.ndarray) -> pa.RecordBatch:
@@ -49,7 +59,4 @@ def sum_over_tasks(
     slices = rows.mapInArrow(sum_rows, _SLICES)
     for _ in range(math.ceil(math.log(max(rows.rdd.getNumPartitions(), 2), _FAN_IN))):
         slices = slices.repartition("team", "slice").mapInArrow(sum_slices, _SLICES)
-    total = np.zeros(math.prod(shape), dtype)
-    for row in slices.collect():
-        total[row.slice : row.slice + _SLICE_VALUES] += np.frombuffer(row.content, dtype)
-    return total.reshape(shape)
+    return slices

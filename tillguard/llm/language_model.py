@@ -4,7 +4,8 @@ Tokens are the words of the whole text, with A-Z in lower case, and one end; the
 tokens are counted into a table that grows with the corpus. Its most frequent part is broadcast, and the counts and ranks
 of the other words are joined in, so every word is learned and predicted in its context. Each training step sums the
 gradient of its share of the documents over the executors and makes one AdaGrad update, so the weights don't depend on
-how the data is partitioned.
+how the data is partitioned. The steps grow with the tokens, in number and in size. The table of weights has a column
+for each distinct feature, up to ``most_columns``; beyond that, more and more features share a column.
 
 Null counts as empty, and an empty text is its end token alone. Repeated rows are learned from and scored one by one,
 whatever their id. Without training texts every token is the unknown word, with probability 1. Other columns are
@@ -21,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillguard.llm.arrays import sum_over_tasks
+from tillguard.llm.arrays import summed_slices
 from tillguard.llm.cluster import ship_package
 from tillguard.llm.maxent import OUTPUTS, SMOOTHING, HashedSoftmax, Tokens, Vocabulary
 from tillguard.llm.texts import TextBlock, per_text, text_blocks
@@ -31,10 +32,11 @@ _RARE_TOKENS = "array<struct<key: long, features: array<long>>>"
 _PARTIAL_SCORES = f"struct<n_tokens: long, log_counts: double, score: double, rare: {_RARE_TOKENS}>"
 # Words of one count are ranked in buckets, by so many leading bits of their keys.
 _BUCKET_BITS = 10
-# The table of weights gets a column for so many training tokens, and a task at least so many tokens per column.
-_TOKENS_PER_COLUMN = 1024
-_TASK_TOKENS_PER_COLUMN = 16
 _LEAST_COLUMNS = 2**14
+# The distinct features are estimated from those whose hash is a multiple of this.
+_FEATURE_STRIDE = 256
+# Each of n steps has about n times so many tokens.
+_STEP_TOKENS = 2**18
 # AdaGrad's starting sum of squares. A feature must be seen some ten times before it takes a full step.
 _DAMPING = 50.0
 
@@ -43,6 +45,7 @@ _DAMPING = 50.0
 class Training:
     # How far back the words of each feature lie: a bigram, a trigram, and a bigram that skips a word.
     contexts: Sequence[Sequence[int]] = ((1,), (1, 2), (2,))
+    # The fewest updates in an epoch.
     steps: int = 8
     epochs: int = 1
     learning_rate: float = 0.35
@@ -50,6 +53,10 @@ class Training:
     most_frequent_words: int = 2**20
     most_columns: int = 2**20
 
+    def steps_for(self, n_tokens: int) -> int:
+        """The updates in an epoch. They grow with the root of the tokens, so that each can use more machines too."""
+        return max(self.steps, math.ceil(math.sqrt(n_tokens / _STEP_TOKENS)))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -69,8 +76,8 @@ class LanguageModel:
         counts, vocabulary = _ranked(counts, training.most_frequent_words)
         n_tokens, words = int(vocabulary.counts @ vocabulary.n_words), context.broadcast(vocabulary)
 
-        n_columns = min(max(n_tokens // _TOKENS_PER_COLUMN, _LEAST_COLUMNS), training.most_columns)
-        weights = _trained_weights(documents, counts, words, training, n_columns, training.steps)
+        n_columns = min(max(_distinct_features(documents, training.contexts), _LEAST_COLUMNS), training.most_columns)
+        weights = _trained_weights(documents, counts, words, training, n_columns, training.steps_for(n_tokens))
         return cls(counts, n_tokens, training.contexts, words, context.broadcast(weights))
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -143,6 +150,19 @@ def _ranked(counts: DataFrame, most_words: int) -> tuple[DataFrame, Vocabulary]:
     return ranked, Vocabulary(frequent["key"].to_numpy(), np.append(found["count"], 0), np.append(found["n_words"], 1))
 
 
+def _distinct_features(documents: DataFrame, contexts: Sequence[Sequence[int]]) -> int:
+    """About how many different contexts the tokens of all texts have."""
+
+    def multiples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                features = Tokens.of(block).features(contexts)
+                yield pa.record_batch([np.unique(features[features & (_FEATURE_STRIDE - 1) == 0])], ["feature"])
+
+    features = documents.select("text").mapInArrow(multiples, "feature long")
+    return _FEATURE_STRIDE * features.distinct().count()
+
+
 def _listed(tokens: Tokens, features: np.ndarray, chosen: np.ndarray) -> pa.Array:
     """Per text, the key and the features of each chosen token."""
     rows = features[chosen]
@@ -165,7 +185,8 @@ def _trained_weights(
         return _listed(tokens, tokens.features(training.contexts), words.value.ranks(tokens.keys) < 0)
 
     def share(rows: DataFrame, n_tokens: int, step: int) -> DataFrame:
-        n_tasks = n_tokens // (n_steps * n_columns * _TASK_TOKENS_PER_COLUMN) + 1
+        # Every task sends a whole table, which takes about a token per column to be worth it.
+        n_tasks = n_tokens // (n_steps * n_columns) + 1
         return rows.where(F.col("step") == step).drop("step").coalesce(n_tasks)
 
     totals = dict(counts.groupBy(F.col("rank") < training.most_frequent_words).agg(F.sum("count")).collect())
@@ -174,19 +195,23 @@ def _trained_weights(
     rare = texts.where(F.lit(n_rare > 0)).select("step", F.inline(per_text(rare_tokens, _RARE_TOKENS, "text")))
     rare = rare.join(counts, "key").select("features", "rank", "step")
     weights = np.zeros((n_columns, OUTPUTS), np.float32)
-    squares = np.full_like(weights, _DAMPING)
+    squares = np.full(weights.size, _DAMPING, np.float32)
     with staged(rare, ["step"]) as rare, staged(texts, ["step"]) as texts:
         for step in list(range(n_steps)) * training.epochs:
             rows = share(texts, n_frequent, step).unionByName(share(rare, n_rare, step), allowMissingColumns=True)
-            gradient = _gradient(rows, words, training.contexts, weights)
-            squares += gradient**2
-            gradient /= np.sqrt(squares)
-            weights -= training.learning_rate * gradient
+            for at, gradient in _gradient(rows, words, training.contexts, weights):
+                squares[at] += gradient**2
+                weights.ravel()[at] -= training.learning_rate * gradient / np.sqrt(squares[at])
     return weights
 
 
-def _gradient(rows: DataFrame, words: Broadcast, contexts: Sequence[Sequence[int]], weights: np.ndarray) -> np.ndarray:
-    """A row has either a ``text``, of which the frequent tokens count, or a rare token's ``features`` and ``rank``."""
+def _gradient(
+    rows: DataFrame, words: Broadcast, contexts: Sequence[Sequence[int]], weights: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The flattened gradient at the weights as they are when it starts, a slice at a time.
+
+    A row has either a ``text``, of which the frequent tokens count, or a rare token's ``features`` and ``rank``.
+    """
     current = rows.sparkSession.sparkContext.broadcast(weights)
 
     def add(gradient: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -198,7 +223,14 @@ def _gradient(rows: DataFrame, words: Broadcast, contexts: Sequence[Sequence[int
             ranks = model.words.ranks(tokens.keys)
             model.add_gradient(gradient, tokens.features(contexts)[ranks >= 0], ranks[ranks >= 0])
 
+    slices = summed_slices(rows, add, weights.shape, np.float32).rdd.cache()
     try:
-        return sum_over_tasks(rows, add, weights.shape, np.float32)
+        # Counting sums the slices side by side; the iterator alone would take one partition after another.
+        slices.count()
+        for row in slices.toLocalIterator():
+            values = np.frombuffer(row.content, np.float32)
+            yield slice(row.slice, row.slice + len(values)), values
     finally:
+        # Left to the garbage collector, the tasks' gradients would pile up on disk from step to step.
+        slices.unpersist().cleanShuffleDependencies(blocking=True)
         current.destroy()
