@@ -41,6 +41,17 @@ def test_expected_and_drawn_tokens_meet_the_targets(corpus, classifier):
     assert not any(word in plan_of(mixed) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_a_tiny_source_and_language_reach_their_targets(spark, classifier):
+    rng = random.Random(8)
+    rows = [(n, prose(rng, 100), "north", "web") for n in range(500)] + [(500, prose(rng, 50, "south"), "south", "zine")]
+    given = documents(spark, rows)
+    mixture = fit_mixture(given, classifier, tempered(0.5), tempered(0.5))
+    assert mixture.sources.expected == pytest.approx(mixture.sources.target, rel=0.01)
+    assert mixture.domains.expected == pytest.approx(mixture.domains.target, rel=0.01)
+    target = 50_050 * 50**0.5 / (50**0.5 + 50_000**0.5)
+    assert mixture.apply(given).where("source = 'zine'").count() == pytest.approx(target / 50, abs=1)
+
+
 def test_rates_stay_within_their_bounds_if_a_target_is_out_of_reach(corpus, classifier):
     plan = fit_mixture(corpus, classifier, {"south": 1}, max_rate=2.0).plan.collect()
     assert all(line.rate == pytest.approx(2 * round(line.posterior[1]), abs=0.01) for line in plan)

@@ -80,11 +80,11 @@ def fit_mixture(
     domain_targets: Targets,
     source_targets: Targets | None = None,
     budget: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-3,
     most_steps: int = 200,
 ) -> Mixture:
-    """Rates between 0 and ``max_rate`` for a mixture of ``budget`` times the tokens at hand.
+    """Nonnegative rates for a mixture of ``budget`` times the tokens at hand, unbounded unless ``max_rate`` is given.
 
     Sources may fall as they will unless they have targets. The descent stops when the gaps are down to ``tolerance``
     of the mixture, or no longer shrink: targets that cannot all be met give the least-squares compromise. A document
