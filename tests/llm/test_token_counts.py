@@ -29,6 +29,21 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, monkeypatch, dtyp
     assert sorted((file.rpartition("/")[2], *rest) for file, *rest in found) == expected
 
 
+def test_files_too_long_for_one_row_are_split_on_a_store_that_only_spark_reads(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tokens.link./in", tmp_path.as_uri())
+    # Four whole blocks, with nothing, a few tokens or half a block after them, and a file of less than a block.
+    n_documents = {"a.bin": 40, "b,[1].bin": 41, "c.bin": 45, "d.bin": 3}
+    for name, n in n_documents.items():
+        np.array(([7] * 10 + [SEPARATOR]) * n, "<u2").tofile(tmp_path / name)
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 500)
+    try:
+        found = document_token_counts(spark, "viewfs://tokens/in", SEPARATOR, block_tokens=110).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    expected = [(name, ordinal, 11 * ordinal, 10, True) for name, n in n_documents.items() for ordinal in range(n)]
+    assert sorted((file.rpartition("/")[2], *rest) for file, *rest in found) == expected
+
+
 def test_a_folder_without_files_has_no_documents(spark, tmp_path):
     assert document_token_counts(spark, str(tmp_path), SEPARATOR).collect() == []
 

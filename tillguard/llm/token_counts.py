@@ -9,12 +9,16 @@ separator are a document that is not ``terminated``; none continues into another
 without files, has no documents. A file that ends inside an id is refused.
 """
 
+import math
+import re
 from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,19 +85,67 @@ def _read_range(location: str, offset: int, n_bytes: int) -> bytes:
 
 
 def _blocks(spark: SparkSession, location: str, width: int, block_tokens: int) -> DataFrame:
-    """One row per block. On a store that only Spark can read it brings its ``content``, cut from the whole file."""
+    """One row per block. On a store that only Spark can read it brings its ``content``."""
     files = spark.read.format("binaryFile").load(location).where("length > 0")
     complaint = F.raise_error(F.concat("path", F.lit(" ends inside a token.")))
     file_tokens = F.when(F.col("length") % width == 0, F.expr(f"length div {width}")).otherwise(complaint)
     files = files.withColumns({"file": F.col("path"), "file_tokens": file_tokens})
     blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), F.expr(f"(file_tokens - 1) div {block_tokens}"))))
     if urlsplit(hadoop_path(spark, location)[0].getUri().toString()).scheme not in _SEEKABLE:
-        content = F.substr("content", F.col("block") * block_tokens * width + 1, F.lit(block_tokens * width))
-        return blocks.select("file", "file_tokens", "block", content.alias("content"))
+        block_bytes = block_tokens * width
+        short = blocks.where(F.col("length") <= block_bytes).select("file", "file_tokens", "block", "content")
+        long = files.where(F.col("length") > block_bytes).select("file", "file_tokens").collect()
+        parts = [part for file, n_tokens in long for part in _split_file(spark, file, n_tokens, width, block_bytes)]
+        return short.union(spark.createDataFrame(spark.sparkContext.union(parts), short.schema)) if parts else short
     blocks = blocks.select("file", "file_tokens", "block", F.lit(None).cast("binary").alias("content"))
     return blocks.repartition(max(blocks.count() // _BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism))
 
 
+def _split_file(spark: SparkSession, file: str, file_tokens: int, width: int, block_bytes: int) -> list[RDD]:
+    """The rows of one file's blocks, read by Hadoop as records of a fixed length.
+
+    Hadoop refuses a partial record, so the last split is read in records that divide the file too, and put together.
+    """
+
+    def as_blocks(records: Iterator[tuple[int, bytes]]) -> Iterator[tuple[str, int, int, bytearray]]:
+        for block, pieces in groupby(records, lambda record: record[0] // block_bytes):
+            content = bytearray()
+            for _, piece in pieces:
+                content += piece
+            yield file, file_tokens, block, content
+
+    body = _records(spark, file, block_bytes, block_bytes)
+    tail = _records(spark, file, math.gcd(file_tokens * width, block_bytes), block_bytes)
+    last = body.getNumPartitions() - 1
+    return [part.mapPartitions(as_blocks) for part in (_splits(body, 0, last), _splits(tail, last, last + 1))]
+
+
+def _records(spark: SparkSession, file: str, record_bytes: int, split_bytes: int) -> RDD:
+    """The offset and the bytes of each record of a file."""
+    # Hadoop reads its input as a list of patterns.
+    pattern = spark._jvm.org.apache.hadoop.util.StringUtils.escapeString(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file))
+    settings = {
+        "mapreduce.input.fileinputformat.inputdir": pattern,
+        "mapreduce.input.fileinputformat.split.minsize": str(split_bytes),
+        "mapreduce.input.fileinputformat.split.maxsize": str(split_bytes),
+        "fixedlengthinputformat.record.length": str(record_bytes),
+    }
+    return spark.sparkContext.newAPIHadoopRDD(
+        "org.apache.hadoop.mapreduce.lib.input.FixedLengthInputFormat",
+        "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.BytesWritable",
+        conf=settings,
+    )
+
+
+def _splits(records: RDD, first: int, end: int) -> RDD:
+    """The partitions from ``first`` to before ``end``. No task is started for the others."""
+    jvm = records.context._jvm
+    wanted = jvm.PythonUtils.toSeq(list(range(first, end))).toSet()
+    pruned = jvm.org.apache.spark.rdd.PartitionPruningRDD.create(records._jrdd.rdd(), wanted)
+    return RDD(pruned.toJavaRDD(), records.context, records._jrdd_deserializer)
+
+
 def _prefix_scan(found: DataFrame) -> DataFrame:
     """For each block, the documents that ended before it in its file, ``n_before``, and where: ``last_end``."""
     span = F.expr(f"block div {_BLOCKS_PER_SPAN}").alias("span")
