@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ SMALL_GRID = [STUMP, SMALL._replace(max_iter=1), SMALL, SMALL._replace(subsampli
 EXAMPLES = learnable.examples(learnable.history())
 EARLIER = [row for row in EXAMPLES if row["tx_datetime"] < VALIDATION_START]
 LATER = [row for row in EXAMPLES if row["tx_datetime"] >= VALIDATION_START]
+LONG_HISTORY_ROWS = 100_000
 
 
 @pytest.fixture
@@ -38,6 +40,14 @@ def log(spark, tmp_path) -> RunLog:
     return RunLog(spark, str(tmp_path / "runs"))
 
 
+@pytest.fixture
+def long_history(tmp_path, monkeypatch) -> str:
+    """``LONG_HISTORY_ROWS`` distinct examples, on which no fit may make a row per example."""
+    monkeypatch.setattr(TrainingSet, "_single_rows", lambda *_: pytest.fail("The examples were spelled out."))
+    rows = [row | {"transaction_id": number} for number, row in zip(range(LONG_HISTORY_ROWS), cycle(EXAMPLES))]
+    return write_parquet(tmp_path / "long", rows, TRANSACTIONS)
+
+
 def auc_of(model, rows: list[dict]) -> float:
     stored = model.to_record()
     return pairwise_auc([row | {"score": walk_trees(stored, row)} for row in rows])
@@ -73,6 +83,15 @@ def test_a_published_winner_scores_like_its_stored_copy(spark, learnable_history
     assert all(abs(row["fraud_probability"] - walk_trees(stored, row)) < 1e-12 for row in scored)
 
 
+def test_a_subsampled_winner_of_a_long_history_is_published(spark, long_history, store, log, tmp_path):
+    grid, pipelines = [SMALL._replace(subsampling_rate=0.5)], str(tmp_path / "public")
+    best = training.refit(spark, long_history, store.location, log.location, grid=grid, pipelines=pipelines).first()
+    assert best.n_rows == LONG_HISTORY_ROWS and beats_the_amount(best.roc_auc, EXAMPLES)
+    path, stored = log.table().first().model_path, store.load().to_record()
+    scored = records(exchange.score_with_pipeline(read_transactions(spark, long_history).limit(500), path))
+    assert len(scored) == 500 and all(abs(row["fraud_probability"] - walk_trees(stored, row)) < 1e-12 for row in scored)
+
+
 def test_retraining_compares_with_the_champion_and_saves_a_worse_model_too(spark, learnable_history, store, log):
     def retrain(point: BoostingParams):
         return training.retrain(spark, learnable_history, store.location, log.location, "daily", [point]).first()
