@@ -119,6 +119,13 @@ def test_retraining_compares_with_the_champion_and_saves_a_worse_model_too(spark
     assert store.table().count() == 3 and len(store.load().trees) == STUMP.max_iter
 
 
+def test_retraining_subsamples_a_long_history_by_its_counts(spark, long_history, store, log):
+    grid = [SMALL._replace(subsampling_rate=0.7)]
+    line = training.retrain(spark, long_history, store.location, log.location, grid=grid).first()
+    assert line.n_rows == LONG_HISTORY_ROWS and beats_the_amount(line.new_mean, EXAMPLES)
+    assert len(store.load().trees) == SMALL.max_iter
+
+
 @pytest.mark.parametrize("job", [training.fit, training.refit, training.retrain])
 def test_nothing_is_saved_without_labels(spark, tmp_path, store, log, job):
     unlabelled = write_parquet(tmp_path / "history", [payment(tx_fraud=None)], TRANSACTIONS)
