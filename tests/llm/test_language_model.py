@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import WORDS, documents, odd_rows, with_extras, words_of
@@ -99,6 +100,18 @@ def test_more_tokens_get_more_updates():
     assert [Training().steps_for(n_tokens) for n_tokens in (0, 2**20, 2**26, 2**32)] == [8, 8, 16, 128]
 
 
+def test_texts_reach_python_in_small_batches_after_a_fit(spark):
+    session = spark.newSession()
+    LanguageModel.fit(documents(session, [(1, "a b")]), Training(steps=1))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([[batch.nbytes]], ["size"])
+
+    texts = session.range(0, 2000, 1, 1).selectExpr("repeat('word ', 1000) AS text")
+    assert max(size for (size,) in texts.mapInArrow(sizes, "size long").collect()) < 2**21
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), Training(steps=1))
     (line,) = model.score(documents(spark, [(1, "a b")])).collect()

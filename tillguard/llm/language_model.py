@@ -10,11 +10,16 @@ for each distinct feature, up to ``most_columns``; beyond that, more and more fe
 Null counts as empty, and an empty text is its end token alone. Repeated rows are learned from and scored one by one,
 whatever their id. Without training texts every token is the unknown word, with probability 1. Other columns are
 never read, and no rows in gives no rows out.
+
+Fitting lowers the size of the session's Arrow batches, unless the session sets that itself.
 """
 
 import math
+import tempfile
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillguard.llm.arrays import summed_slices
-from tillguard.llm.cluster import ship_package
+from tillguard.llm.cluster import limit_batches, ship_package
 from tillguard.llm.maxent import OUTPUTS, SMOOTHING, HashedSoftmax, Tokens, Vocabulary
 from tillguard.llm.texts import TextBlock, per_text, text_blocks
 from tillguard.scratch import materialised, staged
@@ -39,6 +44,10 @@ _FEATURE_STRIDE = 256
 _STEP_TOKENS = 2**18
 # AdaGrad's starting sum of squares. A feature must be seen some ten times before it takes a full step.
 _DAMPING = 50.0
+# A task holds the weights and their gradient, and several copies of a batch on its way from the JVM.
+_BATCH_BYTES = 2**20
+# The tokens of so many blocks are counted together before Spark adds up the counts.
+_COUNTED_BLOCKS = 32
 
 
 @dataclass(frozen=True)
@@ -71,6 +80,7 @@ class LanguageModel:
         """Learn from every ``text``. A hash of ``doc_id`` says in which step."""
         context = documents.sparkSession.sparkContext
         ship_package(documents.sparkSession)
+        limit_batches(documents.sparkSession, _BATCH_BYTES)
         counted = documents.select("text").mapInArrow(_count_tokens, "key long, count long")
         counts = materialised(counted.groupBy("key").agg(F.sum("count").alias("count")), "token-counts")
         counts, vocabulary = _ranked(counts, training.most_frequent_words)
@@ -124,9 +134,9 @@ class LanguageModel:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = np.concatenate([Tokens.of(block).keys for block in text_blocks(batch["text"])])
-        yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
+    per_block = (Tokens.of(block).keys for batch in batches for block in text_blocks(batch["text"]))
+    for keys in batched(per_block, _COUNTED_BLOCKS):
+        yield pa.record_batch(list(np.unique(np.concatenate(keys), return_counts=True)), ["key", "count"])
 
 
 def _ranked(counts: DataFrame, most_words: int) -> tuple[DataFrame, Vocabulary]:
@@ -195,16 +205,25 @@ def _trained_weights(
     rare = texts.where(F.lit(n_rare > 0)).select("step", F.inline(per_text(rare_tokens, _RARE_TOKENS, "text")))
     rare = rare.join(counts, "key").select("features", "rank", "step")
     weights = np.zeros((n_columns, OUTPUTS), np.float32)
-    squares = np.full(weights.size, _DAMPING, np.float32)
-    with staged(rare, ["step"]) as rare, staged(texts, ["step"]) as texts:
+    with staged(rare, ["step"]) as rare, staged(texts, ["step"]) as texts, tempfile.TemporaryFile() as sums:
+        sums.write(np.full(weights.size, _DAMPING, np.float32))
         for step in list(range(n_steps)) * training.epochs:
             rows = share(texts, n_frequent, step).unionByName(share(rare, n_rare, step), allowMissingColumns=True)
             for at, gradient in _gradient(rows, words, training.contexts, weights):
-                squares[at] += gradient**2
-                weights.ravel()[at] -= training.learning_rate * gradient / np.sqrt(squares[at])
+                squares = _add_squares(sums, at.start, gradient)
+                weights.ravel()[at] -= training.learning_rate * gradient / np.sqrt(squares)
     return weights
 
 
+def _add_squares(sums: BinaryIO, start: int, gradient: np.ndarray) -> np.ndarray:
+    """Update a slice of AdaGrad's sums of squares. They are as large as the weights, so they wait in a file."""
+    sums.seek(start * gradient.itemsize)
+    squares = np.frombuffer(sums.read(gradient.nbytes), gradient.dtype) + gradient**2
+    sums.seek(start * gradient.itemsize)
+    sums.write(squares)
+    return squares
+
+
 def _gradient(
     rows: DataFrame, words: Broadcast, contexts: Sequence[Sequence[int]], weights: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray]]:
