@@ -1,6 +1,7 @@
 """Building small inputs, and slow but plain versions of the computations to compare results with."""
 
 import math
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -54,6 +55,18 @@ def records(frame: DataFrame) -> list[dict]:
     return [{name: v.astimezone(UTC) if isinstance(v, datetime) else v for name, v in row.items()} for row in rows]
 
 
+def jobs_of(spark, work) -> int:
+    """How many Spark jobs ``work()`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def plan_of(frame: DataFrame, stage: str = "executedPlan") -> str:
     return getattr(frame._jdf.queryExecution(), stage)().toString()
 
