@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import learnable
 from tests.learnable import TEST_START, VALIDATION_START
-from tests.support import at, pairwise_auc, payment, plan_of, records, student_p, walk_trees, write_parquet
+from tests.support import at, jobs_of, pairwise_auc, payment, plan_of, records, student_p, walk_trees, write_parquet
 from tillguard.functions.draws import in_test, uniform
 from tillguard.jobs import exchange, studies, training
 from tillguard.jobs.deployment import Deployment, judge
@@ -126,6 +126,12 @@ def test_retraining_subsamples_a_long_history_by_its_counts(spark, long_history,
     assert len(store.load().trees) == SMALL.max_iter
 
 
+def test_retraining_does_not_start_a_spark_job_per_tree_level(spark, learnable_history, store, log):
+    point, places = BoostingParams(10, 30, 0.7), (learnable_history, store.location, log.location)
+    assert jobs_of(spark, lambda: training.retrain(spark, *places, grid=[point])) < 60
+    assert len(store.load().trees) == point.max_iter
+
+
 @pytest.mark.parametrize("job", [training.fit, training.refit, training.retrain])
 def test_nothing_is_saved_without_labels(spark, tmp_path, store, log, job):
     unlabelled = write_parquet(tmp_path / "history", [payment(tx_fraud=None)], TRANSACTIONS)
