@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -112,6 +113,28 @@ def test_texts_reach_python_in_small_batches_after_a_fit(spark):
     assert max(size for (size,) in texts.mapInArrow(sizes, "size long").collect()) < 2**21
 
 
+def test_fitting_does_not_hold_the_table_of_weights_in_memory(spark):
+    texts = spark.range(4000).selectExpr("id AS doc_id", "array_join(sequence(id * 100, id * 100 + 99), ' ') AS text")
+    tracemalloc.start()
+    try:
+        model = LanguageModel.fit(texts, Training(steps=1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.weights.value.nbytes == 2**26 and peak < 2**25
+
+
+def test_tokens_that_share_a_column_all_add_to_its_gradient():
+    rng, words = np.random.default_rng(0), Vocabulary(np.array([], np.int64), np.array([9, 1, 0]), np.array([3, 500, 1]))
+    model = HashedSoftmax(words, rng.normal(size=(50, OUTPUTS)).astype(np.float32))
+    features, ranks = rng.integers(-(2**63), 2**63, (200, 3)), rng.integers(0, words.size, 200)
+    together, singly = np.zeros_like(model.weights), np.zeros_like(model.weights)
+    model.add_gradient(together, features, ranks)
+    for at in range(len(ranks)):
+        model.add_gradient(singly, features[at : at + 1], ranks[at : at + 1])
+    np.testing.assert_allclose(together, singly, atol=1e-5)
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), Training(steps=1))
     (line,) = model.score(documents(spark, [(1, "a b")])).collect()

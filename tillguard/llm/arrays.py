@@ -14,6 +14,13 @@ _SLICE_VALUES = 2**16
 _SLICES = "team int, slice int, content binary"
 # No task adds up more than this many copies of a slice.
 _FAN_IN = 512
+_CACHE_LINE = 64
+
+
+def aligned_zeros(shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """Zeros that start at a cache line, so that a short row is fetched from memory in one piece."""
+    raw = np.zeros(math.prod(shape) * np.dtype(dtype).itemsize + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, raw, -raw.ctypes.data % _CACHE_LINE)
 
 
 def sum_over_tasks(
@@ -30,9 +37,16 @@ def sum_over_tasks(
 
 
 def summed_slices(
-    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...], dtype: type
+    rows: DataFrame,
+    add: Callable[[np.ndarray, pa.RecordBatch], None],
+    shape: tuple[int, ...],
+    dtype: type,
+    least_tasks: int | None = None,
 ) -> DataFrame:
-    """The sum of ``sum_over_tasks`` as a table: where each ``slice`` that was added to starts, and its ``content``."""
+    """The sum of ``sum_over_tasks`` as a table: where each ``slice`` that was added to starts, and its ``content``.
+
+    Given ``least_tasks``, so many tasks add up the slices, or one per array if that is more. Otherwise Spark chooses.
+    """
     ship_package(rows.sparkSession)
 
     def encoded(team: int, start: int, values: np.ndarray) -> pa.RecordBatch:
@@ -40,7 +54,7 @@ def summed_slices(
         return pa.record_batch([*keys, pa.array([values.tobytes()])], ["team", "slice", "content"])
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, dtype)
+        total = aligned_zeros(shape, dtype)
         for batch in batches:
             add(total, batch)
         for start in range(0, total.size, _SLICE_VALUES):
@@ -56,7 +70,8 @@ def summed_slices(
         for (team, start), values in totals.items():
             yield encoded(team, start, values)
 
-    slices = rows.mapInArrow(sum_rows, _SLICES)
-    for _ in range(math.ceil(math.log(max(rows.rdd.getNumPartitions(), 2), _FAN_IN))):
-        slices = slices.repartition("team", "slice").mapInArrow(sum_slices, _SLICES)
+    slices, n_arrays = rows.mapInArrow(sum_rows, _SLICES), rows.rdd.getNumPartitions()
+    tasks = [] if least_tasks is None else [max(least_tasks, n_arrays)]
+    for _ in range(math.ceil(math.log(max(n_arrays, 2), _FAN_IN))):
+        slices = slices.repartition(*tasks, "team", "slice").mapInArrow(sum_slices, _SLICES)
     return slices

@@ -19,7 +19,6 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
-from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillguard.llm.arrays import summed_slices
+from tillguard.llm.arrays import aligned_zeros, summed_slices
 from tillguard.llm.cluster import limit_batches, ship_package
 from tillguard.llm.maxent import OUTPUTS, SMOOTHING, HashedSoftmax, Tokens, Vocabulary
 from tillguard.llm.texts import TextBlock, per_text, text_blocks
@@ -46,8 +45,14 @@ _STEP_TOKENS = 2**18
 _DAMPING = 50.0
 # A task holds the weights and their gradient, and several copies of a batch on its way from the JVM.
 _BATCH_BYTES = 2**20
+# The more tokens are predicted together, the more of them share the work on a class.
+_PREDICTED_BYTES = 2**20
 # The tokens of so many blocks are counted together before Spark adds up the counts.
 _COUNTED_BLOCKS = 32
+# A task fetches and sends a whole table, which costs about as much as learning from one token per column.
+_TASK_TOKENS_PER_COLUMN = 3
+# A step's gradient is summed and fetched in at least so many parts.
+_GRADIENT_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -86,9 +91,12 @@ class LanguageModel:
         counts, vocabulary = _ranked(counts, training.most_frequent_words)
         n_tokens, words = int(vocabulary.counts @ vocabulary.n_words), context.broadcast(vocabulary)
 
-        n_columns = min(max(_distinct_features(documents, training.contexts), _LEAST_COLUMNS), training.most_columns)
+        # Every word is a bigram's context, so a large vocabulary fills the table by itself.
+        is_full = (1,) in map(tuple, training.contexts) and vocabulary.size > training.most_columns
+        n_features = training.most_columns if is_full else _distinct_features(documents, training.contexts)
+        n_columns = min(max(n_features, _LEAST_COLUMNS), training.most_columns)
         weights = _trained_weights(documents, counts, words, training, n_columns, training.steps_for(n_tokens))
-        return cls(counts, n_tokens, training.contexts, words, context.broadcast(weights))
+        return cls(counts, n_tokens, training.contexts, words, context.broadcast(_Aligned(weights)))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of the text.
@@ -111,7 +119,8 @@ class LanguageModel:
             model = HashedSoftmax(words.value, weights.value)
             return pa.array(model.log_probabilities(_matrix(features, len(contexts)), ranks.to_numpy()))
 
-        scored = documents.select("doc_id", per_text(partial_scores, _PARTIAL_SCORES, "text").alias("part"))
+        part = per_text(partial_scores, _PARTIAL_SCORES, "text", _PREDICTED_BYTES)
+        scored = documents.select("doc_id", part.alias("part"))
         scored = materialised(scored.select("doc_id", "part.*", F.monotonically_increasing_id().alias("row")), "lm-scores")
         # These keys were rare in training. One that is hot here all the same is split by Spark's skew handling.
         rare = scored.select("row", F.inline("rare")).join(self.counts, "key", "left")
@@ -133,6 +142,16 @@ class LanguageModel:
         )
 
 
+@dataclass(frozen=True)
+class _Aligned:
+    """Unpickles as a copy of ``values`` that is laid out for reading rows at random."""
+
+    values: np.ndarray
+
+    def __reduce__(self) -> tuple:
+        return aligned_zeros, (self.values.shape, self.values.dtype), None, None, iter([(..., self.values)])
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     per_block = (Tokens.of(block).keys for batch in batches for block in text_blocks(batch["text"]))
     for keys in batched(per_block, _COUNTED_BLOCKS):
@@ -155,9 +174,12 @@ def _ranked(counts: DataFrame, most_words: int) -> tuple[DataFrame, Vocabulary]:
     ranked = buckets.join(offsets, ["count", "bucket"]).join(F.broadcast(starts), "count")
     ranked = ranked.select("key", "count", (F.col("start") + F.col("offset") + place).alias("rank"))
     ranked = materialised(ranked, "token-ranks")
-    frequent = ranked.where(F.col("rank") < most_words).select("key", "rank").toArrow().sort_by("rank")
+    frequent = ranked.where(F.col("rank") < most_words).select("key", "rank")
+    keys = frequent.toArrow().sort_by("rank")["key"].to_numpy().copy()
+    # Arrow would keep its freed buffers for as long as the training lasts.
+    pa.default_memory_pool().release_unused()
     found = levels.toArrow().sort_by([("count", "descending")])
-    return ranked, Vocabulary(frequent["key"].to_numpy(), np.append(found["count"], 0), np.append(found["n_words"], 1))
+    return ranked, Vocabulary(keys, np.append(found["count"], 0), np.append(found["n_words"], 1))
 
 
 def _distinct_features(documents: DataFrame, contexts: Sequence[Sequence[int]]) -> int:
@@ -195,8 +217,7 @@ def _trained_weights(
         return _listed(tokens, tokens.features(training.contexts), words.value.ranks(tokens.keys) < 0)
 
     def share(rows: DataFrame, n_tokens: int, step: int) -> DataFrame:
-        # Every task sends a whole table, which takes about a token per column to be worth it.
-        n_tasks = n_tokens // (n_steps * n_columns) + 1
+        n_tasks = n_tokens // (n_steps * n_columns * _TASK_TOKENS_PER_COLUMN) + 1
         return rows.where(F.col("step") == step).drop("step").coalesce(n_tasks)
 
     totals = dict(counts.groupBy(F.col("rank") < training.most_frequent_words).agg(F.sum("count")).collect())
@@ -204,24 +225,21 @@ def _trained_weights(
     texts = documents.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(n_steps)).alias("step"))
     rare = texts.where(F.lit(n_rare > 0)).select("step", F.inline(per_text(rare_tokens, _RARE_TOKENS, "text")))
     rare = rare.join(counts, "key").select("features", "rank", "step")
-    weights = np.zeros((n_columns, OUTPUTS), np.float32)
-    with staged(rare, ["step"]) as rare, staged(texts, ["step"]) as texts, tempfile.TemporaryFile() as sums:
-        sums.write(np.full(weights.size, _DAMPING, np.float32))
+    weights, squares = _zeros_on_disk(n_columns), _zeros_on_disk(n_columns).ravel()
+    squares += _DAMPING
+    with staged(rare, ["step"]) as rare, staged(texts, ["step"]) as texts:
         for step in list(range(n_steps)) * training.epochs:
             rows = share(texts, n_frequent, step).unionByName(share(rare, n_rare, step), allowMissingColumns=True)
             for at, gradient in _gradient(rows, words, training.contexts, weights):
-                squares = _add_squares(sums, at.start, gradient)
-                weights.ravel()[at] -= training.learning_rate * gradient / np.sqrt(squares)
+                squares[at] += gradient**2
+                weights.ravel()[at] -= training.learning_rate * gradient / np.sqrt(squares[at])
     return weights
 
 
-def _add_squares(sums: BinaryIO, start: int, gradient: np.ndarray) -> np.ndarray:
-    """Update a slice of AdaGrad's sums of squares. They are as large as the weights, so they wait in a file."""
-    sums.seek(start * gradient.itemsize)
-    squares = np.frombuffer(sums.read(gradient.nbytes), gradient.dtype) + gradient**2
-    sums.seek(start * gradient.itemsize)
-    sums.write(squares)
-    return squares
+def _zeros_on_disk(n_columns: int) -> np.ndarray:
+    """A table that is only passed over in order, mapped from a temporary file that lasts as long as it does."""
+    with tempfile.TemporaryFile() as file:
+        return np.asarray(np.memmap(file, np.float32, "w+", shape=(n_columns, OUTPUTS)))
 
 
 def _gradient(
@@ -231,18 +249,18 @@ def _gradient(
 
     A row has either a ``text``, of which the frequent tokens count, or a rare token's ``features`` and ``rank``.
     """
-    current = rows.sparkSession.sparkContext.broadcast(weights)
+    current = rows.sparkSession.sparkContext.broadcast(_Aligned(weights))
 
     def add(gradient: np.ndarray, batch: pa.RecordBatch) -> None:
         model = HashedSoftmax(words.value, current.value)
         rare = batch.filter(batch["rank"].is_valid())
         model.add_gradient(gradient, _matrix(rare["features"], len(contexts)), rare["rank"].to_numpy())
         texts = batch["text"].filter(batch["rank"].is_null()) if len(rare) else batch["text"]
-        for tokens in map(Tokens.of, text_blocks(texts)):
+        for tokens in map(Tokens.of, text_blocks(texts, _PREDICTED_BYTES)):
             ranks = model.words.ranks(tokens.keys)
             model.add_gradient(gradient, tokens.features(contexts)[ranks >= 0], ranks[ranks >= 0])
 
-    slices = summed_slices(rows, add, weights.shape, np.float32).rdd.cache()
+    slices = summed_slices(rows, add, weights.shape, np.float32, _GRADIENT_PARTS).rdd.cache()
     try:
         # Counting sums the slices side by side; the iterator alone would take one partition after another.
         slices.count()
@@ -253,3 +271,5 @@ def _gradient(
         # Left to the garbage collector, the tasks' gradients would pile up on disk from step to step.
         slices.unpersist().cleanShuffleDependencies(blocking=True)
         current.destroy()
+        # Both tables have passed through the JVM, which would rather grow its heap than reclaim their copies.
+        rows.sparkSession._jvm.java.lang.System.gc()

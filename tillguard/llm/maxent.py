@@ -115,43 +115,63 @@ class HashedSoftmax:
     def log_probabilities(self, features: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         """log10 of each token's probability."""
         result = np.ones(len(ranks))
-        for at, _, probabilities, outputs in self._softmaxes(features, ranks):
-            result[at] *= probabilities[np.arange(len(at)), outputs]
+        for at, _, odds, outputs in self._softmaxes(features, ranks):
+            result[at] *= odds.take(outputs) / np.einsum("ij->i", odds)
         return np.log10(result)
 
     def add_gradient(self, gradient: np.ndarray, features: np.ndarray, ranks: np.ndarray) -> None:
         """Add the gradient of the tokens' negative log-likelihood, touching only their features' columns."""
-        # Seen as complex numbers, two outputs are added at a time.
-        pairs, width = gradient.view(np.complex64).ravel(), OUTPUTS // 2
-        places = np.tile(np.arange(width), _RUN_TOKENS)
-        for at, columns, errors, outputs in self._softmaxes(features, ranks):
-            errors[np.arange(len(at)), outputs] -= 1
-            for starts in columns * width:
-                np.add.at(pairs, starts.repeat(width) + places[: len(at) * width], errors.view(np.complex64).ravel())
+        writers = np.empty(len(gradient), np.int16)
+        for _, columns, errors, outputs in self._softmaxes(features, ranks):
+            errors /= np.einsum("ij->i", errors)[:, None]
+            errors.ravel()[outputs] -= 1
+            for own in columns:
+                _add_rows(gradient, own, errors, writers)
 
     def _softmaxes(self, features: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Each factor of a bounded run of tokens: their places and columns, the distributions and the true outputs."""
+        """Each factor of a bounded run of tokens: their places and columns, and a row of odds for each.
+
+        Last come the places of the true outputs in the flattened odds.
+        """
         # In the order of their ranks, the tokens of a class lie together, and it is split once for all of them.
         order = np.argsort(ranks)
         for start in range(0, len(order), _RUN_TOKENS):
             at = order[start : start + _RUN_TOKENS]
-            low, high = np.zeros(len(at), np.int64), np.full(len(at), self.words.size)
+            own_ranks, hashes = ranks[at], np.ascontiguousarray(features.take(at, axis=0).T).view(np.uint64)
+            low, high, classes = np.array([0]), np.array([self.words.size]), np.zeros(len(at), np.int64)
             while len(at):
-                first = np.diff(low, prepend=-1) > 0
-                classes, low, high = np.cumsum(first) - 1, low[first], high[first]
                 edges, prior = self.words.split(low, high)
                 starts, ends = edges[:, :-1].ravel(), edges[:, 1:].ravel()
-                parts = np.searchsorted(ends, ranks[at], "right")
-                salts = chain(low.view(np.uint64), high.view(np.uint64))[classes]
-                hashes = np.ascontiguousarray(features.take(at, axis=0).T).view(np.uint64) + salts
-                columns = ((hashes >> 32) * np.uint64(len(self.weights)) >> 32).view(np.int64)
-                prior = prior.astype(np.float32).take(classes, axis=0)
-                yield at, columns, self._softmax(columns, prior), parts % OUTPUTS
-                shared = ends[parts] - starts[parts] > 1
-                at, low, high = at[shared], starts[parts[shared]], ends[parts[shared]]
-
-    def _softmax(self, columns: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        odds = np.exp(self.weights.take(columns, axis=0).sum(axis=0))
+                parts = ends.searchsorted(own_ranks, "right")
+                columns = hashes + chain(low.view(np.uint64), high.view(np.uint64)).take(classes)
+                columns >>= 32
+                columns *= np.uint64(len(self.weights))
+                columns >>= 32
+                columns, prior = columns.view(np.int64), prior.astype(np.float32).take(classes, axis=0)
+                outputs = np.arange(0, prior.size, OUTPUTS) + parts - classes * OUTPUTS
+                yield at, columns, self._odds(columns, prior), outputs
+                shared = np.flatnonzero((ends - starts > 1).take(parts))
+                if len(shared) < len(at):
+                    at, own_ranks, parts, hashes = (own.take(shared, axis=-1) for own in (at, own_ranks, parts, hashes))
+                first = np.append(True, parts[1:] != parts[:-1])[: len(parts)]
+                classes, low, high = first.cumsum() - 1, starts[parts[first]], ends[parts[first]]
+
+    def _odds(self, columns: np.ndarray, prior: np.ndarray) -> np.ndarray:
+        odds = self.weights.take(columns[0], axis=0)
+        for own in columns[1:]:
+            odds += self.weights.take(own, axis=0)
+        np.exp(odds, out=odds)
         odds *= prior
-        odds /= np.einsum("ij->i", odds)[:, None]
         return odds
+
+
+def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray, writers: np.ndarray) -> None:
+    """``np.add.at`` on whole rows, which is quicker than on single values. ``writers`` is working space."""
+    sums, numbers, whole = table.take(at, axis=0), np.arange(len(at), dtype=writers.dtype), f"V{table.strides[0]}"
+    sums += rows
+    table.view(whole).put(at, sums.view(whole))
+    # Of the rows for one place, only the last has been added. Seen as complex numbers, the others go two values a time.
+    writers.put(at, numbers)
+    missed, width = np.flatnonzero(writers.take(at) != numbers), OUTPUTS // 2
+    places = (at[missed] * width)[:, None] + np.arange(width)
+    np.add.at(table.view(np.complex64).ravel(), places.ravel(), rows.take(missed, axis=0).view(np.complex64).ravel())

@@ -117,17 +117,19 @@ class TextBlock:
         return chain(sums, lengths.astype(np.uint64))
 
 
-def text_blocks(texts: pa.Array) -> Iterator[TextBlock]:
-    """``texts`` in order, as blocks of about ``BLOCK_BYTES``. No text is cut, and null counts as empty."""
-    for portion in text_portions(texts, BLOCK_BYTES):
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
+    """``texts`` in order, as blocks of about ``block_bytes``. No text is cut, and null counts as empty."""
+    for portion in text_portions(texts, block_bytes):
         yield TextBlock.of([text or b"" for text in texts[portion].cast(pa.large_binary()).to_pylist()])
 
 
-def per_text(measure: Callable[[TextBlock], pa.Array], result_type: str, text: Column | str) -> Column:
+def per_text(
+    measure: Callable[[TextBlock], pa.Array], result_type: str, text: Column | str, block_bytes: int = BLOCK_BYTES
+) -> Column:
     """A column with one value per text, which ``measure`` computes for a block at a time."""
     ship_package(SparkSession.active())
 
     def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure(block) for block in text_blocks(texts)])
+        return pa.concat_arrays([measure(block) for block in text_blocks(texts, block_bytes)])
 
     return F.arrow_udf(over_batch, result_type)(text)
