@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import WORDS, documents, odd_rows, with_extras, words_of
+from tillguard.llm import language_model
 from tillguard.llm.language_model import LanguageModel, Training
 from tillguard.llm.maxent import OUTPUTS, HashedSoftmax, Vocabulary
 
@@ -135,6 +136,25 @@ def test_tokens_that_share_a_column_all_add_to_its_gradient():
     np.testing.assert_allclose(together, singly, atol=1e-5)
 
 
+def test_a_class_is_split_once_however_many_tokens_it_holds(monkeypatch):
+    words, split, found = Vocabulary(np.array([], np.int64), np.array([9, 0]), np.array([500, 1])), Vocabulary.split, []
+    monkeypatch.setattr(Vocabulary, "split", lambda self, *ends: found.extend(zip(*ends)) or split(self, *ends))
+    model = HashedSoftmax(words, np.zeros((50, OUTPUTS), np.float32))
+    model.log_probabilities(np.zeros((50_000, 1), np.int64), np.arange(50_000) % words.size)
+    assert set(Counter(found).values()) == {1}
+
+
+def test_rare_tokens_are_learned_without_a_row_for_each(spark, monkeypatch):
+    texts = documents(spark, [(seed, chained(seed)) for seed in range(300)]).coalesce(2)
+    broadcast = LanguageModel.fit(texts, Training(steps=2))
+    sizes, staged = [], language_model.staged
+    monkeypatch.setattr(language_model, "staged", lambda rows, by: sizes.append(rows.count()) or staged(rows, by))
+    monkeypatch.setattr(language_model, "_BUCKET_TOKENS", 5000, raising=False)
+    joined = LanguageModel.fit(texts, Training(steps=2, most_frequent_words=3))
+    assert sum(sizes) < 50
+    np.testing.assert_allclose(joined.weights.value, broadcast.weights.value, atol=1e-4)
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), Training(steps=1))
     (line,) = model.score(documents(spark, [(1, "a b")])).collect()

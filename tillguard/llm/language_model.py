@@ -2,10 +2,11 @@
 
 Tokens are the words of the whole text, with A-Z in lower case, and one end; they are known by a 64-bit hash. All
 tokens are counted into a table that grows with the corpus. Its most frequent part is broadcast, and the counts and ranks
-of the other words are joined in, so every word is learned and predicted in its context. Each training step sums the
-gradient of its share of the documents over the executors and makes one AdaGrad update, so the weights don't depend on
-how the data is partitioned. The steps grow with the tokens, in number and in size. The table of weights has a column
-for each distinct feature, up to ``most_columns``; beyond that, more and more features share a column.
+of the other words are joined in, so every word is learned and predicted in its context. For training, the texts are
+turned into ranks once and stored in parcels of many tokens. Each step sums the gradient of its share of the documents
+over the executors and makes one AdaGrad update, so the weights don't depend on how the data is partitioned. The steps
+grow with the tokens, in number and in size. The table of weights has a column for each distinct feature, up to
+``most_columns``; beyond that, more and more features share a column.
 
 Null counts as empty, and an empty text is its end token alone. Repeated rows are learned from and scored one by one,
 whatever their id. Without training texts every token is the unknown word, with probability 1. Other columns are
@@ -22,6 +23,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -34,6 +36,15 @@ from tillguard.scratch import materialised, staged
 
 _RARE_TOKENS = "array<struct<key: long, features: array<long>>>"
 _PARTIAL_SCORES = f"struct<n_tokens: long, log_counts: double, score: double, rare: {_RARE_TOKENS}>"
+# A parcel holds arrays as bytes. One of texts has their ``lengths`` in tokens, the ``ranks`` of their frequent tokens,
+# -1 for the others, and those others' ``keys``. One of ``rare`` tokens has a row each: step, key or rank, and features.
+_PARCELS = "step long, bucket long, lengths binary, ranks binary, keys binary, rare binary"
+# In place of a step, for rare tokens that don't have their ranks yet.
+_UNRANKED = -1
+# So much text is dealt into parcels at a time.
+_PACKED_BYTES = 2**23
+# About so many rare tokens meet their words in one task.
+_BUCKET_TOKENS = 2**18
 # Words of one count are ranked in buckets, by so many leading bits of their keys.
 _BUCKET_BITS = 10
 _LEAST_COLUMNS = 2**14
@@ -109,7 +120,7 @@ class LanguageModel:
             tokens, model = Tokens.of(block), HashedSoftmax(words.value, weights.value)
             features, ranks = tokens.features(contexts), model.words.ranks(tokens.keys)
             scores, frequent = np.zeros(len(ranks)), ranks >= 0
-            scores[frequent] = model.log_probabilities(features[frequent], ranks[frequent])
+            scores[frequent] = model.log_probabilities(features.compress(frequent, axis=0), ranks[frequent])
             sums = (tokens.per_text(values, float) for values in (model.words.log_counts[ranks], scores))
             fields = tokens.counts, *sums, _listed(tokens, features, ~frequent)
             return pa.StructArray.from_arrays(fields, ["n_tokens", "log_counts", "score", "rare"])
@@ -197,7 +208,7 @@ def _distinct_features(documents: DataFrame, contexts: Sequence[Sequence[int]])
 
 def _listed(tokens: Tokens, features: np.ndarray, chosen: np.ndarray) -> pa.Array:
     """Per text, the key and the features of each chosen token."""
-    rows = features[chosen]
+    rows = features.compress(chosen, axis=0)
     lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
     entries = pa.StructArray.from_arrays([tokens.keys[chosen], lists], ["key", "features"])
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(tokens.per_text(chosen, np.int64))), entries)
@@ -210,32 +221,91 @@ def _matrix(lists: pa.Array, width: int) -> np.ndarray:
 def _trained_weights(
     documents: DataFrame, counts: DataFrame, words: Broadcast, training: Training, n_columns: int, n_steps: int
 ) -> np.ndarray:
-    """Frequent tokens are learned from the texts, and the others from rows to which their ranks are joined."""
-
-    def rare_tokens(block: TextBlock) -> pa.Array:
-        tokens = Tokens.of(block)
-        return _listed(tokens, tokens.features(training.contexts), words.value.ranks(tokens.keys) < 0)
-
-    def share(rows: DataFrame, n_tokens: int, step: int) -> DataFrame:
-        n_tasks = n_tokens // (n_steps * n_columns * _TASK_TOKENS_PER_COLUMN) + 1
-        return rows.where(F.col("step") == step).drop("step").coalesce(n_tasks)
-
+    """Frequent tokens get their ranks from the broadcast, and the others from their bucket of the vocabulary."""
     totals = dict(counts.groupBy(F.col("rank") < training.most_frequent_words).agg(F.sum("count")).collect())
     n_frequent, n_rare = totals.get(True, 0), totals.get(False, 0)
+    n_buckets = n_rare // _BUCKET_TOKENS + 1
+    n_tasks = (n_frequent + n_rare) // (n_steps * n_columns * _TASK_TOKENS_PER_COLUMN) + 1
     texts = documents.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(n_steps)).alias("step"))
-    rare = texts.where(F.lit(n_rare > 0)).select("step", F.inline(per_text(rare_tokens, _RARE_TOKENS, "text")))
-    rare = rare.join(counts, "key").select("features", "rank", "step")
+    parcels = texts.mapInArrow(lambda batches: _packed(batches, words.value, training.contexts, n_buckets), _PARCELS)
     weights, squares = _zeros_on_disk(n_columns), _zeros_on_disk(n_columns).ravel()
     squares += _DAMPING
-    with staged(rare, ["step"]) as rare, staged(texts, ["step"]) as texts:
+    with (
+        staged(parcels, ["step"]) as parcels,
+        staged(_ranked_parcels(parcels, counts, training, n_buckets), ["step"]) as rare,
+    ):
+        # Both kinds go to the same tasks, in partitions of about as many tokens.
+        n_rare_parts = parcels.where(F.col("step") == 0).rdd.getNumPartitions() * n_rare // max(n_frequent, 1) + 1
         for step in list(range(n_steps)) * training.epochs:
-            rows = share(texts, n_frequent, step).unionByName(share(rare, n_rare, step), allowMissingColumns=True)
+            own = F.col("step") == step
+            rows = parcels.where(own).unionByName(rare.where(own).coalesce(n_rare_parts)).coalesce(n_tasks)
             for at, gradient in _gradient(rows, words, training.contexts, weights):
                 squares[at] += gradient**2
                 weights.ravel()[at] -= training.learning_rate * gradient / np.sqrt(squares[at])
     return weights
 
 
+def _parcel(step: int, bucket: int = 0, **arrays: np.ndarray) -> pa.RecordBatch:
+    contents = dict.fromkeys(("lengths", "ranks", "keys", "rare"), [b""])
+    contents |= {name: [values.tobytes()] for name, values in arrays.items()}
+    return pa.record_batch({"step": [step], "bucket": [bucket], **contents})
+
+
+def _unpacked(contents: pa.Array | pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
+    return np.frombuffer(bytearray().join(content.as_buffer() for content in contents), dtype)
+
+
+def _grouped(rows: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each label with its rows."""
+    order = np.argsort(labels, kind="stable")
+    distinct, starts = np.unique(labels[order], return_index=True)
+    return zip(distinct.tolist(), np.split(rows.take(order, axis=0), starts[1:]))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about so many bytes."""
+    for first in batches:
+        held, size = [first], first.nbytes
+        while size < n_bytes and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            size += batch.nbytes
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def _packed(
+    batches: Iterator[pa.RecordBatch], words: Vocabulary, contexts: Sequence[Sequence[int]], n_buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Parcels of each step's texts, and of their rare tokens by the bucket of their keys."""
+    for batch in _gathered(batches, _PACKED_BYTES):
+        found = []
+        for step, rows in _grouped(np.arange(len(batch)), batch["step"].to_numpy()):
+            for tokens in map(Tokens.of, text_blocks(batch["text"].take(rows))):
+                ranks = words.ranks(tokens.keys).astype(np.int32)
+                at = np.flatnonzero(ranks < 0)
+                found.append(np.column_stack([np.full(len(at), step), tokens.keys[at], tokens.features(contexts, at)]))
+                yield _parcel(step, lengths=tokens.counts, ranks=ranks, keys=tokens.keys[at])
+        rare = np.concatenate(found)
+        for bucket, own in _grouped(rare, rare[:, 1] % n_buckets):
+            yield _parcel(_UNRANKED, bucket, rare=own)
+
+
+def _ranked_parcels(parcels: DataFrame, counts: DataFrame, training: Training, n_buckets: int) -> DataFrame:
+    """Parcels of each step's rare tokens, with ranks in place of keys. No word in them is frequent, so none is hot."""
+
+    def rank(bucket: pa.Table, words: pa.Table) -> pa.Table:
+        rare = _unpacked(bucket["rare"]).reshape(-1, 2 + len(training.contexts))
+        places = pc.index_in(pa.array(rare[:, 1]), words["key"])
+        rare = rare.compress(np.asarray(places.is_valid()), axis=0)
+        rare[:, 1] = words["rank"].take(places.drop_null()).to_numpy()
+        ranked = [_parcel(step, rare=own) for step, own in _grouped(rare, rare[:, 0])]
+        return pa.Table.from_batches(ranked, _parcel(_UNRANKED).schema)
+
+    tokens = parcels.where(F.col("step") == _UNRANKED).select("bucket", "rare")
+    words = counts.where(F.col("rank") >= training.most_frequent_words)
+    words = words.select(F.pmod("key", F.lit(n_buckets)).alias("bucket"), "key", "rank")
+    return tokens.groupBy("bucket").cogroup(words.groupBy("bucket")).applyInArrow(rank, _PARCELS)
+
+
 def _zeros_on_disk(n_columns: int) -> np.ndarray:
     """A table that is only passed over in order, mapped from a temporary file that lasts as long as it does."""
     with tempfile.TemporaryFile() as file:
@@ -245,25 +315,24 @@ def _zeros_on_disk(n_columns: int) -> np.ndarray:
 def _gradient(
     rows: DataFrame, words: Broadcast, contexts: Sequence[Sequence[int]], weights: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray]]:
-    """The flattened gradient at the weights as they are when it starts, a slice at a time.
-
-    A row has either a ``text``, of which the frequent tokens count, or a rare token's ``features`` and ``rank``.
-    """
+    """The flattened gradient of some parcels at the weights as they are when it starts, a slice at a time."""
     current = rows.sparkSession.sparkContext.broadcast(_Aligned(weights))
 
     def add(gradient: np.ndarray, batch: pa.RecordBatch) -> None:
         model = HashedSoftmax(words.value, current.value)
-        rare = batch.filter(batch["rank"].is_valid())
-        model.add_gradient(gradient, _matrix(rare["features"], len(contexts)), rare["rank"].to_numpy())
-        texts = batch["text"].filter(batch["rank"].is_null()) if len(rare) else batch["text"]
-        for tokens in map(Tokens.of, text_blocks(texts, _PREDICTED_BYTES)):
-            ranks = model.words.ranks(tokens.keys)
-            model.add_gradient(gradient, tokens.features(contexts)[ranks >= 0], ranks[ranks >= 0])
+        rare = _unpacked(batch["rare"]).reshape(-1, 2 + len(contexts))
+        model.add_gradient(gradient, rare[:, 2:].copy(), rare[:, 1].copy())
+        ranks = _unpacked(batch["ranks"], np.int32)
+        keys, frequent = np.empty(len(ranks), np.int64), ranks >= 0
+        ranks = ranks[frequent].astype(np.int64)
+        keys[frequent], keys[~frequent] = model.words.frequent_keys.take(ranks), _unpacked(batch["keys"])
+        model.add_gradient(gradient, Tokens(keys, _unpacked(batch["lengths"])).features(contexts, frequent), ranks)
 
     slices = summed_slices(rows, add, weights.shape, np.float32, _GRADIENT_PARTS).rdd.cache()
     try:
         # Counting sums the slices side by side; the iterator alone would take one partition after another.
-        slices.count()
+        # In the JVM it needs no second Python worker beside each task's own.
+        slices._jrdd.count()
         for row in slices.toLocalIterator():
             values = np.frombuffer(row.content, np.float32)
             yield slice(row.slice, row.slice + len(values)), values

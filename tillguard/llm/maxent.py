@@ -22,6 +22,10 @@ OUTPUTS = 16
 SMOOTHING = 0.5
 
 _RUN_TOKENS = 2**12
+# Row n has the edges of the parts of a class of n words, counted from its first, if each word is a part.
+_WORD_BY_WORD = np.minimum.outer(np.arange(OUTPUTS + 1), np.arange(OUTPUTS + 1))
+# Seen as complex numbers, a row's weights are added two at a time. These number the pairs in each row of a run.
+_PAIRS = np.tile(np.arange(OUTPUTS // 2), _RUN_TOKENS)
 _BEGIN, _END = np.uint64(0), np.uint64(1)
 
 
@@ -41,11 +45,11 @@ class Tokens:
     def per_text(self, values: np.ndarray, dtype: type) -> np.ndarray:
         return np.add.reduceat(values, np.cumsum(self.counts) - self.counts, dtype=dtype)
 
-    def features(self, contexts: Sequence[Sequence[int]]) -> np.ndarray:
-        """A row per token with the hash of each context. A context names the earlier words that it reads."""
-        keys, position = self.keys.view(np.uint64), positions_within(self.counts)
+    def features(self, contexts: Sequence[Sequence[int]], chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A row per chosen token with the hash of each context. A context names the earlier words that it reads."""
+        keys, position = self.keys.view(np.uint64), positions_within(self.counts)[chosen]
         distances = {distance for context in contexts for distance in context}
-        earlier = {back: np.where(position >= back, np.roll(keys, back), _BEGIN) for back in distances}
+        earlier = {back: np.where(position >= back, np.roll(keys, back)[chosen], _BEGIN) for back in distances}
         hashes = [
             reduce(chain, (earlier[back] for back in context), np.uint64([number]))
             for number, context in enumerate(contexts, 1)
@@ -53,6 +57,18 @@ class Tokens:
         return np.stack(hashes, axis=1).view(np.int64)
 
 
+@dataclass(frozen=True)
+class Classes:
+    """The classes that hold some words. Part ``OUTPUTS * c + i`` is the output ``i`` of the class ``c``."""
+
+    # Per word, the part in which it stands alone.
+    leaves: np.ndarray
+    # Per class: the part that it fills, or -1 if it has all words; its hash; and the smoothed count of each output.
+    parents: np.ndarray
+    hashes: np.ndarray
+    priors: np.ndarray
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """All tokens, ranked by descending count, and the unknown word after them. A class is a range of ranks.
@@ -84,8 +100,35 @@ class Vocabulary:
         levels = np.searchsorted(np.cumsum(self.n_words), np.arange(len(self.frequent_keys)), "right")
         return np.append(np.log10(self.counts + SMOOTHING)[levels], 0)
 
+    def classes(self, ranks: np.ndarray) -> Classes:
+        """The classes of the words with these distinct ascending ranks. Each is split once for all its words."""
+        at, leaves, levels, n_parts = np.arange(len(ranks)), np.empty(len(ranks), np.int64), [], 0
+        low, high, parents = np.array([0]), np.array([self.size]), np.array([-1])
+        while len(low):
+            edges, priors = self.split(low, high)
+            levels.append((parents, chain(low.view(np.uint64), high.view(np.uint64)), priors.astype(np.float32)))
+            starts = edges.ravel().searchsorted(ranks[at], "right") - 1
+            parts = n_parts + starts - starts // (OUTPUTS + 1)
+            leaves[at], n_parts = parts, n_parts + priors.size
+            low, high = edges.take(starts), edges.take(starts + 1)
+            shared = high - low > 1
+            first = np.flatnonzero(shared & _opens_group(parts))
+            at, low, high, parents = at[shared], low[first], high[first], parts[first]
+        return Classes(leaves, *map(np.concatenate, zip(*levels)))
+
     def split(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cut each class into parts of about equal smoothed count: a row of their edges, and one of those counts."""
+        # Most classes are a few words of one count, and fall apart into those.
+        ends, sizes = self._cumulative[0][1:], np.minimum(high - low, OUTPUTS)
+        levels = ends.searchsorted(low, "right")
+        edges, priors = _WORD_BY_WORD.take(sizes, axis=0), np.diff(_WORD_BY_WORD).astype(float).take(sizes, axis=0)
+        edges += low[:, None]
+        priors *= (self.counts[levels] + SMOOTHING)[:, None]
+        others = np.flatnonzero((high - low > OUTPUTS) | (high > ends[levels]))
+        edges[others], priors[others] = self._split_by_count(low[others], high[others])
+        return edges, priors
+
+    def _split_by_count(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ranks, masses = self._cumulative
         parts, low, high = np.arange(OUTPUTS + 1), low[:, None], high[:, None]
         before, through = np.interp(low, ranks, masses), np.interp(high, ranks, masses)
@@ -121,40 +164,37 @@ class HashedSoftmax:
 
     def add_gradient(self, gradient: np.ndarray, features: np.ndarray, ranks: np.ndarray) -> None:
         """Add the gradient of the tokens' negative log-likelihood, touching only their features' columns."""
-        writers = np.empty(len(gradient), np.int16)
         for _, columns, errors, outputs in self._softmaxes(features, ranks):
             errors /= np.einsum("ij->i", errors)[:, None]
             errors.ravel()[outputs] -= 1
             for own in columns:
-                _add_rows(gradient, own, errors, writers)
+                _add_rows(gradient, own, errors)
 
     def _softmaxes(self, features: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Each factor of a bounded run of tokens: their places and columns, and a row of odds for each.
 
         Last come the places of the true outputs in the flattened odds.
         """
-        # In the order of their ranks, the tokens of a class lie together, and it is split once for all of them.
+        # In the order of their ranks, the tokens of a class lie together, and many of them read the same weights.
         order = np.argsort(ranks)
+        is_new = _opens_group(ranks.take(order))
+        classes = self.words.classes(ranks.take(order[is_new]))
+        leaves = classes.leaves.take(is_new.cumsum() - 1)
         for start in range(0, len(order), _RUN_TOKENS):
-            at = order[start : start + _RUN_TOKENS]
-            own_ranks, hashes = ranks[at], np.ascontiguousarray(features.take(at, axis=0).T).view(np.uint64)
-            low, high, classes = np.array([0]), np.array([self.words.size]), np.zeros(len(at), np.int64)
+            at, parts = order[start : start + _RUN_TOKENS], leaves[start : start + _RUN_TOKENS]
+            hashes = np.ascontiguousarray(features.take(at, axis=0).T).view(np.uint64)
             while len(at):
-                edges, prior = self.words.split(low, high)
-                starts, ends = edges[:, :-1].ravel(), edges[:, 1:].ravel()
-                parts = ends.searchsorted(own_ranks, "right")
-                columns = hashes + chain(low.view(np.uint64), high.view(np.uint64)).take(classes)
+                numbers = parts // OUTPUTS
+                columns = hashes + classes.hashes.take(numbers)
                 columns >>= 32
                 columns *= np.uint64(len(self.weights))
                 columns >>= 32
-                columns, prior = columns.view(np.int64), prior.astype(np.float32).take(classes, axis=0)
-                outputs = np.arange(0, prior.size, OUTPUTS) + parts - classes * OUTPUTS
-                yield at, columns, self._odds(columns, prior), outputs
-                shared = np.flatnonzero((ends - starts > 1).take(parts))
-                if len(shared) < len(at):
-                    at, own_ranks, parts, hashes = (own.take(shared, axis=-1) for own in (at, own_ranks, parts, hashes))
-                first = np.append(True, parts[1:] != parts[:-1])[: len(parts)]
-                classes, low, high = first.cumsum() - 1, starts[parts[first]], ends[parts[first]]
+                columns, outputs = columns.view(np.int64), (np.arange(len(at)) - numbers) * OUTPUTS + parts
+                yield at, columns, self._odds(columns, classes.priors.take(numbers, axis=0)), outputs
+                parts = classes.parents.take(numbers)
+                if parts.min() < 0:
+                    rising = np.flatnonzero(parts >= 0)
+                    at, parts, hashes = (own.take(rising, axis=-1) for own in (at, parts, hashes))
 
     def _odds(self, columns: np.ndarray, prior: np.ndarray) -> np.ndarray:
         odds = self.weights.take(columns[0], axis=0)
@@ -165,13 +205,23 @@ class HashedSoftmax:
         return odds
 
 
-def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray, writers: np.ndarray) -> None:
-    """``np.add.at`` on whole rows, which is quicker than on single values. ``writers`` is working space."""
-    sums, numbers, whole = table.take(at, axis=0), np.arange(len(at), dtype=writers.dtype), f"V{table.strides[0]}"
+def _opens_group(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    opens = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=opens[1:])
+    return opens
+
+
+def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """``np.add.at`` on the whole rows of a run, which is quicker than on single values."""
+    sums, numbers, whole = table.take(at, axis=0), np.arange(len(at), dtype=np.int32), f"V{table.strides[0]}"
     sums += rows
-    table.view(whole).put(at, sums.view(whole))
-    # Of the rows for one place, only the last has been added. Seen as complex numbers, the others go two values a time.
-    writers.put(at, numbers)
-    missed, width = np.flatnonzero(writers.take(at) != numbers), OUTPUTS // 2
-    places = (at[missed] * width)[:, None] + np.arange(width)
-    np.add.at(table.view(np.complex64).ravel(), places.ravel(), rows.take(missed, axis=0).view(np.complex64).ravel())
+    # The places are in the processor's cache and about to be overwritten, so they can note who writes to them last.
+    writers = table.view(np.int32)[:, 0]
+    writers[at] = numbers
+    (missed,) = (writers[at] != numbers).nonzero()
+    table.view(whole)[:, 0][at] = sums.view(whole)[:, 0]
+    # Of the rows for one place, only the last has been added.
+    places = (at.take(missed) * (OUTPUTS // 2)).repeat(OUTPUTS // 2)
+    places += _PAIRS[: len(places)]
+    np.add.at(table.view(np.complex64).ravel(), places, rows.take(missed, axis=0).view(np.complex64).ravel())
