@@ -57,6 +57,17 @@ def records(frame: DataFrame) -> list[dict]:
 
 def jobs_of(spark, work) -> int:
     """How many Spark jobs ``work()`` starts."""
+    return len(_job_ids(spark, work))
+
+
+def rows_read_by(spark, work) -> int:
+    """How many rows the Spark jobs of ``work()`` read from files."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {stage for job in _job_ids(spark, work) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def _job_ids(spark, work) -> list[int]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -64,7 +75,7 @@ def jobs_of(spark, work) -> int:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    return len(context.statusTracker().getJobIdsForGroup(group))
+    return context.statusTracker().getJobIdsForGroup(group)
 
 
 def plan_of(frame: DataFrame, stage: str = "executedPlan") -> str:

merge_new_batches: read the stored table once per upsert

Symptom: Merging 2.4 million input rows read 30.8 million rows.
Evidence: Each upsert scanned the touched buckets three times: to find redelivered ids, to sample range bounds and to rewrite. The sampling also ran the last stage of all four writes twice.
Fix: Look for competing versions only from the delivery's earliest batch time on, and store times with statistics so that older row groups are skipped. Size the files with a rebalance, which needs no sample. Files stay sorted, but the id ranges of a bucket's files may now overlap.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1066 -> 856 s, shuffle 4.25 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 3.45 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4860 -> 3922 s, shuffle 52.21 -> 40.28 GB, spill 0.00 -> 0.00 GB, read 29.45 -> 21.00 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1031 -> 915 s, shuffle 5.50 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 3.43 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 306 -> 273 MB.

@@ -52,6 +52,20 @@ def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
         context.setLocalProperty(setting, previous)
 
 
+@contextmanager
+def time_statistics(spark: SparkSession) -> Iterator[None]:
+    """Inside the block any session writes times as the default settings do, so that filters can skip row groups."""
+    setting = "spark.sql.parquet.outputTimestampType"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, DEFAULT_SETTINGS[setting])
+    try:
+        yield
+    finally:
+        # A block that began inside that of another thread leaves it to that one to restore the setting.
+        if previous != DEFAULT_SETTINGS[setting]:
+            spark.conf.set(setting, previous)
+
+
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run ``work`` on each item concurrently, for chains of small jobs, like a fit, that cannot fill a cluster."""
     with ThreadPoolExecutor(CONCURRENT_CHAINS) as pool:

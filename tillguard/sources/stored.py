@@ -21,9 +21,13 @@ from tillguard.operators.joins import restrict
 # The partition columns. A part is one micro-batch of a stream, or the whole of a table that is only ever replaced.
 PART, BUCKET = "part", "bucket"
 
-# A bucket of ids is about one 100 MB file, until there would be too many folders to list.
+# A bucket of ids holds about 100 MB, until there would be too many folders to list.
 ROWS_PER_BUCKET = 5_000_000
 MOST_BUCKETS = 100_000
+# Spark cannot divide what one task sends under one key, and a whole input split is more than a writer should sort.
+_KEYS_PER_BUCKET = 16
+# Rows with neighbouring ids compress well together, so runs of this many ids share a key.
+_IDS_PER_RUN = 1024
 
 type Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -172,11 +176,20 @@ class IdRangeTable:
         """The rows of the buckets that ``rows`` would fall into. No other folder is listed."""
         return _scan(self.spark, self.location, _bucket_folders(self.location, rows, self._bucket()), self.schema)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of their buckets. A crowded bucket or id is spread over many files."""
-        order = BUCKET, *self.schema.names
-        placed = rows.select(*self.schema.names, self._bucket().alias(BUCKET))
-        _swap_in(placed.repartitionByRange(*order).sortWithinPartitions(*order), self.location, [BUCKET])
+    def rewrite(self, rows: DataFrame, unique_ids: bool = False) -> None:
+        """Make ``rows`` the whole content of their buckets. A crowded bucket or id is spread over many files.
+
+        Cutting ``rows`` into even ranges computes them twice. With ``unique_ids`` they are computed once: adaptive
+        execution cuts the buckets by size, into sorted files whose ranges may overlap.
+        """
+        order, columns = (BUCKET, *self.schema.names), (*self.schema.names, self._bucket().alias(BUCKET))
+        if unique_ids:
+            salt = F.pmod(F.xxhash64(F.expr(f"transaction_id div {_IDS_PER_RUN}")), F.lit(_KEYS_PER_BUCKET))
+            keyed = rows.withColumn("_key", self._bucket() * _KEYS_PER_BUCKET + salt)
+            placed = keyed.hint("rebalance", "_key").select(*columns)
+        else:
+            placed = rows.select(*columns).repartitionByRange(*order)
+        _swap_in(placed.sortWithinPartitions(*order), self.location, [BUCKET])
 
     def _bucket(self) -> Column:
         return F.pmod(F.expr(f"transaction_id div {self._width.value}"), F.lit(MOST_BUCKETS))
