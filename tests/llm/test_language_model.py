@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import WORDS, documents, odd_rows, with_extras, words_of
+from tests.support import rows_shuffled_by
 from tillguard.llm import language_model
 from tillguard.llm.language_model import LanguageModel, Training
 from tillguard.llm.maxent import OUTPUTS, HashedSoftmax, Vocabulary
@@ -155,6 +156,26 @@ def test_rare_tokens_are_learned_without_a_row_for_each(spark, monkeypatch):
     np.testing.assert_allclose(joined.weights.value, broadcast.weights.value, atol=1e-4)
 
 
+def test_scoring_shuffles_no_broadcast_word_and_two_earlier_words_per_rare_token(spark, monkeypatch):
+    session, text = spark.newSession(), " ".join(f"word{n}" for n in range(1000))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    model = LanguageModel.fit(documents(session, [(1, text)]), Training(steps=1, most_frequent_words=990))
+    kept, materialised = [], language_model.materialised
+    monkeypatch.setattr(language_model, "materialised", lambda *given: kept.append(materialised(*given)) or kept[-1])
+    scored = model.score(documents(session, [(1, "word1 word2 unseen")] * 2 + [(2, None), (None, "")]))
+    assert rows_shuffled_by(spark, scored.collect) < 50
+    assert {len(earlier) for line in kept[0].collect() for _, earlier in line.rare} == {2}
+    assert Counter(line[:3] for line in scored.collect()) == {(1, 4, 3): 2, (2, 1, 1): 1, (None, 1, 1): 1}
+
+
+def test_rare_tokens_of_odd_texts_get_the_features_of_any_contexts(spark):
+    given = documents(spark, [(1, chained(1)), (1, chained(1)), (2, None), (3, ""), (None, "one")])
+    trainings = (Training(contexts=((4, 1), (3,)), steps=1, most_frequent_words=n) for n in (2, 100))
+    scored = (LanguageModel.fit(given, training).score(given).orderBy("doc_id").collect() for training in trainings)
+    joined, broadcast = ([line.score for line in lines] for lines in scored)
+    assert len(joined) == 5 and joined == pytest.approx(broadcast, rel=1e-5)
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), Training(steps=1))
     (line,) = model.score(documents(spark, [(1, "a b")])).collect()

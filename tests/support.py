@@ -62,9 +62,18 @@ def jobs_of(spark, work) -> int:
 
 def rows_read_by(spark, work) -> int:
     """How many rows the Spark jobs of ``work()`` read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, work))
+
+
+def rows_shuffled_by(spark, work) -> int:
+    """How many rows the Spark jobs of ``work()`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, work))
+
+
+def _stages(spark, work) -> list:
     tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
     stages = {stage for job in _job_ids(spark, work) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def _job_ids(spark, work) -> list[int]:

@@ -30,14 +30,15 @@ from pyspark.sql import functions as F
 
 from tillguard.llm.arrays import aligned_zeros, summed_slices
 from tillguard.llm.cluster import limit_batches, ship_package
-from tillguard.llm.maxent import OUTPUTS, SMOOTHING, HashedSoftmax, Tokens, Vocabulary
+from tillguard.llm.maxent import OUTPUTS, SMOOTHING, HashedSoftmax, Tokens, Vocabulary, distances, features_of
 from tillguard.llm.texts import TextBlock, per_text, text_blocks
 from tillguard.scratch import materialised, staged
 
-_RARE_TOKENS = "array<struct<key: long, features: array<long>>>"
+# A rare token is shuffled with its history, the earlier words that its features share, and gets those afterwards.
+_RARE_TOKENS = "array<struct<key: long, history: array<long>>>"
 _PARTIAL_SCORES = f"struct<n_tokens: long, log_counts: double, score: double, rare: {_RARE_TOKENS}>"
 # A parcel holds arrays as bytes. One of texts has their ``lengths`` in tokens, the ``ranks`` of their frequent tokens,
-# -1 for the others, and those others' ``keys``. One of ``rare`` tokens has a row each: step, key or rank, and features.
+# -1 for the others, and those others' ``keys``. One of ``rare`` tokens has a row each: step, key or rank, and history.
 _PARCELS = "step long, bucket long, lengths binary, ranks binary, keys binary, rare binary"
 # In place of a step, for rare tokens that don't have their ranks yet.
 _UNRANKED = -1
@@ -122,23 +123,25 @@ class LanguageModel:
             scores, frequent = np.zeros(len(ranks)), ranks >= 0
             scores[frequent] = model.log_probabilities(features.compress(frequent, axis=0), ranks[frequent])
             sums = (tokens.per_text(values, float) for values in (model.words.log_counts[ranks], scores))
-            fields = tokens.counts, *sums, _listed(tokens, features, ~frequent)
+            fields = tokens.counts, *sums, _listed(tokens, contexts, ~frequent)
             return pa.StructArray.from_arrays(fields, ["n_tokens", "log_counts", "score", "rare"])
 
         @F.arrow_udf("double")
-        def rare_score(features: pa.Array, ranks: pa.Array) -> pa.Array:
+        def rare_score(histories: pa.Array, ranks: pa.Array) -> pa.Array:
             model = HashedSoftmax(words.value, weights.value)
-            return pa.array(model.log_probabilities(_matrix(features, len(contexts)), ranks.to_numpy()))
+            features = features_of(_matrix(histories, len(distances(contexts))), contexts)
+            return pa.array(model.log_probabilities(features, ranks.to_numpy()))
 
         part = per_text(partial_scores, _PARTIAL_SCORES, "text", _PREDICTED_BYTES)
         scored = documents.select("doc_id", part.alias("part"))
         scored = materialised(scored.select("doc_id", "part.*", F.monotonically_increasing_id().alias("row")), "lm-scores")
+        rare_words = self.counts.where(F.col("rank") >= len(words.value.frequent_keys))
         # These keys were rare in training. One that is hot here all the same is split by Spark's skew handling.
-        rare = scored.select("row", F.inline("rare")).join(self.counts, "key", "left")
+        rare = scored.select("row", F.inline("rare")).join(rare_words, "key", "left")
         sums = {
             "n_unknown": F.count_if(F.col("count") == 0),
             "rare_log_counts": F.sum(F.log10(F.col("count") + SMOOTHING)),
-            "rare_score": F.sum(rare_score("features", "rank")),
+            "rare_score": F.sum(rare_score("history", "rank")),
         }
         rare = rare.fillna({"count": 0, "rank": words.value.size - 1})
         rare = rare.groupBy("row").agg(*(column.alias(name) for name, column in sums.items()))
@@ -206,11 +209,11 @@ def _distinct_features(documents: DataFrame, contexts: Sequence[Sequence[int]])
     return _FEATURE_STRIDE * features.distinct().count()
 
 
-def _listed(tokens: Tokens, features: np.ndarray, chosen: np.ndarray) -> pa.Array:
-    """Per text, the key and the features of each chosen token."""
-    rows = features.compress(chosen, axis=0)
+def _listed(tokens: Tokens, contexts: Sequence[Sequence[int]], chosen: np.ndarray) -> pa.Array:
+    """Per text, the key and the history of each chosen token."""
+    rows = tokens.histories(contexts, chosen)
     lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
-    entries = pa.StructArray.from_arrays([tokens.keys[chosen], lists], ["key", "features"])
+    entries = pa.StructArray.from_arrays([tokens.keys[chosen], lists], ["key", "history"])
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(tokens.per_text(chosen, np.int64))), entries)
 
 
@@ -282,7 +285,7 @@ def _packed(
             for tokens in map(Tokens.of, text_blocks(batch["text"].take(rows))):
                 ranks = words.ranks(tokens.keys).astype(np.int32)
                 at = np.flatnonzero(ranks < 0)
-                found.append(np.column_stack([np.full(len(at), step), tokens.keys[at], tokens.features(contexts, at)]))
+                found.append(np.column_stack([np.full(len(at), step), tokens.keys[at], tokens.histories(contexts, at)]))
                 yield _parcel(step, lengths=tokens.counts, ranks=ranks, keys=tokens.keys[at])
         rare = np.concatenate(found)
         for bucket, own in _grouped(rare, rare[:, 1] % n_buckets):
@@ -293,7 +296,7 @@ def _ranked_parcels(parcels: DataFrame, counts: DataFrame, training: Training, n
     """Parcels of each step's rare tokens, with ranks in place of keys. No word in them is frequent, so none is hot."""
 
     def rank(bucket: pa.Table, words: pa.Table) -> pa.Table:
-        rare = _unpacked(bucket["rare"]).reshape(-1, 2 + len(training.contexts))
+        rare = _unpacked(bucket["rare"]).reshape(-1, 2 + len(distances(training.contexts)))
         places = pc.index_in(pa.array(rare[:, 1]), words["key"])
         rare = rare.compress(np.asarray(places.is_valid()), axis=0)
         rare[:, 1] = words["rank"].take(places.drop_null()).to_numpy()
@@ -320,8 +323,8 @@ def _gradient(
 
     def add(gradient: np.ndarray, batch: pa.RecordBatch) -> None:
         model = HashedSoftmax(words.value, current.value)
-        rare = _unpacked(batch["rare"]).reshape(-1, 2 + len(contexts))
-        model.add_gradient(gradient, rare[:, 2:].copy(), rare[:, 1].copy())
+        rare = _unpacked(batch["rare"]).reshape(-1, 2 + len(distances(contexts)))
+        model.add_gradient(gradient, features_of(rare[:, 2:], contexts), rare[:, 1].copy())
         ranks = _unpacked(batch["ranks"], np.int32)
         keys, frequent = np.empty(len(ranks), np.int64), ranks >= 0
         ranks = ranks[frequent].astype(np.int64)

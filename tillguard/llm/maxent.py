@@ -47,14 +47,28 @@ class Tokens:
 
     def features(self, contexts: Sequence[Sequence[int]], chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """A row per chosen token with the hash of each context. A context names the earlier words that it reads."""
+        return features_of(self.histories(contexts, chosen), contexts)
+
+    def histories(self, contexts: Sequence[Sequence[int]], chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A row per chosen token with the key of the word at each of the contexts' ``distances``."""
         keys, position = self.keys.view(np.uint64), positions_within(self.counts)[chosen]
-        distances = {distance for context in contexts for distance in context}
-        earlier = {back: np.where(position >= back, np.roll(keys, back)[chosen], _BEGIN) for back in distances}
-        hashes = [
-            reduce(chain, (earlier[back] for back in context), np.uint64([number]))
-            for number, context in enumerate(contexts, 1)
-        ]
-        return np.stack(hashes, axis=1).view(np.int64)
+        earlier = [np.where(position >= back, np.roll(keys, back)[chosen], _BEGIN) for back in distances(contexts)]
+        return np.stack(earlier).view(np.int64).T
+
+
+def distances(contexts: Sequence[Sequence[int]]) -> list[int]:
+    """How far back the words lie that any context reads, nearest first."""
+    return sorted({distance for context in contexts for distance in context})
+
+
+def features_of(histories: np.ndarray, contexts: Sequence[Sequence[int]]) -> np.ndarray:
+    """The features of the tokens that have these rows of ``Tokens.histories``."""
+    earlier = dict(zip(distances(contexts), histories.T.view(np.uint64)))
+    hashes = [
+        reduce(chain, (earlier[back] for back in context), np.uint64([number]))
+        for number, context in enumerate(contexts, 1)
+    ]
+    return np.stack(hashes, axis=1).view(np.int64)
 
 
 @dataclass(frozen=True)
