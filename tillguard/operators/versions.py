one_row_per_transaction: shuffle ordinary ids once

Symptom: Choosing one version per id shuffled 145 MB for 0.05 GB of input.
Evidence: Rows were grouped by all nine columns and then by id. Few rows repeat, so both shuffles carried nearly the whole table, 70 and 75 MB.
Fix: Shuffle by id once and take the best version and both counts from one sorted window. Hot ids, found by a pass over the id column, keep the two-step aggregation so that none fills a task. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 306 -> 241 s, shuffle 1.55 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.53 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 1031 -> 742 s, shuffle 9.76 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 3.20 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 168 MB; with hot keys, at 1 GB of input CPU 238 -> 249 s, shuffle 1.52 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.53 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -1,11 +1,12 @@
-"""Reducing the rows of a key to one. All of these aggregate before the shuffle, so hot keys cost nothing extra."""
+"""Reducing the rows of a key to one. Hot keys are aggregated before the shuffle, so none fills a task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.functions.measures import finite_or_null
+from tillguard.policy import SEED
 from tillguard.schemas import TRANSACTION_COLUMNS
 
 # Among versions of a payment the greatest in this order wins. It names every column but the id, so
@@ -21,6 +22,12 @@ VERSION_ORDER = (
     "tx_fraud_scenario",
 )
 
+# An id with about so many rows is hot. Ids are counted in a share of the rows, which decides the plan, not the result.
+_HOT_ROWS = 20_000
+_COUNTED_SHARE = 0.001
+# An id that isn't among so many hottest has at most about a thousandth of the rows.
+_MOST_HOT_IDS = 1000
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The ``order`` columns of each key's greatest row, null being lowest."""
@@ -46,18 +53,43 @@ def best_versions(transactions: DataFrame) -> DataFrame:
     """One row per transaction id: the version with the fewest missing values, never a mix of versions.
 
     ``n_rows`` counts the id's rows and ``n_versions`` the distinct ones. Rows without an id are left out.
+    The id column is read at once to find hot ids, so ``transactions`` should be stored.
     """
-    versions = (
-        transactions.where(F.isnotnull("transaction_id"))
-        .withColumn("tx_amount", finite_or_null("tx_amount"))
-        .groupBy(*TRANSACTION_COLUMNS)
-        .agg(F.count("*").alias("copies"))
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    rows = transactions.where(F.isnotnull("transaction_id")).withColumn("tx_amount", finite_or_null("tx_amount") + 0.0)
+    is_hot = F.col("transaction_id").isin(_hot_ids(rows))
+    return _best_by_sorting(rows.where(~is_hot)).unionByName(_best_by_aggregating(rows.where(is_hot)))
+
+
+def _hot_ids(rows: DataFrame) -> list[int]:
+    counts = rows.select("transaction_id").sample(_COUNTED_SHARE, SEED).groupBy("transaction_id").count()
+    hot = counts.where(F.col("count") >= _HOT_ROWS * _COUNTED_SHARE).orderBy(F.desc("count"))
+    return [row.transaction_id for row in hot.take(_MOST_HOT_IDS)]
+
+
+def _n_present() -> Column:
+    return sum(F.isnotnull(name).cast("int") for name in VERSION_ORDER)
+
+
+def _best_by_sorting(rows: DataFrame) -> DataFrame:
+    """One shuffle, which brings all rows of an id to one task. The last in order is the best and has both counts."""
+    order = Window.partitionBy("transaction_id").orderBy("n_present", *VERSION_ORDER)
+    ranked = rows.withColumn("n_present", _n_present()).select(
+        *TRANSACTION_COLUMNS,
+        F.row_number().over(order).cast("long").alias("n_rows"),
+        F.dense_rank().over(order).cast("long").alias("n_versions"),
+        F.lead("transaction_id").over(order).isNull().alias("is_last"),
     )
-    n_present = sum(F.isnotnull(name).cast("int") for name in VERSION_ORDER)
+    return ranked.where("is_last").drop("is_last")
+
+
+def _best_by_aggregating(rows: DataFrame) -> DataFrame:
+    """Two shuffles, which count an id's repeats beforehand and spread its versions over all tasks."""
+    versions = rows.groupBy(*TRANSACTION_COLUMNS).agg(F.count("*").alias("copies"))
     return (
         versions.groupBy("transaction_id")
         .agg(
-            F.max(F.struct(n_present, *VERSION_ORDER)).alias("best"),
+            F.max(F.struct(_n_present(), *VERSION_ORDER)).alias("best"),
             F.sum("copies").alias("n_rows"),
             F.count("*").alias("n_versions"),
         )
